@@ -233,16 +233,26 @@ def registry_verdicts(registry: DataFrame, endpoint_terms: DataFrame) -> DataFra
     """Endpoint verdicts of registry synonyms from their sources alone.
 
     Evidence is a CAS-type synonym row whose original annotation equals an endpoint
-    term. YES if any evidence source confirms the hazard, else Pending if any source is a
-    pending one, else No information.
+    term. Every synonym with evidence for any endpoint gets one row per endpoint: YES if
+    any evidence source confirms the hazard, else Pending if any source is a pending one,
+    else No information. One ``groupBy(synonym)`` with a conditional max per endpoint, so
+    the evidence is shuffled once, reduced map-side.
     """
+    endpoints = endpoint_names(endpoint_terms)
     rows = registry.filter(F.col("synonym_type").contains("CAS")).select(
         "synonym", "source_name", F.col("original_annotation").alias("term"))
     vocab = broadcast_if_small(endpoint_terms.select("endpoint", "term").distinct())
     ev = rows.join(vocab, "term", "inner")
     rank = (F.when(_is_in(F.col("source_name"), REGISTRY_YES_SOURCES), 2)
             .when(_is_in(F.col("source_name"), REGISTRY_PENDING_SOURCES), 1).otherwise(0))
+    ev = ev.select("synonym", "endpoint", rank.alias("rank"))
+    per_synonym = ev.groupBy("synonym").agg(*[
+        F.max(F.when(F.col("endpoint") == e, F.col("rank"))).alias(_slot(i))
+        for i, e in enumerate(endpoints)])
+    pairs = F.array(*[F.struct(F.lit(e).alias("endpoint"), F.col(_slot(i)).alias("rank"))
+                      for i, e in enumerate(endpoints)])
     return (
-        ev.groupBy("synonym", "endpoint").agg(F.max(rank).alias("rank"))
-        .select("synonym", "endpoint", rank_to_verdict(F.col("rank")).alias("verdict"))
+        per_synonym.select("synonym", F.explode(pairs).alias("p"))
+        .select("synonym", F.col("p.endpoint").alias("endpoint"),
+                rank_to_verdict(F.coalesce(F.col("p.rank"), F.lit(0))).alias("verdict"))
     )

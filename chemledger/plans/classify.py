@@ -126,16 +126,19 @@ GROUP BY e.endpoint, v.verdict"""
 
 REGISTRY_VERDICTS_SQL = """
 WITH ev AS (
-  SELECT r.synonym, t.endpoint, r.source_name
+  SELECT r.synonym, t.endpoint,
+         CASE WHEN r.source_name IN ('SVHC', 'REACH Annex VI', 'EPA Genetox') THEN 2
+              WHEN r.source_name IN ('CLP Notification', 'REACH Registration', 'REACH Annex III') THEN 1
+              ELSE 0 END AS rank
   FROM registry_annotation r
   JOIN (SELECT DISTINCT endpoint, term FROM endpoint_terms) t ON r.original_annotation = t.term
-  WHERE r.synonym_type LIKE '%CAS%')
-SELECT synonym, endpoint,
-  CASE max(CASE WHEN source_name IN ('SVHC', 'REACH Annex VI', 'EPA Genetox') THEN 2
-                WHEN source_name IN ('CLP Notification', 'REACH Registration', 'REACH Annex III') THEN 1
-                ELSE 0 END)
-    WHEN 2 THEN 'YES' WHEN 1 THEN 'Pending' ELSE 'No information' END AS verdict
-FROM ev GROUP BY synonym, endpoint"""
+  WHERE r.synonym_type LIKE '%CAS%'),
+syn AS (SELECT DISTINCT synonym FROM ev),
+rk AS (SELECT synonym, endpoint, max(rank) AS rank FROM ev GROUP BY synonym, endpoint)
+SELECT syn.synonym, e.endpoint,
+  CASE coalesce(rk.rank, 0) WHEN 2 THEN 'YES' WHEN 1 THEN 'Pending' ELSE 'No information' END AS verdict
+FROM syn CROSS JOIN (SELECT DISTINCT endpoint FROM endpoint_terms) e
+LEFT JOIN rk ON rk.synonym = syn.synonym AND rk.endpoint = e.endpoint"""
 
 MERGE_VERDICTS_SQL = EVIDENCE_SQL + """,
 m AS (

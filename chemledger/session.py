@@ -12,7 +12,7 @@ import tempfile
 
 from pyspark.sql import SparkSession
 
-WAREHOUSE_CONF = "chemledger.warehouse.dir"
+WAREHOUSE_CONF = "spark.chemledger.warehouse.dir"
 
 
 def build_session(app_name: str = "chemledger", master: str | None = None,
@@ -59,7 +59,7 @@ def checkpoint_dir(spark: SparkSession) -> str:
 
 
 def warehouse_dir(spark: SparkSession) -> str:
-    """Root folder for published snapshots: ``chemledger.warehouse.dir`` or a folder
+    """Root folder for published snapshots: ``spark.chemledger.warehouse.dir`` or a folder
     beside the checkpoints."""
     configured = spark.conf.get(WAREHOUSE_CONF, None)
     if configured:

@@ -39,7 +39,7 @@ def spark():
         .config("spark.ui.enabled", "false")
         .config("spark.sql.adaptive.enabled", "true")
         .config("spark.checkpoint.dir", os.path.join(scratch, "ckpt"))
-        .config("chemledger.warehouse.dir", os.path.join(scratch, "warehouse"))
+        .config("spark.chemledger.warehouse.dir", os.path.join(scratch, "warehouse"))
         .config("spark.sql.session.timeZone", "UTC")
         .getOrCreate()
     )

@@ -66,3 +66,13 @@ def warehouse_dir(spark: SparkSession) -> str:
         return configured
     root = checkpoint_dir(spark)
     return os.path.join(root, "warehouse") if "://" not in root else root.rstrip("/") + "/warehouse"
+
+
+def materialise(df):
+    """Cut a DataFrame's lineage with a reliable checkpoint in the shared folder.
+
+    Used for id mappings that several later steps read: they are computed once, and a
+    lost executor re-reads the checkpoint instead of recomputing (and renumbering) them.
+    """
+    checkpoint_dir(df.sparkSession)
+    return df.checkpoint(eager=True)

@@ -67,3 +67,29 @@ def latest_snapshot(spark: SparkSession, root: str, table: str) -> str | None:
         if is_published(spark, candidate):
             return candidate
     return None
+
+
+COMPLETE_MARKER = "_INVENTORY_COMPLETE"
+
+
+def publish_inventory(tables: dict[str, DataFrame], root: str, version: str | None = None) -> str:
+    """Write a whole inventory (one ``<name>.parquet`` folder per table) as one snapshot.
+
+    Tables are written one by one into a new version folder; a marker file is created
+    only after every table has committed, so a stopped run leaves a folder that readers
+    reject rather than a half-updated inventory.
+    """
+    if not tables:
+        raise ValueError("nothing to publish")
+    spark = next(iter(tables.values())).sparkSession
+    folder = f"{root.rstrip('/')}/inventory/{version or new_version()}"
+    for name, df in tables.items():
+        df.write.mode("errorifexists").parquet(f"{folder}/{name}.parquet")
+    fs, marker = _fs_and_path(spark, f"{folder}/{COMPLETE_MARKER}")
+    fs.create(marker, False).close()
+    return folder
+
+
+def is_complete_inventory(spark: SparkSession, folder: str) -> bool:
+    fs, marker = _fs_and_path(spark, f"{folder.rstrip('/')}/{COMPLETE_MARKER}")
+    return bool(fs.exists(marker))

@@ -63,7 +63,7 @@ def number_rows(df: DataFrame, order_by: list, id_col: str = "id", start: int |
         tagged.join(F.broadcast(summary), ["_nb_bucket", *by], "inner")
         .withColumn(id_col, (start_col + F.col("_nb_before") + F.col("_nb_pos")
                              - F.col("_nb_first")).cast("long"))
-        .drop("_nb_bucket", "_nb_pos", "_nb_first", "_nb_before")
+        .select(*[F.col(c) for c in df.columns], F.col(id_col))
     )
     return out
 

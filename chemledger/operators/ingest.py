@@ -26,6 +26,7 @@ from chemledger.operators.dimensions import (HIERARCHY_LEVELS, as_dimensions, br
                                              dimension, max_id, regulation_levels)
 from chemledger.operators.lists import CAS_PATTERN, split_terms
 from chemledger.operators.numbering import number_rows
+from chemledger.session import materialise
 
 # Fact-table columns of the four hierarchy levels, with the level tag of regulation_levels.
 LEVEL_COLUMNS = [
@@ -262,11 +263,12 @@ def resolve_sources(sources: DataFrame, dims, source_col: str = "source_name") -
     """
     dims = as_dimensions(dims)
     levels = regulation_levels(dims.df)
-    src = (
+    # Distinct sources and their first hits are read by every later step: compute once.
+    src = materialise(
         sources.select(F.col(source_col).alias("source_name")).filter(F.col("source_name").isNotNull())
         .distinct().withColumn("low", F.lower("source_name"))
     )
-    hits0 = match_sources(src, levels)
+    hits0 = materialise(match_sources(src, levels))
     no_hit = src.join(hits0.select("source_name").distinct(), "source_name", "left_anti")
     annex = (
         src.join(hits0.select("source_name").distinct(), "source_name", "left_semi")
@@ -348,28 +350,27 @@ def merge_terms(rows: DataFrame, dims, cell: str = "original_annotation") -> tup
 
 
 def _subset_keys(level_cols: list[str]) -> Column:
-    """One struct per subset of the set levels: the subset mask and the values on it
+    """One struct per subset of the set levels: the subset mask ``m`` and the values on it
     (levels outside the subset hold 0, so keys never compare nulls)."""
     keys = []
     n = len(level_cols)
     for size in range(n + 1):
         for subset in combinations(range(n), size):
-            present = [F.col(level_cols[i]).isNotNull() for i in subset]
             cond = F.lit(True)
-            for p in present:
-                cond = cond & p
+            for i in subset:
+                cond = cond & F.col(level_cols[i]).isNotNull()
             mask = sum(1 << i for i in subset)
             vals = [F.col(level_cols[i]) if i in subset else F.lit(0).cast("long") for i in range(n)]
-            keys.append(F.when(cond, F.struct(F.lit(mask).alias("m"),
-                                              *[v.alias(f"v{i}") for i, v in enumerate(vals)])))
+            keys.append(F.when(cond, F.struct(F.lit(mask).alias("_m"),
+                                              *[v.alias(f"_v{i}") for i, v in enumerate(vals)])))
     return F.filter(F.array(*keys), lambda k: k.isNotNull())
 
 
-def _own_key(level_cols: list[str]) -> Column:
+def _own_key(level_cols: list[str]) -> list[Column]:
     mask = sum(F.when(F.col(c).isNotNull(), F.lit(1 << i)).otherwise(F.lit(0))
                for i, c in enumerate(level_cols))
-    return F.struct(mask.alias("m"), *[F.coalesce(F.col(c), F.lit(0).cast("long")).alias(f"v{i}")
-                                       for i, c in enumerate(level_cols)])
+    return [mask.alias("_m"), *[F.coalesce(F.col(c), F.lit(0).cast("long")).alias(f"_v{i}")
+                                for i, c in enumerate(level_cols)]]
 
 
 def uncovered_facts(facts: DataFrame, order: Column, group_cols: list[str] | None = None,
@@ -378,23 +379,26 @@ def uncovered_facts(facts: DataFrame, order: Column, group_cols: list[str] | Non
 
     Fact ``e`` covers ``r`` when ``e`` comes first in ``order``, both share the group
     columns, and on every level ``r`` sets, ``e`` has the same value. Each fact emits a
-    key per subset of its set levels; the earliest fact per key is found by a
-    partial-and-final aggregation, and ``r`` is covered when that earliest fact for
-    ``r``'s own key is earlier than ``r``. Covering is transitive, so the result equals
-    the sequential rule, and running it on its own output changes nothing.
+    key per subset of its set levels (flat columns: mask plus four values); the earliest
+    fact per key is found by a partial-and-final aggregation, and ``r`` is covered when
+    the earliest fact for ``r``'s own key is earlier than ``r``. Covering is transitive,
+    so the result equals the sequential rule, and running it on its own output changes
+    nothing. No pairs of facts are ever formed, so a hot group costs no more than its
+    size.
     """
     group_cols = group_cols or ["subs_id", "regulation_id"]
     level_cols = level_cols or [c for _, c in LEVEL_COLUMNS]
+    key_cols = ["_m"] + [f"_v{i}" for i in range(len(level_cols))]
     tagged = facts.withColumn("_ord", order)
     earliest = (
-        tagged.select(*group_cols, "_ord", F.explode(_subset_keys(level_cols)).alias("_key"))
-        .groupBy(*group_cols, "_key").agg(F.min("_ord").alias("_earliest"))
+        tagged.select(*group_cols, "_ord", F.inline(_subset_keys(level_cols)))
+        .groupBy(*group_cols, *key_cols).agg(F.min("_ord").alias("_earliest"))
     )
-    own = tagged.withColumn("_key", _own_key(level_cols))
+    own = tagged.select("*", *_own_key(level_cols))
     return (
-        own.join(earliest, [*group_cols, "_key"], "left")
+        own.join(earliest, [*group_cols, *key_cols], "left")
         .filter(F.col("_earliest").isNull() | ~(F.col("_earliest") < F.col("_ord")))
-        .drop("_key", "_earliest", "_ord")
+        .drop(*key_cols, "_earliest", "_ord")
     )
 
 
@@ -404,11 +408,15 @@ def merge_links(candidates: DataFrame, stored: DataFrame, start_id: int,
 
     A candidate is dropped when a stored fact or an earlier candidate covers it (see
     ``uncovered_facts``); candidates are ordered by ``(ord, pos, term_pos)`` after every
-    stored fact. Kept links get ids from ``start_id`` in that order; the country is set,
+    stored fact. Only the stored facts of the (substance, term) pairs in the batch are
+    read past a semi-join, so the work follows the batch, not the inventory. Kept links get ids from ``start_id`` in that order; the country is set,
     type, qualifier and identifier are not.
     """
     level_cols = [c for _, c in LEVEL_COLUMNS]
     cand = candidates.filter(F.col("subs_id").isNotNull() & F.col("regulation_id").isNotNull())
+    # Only stored facts of a (substance, term) pair the batch touches can cover anything.
+    touched = cand.select("subs_id", "regulation_id").distinct()
+    stored = stored.join(touched, ["subs_id", "regulation_id"], "left_semi")
     both = (
         stored.select("subs_id", "regulation_id", *level_cols,
                       F.struct(F.lit(0).alias("s"), F.col("id").alias("a"), F.lit(0).alias("b"),

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chemledger.operators import datasets as D
+from chemledger.operators import neighbours as N
 from chemledger.session import warehouse_dir
 from chemledger.sources.snapshots import publish, read_snapshot
 from chemledger.sources.tables import Inventory
@@ -67,6 +68,13 @@ def prepare_training_sets(spark: SparkSession, folder: str, correction: str = "s
     return D.prepare_training_sets(labelled(spark, folder), 0.8, 0.2, correction)
 
 
+def smote_enn(spark: SparkSession, folder: str) -> DataFrame:
+    """SMOTE-ENN on the CMR labels with the substance key as the one feature, the form in
+    which the source workflow applied it; any numeric column can be passed instead."""
+    lab = labelled(spark, folder).withColumn("feature", F.col("subs_id").cast("double"))
+    return N.smote_enn(lab, k_smote=5, k_enn=3, seed=0)
+
+
 # Reference SQL (DuckDB dialect) for the jobs whose result is fixed.
 ACTIVITY_LABELS_SQL = """
 WITH b AS (

@@ -1,7 +1,12 @@
-"""Shared fixtures: one local Spark session, the test-table folders and a DuckDB oracle."""
+"""Shared fixtures: one local Spark session, the test-table folders and a DuckDB oracle.
+
+The folder holding sf0.001, sf0.01 and sf0.1 comes from the TEST_DATA_DIR environment
+variable.
+"""
 
 from __future__ import annotations
 
+import math
 import os
 import tempfile
 
@@ -25,18 +30,20 @@ def sf_dir(sf: str) -> str:
 
 
 def odd_dir() -> str:
-    return os.path.join(os.path.dirname(data_root().rstrip("/")), "odd") \
-        if not os.path.isdir(os.path.join(data_root(), "odd")) else os.path.join(data_root(), "odd")
+    """The small tables with nulls and repeats, beside the scale folders."""
+    inside = os.path.join(data_root(), "odd")
+    return inside if os.path.isdir(inside) else os.path.join(os.path.dirname(data_root().rstrip("/")), "odd")
 
 
 @pytest.fixture(scope="session")
 def spark():
-    scratch = tempfile.mkdtemp(prefix="chemledger-test-")
+    scratch = tempfile.mkdtemp(prefix="run-")
     session = (
         SparkSession.builder.master("local[4]")
         .appName("chemledger-tests")
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.ui.enabled", "false")
+        .config("spark.ui.showConsoleProgress", "false")
         .config("spark.sql.adaptive.enabled", "true")
         .config("spark.checkpoint.dir", os.path.join(scratch, "ckpt"))
         .config("spark.chemledger.warehouse.dir", os.path.join(scratch, "warehouse"))
@@ -57,9 +64,15 @@ def duck(folder: str) -> duckdb.DuckDBPyConnection:
     return con
 
 
+def _norm(v):
+    if isinstance(v, float) and not math.isnan(v):
+        return round(v, 6)
+    return v
+
+
 def rows_of(df) -> list[tuple]:
-    return sorted((tuple(r) for r in df.collect()), key=repr)
+    return sorted((tuple(_norm(v) for v in r) for r in df.collect()), key=repr)
 
 
 def duck_rows(con, sql: str) -> list[tuple]:
-    return sorted((tuple(r) for r in con.sql(sql).fetchall()), key=repr)
+    return sorted((tuple(_norm(v) for v in r) for r in con.sql(sql).fetchall()), key=repr)

@@ -349,27 +349,30 @@ def merge_terms(rows: DataFrame, dims, cell: str = "original_annotation") -> tup
 # Facts and covering
 
 
-def _subset_keys(level_cols: list[str]) -> Column:
-    """One struct per subset of the set levels: the subset mask ``m`` and the values on it
-    (levels outside the subset hold 0, so keys never compare nulls)."""
-    keys = []
+def _set_mask(level_cols: list[str]) -> Column:
+    """Bit i is set when level i is not null."""
+    return sum(F.when(F.col(c).isNotNull(), F.lit(1 << i)).otherwise(F.lit(0)) for i, c in enumerate(level_cols))
+
+
+def _subset_keys(df: DataFrame, keep: list[str], level_cols: list[str]) -> DataFrame:
+    """One row per subset of each fact's set levels: the subset mask ``_m`` and the
+    values on it (levels outside the subset hold 0, so keys never compare nulls).
+
+    The masks come from a literal array and a bit test, which stays in generated code.
+    """
     n = len(level_cols)
-    for size in range(n + 1):
-        for subset in combinations(range(n), size):
-            cond = F.lit(True)
-            for i in subset:
-                cond = cond & F.col(level_cols[i]).isNotNull()
-            mask = sum(1 << i for i in subset)
-            vals = [F.col(level_cols[i]) if i in subset else F.lit(0).cast("long") for i in range(n)]
-            keys.append(F.when(cond, F.struct(F.lit(mask).alias("_m"),
-                                              *[v.alias(f"_v{i}") for i, v in enumerate(vals)])))
-    return F.filter(F.array(*keys), lambda k: k.isNotNull())
+    masks = F.array(*[F.lit(m) for m in range(1 << n)])
+    return (
+        df.select(*keep, *level_cols, _set_mask(level_cols).alias("_nm"), F.explode(masks).alias("_m"))
+        .filter(F.col("_m").bitwiseAND(F.col("_nm")) == F.col("_m"))
+        .select(*keep, "_m", *[F.when(F.col("_m").bitwiseAND(F.lit(1 << i)) != 0, F.col(c))
+                               .otherwise(F.lit(0).cast("long")).alias(f"_v{i}")
+                               for i, c in enumerate(level_cols)])
+    )
 
 
 def _own_key(level_cols: list[str]) -> list[Column]:
-    mask = sum(F.when(F.col(c).isNotNull(), F.lit(1 << i)).otherwise(F.lit(0))
-               for i, c in enumerate(level_cols))
-    return [mask.alias("_m"), *[F.coalesce(F.col(c), F.lit(0).cast("long")).alias(f"_v{i}")
+    return [_set_mask(level_cols).alias("_m"), *[F.coalesce(F.col(c), F.lit(0).cast("long")).alias(f"_v{i}")
                                 for i, c in enumerate(level_cols)]]
 
 
@@ -391,7 +394,7 @@ def uncovered_facts(facts: DataFrame, order: Column, group_cols: list[str] | Non
     key_cols = ["_m"] + [f"_v{i}" for i in range(len(level_cols))]
     tagged = facts.withColumn("_ord", order)
     earliest = (
-        tagged.select(*group_cols, "_ord", F.inline(_subset_keys(level_cols)))
+        _subset_keys(tagged, [*group_cols, "_ord"], level_cols)
         .groupBy(*group_cols, *key_cols).agg(F.min("_ord").alias("_earliest"))
     )
     own = tagged.select("*", *_own_key(level_cols))

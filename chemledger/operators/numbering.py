@@ -9,8 +9,10 @@ by the partition count times the number of labels, never by the data.
 
 Results do not depend on how the buckets fall: buckets are contiguous ranges of a
 total order, so the rank of a row is the rows of earlier buckets plus its place in its
-own bucket. Range bounds are computed once per plan, so a lost task recomputes the same
-bucket contents.
+own bucket. The bucketed rows are checkpointed once and both the summary and the rows
+read that copy: range bounds come from sampling the input, and an input that is itself a
+shuffle result could be bucketed differently if it were read twice. The checkpoint also
+lets a lost executor re-read its rows instead of renumbering them.
 """
 
 from __future__ import annotations
@@ -18,6 +20,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from chemledger.session import materialise
+
 _POS_SHIFT = 33  # monotonically_increasing_id keeps the partition index above bit 33
 
 
@@ -47,7 +51,7 @@ def number_rows(df: DataFrame, order_by: list, id_col: str = "id", start: int |
     by_cols = [F.col(c) for c in by]
     ranged = df.repartitionByRange(n, *by_cols, *order_cols).sortWithinPartitions(
         *by_cols, *order_cols)
-    tagged = (
+    tagged = materialise(
         ranged.withColumn("_nb_bucket", F.spark_partition_id())
         .withColumn("_nb_pos", F.monotonically_increasing_id()
                     - F.shiftleft(F.spark_partition_id().cast("long"), _POS_SHIFT))
@@ -79,7 +83,7 @@ def carry_forward(df: DataFrame, order_by: list, value: Column, out_col: str,
     n = _bucket_count(df, buckets)
     order_cols = _as_columns(order_by)
     ranged = df.repartitionByRange(n, *order_cols).sortWithinPartitions(*order_cols)
-    tagged = (
+    tagged = materialise(
         ranged.withColumn("_cf_bucket", F.spark_partition_id())
         .withColumn("_cf_pos", F.monotonically_increasing_id()
                     - F.shiftleft(F.spark_partition_id().cast("long"), _POS_SHIFT))

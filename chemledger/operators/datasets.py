@@ -185,15 +185,18 @@ def reattach(keys: DataFrame, rows: DataFrame, key: str = "subs_id") -> DataFram
     return keys.select(key).join(rows, key, "inner")
 
 
-CORRECTIONS = ("none", "subsampling", "oversampling", "double", "triple")
+CORRECTIONS = ("none", "subsampling", "oversampling", "double", "triple", "smoteenn")
 
 
 def prepare_training_sets(df: DataFrame, train_prop: float = 0.8, test_prop: float = 0.2,
                           correction: str = "subsampling", split_seed: int = 42,
                           sample_seed: int = 0, key: str = "subs_id",
-                          label: str = "activity") -> DataFrame:
+                          label: str = "activity", feature: str | None = None) -> DataFrame:
     """Stratified split, then the named correction inside train and inside test
-    separately; rows never move between splits. Returns one frame with ``split``."""
+    separately; rows never move between splits. Returns one frame with ``split``.
+
+    ``smoteenn`` needs a numeric ``feature`` column (default: the key itself); its
+    synthetic rows have a null key."""
     correction = (correction or "none").lower()
     split = stratified_split(df, train_prop, test_prop, split_seed, key, label)
     if correction == "none":
@@ -204,4 +207,13 @@ def prepare_training_sets(df: DataFrame, train_prop: float = 0.8, test_prop: flo
         return oversample(split, sample_seed, key, label, by=["split"])
     if correction in ("double", "triple"):
         return replicate_class(split, 1, 2 if correction == "double" else 3, label)
+    if correction == "smoteenn":
+        from chemledger.operators.neighbours import smote_enn
+        parts = []
+        for name in ("train", "test"):
+            part = split.filter(F.col("split") == name)
+            part = part.withColumn("feature", F.col(feature or key).cast("double"))
+            parts.append(smote_enn(part, seed=sample_seed, label=label, key=key)
+                         .withColumn("split", F.lit(name)))
+        return parts[0].unionByName(parts[1])
     raise ValueError(f"unknown correction {correction!r}; use one of {CORRECTIONS}")

@@ -1,0 +1 @@
+"""Readers with declared schemas, and the snapshot sink."""

@@ -1,0 +1,6 @@
+"""No streaming jobs.
+
+The inventory changes in batches: a substance list is merged, a sheet is extracted, or
+verdicts are recomputed and upserted. Each is a bounded batch job that publishes a new
+snapshot, so there is no unbounded source, event time or state to keep between runs.
+"""

@@ -52,3 +52,11 @@ def test_prepare_keeps_splits_apart(labelled):
     assert c[("train", 0)] == c[("train", 1)] and c[("test", 0)] == c[("test", 1)]
     split = {r["subs_id"]: r["split"] for r in D.stratified_split(labelled).collect()}
     assert all(split[r["subs_id"]] == r["split"] for r in out.collect())
+
+
+def test_smoteenn_correction_stays_inside_splits(labelled):
+    out = D.prepare_training_sets(labelled, correction="smoteenn")
+    split = {r["subs_id"]: r["split"] for r in D.stratified_split(labelled).collect()}
+    real = [r for r in out.collect() if not r["synthetic"]]
+    assert all(split[r["subs_id"]] == r["split"] for r in real)
+    assert {r["split"] for r in out.collect()} == {"train", "test"}

@@ -59,7 +59,7 @@ def merge_verdicts(spark: SparkSession, folder: str, out_root: str | None = None
     return read_snapshot(spark, path, TABLES["endpoint_annotation"])
 
 
-# Reference SQL (DuckDB dialect) stating what the classification jobs return; the tests
+# Expected-result SQL (DuckDB dialect) stating what the classification jobs return; the tests
 # compare the jobs with it over the same tables.
 EVIDENCE_SQL = """
 WITH dims AS (SELECT DISTINCT dimension, id, name FROM regulation_dimension),

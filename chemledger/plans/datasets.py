@@ -75,7 +75,7 @@ def smote_enn(spark: SparkSession, folder: str) -> DataFrame:
     return N.smote_enn(lab, k_smote=5, k_enn=3, seed=0)
 
 
-# Reference SQL (DuckDB dialect) for the jobs whose result is fixed.
+# Expected-result SQL (DuckDB dialect) for the jobs whose result is fixed.
 ACTIVITY_LABELS_SQL = """
 WITH b AS (
   SELECT s.id AS subs_id, c.name AS cas, coalesce(s.preferred_name, s.class_name) AS name,

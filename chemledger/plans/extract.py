@@ -163,13 +163,17 @@ def collapse_case_variants(spark: SparkSession, folder: str) -> DataFrame:
     return X.collapse_case_variants(names, "name")
 
 
+def _loose_key(c):
+    """Lower case with every ASCII space removed."""
+    return F.lower(F.replace(c, F.lit(" "), F.lit("")))
+
+
 def match_terms_loosely(spark: SparkSession, folder: str) -> DataFrame:
     """Endpoint terms paired with stored names equal up to ASCII spaces and case."""
     inv = Inventory(spark, folder)
-    key = lambda c: F.lower(F.replace(c, F.lit(" "), F.lit("")))
-    vocab = inv.endpoint_terms.select("endpoint", "term").distinct().withColumn("_k", key(F.col("term")))
+    vocab = inv.endpoint_terms.select("endpoint", "term").distinct().withColumn("_k", _loose_key(F.col("term")))
     names = dimension(inv.regulation_dimension, "regulation_names").select(
-        F.col("id").alias("regulation_id"), "name").withColumn("_k", key(F.col("name")))
+        F.col("id").alias("regulation_id"), "name").withColumn("_k", _loose_key(F.col("name")))
     return vocab.join(names, "_k", "inner").select("endpoint", "term", "regulation_id", "name")
 
 
@@ -256,7 +260,7 @@ def endpoint_vocabulary(spark: SparkSession, folder: str) -> DataFrame:
     return derived.unionByName(manual.join(derived.select("endpoint", "term"), ["endpoint", "term"], "left_anti"))
 
 
-# Reference SQL (DuckDB dialect) for the jobs whose result is fixed.
+# Expected-result SQL (DuckDB dialect) for the jobs whose result is fixed.
 _REG_COLUMNS = [
     "eu_subreg_reach_subeval_annexiii", "eu_subreg_reach_subeval_general_eval", "eu_subreg_reach_svhc_cl_preliminary",
     "eu_subreg_reach_svhc_cl_definitive", "eu_subreg_reach_svhc_auth_prelim_inc_annexiv",

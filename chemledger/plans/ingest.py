@@ -327,7 +327,7 @@ def restart_ingest(spark: SparkSession, folder: str, stopped: dict[str, DataFram
 
 
 # ---------------------------------------------------------------------------------------
-# Reference SQL (DuckDB dialect) stating what the merge jobs return; the tests compare the
+# Expected-result SQL (DuckDB dialect) stating what the merge jobs return; the tests compare the
 # jobs with it over the same tables.
 
 ASSIGN_IDS_SQL = """

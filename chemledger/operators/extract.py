@@ -216,7 +216,7 @@ def extract_regulation_facts(context: DataFrame, dims: DataFrame, paths: DataFra
         .select("row_ord", "column_name", "pos", "regulation_id", "qualifier",
                 F.col("_k.chem_id_name").alias("chem_id_name"), F.col("_k.chem_type_id").alias("chem_type_id"))
         .join(quals, F.col("qualifier") == F.col("_qname"), "left")
-        .join(F.broadcast(paths), "column_name", "left")
+        .join(broadcast_if_small(paths), "column_name", "left")
     )
     numbered = number_rows(facts, [F.col("row_ord"), F.col("column_name"), F.col("pos"), F.col("regulation_id"),
                                    F.coalesce(F.col("chem_type_id"), F.lit(0))], "id", start=start_id)

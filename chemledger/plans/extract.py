@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chemledger.operators import extract as X
-from chemledger.operators.dimensions import dimension, extend_dimension as _extend, max_id
+from chemledger.operators.dimensions import broadcast_if_small, dimension, extend_dimension as _extend
 from chemledger.operators.lists import normalise_missing
 from chemledger.operators.numbering import number_rows
 from chemledger.schemas import HAZARD_SHEET_COLUMNS
@@ -80,7 +80,7 @@ def column_paths(spark: SparkSession, dims: DataFrame, paths: dict = COLUMN_PATH
     cols = ["column_name"] + [f"_{d}" for d, _ in _PATH_LEVELS]
     df = spark.createDataFrame(rows, ", ".join(f"{c} string" for c in cols))
     for d, out in _PATH_LEVELS:
-        t = F.broadcast(dimension(dims, d).select(F.col("id").alias(out), F.col("name").alias(f"_n_{d}")))
+        t = broadcast_if_small(dimension(dims, d).select(F.col("id").alias(out), F.col("name").alias(f"_n_{d}")))
         df = df.join(t, F.col(f"_{d}") == F.col(f"_n_{d}"), "left").drop(f"_{d}", f"_n_{d}")
     return df.select("column_name", *[o for _, o in _PATH_LEVELS])
 
@@ -134,8 +134,7 @@ def extract_regulation_facts(spark: SparkSession, folder: str) -> DataFrame:
     """Fact rows of the sheet against the stored term and qualifier dimensions."""
     inv = Inventory(spark, folder)
     dims = inv.regulation_dimension
-    context = materialise(X.carry_context(_tokens(inv)))
-    return X.extract_regulation_facts(context, dims, column_paths(spark, dims))
+    return X.extract_regulation_facts(X.carry_context(_tokens(inv)), dims, column_paths(spark, dims))
 
 
 def extract_regulation_sheet(spark: SparkSession, folder: str) -> DataFrame:
@@ -153,9 +152,7 @@ def extract_regulation_sheet(spark: SparkSession, folder: str) -> DataFrame:
         .unionByName(terms.select(F.lit("regulation_names").alias("dimension"), "id", "name"))
         .unionByName(quals.select(F.lit("additional_information_regulation").alias("dimension"), "id", "name"))
     )
-    extended = materialise(extended)
-    context = materialise(X.carry_context(tokens))
-    return X.extract_regulation_facts(context, extended, column_paths(spark, dims))
+    return X.extract_regulation_facts(X.carry_context(tokens), materialise(extended), column_paths(spark, dims))
 
 
 def collapse_case_variants(spark: SparkSession, folder: str) -> DataFrame:

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from chemledger.operators import ingest as G
 from chemledger.operators import lists as L
 from chemledger.operators import views as W
-from chemledger.operators.dimensions import (Dimensions, build_dimension as _build_dimension,
+from chemledger.operators.dimensions import (Dimensions, broadcast_if_small, build_dimension as _build_dimension,
                                              dimension, extend_dimension as _extend_dimension, max_id,
                                              regulation_levels)
 from chemledger.operators.numbering import number_rows
@@ -116,8 +116,8 @@ def merge_sources(spark: SparkSession, folder: str, marker: str = IN_HOUSE_MARKE
 
 
 def _with_level_names(resolved: DataFrame, levels: DataFrame, new_levels: DataFrame) -> DataFrame:
-    names = F.broadcast(levels.withColumn("_added", F.lit(False))
-                        .unionByName(new_levels.withColumn("_added", F.lit(True))))
+    names = broadcast_if_small(levels.withColumn("_added", F.lit(False))
+                               .unionByName(new_levels.withColumn("_added", F.lit(True))))
     out = resolved
     flags = []
     for level, col in G.LEVEL_COLUMNS:

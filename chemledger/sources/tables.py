@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from chemledger.schemas import TABLES
 
@@ -57,12 +58,15 @@ def scan_endpoints(endpoint_annotation: DataFrame) -> DataFrame:
 
 
 def read_substance_list(spark: SparkSession, path: str, fmt: str = "parquet",
-                        order_column: str = "ord", **csv_options) -> DataFrame:
+                        order_column: str | None = "ord", **csv_options) -> DataFrame:
     """Read a raw substance list with its declared schema, rejecting nothing.
 
     Parquet lists carry their order column. A CSV export is read with the declared
-    schema (no inference, quoted commas and multi-line cells allowed); it must hold the
-    order column too, because file order carries no meaning once Spark splits a file.
+    schema (no inference, quoted commas and multi-line cells allowed). When the export
+    has no order column (``order_column=None``; columns are then class, name, CAS and
+    SMILES), the order is file name then position in the file: with multi-line parsing
+    each file is read whole by one task, so positions follow the file, and the numbered
+    rows are checkpointed once so a retried task cannot reorder them.
     """
     schema = TABLES["substance_list"]
     if fmt == "parquet":
@@ -70,7 +74,16 @@ def read_substance_list(spark: SparkSession, path: str, fmt: str = "parquet",
     elif fmt == "csv":
         options = {"header": "true", "escape": '"', "multiLine": "true", "mode": "PERMISSIVE"}
         options.update(csv_options)
-        df = spark.read.schema(schema).options(**options).csv(path)
+        if order_column is None:
+            body = T.StructType([f for f in schema.fields if f.name != "ord"])
+            raw = spark.read.schema(body).options(**options).csv(path).select(
+                "*", F.input_file_name().alias("_file"), F.monotonically_increasing_id().alias("_pos"))
+            from chemledger.operators.numbering import number_rows
+            from chemledger.session import materialise
+            df = number_rows(materialise(raw), [F.col("_file"), F.col("_pos")], "ord", start=1)
+            order_column = "ord"
+        else:
+            df = spark.read.schema(schema).options(**options).csv(path)
     else:
         raise ValueError(f"unsupported list format {fmt!r}")
     return df.select(F.col(order_column).alias("ord"), "class_name", "preferred_name",

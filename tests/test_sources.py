@@ -49,3 +49,16 @@ def test_activity_folders_hold_one_endpoint_and_value(spark):
         values = sorted(d for d in os.listdir(os.path.join(base, version, e)) if d.startswith("activity="))
         assert set(values) <= {"activity=0", "activity=1"}
     assert written.count() == datasets.activity_labels(spark, sf_dir("sf0.001")).count()
+
+
+def test_csv_list_without_order_column_takes_file_order(spark):
+    # Two made-up exports without an order column; order is file name, then row in file.
+    folder = tempfile.mkdtemp(prefix="run-")
+    with open(os.path.join(folder, "a.csv"), "w", encoding="utf-8") as fh:
+        fh.write('class_name,preferred_name,cas_number,smiles\nX,"zeta, one",50-00-0,\n,alpha,,\n,"multi\nline",71-43-2,C\n')
+    with open(os.path.join(folder, "b.csv"), "w", encoding="utf-8") as fh:
+        fh.write('class_name,preferred_name,cas_number,smiles\nY,beta,64-17-5,\n')
+    rows = [tuple(r) for r in read_substance_list(spark, folder, fmt="csv", order_column=None)
+            .orderBy("ord").collect()]
+    assert rows == [(1, "X", "zeta, one", "50-00-0", None), (2, None, "alpha", None, None),
+                    (3, None, "multi\nline", "71-43-2", "C"), (4, "Y", "beta", "64-17-5", None)]

@@ -109,34 +109,60 @@ def _line_tokens(p):
     return per_line
 
 
+# Profile expressions are large; they are built once per JVM and reused by every job.
+_PROFILE_EXPRESSIONS: dict = {}
+
+
+def _profile_expressions(p, spark) -> tuple[Column, Column, Column]:
+    key = (id(spark.sparkContext._gateway), p.name)
+    if key not in _PROFILE_EXPRESSIONS:
+        lines = _cell_lines(F.col("cell"))
+        if any(c in ASBESTOS_COLUMNS for c in p.columns):
+            lines = F.when(F.col("column_name").isin(ASBESTOS_COLUMNS), asbestos_cell(lines)).otherwise(lines)
+        toks = F.filter(F.flatten(F.transform(lines, _line_tokens(p))),
+                        lambda s: s["token"].isNotNull() & (s["token"] != ""))
+        qualifier = p.qualifier(F.col("token")).alias("qualifier")
+        heading = F.coalesce(p.heading(F.col("token")), F.lit(False)).alias("heading")
+        _PROFILE_EXPRESSIONS[key] = (toks, qualifier, heading)
+    return _PROFILE_EXPRESSIONS[key]
+
+
+def _tokenize_profile(cells: DataFrame, p) -> DataFrame:
+    """Tokens of cells that all belong to columns of profile ``p``."""
+    toks, qualifier, heading = _profile_expressions(p, cells.sparkSession)
+    exploded = cells.select("row_ord", "column_name", F.posexplode(toks).alias("pos", "_t")).select(
+        "row_ord", "column_name", "pos", F.col("_t.line").alias("line"), F.col("_t.token").alias("token"))
+    return exploded.select("*", qualifier, heading)
+
+
+def _union(frames: list[DataFrame]) -> DataFrame:
+    out = frames[0]
+    for f in frames[1:]:
+        out = out.unionByName(f)
+    return out
+
+
 def tokenize_cells(cells: DataFrame, profiles=PROFILES) -> DataFrame:
     """Cleaned, ordered tokens of every cell by its column's profile.
 
     Returns ``(row_ord, column_name, pos, line, token, qualifier, heading)``: ``pos``
     counts the kept tokens of the cell from 0, ``qualifier`` is the token's heading text
     (or null) and ``heading`` marks raw heading tokens that are not terms. One branch per
-    profile in use, each a plain projection; empty tokens are dropped.
+    profile, each a plain projection; empty tokens are dropped.
     """
-    present = set(r for r in cells.columns)
-    assert {"row_ord", "column_name", "cell"} <= present
+    return _union([_tokenize_profile(cells.filter(F.col("column_name").isin(p.columns)), p) for p in profiles])
+
+
+def tokenize_sheet(sheet: DataFrame, columns: list[str] = REGULATION_SHEET_COLUMNS, profiles=PROFILES,
+                   id_col: str = "row_ord") -> DataFrame:
+    """``tokenize_cells`` straight from a sheet: each profile's branch reads only its own
+    columns, so the scan prunes the other lists and no branch unpivots the whole sheet."""
     branches = []
     for p in profiles:
-        mine = cells.filter(F.col("column_name").isin(p.columns))
-        lines = _cell_lines(F.col("cell"))
-        if any(c in ASBESTOS_COLUMNS for c in p.columns):
-            lines = F.when(F.col("column_name").isin(ASBESTOS_COLUMNS), asbestos_cell(lines)).otherwise(lines)
-
-        toks = F.filter(F.flatten(F.transform(lines, _line_tokens(p))),
-                        lambda s: s["token"].isNotNull() & (s["token"] != ""))
-        exploded = mine.select("row_ord", "column_name", F.posexplode(toks).alias("pos", "_t")).select(
-            "row_ord", "column_name", "pos", F.col("_t.line").alias("line"), F.col("_t.token").alias("token"))
-        branches.append(exploded.select(
-            "*", p.qualifier(F.col("token")).alias("qualifier"),
-            F.coalesce(p.heading(F.col("token")), F.lit(False)).alias("heading")))
-    out = branches[0]
-    for b in branches[1:]:
-        out = out.unionByName(b)
-    return out
+        mine = [c for c in p.columns if c in columns and c in sheet.columns]
+        if mine:
+            branches.append(_tokenize_profile(sheet_cells(sheet, mine, id_col), p))
+    return _union(branches)
 
 
 def carry_context(tokens: DataFrame) -> DataFrame:

@@ -92,7 +92,7 @@ def _sheet(inv: Inventory) -> DataFrame:
 def _tokens(inv: Inventory, keep: bool = False) -> DataFrame:
     """Sheet tokens; with ``keep`` they are checkpointed, because several steps read them
     and the profile expressions are large."""
-    tokens = X.tokenize_cells(X.regulation_cells(_sheet(inv)))
+    tokens = X.tokenize_sheet(_sheet(inv))
     return materialise(tokens) if keep else tokens
 
 

@@ -23,6 +23,9 @@ from pyspark.sql import functions as F
 from chemledger.session import materialise
 
 _POS_SHIFT = 33  # monotonically_increasing_id keeps the partition index above bit 33
+# Inputs up to this many rows are numbered by one ordinary window: the count that proves
+# the bound is cheaper than range sampling, a checkpoint and a prefix join.
+SMALL_ROWS = 100_000
 
 
 def _bucket_count(df: DataFrame, buckets: int | None) -> int:
@@ -46,8 +49,12 @@ def number_rows(df: DataFrame, order_by: list, id_col: str = "id", start: int |
     ordinary partitioned window instead.
     """
     by = list(by or [])
-    n = _bucket_count(df, buckets)
     order_cols = _as_columns(order_by)
+    start_col = start if isinstance(start, Column) else F.lit(start)
+    if buckets is None and df.limit(SMALL_ROWS + 1).count() <= SMALL_ROWS:
+        w = Window.partitionBy(*by).orderBy(*order_cols) if by else Window.orderBy(*order_cols)
+        return df.withColumn(id_col, (start_col + F.row_number().over(w) - 1).cast("long"))
+    n = _bucket_count(df, buckets)
     by_cols = [F.col(c) for c in by]
     ranged = df.repartitionByRange(n, *by_cols, *order_cols).sortWithinPartitions(
         *by_cols, *order_cols)
@@ -62,7 +69,6 @@ def number_rows(df: DataFrame, order_by: list, id_col: str = "id", start: int |
     w = Window.partitionBy(*by).orderBy("_nb_bucket").rowsBetween(Window.unboundedPreceding, -1)
     summary = summary.withColumn(
         "_nb_before", F.coalesce(F.sum("_nb_rows").over(w), F.lit(0))).drop("_nb_rows")
-    start_col = start if isinstance(start, Column) else F.lit(start)
     out = (
         tagged.join(F.broadcast(summary), ["_nb_bucket", *by], "inner")
         .withColumn(id_col, (start_col + F.col("_nb_before") + F.col("_nb_pos")

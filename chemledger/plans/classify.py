@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from chemledger.operators import verdicts as V
 from chemledger.operators.dimensions import max_id

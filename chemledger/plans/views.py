@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame, SparkSession
 
 from chemledger.operators import dimensions as D
 from chemledger.operators import views as W
-from chemledger.schemas import TABLES
 from chemledger.session import warehouse_dir
 from chemledger.sources import tables as S
 from chemledger.sources.snapshots import publish, read_snapshot

@@ -51,6 +51,8 @@ def number_rows(df: DataFrame, order_by: list, id_col: str = "id", start: int |
     by = list(by or [])
     order_cols = _as_columns(order_by)
     start_col = start if isinstance(start, Column) else F.lit(start)
+    # The input is computed once: the size check and the numbering both read this copy.
+    df = materialise(df)
     if buckets is None and df.limit(SMALL_ROWS + 1).count() <= SMALL_ROWS:
         w = Window.partitionBy(*by).orderBy(*order_cols) if by else Window.orderBy(*order_cols)
         return df.withColumn(id_col, (start_col + F.row_number().over(w) - 1).cast("long"))

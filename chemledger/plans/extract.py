@@ -14,8 +14,9 @@ from chemledger.operators.dimensions import broadcast_if_small, dimension, exten
 from chemledger.operators.lists import normalise_missing
 from chemledger.operators.numbering import number_rows
 from chemledger.schemas import HAZARD_SHEET_COLUMNS
-from chemledger.session import materialise
-from chemledger.sources.tables import Inventory
+from chemledger.session import materialise, warehouse_dir
+from chemledger.sources.snapshots import publish_inventory
+from chemledger.sources.tables import Inventory, load
 
 # Where each sheet list sits in the regulation hierarchy: country, type, general, specific,
 # subspecific and special case, by dimension name (None: not set). Callers may pass their
@@ -137,9 +138,11 @@ def extract_regulation_facts(spark: SparkSession, folder: str) -> DataFrame:
     return X.extract_regulation_facts(X.carry_context(_tokens(inv)), dims, column_paths(spark, dims))
 
 
-def extract_regulation_sheet(spark: SparkSession, folder: str) -> DataFrame:
+def extract_regulation_sheet(spark: SparkSession, folder: str, out_root: str | None = None) -> DataFrame:
     """Vocabularies of the sheet added to the stored term and qualifier dimensions (new
-    values after the stored ids), then the sheet's fact rows against them."""
+    values after the stored ids), then the sheet's fact rows against them. The extended
+    dimension table and the facts are published together as one snapshot; the facts are
+    returned from it."""
     inv = Inventory(spark, folder)
     dims = inv.regulation_dimension
     tokens = _tokens(inv, keep=True)
@@ -152,7 +155,11 @@ def extract_regulation_sheet(spark: SparkSession, folder: str) -> DataFrame:
         .unionByName(terms.select(F.lit("regulation_names").alias("dimension"), "id", "name"))
         .unionByName(quals.select(F.lit("additional_information_regulation").alias("dimension"), "id", "name"))
     )
-    return X.extract_regulation_facts(X.carry_context(tokens), materialise(extended), column_paths(spark, dims))
+    extended = materialise(extended)
+    facts = X.extract_regulation_facts(X.carry_context(tokens), extended, column_paths(spark, dims))
+    snapshot = publish_inventory({"regulation_dimension": extended, "regulations": facts},
+                                 out_root or warehouse_dir(spark))
+    return load(spark, snapshot, "regulations")
 
 
 def collapse_case_variants(spark: SparkSession, folder: str) -> DataFrame:
@@ -213,21 +220,31 @@ def _hazard_types(spark: SparkSession) -> DataFrame:
     return spark.createDataFrame(rows, "heh_type_id bigint, column_name string, type string")
 
 
-def extract_hazard_sheet(spark: SparkSession, folder: str) -> DataFrame:
+def extract_hazard_sheet(spark: SparkSession, folder: str, out_root: str | None = None) -> DataFrame:
     """Hazard facts in the stored layout: identifiers plus type, classification and
-    term ids, the classification and term dimensions numbered from 1 by value."""
+    term ids, the classification and term dimensions numbered from 1 by value. The facts
+    and the three hazard dimensions are published together as one snapshot; the facts
+    are returned from it."""
     inv = Inventory(spark, folder)
-    facts = _hazard_facts(inv)
+    facts = materialise(_hazard_facts(inv))
     classif = number_rows(facts.select(F.col("classification").alias("c")).filter(F.col("c").isNotNull())
                           .distinct(), [F.col("c")], "heh_classif_id")
     names = number_rows(facts.select(F.col("term").alias("t")).distinct(), [F.col("t")], "heh_name_id")
-    return (
+    heh = (
         facts.join(F.broadcast(_hazard_types(spark)), "column_name", "left")
         .join(classif, F.col("classification") == F.col("c"), "left")
         .join(names, F.col("term") == F.col("t"), "left")
         .select("id", "subs_id", "casr_number", "ec_number", "index_number", "heh_type_id", "heh_classif_id",
                 "heh_name_id")
     )
+    snapshot = publish_inventory({
+        "heh": heh,
+        "heh_type": _hazard_types(spark).select(F.col("heh_type_id").alias("id"), "type"),
+        "heh_classification": classif.select(F.col("heh_classif_id").alias("id"), F.col("c").alias("classification")),
+        "heh_name": names.select(F.col("heh_name_id").alias("id"), F.col("t").alias("name")),
+    }, out_root or warehouse_dir(spark))
+    return spark.read.parquet(f"{snapshot}/heh.parquet").select(
+        "id", "subs_id", "casr_number", "ec_number", "index_number", "heh_type_id", "heh_classif_id", "heh_name_id")
 
 
 def hazards_decoded(spark: SparkSession, folder: str) -> DataFrame:
@@ -365,3 +382,31 @@ WITH v AS (SELECT DISTINCT endpoint, term FROM endpoint_terms),
 n AS (SELECT DISTINCT id, name FROM regulation_dimension WHERE dimension = 'regulation_names')
 SELECT v.endpoint, v.term, n.id AS regulation_id, n.name FROM v JOIN n
   ON lower(replace(v.term, ' ', '')) = lower(replace(n.name, ' ', ''))"""
+
+EXTRACT_HAZARD_FACTS_SQL = f"""
+WITH t AS ({TOKENIZE_HAZARD_CELLS_SQL}),
+v AS (SELECT column_name, value FROM ({BUILD_HAZARD_VOCABULARIES_SQL}) WHERE kind = 'term'),
+c AS (
+  SELECT row_ord, column_name, pos, token,
+    last_value(nullif(regexp_extract(token, '^[0-9]{{1,6}}-[0-9]{{2}}-[0-9]\\.?'), '') IGNORE NULLS)
+      OVER w AS casr_number,
+    last_value(CASE WHEN regexp_full_match(token, '[0-9]{{1,3}}-[0-9]{{3}}-[0-9]') THEN token END IGNORE NULLS)
+      OVER w AS ec_number,
+    last_value(nullif(regexp_extract(token, '[0-9]{{1,3}}-[0-9]{{1,3}}-[0-9]{{2}}-[0-9A-Z]'), '') IGNORE NULLS)
+      OVER w AS index_number,
+    last_value(CASE WHEN contains(token, 'Self-classification') OR contains(token, 'Harmonised C&L')
+                    THEN token END IGNORE NULLS) OVER w AS classification
+  FROM t
+  WINDOW w AS (PARTITION BY row_ord, column_name ORDER BY pos ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW))
+SELECT row_number() OVER (ORDER BY c.row_ord, c.column_name, c.pos) AS id, c.row_ord AS subs_id, c.column_name,
+       c.token AS term, c.casr_number, c.ec_number, c.index_number, c.classification
+FROM c JOIN v ON v.column_name = c.column_name AND v.value = c.token"""
+
+HAZARDS_DECODED_SQL = f"""
+WITH f AS ({EXTRACT_HAZARD_FACTS_SQL}),
+ty AS (SELECT * FROM (VALUES ('cmr', 'CMR'), ('pbt', 'PBT'), ('vpvb', 'vPvB'),
+                             ('endocrine_disruptor', 'Endocrine Disruptor'), ('sensitiser', 'Sensitiser'))
+       AS x(column_name, type))
+SELECT f.subs_id, s.class_name, s.preferred_name, f.casr_number, f.ec_number, f.index_number, ty.type,
+       f.classification, f.term AS name
+FROM f LEFT JOIN ty USING (column_name) LEFT JOIN substance s ON s.id = f.subs_id"""

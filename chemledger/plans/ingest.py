@@ -20,7 +20,7 @@ from chemledger.operators.dimensions import (Dimensions, broadcast_if_small, bui
 from chemledger.operators.numbering import number_rows
 from chemledger.schemas import INVENTORY_TABLES, TABLES
 from chemledger.session import materialise, warehouse_dir
-from chemledger.sources.snapshots import publish, publish_inventory, read_snapshot
+from chemledger.sources.snapshots import publish, publish_increment, publish_inventory, read_snapshot
 from chemledger.sources.tables import Inventory, load
 
 # The data owner's own source, excluded before merging registry rows.
@@ -236,10 +236,13 @@ def ingest(spark: SparkSession, folder: str, substance_list: DataFrame | None =
     structures, then looked-up structures for new identifiers still without one; source
     levels (adding unknown general and annex names); annotation terms; and regulation
     links not covered by stored or earlier facts. Id mappings are checkpointed before
-    their dependants read them. The whole new inventory is published as one snapshot and
-    its folder returned; the input folder is never changed.
+    their dependants read them.
 
-    ``base`` replaces the stored tables (for instance, rolled-back tables).
+    Stored rows never change in a merge, so only the new rows are published, as an
+    increment on top of the input folder (which is never changed); the increment's folder
+    is returned and reading a table there gives stored plus new rows. ``base`` replaces
+    the stored tables (for instance, rolled-back tables); the result is then published
+    whole.
     """
     inv = Inventory(spark, folder)
     tables = dict(base) if base else _inventory_tables(inv)
@@ -277,15 +280,26 @@ def ingest(spark: SparkSession, folder: str, substance_list: DataFrame | None =
         .alias("dimension"), "id", "name").unionByName(
         new_terms.select(F.lit("regulation_names").alias("dimension"), "id", "name"))
 
-    out = {
-        "substance": tables["substance"].unionByName(new_subs),
-        "chem_id": tables["chem_id"].unionByName(new_chem),
-        "substance_structure": structure,
-        "regulations": tables["regulations"].unionByName(links),
-        "regulation_dimension": dims_df.unionByName(new_dims),
-        "endpoint_annotation": tables["endpoint_annotation"],
+    if base:
+        # Rolled-back or otherwise supplied tables: publish them whole.
+        out = {
+            "substance": tables["substance"].unionByName(new_subs),
+            "chem_id": tables["chem_id"].unionByName(new_chem),
+            "substance_structure": structure,
+            "regulations": tables["regulations"].unionByName(links),
+            "regulation_dimension": dims_df.unionByName(new_dims),
+            "endpoint_annotation": tables["endpoint_annotation"],
+        }
+        return publish_inventory(out, out_root or warehouse_dir(spark))
+    # Stored rows never change in a merge: publish only the new rows on top of the folder.
+    new = {
+        "substance": new_subs,
+        "chem_id": new_chem,
+        "substance_structure": supplied.unionByName(looked_up),
+        "regulations": links,
+        "regulation_dimension": new_dims,
     }
-    return publish_inventory(out, out_root or warehouse_dir(spark))
+    return publish_increment(new, folder, out_root or warehouse_dir(spark))
 
 
 def inventory_summary(spark: SparkSession, before: dict[str, DataFrame], after_folder: str) -> DataFrame:

@@ -93,3 +93,59 @@ def publish_inventory(tables: dict[str, DataFrame], root: str, version: str | No
 def is_complete_inventory(spark: SparkSession, folder: str) -> bool:
     fs, marker = _fs_and_path(spark, f"{folder.rstrip('/')}/{COMPLETE_MARKER}")
     return bool(fs.exists(marker))
+
+
+# A file in an increment folder naming the inventory folder it extends.
+BASE_FILE = "_BASE"
+
+
+def publish_increment(new_rows: dict[str, DataFrame], base: str, root: str, version: str | None = None) -> str:
+    """Publish a merge as an increment: only the new rows of each table, plus a pointer to
+    the inventory folder they extend.
+
+    A merge adds rows and never changes stored ones, so nothing stored is copied: the
+    cost follows the batch, not the inventory. Readers see a table as the union of its
+    rows along the chain of increments (``inventory_parts``). The completeness marker is
+    written last, so a stopped merge leaves a folder readers reject; recovering from it
+    means ignoring it and merging again on the same base.
+    """
+    if not new_rows:
+        raise ValueError("nothing to publish")
+    spark = next(iter(new_rows.values())).sparkSession
+    folder = f"{root.rstrip('/')}/inventory/{version or new_version()}"
+    for name, df in new_rows.items():
+        df.write.mode("errorifexists").parquet(f"{folder}/{name}.parquet")
+    fs, pointer = _fs_and_path(spark, f"{folder}/{BASE_FILE}")
+    out = fs.create(pointer, False)
+    out.write(bytearray(base.rstrip("/").encode("utf-8")))
+    out.close()
+    fs, marker = _fs_and_path(spark, f"{folder}/{COMPLETE_MARKER}")
+    fs.create(marker, False).close()
+    return folder
+
+
+def _base_of(spark: SparkSession, folder: str) -> str | None:
+    fs, pointer = _fs_and_path(spark, f"{folder.rstrip('/')}/{BASE_FILE}")
+    if not fs.exists(pointer):
+        return None
+    stream = fs.open(pointer)
+    try:
+        return str(spark.sparkContext._jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8"))
+    finally:
+        stream.close()
+
+
+def inventory_parts(spark: SparkSession, folder: str, name: str) -> list[str]:
+    """Every folder holding rows of table ``name`` for the inventory at ``folder``: its own
+    and those of the folders it extends, newest first."""
+    parts, current, seen = [], folder.rstrip("/"), set()
+    while current and current not in seen:
+        seen.add(current)
+        base = _base_of(spark, current)
+        if base is not None and not is_complete_inventory(spark, current):
+            raise FileNotFoundError(f"{current} is an incomplete increment")
+        fs, path = _fs_and_path(spark, f"{current}/{name}.parquet")
+        if fs.exists(path):
+            parts.append(f"{current}/{name}.parquet")
+        current = base
+    return parts

@@ -19,8 +19,16 @@ def table_path(folder: str, name: str) -> str:
 
 
 def load(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """Read one inventory table with its declared schema."""
-    return spark.read.schema(TABLES[name]).parquet(table_path(folder, name))
+    """Read one inventory table with its declared schema.
+
+    A folder published as an increment holds only a merge's new rows; the table is then
+    the union of the parts along its chain of base folders, read as one scan.
+    """
+    from chemledger.sources.snapshots import inventory_parts
+    parts = inventory_parts(spark, folder, name)
+    if len(parts) <= 1:
+        return spark.read.schema(TABLES[name]).parquet(parts[0] if parts else table_path(folder, name))
+    return spark.read.schema(TABLES[name]).parquet(*parts)
 
 
 class Inventory:

@@ -85,3 +85,27 @@ def test_rollback_restores_marks(spark):
     for t in ["substance", "chem_id", "regulations"]:
         rolled = G.rollback(load(spark, merged, t), marks[t])
         assert rows_of(rolled) == rows_of(load(spark, folder, t))
+
+
+def test_increments_chain_and_reject_a_stopped_merge(spark):
+    import os
+
+    import pytest
+
+    from chemledger.sources.snapshots import BASE_FILE
+    folder = sf_dir("sf0.001")
+    first = P.ingest(spark, folder)
+    # The increment holds only new rows; reading through it gives stored plus new.
+    own = spark.read.parquet(first + "/regulations.parquet").count()
+    assert load(spark, first, "regulations").count() == load(spark, folder, "regulations").count() + own
+    # A second merge on top of the first adds nothing.
+    second = P.ingest(spark, first)
+    for t in ["substance", "chem_id", "regulations", "regulation_dimension"]:
+        assert load(spark, second, t).count() == load(spark, first, t).count(), t
+    # A merge stopped before its marker is rejected by readers.
+    stopped = os.path.join(os.path.dirname(first), "stopped")
+    os.makedirs(stopped)
+    with open(os.path.join(stopped, BASE_FILE), "w", encoding="utf-8") as fh:
+        fh.write(folder)
+    with pytest.raises(FileNotFoundError):
+        load(spark, stopped, "substance")

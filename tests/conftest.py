@@ -1,4 +1,4 @@
-"""Shared fixtures: one local Spark session, the test-table folders and a DuckDB oracle.
+"""Shared fixtures: one local Spark session, the test-table folders and DuckDB over the same tables.
 
 The folder holding sf0.001, sf0.01 and sf0.1 comes from the TEST_DATA_DIR environment
 variable.

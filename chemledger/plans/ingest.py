@@ -513,3 +513,59 @@ WRITE_INVENTORY_SQL = f"""
 SELECT id, class_name, preferred_name, mol_formula FROM substance
 UNION ALL
 SELECT * FROM ({MERGE_SUBSTANCES_SQL})"""
+
+MERGE_SOURCES_SQL = f"""
+WITH src AS (
+  SELECT DISTINCT source_name, lower(source_name) AS low FROM registry_annotation
+  WHERE source_name IS NOT NULL AND NOT contains(source_name, 'Quellwerk')),
+lv AS ({_LEVELS_SQL}),
+h0 AS (SELECT DISTINCT s.source_name FROM src s JOIN lv ON contains(s.low, lv.name)),
+annex AS (
+  SELECT s.source_name, s.low,
+         array_to_string(list_filter(regexp_split_to_array(trim(substr(s.low, strpos(s.low, ' ') + 1)), '\\s+'),
+                                     lambda w: w <> ''), '_') AS key
+  FROM src s WHERE s.source_name IN (SELECT source_name FROM h0) AND contains(s.low, 'annex')
+    AND strpos(s.low, ' ') > 0),
+new_general AS (
+  SELECT 'general' AS level,
+         (SELECT coalesce(max(id), 0) FROM lv WHERE level = 'general') + row_number() OVER (ORDER BY name) AS id, name
+  FROM (SELECT DISTINCT low AS name FROM src WHERE source_name NOT IN (SELECT source_name FROM h0)
+        AND low NOT IN (SELECT name FROM lv WHERE level = 'general'))),
+new_specific AS (
+  SELECT 'specific' AS level,
+         (SELECT coalesce(max(id), 0) FROM lv WHERE level = 'specific') + row_number() OVER (ORDER BY name) AS id, name
+  FROM (SELECT DISTINCT key AS name FROM annex WHERE key <> ''
+        AND key NOT IN (SELECT name FROM lv WHERE level = 'specific'))),
+new_lv AS (SELECT * FROM new_general UNION ALL SELECT * FROM new_specific),
+al AS (SELECT level, id, name, false AS added FROM lv UNION ALL SELECT level, id, name, true FROM new_lv),
+cands AS (
+  SELECT s.source_name, a.level, a.id, a.name, 2 AS prio FROM src s JOIN al a ON contains(s.low, a.name)
+  UNION ALL
+  SELECT x.source_name, a.level, a.id, a.name, 0 FROM annex x JOIN al a ON a.level = 'specific' AND a.name = x.key
+  UNION ALL
+  SELECT s.source_name, a.level, a.id, a.name, 1 FROM src s JOIN al a ON contains('registration_dossier', a.name)
+  WHERE s.source_name IN (SELECT source_name FROM h0) AND NOT contains(s.low, 'annex')
+    AND contains(s.low, 'registration')),
+best AS (
+  SELECT source_name, level, arg_min(id, struct_pack(p := prio, l := -length(name), i := id)) AS id
+  FROM cands GROUP BY source_name, level),
+eq AS (
+  SELECT c.source_name, min(c.id) AS id FROM cands c JOIN src s USING (source_name)
+  WHERE c.level = 'general' AND c.name = s.low GROUP BY c.source_name),
+r AS (
+  SELECT s.source_name,
+         coalesce(eq.id, max(CASE WHEN b.level = 'general' THEN b.id END)) AS gen_reg_id,
+         CASE WHEN eq.id IS NULL THEN max(CASE WHEN b.level = 'specific' THEN b.id END) END AS spec_reg_id,
+         CASE WHEN eq.id IS NULL THEN max(CASE WHEN b.level = 'subspecific' THEN b.id END) END AS subspec_reg_id,
+         CASE WHEN eq.id IS NULL THEN max(CASE WHEN b.level = 'special_cases' THEN b.id END) END AS special_cases_id
+  FROM src s LEFT JOIN best b USING (source_name) LEFT JOIN eq USING (source_name)
+  GROUP BY s.source_name, eq.id)
+SELECT r.source_name, r.gen_reg_id, g.name AS general_name, r.spec_reg_id, sp.name AS specific_name,
+       r.subspec_reg_id, ss.name AS subspecific_name, r.special_cases_id, sc.name AS special_cases_name,
+       coalesce(g.added, false) OR coalesce(sp.added, false) OR coalesce(ss.added, false)
+         OR coalesce(sc.added, false) AS added
+FROM r
+LEFT JOIN al g ON g.level = 'general' AND g.id = r.gen_reg_id
+LEFT JOIN al sp ON sp.level = 'specific' AND sp.id = r.spec_reg_id
+LEFT JOIN al ss ON ss.level = 'subspecific' AND ss.id = r.subspec_reg_id
+LEFT JOIN al sc ON sc.level = 'special_cases' AND sc.id = r.special_cases_id"""

@@ -41,10 +41,14 @@ def test_links_match_sequential_model(spark, seed):
     stored = [(i + 1, rng.randint(1, 3), rng.randint(1, 3), *[_level(rng) for _ in LEVELS]) for i in range(25)]
     cands = [(rng.randint(1, 3), rng.randint(1, 3), *[_level(rng) for _ in LEVELS]) for _ in range(40)]
     stored_df = spark.createDataFrame(stored, FACTS)
+    # Several candidates may share a list row (one per annotation source); the source name
+    # breaks the tie, as in the batch order.
+    keys = sorted((i // 3, f"src{2 - i % 3}", i) for i in range(len(cands)))
+    cands = [cands[i] for _, _, i in keys]
     cand_df = spark.createDataFrame(
-        [(i, 0, 0, *c) for i, c in enumerate(cands)],
-        "ord bigint, pos int, term_pos int, subs_id bigint, regulation_id bigint, gen_reg_id bigint, "
-        "spec_reg_id bigint, subspec_reg_id bigint, special_cases_id bigint")
+        [(o, 0, 0, src, *cands[j]) for j, (o, src, _) in enumerate(keys)],
+        "ord bigint, pos int, term_pos int, source_name string, subs_id bigint, regulation_id bigint, "
+        "gen_reg_id bigint, spec_reg_id bigint, subspec_reg_id bigint, special_cases_id bigint")
     got = G.merge_links(cand_df, stored_df, start_id=26).orderBy("id").collect()
     want = sequential_links(stored, cands)
     assert [(r["subs_id"], r["regulation_id"], *[r[c] for c in LEVELS]) for r in got] == want

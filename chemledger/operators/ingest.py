@@ -409,7 +409,7 @@ def merge_links(candidates: DataFrame, stored: DataFrame, start_id: int,
 
     A candidate is dropped when a stored fact or an earlier candidate covers it (see
     ``uncovered_facts``). Candidates come after every stored fact, ordered by ``(ord,
-    pos, term_pos, source_name)``; identical candidates collapse to their first
+    pos, term_pos, source_name, regulation_id)``; identical candidates collapse to their first
     occurrence first, which is exact because the first one covers the others. Only the
     stored facts of the (substance, term) pairs in the batch are read, past a semi-join,
     so the work follows the batch, not the inventory. Kept links get ids from
@@ -423,7 +423,8 @@ def merge_links(candidates: DataFrame, stored: DataFrame, start_id: int,
         candidates.filter(F.col("subs_id").isNotNull() & F.col("regulation_id").isNotNull())
         .select(*key, F.struct(F.lit(1).alias("s"), F.col("ord").cast("long").alias("a"),
                                F.col("pos").cast("long").alias("b"), F.col("term_pos").cast("long").alias("c"),
-                               F.coalesce(source, F.lit("")).alias("d")).alias("_o"))
+                               F.coalesce(source, F.lit("")).alias("d"),
+                               F.col("regulation_id").cast("long").alias("e")).alias("_o"))
         .groupBy(*key).agg(F.min("_o").alias("_o"))
     )
     # Only stored facts of a (substance, term) pair the batch touches can cover anything.
@@ -431,7 +432,8 @@ def merge_links(candidates: DataFrame, stored: DataFrame, start_id: int,
     stored = stored.join(touched, ["subs_id", "regulation_id"], "left_semi")
     both = stored.select(*key, F.struct(
         F.lit(0).alias("s"), F.col("id").alias("a"), F.lit(0).cast("long").alias("b"),
-        F.lit(0).cast("long").alias("c"), F.lit("").alias("d")).alias("_o")).unionByName(cand)
+        F.lit(0).cast("long").alias("c"), F.lit("").alias("d"), F.lit(0).cast("long").alias("e")).alias("_o")
+    ).unionByName(cand)
     kept = uncovered_facts(both, F.col("_o")).filter(F.col("_o.s") == 1)
     numbered = number_rows(kept, [F.col("_o")], "id", start=start_id)
     null = F.lit(None)

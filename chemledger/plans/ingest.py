@@ -514,10 +514,12 @@ SELECT id, class_name, preferred_name, mol_formula FROM substance
 UNION ALL
 SELECT * FROM ({MERGE_SUBSTANCES_SQL})"""
 
-MERGE_SOURCES_SQL = f"""
-WITH src AS (
-  SELECT DISTINCT source_name, lower(source_name) AS low FROM registry_annotation
-  WHERE source_name IS NOT NULL AND NOT contains(source_name, 'Quellwerk')),
+def _source_resolution_ctes(sources_sql: str) -> str:
+    """CTEs resolving the distinct non-null sources of ``sources_sql`` (a query with a
+    ``source_name`` column); the last one, ``srcres``, holds the four level ids and
+    ``al`` holds every level name, old and new."""
+    return f"""
+src AS (SELECT DISTINCT source_name, lower(source_name) AS low FROM ({sources_sql}) WHERE source_name IS NOT NULL),
 lv AS ({_LEVELS_SQL}),
 h0 AS (SELECT DISTINCT s.source_name FROM src s JOIN lv ON contains(s.low, lv.name)),
 annex AS (
@@ -552,20 +554,65 @@ best AS (
 eq AS (
   SELECT c.source_name, min(c.id) AS id FROM cands c JOIN src s USING (source_name)
   WHERE c.level = 'general' AND c.name = s.low GROUP BY c.source_name),
-r AS (
+srcres AS (
   SELECT s.source_name,
          coalesce(eq.id, max(CASE WHEN b.level = 'general' THEN b.id END)) AS gen_reg_id,
          CASE WHEN eq.id IS NULL THEN max(CASE WHEN b.level = 'specific' THEN b.id END) END AS spec_reg_id,
          CASE WHEN eq.id IS NULL THEN max(CASE WHEN b.level = 'subspecific' THEN b.id END) END AS subspec_reg_id,
          CASE WHEN eq.id IS NULL THEN max(CASE WHEN b.level = 'special_cases' THEN b.id END) END AS special_cases_id
   FROM src s LEFT JOIN best b USING (source_name) LEFT JOIN eq USING (source_name)
-  GROUP BY s.source_name, eq.id)
+  GROUP BY s.source_name, eq.id)"""
+
+
+MERGE_SOURCES_SQL = "WITH " + _source_resolution_ctes(
+    "SELECT source_name FROM registry_annotation WHERE NOT contains(source_name, 'Quellwerk')") + """
 SELECT r.source_name, r.gen_reg_id, g.name AS general_name, r.spec_reg_id, sp.name AS specific_name,
        r.subspec_reg_id, ss.name AS subspecific_name, r.special_cases_id, sc.name AS special_cases_name,
        coalesce(g.added, false) OR coalesce(sp.added, false) OR coalesce(ss.added, false)
          OR coalesce(sc.added, false) AS added
-FROM r
+FROM srcres r
 LEFT JOIN al g ON g.level = 'general' AND g.id = r.gen_reg_id
 LEFT JOIN al sp ON sp.level = 'specific' AND sp.id = r.spec_reg_id
 LEFT JOIN al ss ON ss.level = 'subspecific' AND ss.id = r.subspec_reg_id
 LEFT JOIN al sc ON sc.level = 'special_cases' AND sc.id = r.special_cases_id"""
+
+_COVERS_SQL = """e.subs_id = x.subs_id AND e.regulation_id = x.regulation_id
+    AND (x.gen_reg_id IS NULL OR x.gen_reg_id = e.gen_reg_id)
+    AND (x.spec_reg_id IS NULL OR x.spec_reg_id = e.spec_reg_id)
+    AND (x.subspec_reg_id IS NULL OR x.subspec_reg_id = e.subspec_reg_id)
+    AND (x.special_cases_id IS NULL OR x.special_cases_id = e.special_cases_id)"""
+
+MERGE_REGULATION_LINKS_SQL = f"""
+WITH {_RESOLVED_ROWS_SQL},
+cl AS (SELECT replace(cas, '-,  ', '') AS cas, source_name, original_annotation
+       FROM (SELECT DISTINCT synonym AS cas, source_name, original_annotation, annotation, general, category
+             FROM registry_annotation WHERE synonym_type LIKE '%CAS%')
+       WHERE cas IS NOT NULL
+         AND cas NOT IN ('-', '_', '---', '—', 'Multiple CAS No. Possible') AND NOT starts_with(cas, 'NOCAS_')
+         AND NOT contains(cas, '/') AND NOT contains(cas, 'nan')),
+an AS (SELECT m.ord, m.pos, m.subs_id, cl.source_name, cl.original_annotation FROM m JOIN cl ON m.identifier = cl.cas
+       WHERE cl.source_name IS NULL OR NOT contains(cl.source_name, 'Quellwerk')),
+{_source_resolution_ctes("SELECT source_name FROM an")},
+tt AS ({_SPLIT_TERMS_SQL.format(src='SELECT * FROM an')}),
+ex AS (SELECT DISTINCT id, name FROM regulation_dimension WHERE dimension = 'regulation_names'),
+ti AS (SELECT name AS term, min(id) AS rid FROM ex GROUP BY name
+       UNION ALL
+       SELECT term, (SELECT max(id) FROM ex) + row_number() OVER (ORDER BY first, term)
+       FROM (SELECT term, min(ord) AS first FROM tt
+             WHERE term IS NOT NULL AND term <> '' AND term NOT IN (SELECT name FROM ex) GROUP BY term)),
+cand AS (SELECT tt.ord, tt.pos, tt.term_pos, tt.source_name, tt.subs_id, ti.rid AS regulation_id,
+                s.gen_reg_id, s.spec_reg_id, s.subspec_reg_id, s.special_cases_id
+         FROM tt JOIN ti ON ti.term = tt.term JOIN srcres s ON s.source_name = tt.source_name
+         WHERE tt.subs_id IS NOT NULL),
+dd AS (SELECT subs_id, regulation_id, gen_reg_id, spec_reg_id, subspec_reg_id, special_cases_id,
+              min(struct_pack(a := CAST(ord AS BIGINT), b := CAST(pos AS BIGINT), c := CAST(term_pos AS BIGINT),
+                              d := source_name, e := regulation_id)) AS o
+       FROM cand GROUP BY subs_id, regulation_id, gen_reg_id, spec_reg_id, subspec_reg_id, special_cases_id),
+kept AS (SELECT * FROM dd x
+         WHERE NOT EXISTS (SELECT 1 FROM regulations e WHERE {_COVERS_SQL})
+           AND NOT EXISTS (SELECT 1 FROM dd e WHERE e.o < x.o AND {_COVERS_SQL}))
+SELECT (SELECT coalesce(max(id), 0) FROM regulations) + row_number() OVER (ORDER BY o) AS id, subs_id,
+       CAST(1 AS BIGINT) AS reg_country_id, CAST(NULL AS BIGINT) AS reg_type_id, gen_reg_id, spec_reg_id,
+       subspec_reg_id, special_cases_id, CAST(NULL AS BIGINT) AS additional_information_id,
+       CAST(NULL AS VARCHAR) AS chem_id_name, CAST(NULL AS BIGINT) AS chem_type_id, regulation_id
+FROM kept"""

@@ -410,3 +410,31 @@ ty AS (SELECT * FROM (VALUES ('cmr', 'CMR'), ('pbt', 'PBT'), ('vpvb', 'vPvB'),
 SELECT f.subs_id, s.class_name, s.preferred_name, f.casr_number, f.ec_number, f.index_number, ty.type,
        f.classification, f.term AS name
 FROM f LEFT JOIN ty USING (column_name) LEFT JOIN substance s ON s.id = f.subs_id"""
+
+
+def _stop_terms_sql() -> str:
+    rows = ", ".join("('{}', '{}')".format(e, t.replace("'", "''")) for e, ts in STOP_TERMS.items() for t in ts)
+    return f"SELECT * FROM (VALUES {rows}) AS x(endpoint, term)"
+
+
+_HAZARD_TYPES_SQL = """SELECT * FROM (VALUES (1, 'cmr', 'CMR'), (2, 'pbt', 'PBT'), (3, 'vpvb', 'vPvB'),
+    (4, 'endocrine_disruptor', 'Endocrine Disruptor'), (5, 'sensitiser', 'Sensitiser'))
+    AS x(heh_type_id, column_name, type)"""
+
+ENDPOINT_VOCABULARY_SQL = f"""
+WITH f AS ({EXTRACT_HAZARD_FACTS_SQL}),
+d AS (SELECT DISTINCT ty.type AS endpoint, f.term FROM f JOIN ({_HAZARD_TYPES_SQL}) ty USING (column_name)
+      WHERE NOT EXISTS (SELECT 1 FROM ({_stop_terms_sql()}) st WHERE st.endpoint = ty.type AND st.term = f.term))
+SELECT endpoint, term, 'hazard_sheet' AS origin FROM d
+UNION ALL
+SELECT DISTINCT e.endpoint, e.term, 'manual' AS origin FROM endpoint_terms e
+WHERE NOT EXISTS (SELECT 1 FROM d WHERE d.endpoint = e.endpoint AND d.term = e.term)"""
+
+EXTRACT_HAZARD_SHEET_SQL = f"""
+WITH f AS ({EXTRACT_HAZARD_FACTS_SQL}),
+cl AS (SELECT c, row_number() OVER (ORDER BY c) AS heh_classif_id
+       FROM (SELECT DISTINCT classification AS c FROM f WHERE classification IS NOT NULL)),
+nm AS (SELECT t, row_number() OVER (ORDER BY t) AS heh_name_id FROM (SELECT DISTINCT term AS t FROM f))
+SELECT f.id, f.subs_id, f.casr_number, f.ec_number, f.index_number, ty.heh_type_id, cl.heh_classif_id, nm.heh_name_id
+FROM f LEFT JOIN ({_HAZARD_TYPES_SQL}) ty USING (column_name)
+LEFT JOIN cl ON cl.c = f.classification LEFT JOIN nm ON nm.t = f.term"""

@@ -131,3 +131,21 @@ REATTACH_RESAMPLED_ROWS_SQL = f"""
 WITH k AS ({REPLICATE_CLASS_SQL}),
 a AS (SELECT subs_id, cas, name, structure, activity FROM ({ACTIVITY_LABELS_SQL}) WHERE endpoint = 'cmr')
 SELECT a.subs_id, a.cas, a.name, a.structure, a.activity FROM k JOIN a ON a.subs_id = k.subs_id"""
+
+UNDERSAMPLE_SQL = f"""
+WITH l AS ({_LABELLED_SQL}),
+m AS (SELECT min(n) AS n FROM (SELECT count(*) AS n FROM l GROUP BY activity)),
+r AS (SELECT subs_id, activity,
+             row_number() OVER (PARTITION BY activity ORDER BY md5('0:' || CAST(subs_id AS VARCHAR)), subs_id) - 1 AS rk
+      FROM l)
+SELECT subs_id, activity FROM r WHERE rk < (SELECT n FROM m)"""
+
+PREPARE_TRAINING_SETS_SQL = f"""
+WITH s AS ({STRATIFIED_SPLIT_SQL}),
+m AS (SELECT split, min(n) AS n FROM (SELECT split, activity, count(*) AS n FROM s GROUP BY split, activity)
+      GROUP BY split),
+r AS (SELECT subs_id, activity, split,
+             row_number() OVER (PARTITION BY split, activity
+                                ORDER BY md5('0:' || CAST(subs_id AS VARCHAR)), subs_id) - 1 AS rk
+      FROM s)
+SELECT r.subs_id, r.activity, r.split FROM r JOIN m USING (split) WHERE r.rk < m.n"""

@@ -141,13 +141,21 @@ def undersample(df: DataFrame, seed: int = 0, key: str = "subs_id", label: str =
     return r.filter(F.col("_rank") < limit).drop("_rank")
 
 
+def seeded_draw(seed: int, parts: list, n: int) -> Column:
+    """A draw in ``[0, n)`` from the first 60 bits of the hex md5 of
+    ``'<seed>:<part>:...'``; the same formula gives the same draw in any engine."""
+    text = F.concat_ws(":", F.lit(str(seed)), *[p if isinstance(p, Column) else F.lit(str(p)) for p in parts])
+    bits = F.conv(F.substring(F.md5(text), 1, 15), 16, 10).cast("long")
+    return F.pmod(bits, F.lit(n))
+
+
 def oversample(df: DataFrame, seed: int = 0, key: str = "subs_id", label: str = "activity",
                by: list[str] | None = None) -> DataFrame:
     """Keep every row once and add copies drawn with replacement from the same class until
     each class (within each ``by`` group) has as many rows as its largest class.
 
-    Draw ``j`` of a class picks the row of rank ``pmod(xxhash64(seed, group, class, j), n_c)``;
-    draws come from ``spark.range`` and meet the ranked rows in one equi-join.
+    Draw ``j`` of a class picks the row of seeded rank ``md5('<seed>:<group>:<class>:<j>')
+    mod n_c``; draws come from ``spark.range`` and meet the ranked rows in one equi-join.
     """
     by = list(by or [])
     spark = df.sparkSession
@@ -162,8 +170,7 @@ def oversample(df: DataFrame, seed: int = 0, key: str = "subs_id", label: str =
             continue
         lits = [F.lit(v).alias(c) for c, v in zip(by + [label], k)]
         d = spark.range(extra).select(
-            *lits, F.pmod(F.xxhash64(F.lit(seed), *[F.lit(v) for v in k], F.col("id")),
-                          F.lit(n_c)).alias("_rank"))
+            *lits, seeded_draw(seed, [*k, F.col("id").cast("string")], n_c).alias("_rank"))
         draws = d if draws is None else draws.unionByName(d)
     if draws is None:
         return df

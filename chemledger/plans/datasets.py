@@ -149,3 +149,19 @@ r AS (SELECT subs_id, activity, split,
                                 ORDER BY md5('0:' || CAST(subs_id AS VARCHAR)), subs_id) - 1 AS rk
       FROM s)
 SELECT r.subs_id, r.activity, r.split FROM r JOIN m USING (split) WHERE r.rk < m.n"""
+
+OVERSAMPLE_SQL = f"""
+WITH l AS ({_LABELLED_SQL}),
+c AS (SELECT activity, count(*) AS n FROM l GROUP BY activity),
+mx AS (SELECT max(n) AS m FROM c),
+d AS (SELECT c.activity, c.n, unnest(range(mx.m - c.n)) AS j FROM c, mx WHERE mx.m > c.n),
+dr AS (SELECT activity,
+              CAST(('0x' || substr(md5('0:' || CAST(activity AS VARCHAR) || ':' || CAST(j AS VARCHAR)), 1, 15))
+                   AS BIGINT) % n AS rk
+       FROM d),
+r AS (SELECT subs_id, activity,
+             row_number() OVER (PARTITION BY activity ORDER BY md5('0:' || CAST(subs_id AS VARCHAR)), subs_id) - 1 AS rk
+      FROM l)
+SELECT subs_id, activity FROM l
+UNION ALL
+SELECT r.subs_id, r.activity FROM dr JOIN r USING (activity, rk)"""

@@ -21,13 +21,19 @@ from pyspark.sql import functions as F
 from chemledger.operators.datasets import class_counts
 from chemledger.operators.numbering import number_rows
 
-_FRACTION_BITS = 53
+_BITS = 60
 
 
-def _uniform(seed: int, tag: str, *cols: Column) -> Column:
-    """A seeded draw in [0, 1) from a 64-bit hash."""
-    h = F.xxhash64(F.lit(seed), F.lit(tag), *cols)
-    return F.pmod(h, F.lit(2 ** _FRACTION_BITS)).cast("double") / float(2 ** _FRACTION_BITS)
+def _bits(seed: int, tag: str, *parts: Column) -> Column:
+    """The first 60 bits of the hex md5 of ``'<seed>:<tag>:<part>:...'`` as a long; the
+    same formula gives the same draws in any engine."""
+    text = F.concat_ws(":", F.lit(str(seed)), F.lit(tag), *[p.cast("string") for p in parts])
+    return F.conv(F.substring(F.md5(text), 1, _BITS // 4), 16, 10).cast("long")
+
+
+def _uniform(seed: int, tag: str, *parts: Column) -> Column:
+    """A seeded draw in [0, 1)."""
+    return _bits(seed, tag, *parts).cast("double") / float(2 ** _BITS)
 
 
 def nearest(rows: DataFrame, k: int, by: list[str] | None = None, feature: str = "feature",
@@ -76,8 +82,8 @@ def smote(rows: DataFrame, k: int = 5, seed: int = 0, label: str = "activity", f
             continue
         d = spark.range(extra).select(
             F.lit(c).alias("activity"), F.col("id").alias("_j"),
-            F.pmod(F.xxhash64(F.lit(seed), F.lit("row"), F.lit(c), F.col("id")), F.lit(n_c)).alias("_r"),
-            F.xxhash64(F.lit(seed), F.lit("neighbour"), F.lit(c), F.col("id")).alias("_nh"),
+            F.pmod(_bits(seed, "row", F.lit(c), F.col("id")), F.lit(n_c)).alias("_r"),
+            _bits(seed, "neighbour", F.lit(c), F.col("id")).alias("_nh"),
             _uniform(seed, "gap", F.lit(c), F.col("id")).alias("_gap"))
         draws = d if draws is None else draws.unionByName(d)
     out = base.select(key, "activity", "feature", F.lit(False).alias("synthetic"))

@@ -165,3 +165,34 @@ r AS (SELECT subs_id, activity,
 SELECT subs_id, activity FROM l
 UNION ALL
 SELECT r.subs_id, r.activity FROM dr JOIN r USING (activity, rk)"""
+
+_MD5_BITS = "CAST(('0x' || substr(md5({}), 1, 15)) AS BIGINT)"
+
+SMOTE_ENN_SQL = f"""
+WITH l AS ({_LABELLED_SQL}),
+b AS (SELECT subs_id, activity, CAST(subs_id AS DOUBLE) AS feature FROM l),
+rk AS (SELECT *, row_number() OVER (PARTITION BY activity ORDER BY feature, subs_id) - 1 AS r FROM b),
+nb AS (SELECT q.subs_id,
+              list(c.feature ORDER BY abs(c.feature - q.feature), abs(c.r - q.r), c.r)[1:5] AS nbrs
+       FROM rk q JOIN rk c ON c.activity = q.activity AND c.r BETWEEN q.r - 5 AND q.r + 5 AND c.r <> q.r
+       GROUP BY q.subs_id),
+cnt AS (SELECT activity, count(*) AS n FROM b GROUP BY activity),
+mx AS (SELECT max(n) AS m FROM cnt),
+d AS (SELECT c.activity, c.n, unnest(range(mx.m - c.n)) AS j FROM cnt c, mx WHERE mx.m > c.n AND c.n >= 2),
+dr AS (SELECT activity,
+              {_MD5_BITS.format("'0:row:' || CAST(activity AS VARCHAR) || ':' || CAST(j AS VARCHAR)")} % n AS r,
+              {_MD5_BITS.format("'0:neighbour:' || CAST(activity AS VARCHAR) || ':' || CAST(j AS VARCHAR)")} AS nh,
+              CAST({_MD5_BITS.format("'0:gap:' || CAST(activity AS VARCHAR) || ':' || CAST(j AS VARCHAR)")} AS DOUBLE)
+                / 1152921504606846976.0 AS gap
+       FROM d),
+syn AS (SELECT CAST(NULL AS BIGINT) AS subs_id, dr.activity,
+               rk.feature + dr.gap * (nb.nbrs[CAST(dr.nh % len(nb.nbrs) AS BIGINT) + 1] - rk.feature) AS feature,
+               true AS synthetic
+        FROM dr JOIN rk ON rk.activity = dr.activity AND rk.r = dr.r JOIN nb ON nb.subs_id = rk.subs_id),
+allr AS (SELECT subs_id, activity, feature, false AS synthetic FROM b UNION ALL SELECT * FROM syn),
+en AS (SELECT *, row_number() OVER (ORDER BY activity, feature, synthetic) - 1 AS rid FROM allr),
+er AS (SELECT *, row_number() OVER (ORDER BY feature, rid) - 1 AS r FROM en),
+e3 AS (SELECT q.rid, list(c.activity ORDER BY abs(c.feature - q.feature), abs(c.r - q.r), c.r)[1:3] AS labels
+       FROM er q JOIN er c ON c.r BETWEEN q.r - 3 AND q.r + 3 AND c.r <> q.r GROUP BY q.rid)
+SELECT er.subs_id, er.activity, er.feature, er.synthetic FROM er LEFT JOIN e3 USING (rid)
+WHERE e3.labels IS NULL OR list_aggregate(list_transform(e3.labels, lambda x: x = er.activity), 'bool_and')"""

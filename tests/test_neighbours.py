@@ -1,0 +1,35 @@
+"""Nearest neighbours on one ordered feature against a brute-force search, on made-up
+rows with many ties."""
+
+from __future__ import annotations
+
+import random
+
+from pyspark.sql import functions as F
+
+from chemledger.operators import neighbours as N
+
+
+def test_nearest_matches_brute_force(spark):
+    rng = random.Random(1)
+    data = [(i, rng.randint(0, 1), float(rng.randint(0, 50))) for i in range(300)]
+    df = spark.createDataFrame(data, "subs_id bigint, activity int, feature double").withColumn("_rid", F.col("subs_id"))
+    got = {r["subs_id"]: [n["rid"] for n in r["neighbours"]] for r in N.nearest(df, 3, by=["activity"]).collect()}
+    for cls in (0, 1):
+        rows = sorted((f, i) for i, a, f in data if a == cls)
+        rank = {i: r for r, (_, i) in enumerate(rows)}
+        for f, i in rows:
+            best = sorted((abs(f2 - f), abs(rank[j] - rank[i]), rank[j], j) for f2, j in rows if j != i)[:3]
+            assert [b[3] for b in best] == got[i]
+
+
+def test_smote_enn_balances_before_cleaning(spark):
+    rows = [(i, 1 if i % 5 == 0 else 0, float(i)) for i in range(200)]
+    df = spark.createDataFrame(rows, "subs_id bigint, activity int, feature double")
+    balanced = N.smote(df, k=5, seed=0)
+    counts = {r["activity"]: r["count"] for r in balanced.groupBy("activity").count().collect()}
+    assert counts == {0: 160, 1: 160}
+    synthetic = balanced.filter("synthetic").collect()
+    assert all(r["subs_id"] is None and 0.0 <= r["feature"] <= 199.0 for r in synthetic)
+    cleaned = N.edited_nearest_neighbours(balanced, k=3)
+    assert cleaned.count() <= balanced.count()

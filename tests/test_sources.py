@@ -62,3 +62,17 @@ def test_csv_list_without_order_column_takes_file_order(spark):
             .orderBy("ord").collect()]
     assert rows == [(1, "X", "zeta, one", "50-00-0", None), (2, None, "alpha", None, None),
                     (3, None, "multi\nline", "71-43-2", "C"), (4, "Y", "beta", "64-17-5", None)]
+
+
+def test_inventory_snapshot_is_new_and_repeatable(spark):
+    from chemledger.plans import ingest
+    from conftest import rows_of
+    root = tempfile.mkdtemp(prefix="run-")
+    folder = sf_dir("sf0.001")
+    before = os.path.getmtime(os.path.join(folder, "substance.parquet"))
+    a = ingest.write_inventory(spark, folder, out_root=root)
+    b = ingest.write_inventory(spark, folder, out_root=root)
+    assert rows_of(a) == rows_of(b)
+    assert a.select("id").distinct().count() == a.count()
+    assert len(os.listdir(os.path.join(root, "substance"))) == 2
+    assert os.path.getmtime(os.path.join(folder, "substance.parquet")) == before

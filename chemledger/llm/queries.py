@@ -6,12 +6,14 @@ Every function takes ``(spark, folder)``, where the folder holds ``documents.par
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from chemledger.llm import exact_dedup, mixing, packing, staging, token_store
+from chemledger.llm import (exact_dedup, licences, mixing, nearest, packing, secrets, staging, token_store,
+                            toxicity)
 from chemledger.llm.tokens import tokenizer_path
 
+TOXIC_FROM = 0.3  # scores from here on count as toxic
 SOURCE_WEIGHTS = [5, 2, 1]  # repeat over the sources in name order
 
 
@@ -25,11 +27,37 @@ def mix_to_weights(spark: SparkSession, folder: str) -> DataFrame:
         "doc_id", "size", "source_size", "target", "taken", "copies")
 
 
+def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """The five best matches by inner product for every fiftieth vector."""
+    vectors = spark.read.parquet(f"{folder}/embeddings.parquet").select(
+        "vec_id", nearest.quantised(F.col("embedding")).alias("vector"))
+    return nearest.top_k(vectors, F.col("vec_id") % 50 == 0, k=5)
+
+
 def exact_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     """Groups of equal texts; the row with the largest id stays."""
     return exact_dedup.exact_duplicates(documents(spark, folder), keep="largest")
 
 
+def held_out() -> Column:
+    """The quarter of all documents whose labels no model may see."""
+    return F.crc32(F.col("doc_id").cast("string")) % 4 == 2
+
+
+def toxicity_model(spark: SparkSession, folder: str) -> toxicity.FactorizationMachine:
+    """The model fitted to the folder's labels, without the held-out quarter."""
+    labels = spark.read.parquet(f"{folder}/labels.parquet")
+    return toxicity.train(documents(spark, folder), labels, usable=~held_out())
+
+
+def score_toxicity(spark: SparkSession, folder: str) -> DataFrame:
+    """Toxicity score and verdict of every document."""
+    scored = documents(spark, folder).select(
+        "doc_id", held_out().alias("held_out"),
+        toxicity.toxicity(toxicity_model(spark, folder), F.col("text")).alias("score"))
+    return scored.withColumn("predicted", (F.col("score") >= TOXIC_FROM).cast("int"))
+
+
 def store_token_ids(spark: SparkSession, folder: str) -> DataFrame:
     """Encode all documents into binary shards, then read every document back by key."""
     target = staging.new_folder(spark, "token-ids")
@@ -43,3 +71,24 @@ def pack_sequences(spark: SparkSession, folder: str) -> DataFrame:
     pieces = packing.pack_documents(documents(spark, folder), tokenizer_path("byte_bpe_50k.json"), end_id=1)
     return pieces.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens",
                          "sequence_id", "offset")
+
+
+def scan_secrets(spark: SparkSession, folder: str) -> DataFrame:
+    """Credentials in every document: counts by kind, all spans, and a digest of the fixed kinds."""
+    found = secrets.find_secrets(documents(spark, folder))
+
+    def written(spans: Column) -> Column:
+        return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s.kind, s.start, s.end)), ",")
+
+    def count(kind: str) -> Column:
+        return F.size(F.filter("spans", lambda s: s.kind == kind)).cast("long").alias(f"n_{kind}")
+
+    fixed = F.filter("spans", lambda s: s.kind != "named")
+    return found.select("doc_id", count("assign"), count("access"), count("hex"),
+                        F.sha2(written(fixed), 256).alias("base_sha256"), written(F.col("spans")).alias("spans"),
+                        count("named"))
+
+
+def scan_licences(spark: SparkSession, folder: str) -> DataFrame:
+    """Licence notices in every document."""
+    return licences.find_licences(documents(spark, folder))

@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from chemledger.llm import (exact_dedup, licences, mixing, nearest, packing, secrets, staging, token_store,
+from chemledger.llm import (exact_dedup, licences, mixing, near_duplicates, nearest, packing, secrets, staging, token_store,
                             toxicity)
 from chemledger.llm.tokens import tokenizer_path
 
@@ -92,3 +92,8 @@ def scan_secrets(spark: SparkSession, folder: str) -> DataFrame:
 def scan_licences(spark: SparkSession, folder: str) -> DataFrame:
     """Licence notices in every document."""
     return licences.find_licences(documents(spark, folder))
+
+
+def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """Groups of documents whose two-word shingles agree to four fifths; the smallest id stays."""
+    return near_duplicates.near_duplicates(documents(spark, folder), shingle=2, percent=80)

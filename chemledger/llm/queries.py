@@ -9,8 +9,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from chemledger.llm import (exact_dedup, licences, mixing, near_duplicates, nearest, packing, secrets, staging, token_store,
-                            toxicity)
+from chemledger.llm import (exact_dedup, licences, mixing, near_duplicates, nearest, packing, repeated_passages,
+                            secrets, staging, token_store, toxicity)
 from chemledger.llm.tokens import tokenizer_path
 
 TOXIC_FROM = 0.3  # scores from here on count as toxic
@@ -97,3 +97,9 @@ def scan_licences(spark: SparkSession, folder: str) -> DataFrame:
 def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
     """Groups of documents whose two-word shingles agree to four fifths; the smallest id stays."""
     return near_duplicates.near_duplicates(documents(spark, folder), shingle=2, percent=80)
+
+
+def remove_repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """What is left of every document without passages of 35 words that repeat anywhere."""
+    cleaned = repeated_passages.remove_repeats(documents(spark, folder), window=35)
+    return cleaned.select("doc_id", "n_words", "n_removed", F.sha2("kept", 256).alias("kept_sha256"))

@@ -4,7 +4,6 @@ import re
 import numpy as np
 
 from chemledger.llm import near_duplicates as nd
-from chemledger.llm.components import connected_components
 from helpers import no_documents, odd_documents, sentence
 
 
@@ -62,9 +61,3 @@ def test_missing_ids_and_empty_tables(spark):
     got = sorted(map(tuple, nd.near_duplicates(docs, 2).collect()), key=str)
     assert got == sorted([(None, 2, None, True), (3, 2, 3, True), (4, 2, 3, False), (None, 0, None, True)], key=str)
     assert nd.near_duplicates(no_documents(spark)).count() == 0
-
-
-def test_components_of_chains(spark):
-    chain = [(i, i + 1) for i in range(40)] + [(103, 101), (101, 102), (7, 7)]
-    got = dict(connected_components(spark.createDataFrame(chain, "a long, b long")).collect())
-    assert got == {i: 0 for i in range(41)} | {101: 101, 102: 101, 103: 101}

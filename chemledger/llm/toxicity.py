@@ -56,12 +56,15 @@ class FactorizationMachine:
 
 def _telling_terms(docs: list[np.ndarray], labels: np.ndarray, n: int) -> np.ndarray:
     """The n terms whose presence differs most between the classes, in standard errors."""
-    found, of = np.unique(np.concatenate(docs), return_inverse=True)
-    toxic = np.repeat(labels, [len(d) for d in docs])
-    with_, hits = np.bincount(of), np.bincount(of, toxic)
+    with_, hits = np.zeros(1 << HASH_BITS, np.int32), np.zeros(1 << HASH_BITS, np.int32)
+    for found, label in zip(docs, labels):
+        with_[found] += 1
+        hits[found] += int(label)
     share = labels.mean()
-    z = (hits - share * with_) / np.sqrt(np.maximum(with_ * share * (1 - share), 1e-9) + 1)
-    return np.sort(found[np.argsort(-np.abs(z), kind="stable")[:n]])
+    terms = np.flatnonzero(with_)
+    with_, hits = with_[terms], hits[terms]
+    z = (hits - share * with_) / np.sqrt(with_ * share * (1 - share) + 1)
+    return np.sort(terms[np.argsort(-np.abs(z), kind="stable")[:n]]).astype(np.uint32)
 
 
 def fit(docs: list[np.ndarray], labels: np.ndarray, n_terms: int = 256, n_factors: int = 4, steps: int = 800,

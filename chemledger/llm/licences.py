@@ -14,10 +14,13 @@ from __future__ import annotations
 
 import re
 from collections import Counter
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from chemledger.llm.staging import stage
+
 SHINGLE, BANDS, CONTAINED = 5, 24, 0.8
 
 # Short public notices by SPDX licence name.
@@ -81,17 +84,23 @@ def find_licences(docs: DataFrame, notices: list[tuple[str, str]] = NOTICES) ->
     text = F.lower(F.col("text"))
     words = F.filter(F.split(text, "[^a-z0-9]+"), lambda w: w != "")
     cut = docs.filter(text.rlike("|".join(witnesses))).select("doc_id", words.alias("words"))
+    # Few texts are left, and each notice length reads them again.
+    cut = stage(cut.filter(F.arrays_overlap("words", F.array(*map(F.lit, witnesses)))), "witnessed")
+
+    def windows_of(n: int) -> DataFrame:
+        """Windows for notices of n words, of those that hold a witness; no other can hold a notice."""
+        width, step = n + -(-n // 3), max(1, n // 3)
+        starts = F.sequence(F.lit(0), F.greatest(F.size("words") - 1, F.lit(0)), F.lit(step))
+        witness_at = F.array(*map(F.lit, witnesses))
+        held = F.transform(
+            F.filter(starts, lambda i: F.arrays_overlap(F.slice("words", i + 1, F.lit(width)), witness_at)),
+            lambda i: F.struct(i.alias("first_word"), F.slice("words", i + 1, F.lit(width)).alias("window")))
+        return cut.select("doc_id", F.explode(held).alias("at")).select(
+            "doc_id", F.lit(n).alias("n"), "at.first_word", "at.window")
+
     lengths = sorted({len(words) for _, _, words in parts})
-    plans = F.array(*[F.struct(F.lit(n).alias("n"), F.lit(n + -(-n // 3)).alias("width"),
-                               F.lit(max(1, n // 3)).alias("step")) for n in lengths])
-    windows = (cut.withColumn("plan", F.explode(plans))
-               .withColumn("first_word", F.explode(F.sequence(F.lit(0), F.greatest(F.size("words") - 1, F.lit(0)),
-                                                              F.col("plan.step"))))
-               .withColumn("window", F.slice("words", F.col("first_word") + 1, F.col("plan.width")))
-               .filter(F.size("window") >= SHINGLE)
-               # A window without any witness holds no notice either.
-               .filter(F.exists("window", lambda w: w.rlike("|".join(witnesses))))
-               .select("doc_id", F.col("plan.n").alias("n"), "first_word", _shingles(F.col("window")).alias("held")))
+    windows = (reduce(DataFrame.unionByName, map(windows_of, lengths)).filter(F.size("window") >= SHINGLE)
+               .select("doc_id", "n", "first_word", _shingles(F.col("window")).alias("held")))
     candidates = (windows.select("doc_id", "n", "first_word", "held",
                                  F.posexplode(_minhash(F.col("held"))).alias("band", "value"))
                   .join(F.broadcast(bands), ["n", "band", "value"]))  # as many rows as notices times bands

@@ -63,7 +63,7 @@ def assign_ids(list_rows: DataFrame, substance: DataFrame, name_col: str = "pref
     joined = names.join(stored, "preferred_name", "left")
     known = joined.filter(F.col("_known").isNotNull()).select(
         "preferred_name", F.col("_known").alias("id"), F.lit(False).alias("is_new"))
-    new = number_rows(joined.filter(F.col("_known").isNull()), [F.col("_first")], "id",
+    new = number_rows(joined.filter(F.col("_known").isNull()), [F.col("_first"), F.col("preferred_name")], "id",
                       start=max_id(substance) + 1)
     return known.unionByName(new.select("preferred_name", "id", F.lit(True).alias("is_new")))
 
@@ -103,18 +103,21 @@ def kind_id(dims, kind: str) -> Column:
     return F.lit(rows[0] if rows else None).cast("long")
 
 
-def merge_identifiers(exploded: DataFrame, ids: DataFrame, chem_id: DataFrame) -> tuple[DataFrame, DataFrame]:
+def merge_identifiers(exploded: DataFrame, substance: DataFrame,
+                      chem_id: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
     """Resolve exploded list identifiers to substances and identifier ids.
 
     A valid identifier (holding a CAS match) that equals a stored name takes that row's
-    id (lowest if several) and substance; the list name is ignored. A new valid
-    identifier gets one new id, numbered from ``max(chem_id.id)+1`` by its first
-    ``(ord, pos)``; its first named row resolves the substance by name and every row
-    carrying it shares that substance. Invalid or missing identifiers resolve by name
-    with a null identifier id.
-
-    Returns ``(rows, new_identifiers)``: rows are ``(ord, pos, identifier, subs_id,
-    chem_id)`` plus every other input column; new identifiers are ``(id, name, subs_id)``.
+    id (lowest if several) and substance; the list name is ignored. The first named row of
+    a new valid identifier resolves its substance by name, and every row carrying it shares
+    that substance and one new id, numbered from ``max(chem_id.id)+1`` by the identifier's
+    first ``(ord, pos)``; without a named row both stay null. Invalid or missing identifiers
+    resolve by name with a null identifier id. Only names looked up in these two ways get
+    new substance ids, in order of the first row that needs them.
+
+    Returns ``(rows, new_identifiers, names)``: rows are every input column plus
+    ``(subs_id, chem_id)``; new identifiers are ``(id, name, subs_id)``; names are the
+    looked-up names as ``assign_ids`` returns them.
     """
     rows = exploded.withColumn(
         "_valid", F.coalesce(F.col("identifier").rlike(CAS_PATTERN), F.lit(False)))
@@ -124,7 +127,7 @@ def merge_identifiers(exploded: DataFrame, ids: DataFrame, chem_id: DataFrame) -
         .agg(F.min(F.struct("id", "subs_id")).alias("_s"))
         .select("identifier", F.col("_s.id").alias("_known_chem"), F.col("_s.subs_id").alias("_known_subs"))
     )
-    per_ident = (
+    per_ident = materialise(
         rows.filter(F.col("_valid"))
         .groupBy("identifier")
         .agg(F.min(F.struct("ord", "pos")).alias("_first"),
@@ -132,10 +135,13 @@ def merge_identifiers(exploded: DataFrame, ids: DataFrame, chem_id: DataFrame) -
                           F.struct("ord", "pos", "preferred_name"))).alias("_named"))
         .join(stored, "identifier", "left")
     )
-    new = number_rows(
-        per_ident.filter(F.col("_known_chem").isNull()),
-        [F.col("_first.ord"), F.col("_first.pos")], "_new_chem", start=max_id(chem_id) + 1)
-    name_ids = ids.select(F.col("preferred_name").alias("_nm"), F.col("id").alias("_name_subs"))
+    named = per_ident.filter(F.col("_known_chem").isNull() & F.col("_named").isNotNull())
+    looked_up = named.select("_named.*").unionByName(
+        rows.filter(~F.col("_valid")).select("ord", "pos", "preferred_name"))
+    names = assign_ids(looked_up.withColumn("_at", F.struct("ord", "pos")), substance, order_col="_at")
+    name_ids = names.select(F.col("preferred_name").alias("_nm"), F.col("id").alias("_name_subs"))
+    new = number_rows(named, [F.col("_first.ord"), F.col("_first.pos"), F.col("identifier")], "_new_chem",
+                      start=max_id(chem_id) + 1)
     new = new.join(name_ids, F.col("_named.preferred_name") == F.col("_nm"), "left")
     resolved = (
         per_ident.filter(F.col("_known_chem").isNotNull())
@@ -145,15 +151,15 @@ def merge_identifiers(exploded: DataFrame, ids: DataFrame, chem_id: DataFrame) -
     )
     by_ident = rows.join(resolved.withColumnRenamed("identifier", "_rid"),
                          F.col("_valid") & (F.col("identifier") == F.col("_rid")), "left")
-    by_name = by_ident.join(name_ids, F.col("preferred_name") == F.col("_nm"), "left")
+    by_name = by_ident.join(name_ids, ~F.col("_valid") & (F.col("preferred_name") == F.col("_nm")), "left")
     out = by_name.select(
-        *[c for c in exploded.columns],
+        *exploded.columns,
         F.when(F.col("_valid"), F.col("_subs")).otherwise(F.col("_name_subs")).alias("subs_id"),
         F.when(F.col("_valid"), F.col("_chem")).alias("chem_id"),
     )
     new_identifiers = new.select(F.col("_new_chem").alias("id"), F.col("identifier").alias("name"),
                                  F.col("_name_subs").alias("subs_id"))
-    return out, new_identifiers
+    return out, new_identifiers, names
 
 
 def identifier_rows(new_identifiers: DataFrame, dims, kind: str = "cas") -> DataFrame:

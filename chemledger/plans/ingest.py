@@ -29,22 +29,10 @@ IN_HOUSE_MARKER = "Quellwerk"
 LIST_KEEP = ("ord", "class_name", "preferred_name", "smiles")
 
 
-def _list(inv: Inventory) -> DataFrame:
-    return inv.substance_list
-
-
-def _resolved_rows(inv: Inventory, keep: bool = False):
-    """Name ids and resolved list rows; with ``keep`` both are checkpointed, because
-    several later steps read them."""
-    lst = _list(inv)
-    ids = G.assign_ids(lst, inv.substance)
-    if keep:
-        ids = materialise(ids)
-    exploded = L.explode_identifier_list(lst, keep=LIST_KEEP)
-    rows, new_ids = G.merge_identifiers(exploded, ids, inv.chem_id)
-    if keep:
-        rows = materialise(rows)
-    return lst, ids, rows, new_ids
+def _resolved_rows(inv: Inventory) -> DataFrame:
+    """The list's identifiers, each with its substance and identifier id."""
+    exploded = L.explode_identifier_list(inv.substance_list, keep=LIST_KEEP)
+    return G.merge_identifiers(exploded, inv.substance, inv.chem_id)[0]
 
 
 def _annotated(rows: DataFrame, registry: DataFrame, marker: str = IN_HOUSE_MARKER) -> DataFrame:
@@ -72,14 +60,12 @@ def merge_substances(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def merge_identifiers(spark: SparkSession, folder: str) -> DataFrame:
-    _, _, rows, _ = _resolved_rows(Inventory(spark, folder))
-    return rows.select("ord", "pos", "identifier", "subs_id", "chem_id")
+    return _resolved_rows(Inventory(spark, folder)).select("ord", "pos", "identifier", "subs_id", "chem_id")
 
 
 def merge_structures(spark: SparkSession, folder: str) -> DataFrame:
     inv = Inventory(spark, folder)
-    _, _, rows, _ = _resolved_rows(inv)
-    return G.merge_structures(rows, inv.substance_structure)
+    return G.merge_structures(_resolved_rows(inv), inv.substance_structure)
 
 
 def backfill_structures(spark: SparkSession, folder: str) -> DataFrame:
@@ -156,7 +142,7 @@ def merge_regulation_links(spark: SparkSession, folder: str, marker: str = IN_HO
 
 def _links(inv: Inventory, marker: str):
     dims = Dimensions(inv.regulation_dimension)
-    _, _, rows, _ = _resolved_rows(inv, keep=True)
+    rows = materialise(_resolved_rows(inv))
     annotated = _annotated(rows, inv.registry_annotation, marker)
     resolution, new_levels = G.resolve_sources(annotated, dims)
     resolution = materialise(resolution)
@@ -232,7 +218,7 @@ def ingest(spark: SparkSession, folder: str, substance_list: DataFrame | None =
            marker: str = IN_HOUSE_MARKER, base: dict[str, DataFrame] | None = None) -> str:
     """Merge a substance list, enriched with registry annotations, into the inventory.
 
-    Steps: substances by name; identifiers by the entity-resolution rule; supplied
+    Steps: identifiers by the entity-resolution rule, and the substances it adds; supplied
     structures, then looked-up structures for new identifiers still without one; source
     levels (adding unknown general and annex names); annotation terms; and regulation
     links not covered by stored or earlier facts. Id mappings are checkpointed before
@@ -251,13 +237,12 @@ def ingest(spark: SparkSession, folder: str, substance_list: DataFrame | None =
     lst = substance_list if substance_list is not None else inv.substance_list
     registry = registry if registry is not None else inv.registry_annotation
 
-    ids = materialise(G.assign_ids(lst, tables["substance"]))
-    new_subs = G.substance_rows(G.merge_substances(lst, ids))
     exploded = L.explode_identifier_list(lst, keep=LIST_KEEP)
-    rows, new_ids = G.merge_identifiers(exploded, ids, tables["chem_id"])
+    rows, new_ids, names = G.merge_identifiers(exploded, tables["substance"], tables["chem_id"])
     rows = materialise(rows)
+    new_subs = G.substance_rows(G.merge_substances(lst, materialise(names)))
     cas_kind = G.kind_id(dims, "cas")
-    new_chem = materialise(G.identifier_rows(new_ids, dims).filter(F.col("subs_id").isNotNull()))
+    new_chem = materialise(G.identifier_rows(new_ids, dims))
 
     structure = tables["substance_structure"]
     supplied = materialise(G.structure_rows(G.merge_structures(rows, structure, cas_kind_id=cas_kind)))
@@ -378,22 +363,32 @@ SELECT ord, 0 AS pos, preferred_name, smiles, NULL AS identifier
 FROM p WHERE pieces IS NULL OR len(pieces) = 0"""
 
 _RESOLVED_ROWS_SQL = f"""
-a AS ({ASSIGN_IDS_SQL}),
 r AS (SELECT *, coalesce(regexp_matches(identifier, '[0-9]{{1,7}}-[0-9]{{2}}-[0-9]'), false) AS valid
       FROM ({_EXPLODE_WITH_SMILES_SQL})),
-st AS (SELECT name AS identifier, min(id) AS kc, arg_min(subs_id, id) AS ks FROM chem_id
+st AS (SELECT name AS identifier, min(id) AS kc, arg_min_null(subs_id, id) AS ks FROM chem_id
        WHERE name IS NOT NULL GROUP BY name),
 pi AS (SELECT identifier, min(struct_pack(o := ord, p := pos)) AS first,
-              arg_min(preferred_name, struct_pack(o := ord, p := pos))
+              min(struct_pack(o := ord, p := pos, n := preferred_name))
                 FILTER (WHERE preferred_name IS NOT NULL) AS named
        FROM r WHERE valid GROUP BY identifier),
 pj AS (SELECT pi.*, st.kc, st.ks FROM pi LEFT JOIN st USING (identifier)),
 nw AS (SELECT identifier, named, (SELECT coalesce(max(id), 0) FROM chem_id)
-              + row_number() OVER (ORDER BY first) AS nc FROM pj WHERE kc IS NULL),
+              + row_number() OVER (ORDER BY first, identifier) AS nc
+       FROM pj WHERE kc IS NULL AND named IS NOT NULL),
+lu AS (SELECT named.n AS preferred_name, struct_pack(o := named.o, p := named.p) AS place FROM nw
+       UNION ALL
+       SELECT preferred_name, struct_pack(o := ord, p := pos) FROM r
+       WHERE NOT valid AND preferred_name IS NOT NULL),
+nm AS (SELECT lu.preferred_name, min(lu.place) AS place, min(s.id) AS known
+       FROM lu LEFT JOIN substance s ON s.preferred_name = lu.preferred_name GROUP BY lu.preferred_name),
+a AS (SELECT preferred_name, known AS id FROM nm WHERE known IS NOT NULL
+      UNION ALL
+      SELECT preferred_name, (SELECT coalesce(max(id), 0) FROM substance)
+             + row_number() OVER (ORDER BY place, preferred_name) FROM nm WHERE known IS NULL),
 res AS (SELECT identifier, kc AS chem, ks AS subs FROM pj WHERE kc IS NOT NULL
         UNION ALL
-        SELECT nw.identifier, nw.nc, a.id FROM nw LEFT JOIN a ON a.preferred_name = nw.named),
-m AS (SELECT r.ord, r.pos, r.identifier, r.smiles,
+        SELECT nw.identifier, nw.nc, a.id FROM nw JOIN a ON a.preferred_name = nw.named.n),
+m AS (SELECT r.ord, r.pos, r.identifier, r.smiles, r.preferred_name,
              CASE WHEN r.valid THEN res.subs ELSE a.id END AS subs_id,
              CASE WHEN r.valid THEN res.chem END AS chem_id
       FROM r LEFT JOIN res ON r.valid AND r.identifier = res.identifier

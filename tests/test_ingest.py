@@ -27,10 +27,12 @@ def test_entity_resolution(spark):
         (5, None, "Alias", "n/a", None), (6, None, None, "95-53-4", None), (7, None, None, "11-22-3", None)], LIST)
     ids = G.assign_ids(lst, substance)
     assert rows_of(ids) == [("Alias", 4, True), ("Other name", 2, True), ("o-Toluidine", 3, True)]
-    rows, new = G.merge_identifiers(L.explode_identifier_list(lst), ids, chem_id)
+    rows, new, names = G.merge_identifiers(L.explode_identifier_list(lst), substance, chem_id)
     got = {r["ord"]: (r["subs_id"], r["chem_id"]) for r in rows.collect()}
-    assert got == {1: (1, 1), 2: (3, 2), 3: (3, 2), 4: (3, 3), 5: (4, None), 6: (3, 2), 7: (None, 4)}
-    assert rows_of(new) == [(2, "95-53-4", 3), (3, "95-80-7", 3), (4, "11-22-3", None)]
+    # "Other name" is never looked up, because its identifier is known; an unnamed new identifier stays open.
+    assert got == {1: (1, 1), 2: (2, 2), 3: (2, 2), 4: (2, 3), 5: (3, None), 6: (2, 2), 7: (None, None)}
+    assert rows_of(new) == [(2, "95-53-4", 2), (3, "95-80-7", 2)]
+    assert rows_of(names) == [("Alias", 3, True), ("o-Toluidine", 2, True)]
 
 
 def test_covering_is_one_way(spark):

@@ -60,33 +60,30 @@ NAMES = ["Alpha", "Beta", "Gamma", None]
 
 
 def sequential_identifiers(stored_subs, stored_ids, rows):
-    """The resolution rule written row by row: name ids come from every list name in
-    first-appearance order; a valid identifier is known, or new and decided by its first
-    named row; other rows resolve by name."""
-    names = {}
-    next_subs = max(stored_subs.values(), default=0) + 1
-    for _, _, name, _ in sorted(rows):
-        if name is not None and name not in names:
-            if name in stored_subs:
-                names[name] = stored_subs[name]
-            else:
-                names[name] = next_subs
-                next_subs += 1
+    """The resolution rule written row by row: a valid identifier is known, or new and decided
+    by its first named row; other rows resolve by name. Names get ids as they are looked up."""
+    names = dict(stored_subs)
     known = dict(stored_ids)
+    named = {ident for _, _, name, ident in rows if name is not None}
     next_chem = max((c for c, _ in stored_ids.values()), default=0) + 1
-    first_named = {}
-    for ord_, pos, name, ident in sorted(rows):
-        if ident in CAS and ident not in known and name is not None and ident not in first_named:
-            first_named[ident] = name
-    new = {}
-    for ord_, pos, name, ident in sorted(rows):
-        if ident in CAS and ident not in known and ident not in new:
-            new[ident] = (next_chem, names.get(first_named.get(ident)))
-            next_chem += 1
+    chems, subs_of = {}, {}
+    for _, _, name, ident in sorted(rows):
+        if ident in CAS:
+            if ident in known or ident not in named:
+                continue
+            if ident not in chems:
+                chems[ident] = next_chem
+                next_chem += 1
+            if name is None or ident in subs_of:
+                continue
+            subs_of[ident] = names.setdefault(name, max(names.values(), default=0) + 1)
+        elif name is not None:
+            names.setdefault(name, max(names.values(), default=0) + 1)
+    new = {ident: (chem, subs_of[ident]) for ident, chem in chems.items()}
     out = {}
     for ord_, pos, name, ident in sorted(rows):
         if ident in CAS:
-            chem, subs = known.get(ident) or new[ident]
+            chem, subs = known.get(ident) or new.get(ident, (None, None))
             out[(ord_, pos)] = (subs, chem)
         else:
             out[(ord_, pos)] = (names.get(name), None)
@@ -108,8 +105,7 @@ def test_identifiers_match_sequential_model(spark, seed):
                                       "id bigint, class_name string, preferred_name string, mol_formula string")
     chem_id = spark.createDataFrame([(1, "10-00-1", 1, 1)], "id bigint, name string, chem_type_id bigint, subs_id bigint")
     exploded = L.explode_identifier_list(lst)
-    ids = G.assign_ids(lst, substance)
-    got_rows, _ = G.merge_identifiers(exploded, ids, chem_id)
+    got_rows, _, _ = G.merge_identifiers(exploded, substance, chem_id)
     got = {(r["ord"], r["pos"]): (r["subs_id"], r["chem_id"]) for r in got_rows.collect()}
     flat = [(r["ord"], r["pos"], r["preferred_name"], r["identifier"]) for r in exploded.collect()]
     assert got == sequential_identifiers(stored_subs, stored_ids, flat)

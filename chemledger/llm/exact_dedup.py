@@ -13,6 +13,8 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from chemledger.llm.staging import stage
+
 
 def content_hash(text: Column) -> Column:
     """128-bit MD5 of the text's UTF-8 bytes."""
@@ -44,13 +46,20 @@ def exact_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
 
 
 def drop_exact_duplicates(docs: DataFrame, keep: str = "smallest") -> DataFrame:
-    """The documents without the dropped copies, all columns unchanged.
+    """One row of each text, all columns unchanged.
 
-    A row that repeats both id and text of a kept row stays once.
+    Where rows repeat both id and text of the document that stays, one of them stays, whichever
+    comes first.
     """
-    dropped = (exact_duplicates(docs, keep=keep).filter(~F.col("kept"))
-               .select(F.col("doc_id").alias("_dropped_id"), F.col("text_sha256").alias("_dropped_text"))
-               .distinct())
+    marks = stage(exact_duplicates(docs, keep=keep).groupBy("doc_id", "text_sha256")
+                  .agg(F.max("kept").alias("_kept"), F.count(F.lit(1)).alias("_rows"))
+                  .filter(~F.col("_kept") | (F.col("_rows") > 1))
+                  .select(F.col("doc_id").alias("_id"), F.col("text_sha256").alias("_digest"), "_kept"), "copies")
     digest = F.sha2(F.coalesce(docs["text"], F.lit("")), 256)
-    return docs.join(dropped, docs["doc_id"].eqNullSafe(dropped["_dropped_id"])
-                     & (digest == dropped["_dropped_text"]), "left_anti")
+    same = docs["doc_id"].eqNullSafe(marks["_id"]) & (digest == marks["_digest"])
+    single, repeated = docs.join(marks, same, "left_anti"), marks.filter("_kept")
+    if repeated.isEmpty():
+        return single
+    again = (docs.join(repeated, same, "left_semi").groupBy("doc_id", F.coalesce("text", F.lit("")))
+             .agg(F.first(F.struct(*docs.columns)).alias("_row")).select("_row.*"))
+    return single.unionByName(again)

@@ -39,3 +39,12 @@ def test_dropping_leaves_one_document_of_each_text(spark):
     left = drop_exact_duplicates(docs)
     assert left.columns == docs.columns
     assert sorted(r["doc_id"] for r in left.collect()) == sorted({e[1] for e in expected(docs.collect(), min)})
+
+
+def test_a_repeated_row_stays_once(spark):
+    rows = [(9, "c", "x"), (9, "c", "x"), (None, "d", "y"), (None, "d", "y"), (None, None, "z"), (3, "", "z"), (3, None, "z"),
+            (7, "c", "x"), (7, "e", "x")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, kept string")
+    want = [(None, "d", "y"), (3, "", "z"), (7, "c", "x"), (7, "e", "x")]
+    assert sorted(map(tuple, drop_exact_duplicates(docs).collect()), key=str) == sorted(want, key=str)
+    assert (9, "c", "x") in set(map(tuple, drop_exact_duplicates(docs, keep="largest").collect()))

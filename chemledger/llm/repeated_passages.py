@@ -51,10 +51,11 @@ class ShardWords:
         self.distinct, self.of, self.times = np.unique(hashes ^ (hashes >> np.uint64(29)), return_inverse=True,
                                                        return_counts=True)
 
-    def blocks(self, n: int) -> np.ndarray:
-        """Edges of n blocks of equal value ranges in ``distinct``."""
-        tops = np.array([(i << 64) // n for i in range(1, n)], np.uint64)
-        return np.concatenate([[0], np.searchsorted(self.distinct, tops), [len(self.distinct)]])
+    def blocks(self, n: int) -> tuple[np.ndarray, np.ndarray]:
+        """Which of n blocks of equal value ranges hold hashes, and their edges in ``distinct``."""
+        width = np.uint64(((1 << 64) - 1) // n)
+        numbers, starts = np.unique(np.minimum(self.distinct // width, np.uint64(n - 1)), return_index=True)
+        return numbers.astype(np.int64), np.append(starts, len(self.distinct))
 
     def passages(self, recurs: np.ndarray, window: int) -> list[tuple[int, int]]:
         """``(start, end)`` of the words covered by consecutive recurring windows."""
@@ -97,9 +98,8 @@ def remove_repeats(docs: DataFrame, window: int = 50) -> DataFrame:
 
     def send(table: pa.Table) -> pa.Table:
         shard = ShardWords(table["text"].to_pylist(), window)
-        edges = shard.blocks(n)
-        full = np.flatnonzero(np.diff(edges))
-        parts = [shard.distinct[edges[b]:edges[b + 1]].tobytes() for b in full]
+        full, edges = shard.blocks(n)
+        parts = [shard.distinct[first:last].tobytes() for first, last in zip(edges[:-1], edges[1:])]
         return pa.table({"block": pa.array(full, pa.int32()), "sender": table["shard"].slice(0, 1).take(
             pa.array(np.zeros(len(full), np.int64))), "hashes": pa.array(parts, pa.binary())})
 
@@ -112,9 +112,9 @@ def remove_repeats(docs: DataFrame, window: int = 50) -> DataFrame:
 
     def clean(table: pa.Table, answers: pa.Table) -> pa.Table:
         shard = ShardWords(table["text"].to_pylist(), window)
-        edges, recurs = shard.blocks(n), shard.times > 1
-        for block, bits in zip(answers["block"].to_pylist(), answers["bits"].to_pylist()):
-            part = recurs[edges[block]:edges[block + 1]]
+        (full, edges), recurs = shard.blocks(n), shard.times > 1
+        for at, bits in zip(np.searchsorted(full, answers["block"].to_numpy()), answers["bits"].to_pylist()):
+            part = recurs[edges[at]:edges[at + 1]]
             part |= np.unpackbits(np.frombuffer(bits, np.uint8), count=len(part)).astype(bool)
         gone = covered_words(shard, shard.passages(recurs, window))
         kept, removed = [], []

@@ -8,8 +8,11 @@ place left out, and all pairs within the threshold meet under some key.
 
 Nothing is emitted per pair. Under a key every document meets only the smallest document
 there, its pivot, and documents with a common pivot form a neighbourhood. Neighbourhoods are
-cut into blocks; tasks compare two blocks at a time, first by signature, then exactly by
-matrix products over shared shingles, and return the links of a spanning forest.
+cut into blocks that all hold the pivot. Tasks compare the documents of a block, first by
+signature, then exactly by matrix products over shared shingles, and return the links of a
+spanning forest. What is linked to the pivot is connected across blocks, so the work on a large
+group of near copies grows with its size; only documents not linked to their pivot still meet
+the other blocks.
 """
 
 from __future__ import annotations
@@ -106,14 +109,37 @@ def _neighbourhoods(classes: DataFrame) -> DataFrame:
     return met.join(classes.select("node", "signature"), "node")
 
 
-def _paired_blocks(members: DataFrame) -> DataFrame:
-    """Each member once for every pair of blocks it belongs to: ``pivot, low, high`` name the pair."""
+def _home_blocks(members: DataFrame) -> DataFrame:
+    """Each member in one block of its neighbourhood, and the pivot in every one."""
     blocks = members.groupBy("pivot").agg(F.ceil(F.count(F.lit(1)) / BLOCK).cast("int").alias("blocks"))
-    own = F.pmod(F.xxhash64("node"), F.col("blocks")).cast("int")
+    own = F.array(F.pmod(F.xxhash64("node"), F.col("blocks")).cast("int"))
+    every = F.sequence(F.lit(0), F.col("blocks") - 1)
+    return (members.join(blocks, "pivot")
+            .withColumn("low", F.explode(F.when(F.col("node") == F.col("pivot"), every).otherwise(own)))
+            .withColumn("high", F.col("low")))
+
+
+def _open_blocks(home: DataFrame, links: DataFrame) -> DataFrame:
+    """Pairs of blocks still to compare in neighbourhoods of several blocks.
+
+    Members linked to their pivot are connected already. The others are open: they get blocks
+    of their own, and only pairs with an open block are left.
+    """
+    joined = links.filter(F.col("a") == F.col("pivot")).select("pivot", F.col("b").alias("node"), F.lit(True).alias("joined"))
+    is_pivot = F.col("node") == F.col("pivot")
+    members = (home.filter((F.col("blocks") > 1) & (~is_pivot | (F.col("low") == 0)))
+               .select("pivot", "node", "signature").join(joined, ["pivot", "node"], "left")
+               .withColumn("open", F.col("joined").isNull() & ~is_pivot))
+    blocks = members.groupBy("pivot").agg(
+        F.ceil(F.count_if("open") / BLOCK).cast("int").alias("n_open"),
+        F.ceil(F.count_if(~F.col("open")) / BLOCK).cast("int").alias("n_joined")).filter(F.col("n_open") > 0)
+    spread, n_open, n_joined = F.xxhash64("node"), F.col("n_open"), F.col("n_joined")
+    own = F.when(F.col("open"), F.pmod(spread, n_open)).otherwise(n_open + F.pmod(spread, n_joined)).cast("int")
+    partners = F.when(F.col("open"), n_open + n_joined).otherwise(n_open)
     return (members.join(blocks, "pivot").withColumn("own", own)
-            .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-            .withColumn("low", F.least("own", "other")).withColumn("high", F.greatest("own", "other"))
-            .drop("blocks", "other"))
+            .withColumn("other", F.explode(F.sequence(F.lit(0), partners - 1)))
+            .select("pivot", "node", "signature", F.least("own", "other").alias("low"),
+                    F.greatest("own", "other").alias("high")))
 
 
 def _runs(table: pa.Table, names: list[str]):
@@ -135,7 +161,7 @@ def _by_pair(rows: DataFrame, work, schema: str) -> DataFrame:
     names = ["pivot", "low", "high"]
 
     def each(table: pa.Table) -> pa.Table:
-        table = table.sort_by([(n, "ascending") for n in names])
+        table = table.sort_by([(n, "ascending") for n in [*names, "node"]])  # the pivot comes first
         return pa.concat_tables([work(run) for run in _runs(table, names)])
 
     return rows.groupBy("batch").applyInArrow(each, schema)
@@ -186,8 +212,9 @@ def spanning_links(linked: np.ndarray) -> list[tuple[int, int]]:
     return links
 
 
-def _links(docs: DataFrame, near: DataFrame, size: int, percent: int) -> DataFrame:
-    """Confirmed links (a, b) between the members of each pair of blocks."""
+def _links(docs: DataFrame, pairs: DataFrame, size: int, percent: int) -> DataFrame:
+    """``pivot, a, b``: confirmed links that connect the members of each pair of blocks."""
+    near = stage(_by_pair(_dealt(pairs), _close_by_signature, "pivot long, low int, high int, node long"), "near")
 
     def with_sets(batches):
         for batch in batches:
@@ -199,13 +226,14 @@ def _links(docs: DataFrame, near: DataFrame, size: int, percent: int) -> DataFra
         nodes = run["node"].to_numpy()
         found = similar_pairs([np.frombuffer(h, np.uint64) for h in run["held"].to_pylist()], percent)
         links = spanning_links(found)
-        return pa.table({"a": pa.array([nodes[i] for i, _ in links], pa.int64()),
+        return pa.table({"pivot": run["pivot"].slice(0, len(links)),
+                         "a": pa.array([nodes[i] for i, _ in links], pa.int64()),
                          "b": pa.array([nodes[j] for _, j in links], pa.int64())})
 
     wanted = near.select("node").distinct()
     texts = docs.select(F.col("doc_id").cast("long").alias("node"), "text").join(wanted, "node", "left_semi")
     held = texts.mapInArrow(with_sets, "node long, held binary")
-    return _by_pair(_dealt(near).join(held, "node"), confirm, "a long, b long")
+    return _by_pair(_dealt(near).join(held, "node"), confirm, "pivot long, a long, b long")
 
 
 def near_duplicates(docs: DataFrame, shingle: int = 5, percent: int = 80) -> DataFrame:
@@ -224,9 +252,11 @@ def near_duplicates(docs: DataFrame, shingle: int = 5, percent: int = 80) -> Dat
     full = sketches.filter(F.col("class").isNotNull() & F.col("doc_id").isNotNull())
     classes = stage(full.groupBy("class").agg(F.min_by(F.struct("doc_id", "signature"), "doc_id").alias("r"))
                     .select("class", F.col("r.doc_id").alias("node"), F.col("r.signature").alias("signature")))
-    pairs = _paired_blocks(_neighbourhoods(classes))
-    near = stage(_by_pair(_dealt(stage(pairs)), _close_by_signature, "pivot long, low int, high int, node long"), "near")
-    links = _links(docs, near, shingle, percent)
+    home = stage(_home_blocks(_neighbourhoods(classes)), "blocks")
+    links = stage(_links(docs, home, shingle, percent), "links")
+    left = stage(_open_blocks(home, links), "blocks")
+    if not left.isEmpty():
+        links = links.unionByName(_links(docs, left, shingle, percent))
     reached = connected_components(links)
     members = (classes.select("class", "node").join(reached, "node", "left")
                .select("class", F.coalesce("component", "node").alias("component")))

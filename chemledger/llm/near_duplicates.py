@@ -30,7 +30,7 @@ from chemledger.llm.staging import stage
 
 SYMBOLS, CHUNKS, MAX_ERRORS = 64, 12, 23
 BLOCK = 512  # documents of a neighbourhood in one block
-ROWS_AT_ONCE = 4096  # rows of paired blocks a task holds at a time, on average
+ROWS_AT_ONCE = 1024  # rows of paired blocks a task holds at a time, on average
 _LOWER = bytes.maketrans(b"ABCDEFGHIJKLMNOPQRSTUVWXYZ", b"abcdefghijklmnopqrstuvwxyz")
 _RNG = np.random.default_rng(20)
 _FACTORS = _RNG.integers(1, 1 << 63, SYMBOLS, dtype=np.uint64) | np.uint64(1)

@@ -6,6 +6,10 @@ every occurrence whole. Windows whose MinHash agrees with a notice's in at least
 a third of all shingles with it, and 24 bands of one hash then miss it once in 17,000 times.
 Candidates are confirmed on the shingles themselves.
 
+Notices of two versions of a licence share most shingles, so both can be confirmed on one
+passage. A notice therefore counts only with its numbers, and only where no other notice is
+held in larger part.
+
 A notice has a witness, a word found in so many of its shingles that no text can hold four
 fifths of them without it. Only texts with a witness are cut into windows.
 """
@@ -16,7 +20,7 @@ import re
 from collections import Counter
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from chemledger.llm.staging import stage
@@ -51,10 +55,17 @@ def witness(words: list[str]) -> str:
     return max((w for w, n in held.items() if n > (1 - CONTAINED) * len(shingles) + 1e-9), key=lambda w: (len(w), w))
 
 
+def numbered(words: list[str]) -> list[list[list[str]]]:
+    """For each number of a notice, such as ``2 0``, the shingles that hold the whole of it."""
+    runs = [m.span() for m in re.finditer("1+", "".join("01"[w.isdigit()] for w in words))]
+    starts = range(len(words) - SHINGLE + 1)
+    return [[words[i:i + SHINGLE] for i in starts if i <= a and b <= i + SHINGLE] for a, b in runs]
+
+
 def _shingles(words: Column) -> Column:
-    """Distinct 64-bit hashes of the runs of SHINGLE words."""
+    """64-bit hashes of the runs of SHINGLE words, in order."""
     starts = F.sequence(F.lit(1), F.greatest(F.size(words) - SHINGLE + 1, F.lit(1)))
-    return F.array_distinct(F.transform(starts, lambda i: F.xxhash64(F.slice(words, i, SHINGLE))))
+    return F.transform(starts, lambda i: F.xxhash64(F.slice(words, i, SHINGLE)))
 
 
 def _smallest(shingles: Column, seed: int) -> Column:
@@ -65,25 +76,42 @@ def _minhash(shingles: Column) -> Column:
     return F.array(*[_smallest(shingles, seed) for seed in range(BANDS)])
 
 
+def _best_of_each_passage(matches: DataFrame) -> DataFrame:
+    """Matches without those that other notices beat on most of their shingles."""
+    match = ["doc_id", "text", "notice", "first_word"]
+    shingles = (matches.dropDuplicates(match)
+                .select(*match, "licence", "containment", "wanted", F.posexplode("held").alias("at", "shingle"))
+                .filter(F.array_contains("wanted", F.col("shingle"))))
+    place = Window.partitionBy("doc_id", "text", F.col("first_word") + F.col("at"))
+    unbeaten = F.when(F.col("containment") == F.col("most"), F.col("shingle"))
+    return (shingles.withColumn("most", F.max("containment").over(place))
+            .groupBy(*match, "licence", "containment")
+            .agg(F.size(F.collect_set(unbeaten)).alias("own"), F.size(F.collect_set("shingle")).alias("all"))
+            .filter(2 * F.col("own") > F.col("all")))
+
+
 def find_licences(docs: DataFrame, notices: list[tuple[str, str]] = NOTICES) -> DataFrame:
     """One row per document and licence found: ``doc_id, licence, containment, first_word``.
 
     ``containment`` is the largest share of a notice's five-word shingles inside one window, at
-    least 0.8, and ``first_word`` the window's position. Case, punctuation and line ends don't
-    count. Notices have five words or more. A null text holds none; repeated rows with one id
+    least 0.8, and ``first_word`` the window's position. A passage that fits several notices
+    counts for the one it holds most of. Case, punctuation and line ends don't count. Notices have five words or more. A null text holds none; repeated rows with one id
     are one document; other columns are ignored.
     """
     spark = docs.sparkSession
     parts = [(name, i, _words_of(text)) for i, (name, text) in enumerate(notices)]
-    table = spark.createDataFrame([(name, i, words, len(words)) for name, i, words in parts],
-                                  "licence string, notice int, words array<string>, n int")
-    table = (table.withColumn("wanted", _shingles(F.col("words"))).withColumn("mins", _minhash(F.col("wanted"))))
-    bands = table.select("licence", "notice", "n", "wanted", F.posexplode("mins").alias("band", "value"))
+    table = spark.createDataFrame(
+        [(name, i, words, len(words), numbered(words)) for name, i, words in parts],
+        "licence string, notice int, words array<string>, n int, numbers array<array<array<string>>>")
+    table = (table.withColumn("wanted", F.array_distinct(_shingles(F.col("words"))))
+             .withColumn("numbers", F.transform("numbers", lambda held: F.transform(held, lambda s: F.xxhash64(s))))
+             .withColumn("mins", _minhash(F.col("wanted"))))
+    bands = table.select("licence", "notice", "n", "wanted", "numbers", F.posexplode("mins").alias("band", "value"))
 
     witnesses = sorted({witness(words) for _, _, words in parts})
     text = F.lower(F.col("text"))
     words = F.filter(F.split(text, "[^a-z0-9]+"), lambda w: w != "")
-    cut = docs.filter(text.rlike("|".join(witnesses))).select("doc_id", words.alias("words"))
+    cut = docs.filter(text.rlike("|".join(witnesses))).select("doc_id", F.xxhash64("text").alias("text"), words.alias("words"))
     # Few texts are left, and each notice length reads them again.
     cut = stage(cut.filter(F.arrays_overlap("words", F.array(*map(F.lit, witnesses)))), "witnessed")
 
@@ -95,17 +123,18 @@ def find_licences(docs: DataFrame, notices: list[tuple[str, str]] = NOTICES) ->
         held = F.transform(
             F.filter(starts, lambda i: F.arrays_overlap(F.slice("words", i + 1, F.lit(width)), witness_at)),
             lambda i: F.struct(i.alias("first_word"), F.slice("words", i + 1, F.lit(width)).alias("window")))
-        return cut.select("doc_id", F.explode(held).alias("at")).select(
-            "doc_id", F.lit(n).alias("n"), "at.first_word", "at.window")
+        return cut.select("doc_id", "text", F.explode(held).alias("at")).select(
+            "doc_id", "text", F.lit(n).alias("n"), "at.first_word", "at.window")
 
     lengths = sorted({len(words) for _, _, words in parts})
     windows = (reduce(DataFrame.unionByName, map(windows_of, lengths)).filter(F.size("window") >= SHINGLE)
-               .select("doc_id", "n", "first_word", _shingles(F.col("window")).alias("held")))
-    candidates = (windows.select("doc_id", "n", "first_word", "held",
+               .select("doc_id", "text", "n", "first_word", _shingles(F.col("window")).alias("held")))
+    candidates = (windows.select("doc_id", "text", "n", "first_word", "held",
                                  F.posexplode(_minhash(F.col("held"))).alias("band", "value"))
                   .join(F.broadcast(bands), ["n", "band", "value"]))  # as many rows as notices times bands
     share = F.size(F.array_intersect("wanted", "held")) / F.size("wanted")
+    with_numbers = F.forall("numbers", lambda shingles: F.arrays_overlap(shingles, "held"))
+    matches = candidates.withColumn("containment", share).filter((F.col("containment") >= CONTAINED) & with_numbers)
     best = F.max(F.struct("containment", (-F.col("first_word")).alias("at")))
-    return (candidates.withColumn("containment", share).filter(F.col("containment") >= CONTAINED)
-            .groupBy("doc_id", "licence").agg(best.alias("best"))
+    return (_best_of_each_passage(matches).groupBy("doc_id", "licence").agg(best.alias("best"))
             .select("doc_id", "licence", "best.containment", (-F.col("best.at")).alias("first_word")))

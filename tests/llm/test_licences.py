@@ -14,7 +14,17 @@ def test_every_notice_is_found_anywhere_in_a_text(spark):
         want.add((i, name))
     found = {(r["doc_id"], r["licence"]): r["containment"] for r in
              find_licences(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
-    assert {k for k, share in found.items() if share == 1} == want
+    assert set(found) == want and set(found.values()) == {1}
+
+
+def test_versions_and_neighbouring_notices(spark):
+    gpl = "This work is licensed under the GNU General Public License, version"
+    mpl = "This Source Code Form is subject to the terms of the Mozilla Public License, v."
+    texts = [f"{gpl} 3. {gpl} 2.", f"{gpl} 2.", f"{gpl} 1.", f"{mpl} 1.1.", f"{gpl} 3. 2 files.",
+             f"Released under the MIT License. {mpl} 2.0. Licensed under CC BY 4.0."]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    assert sorted(tuple(r)[:2] for r in find_licences(docs).collect()) == [
+        (0, "GPL-2.0"), (0, "GPL-3.0"), (1, "GPL-2.0"), (4, "GPL-3.0"), (5, "CC-BY-4.0"), (5, "MIT"), (5, "MPL-2.0")]
 
 
 def test_parts_and_odd_documents(spark):

@@ -34,3 +34,20 @@ def test_parts_and_odd_documents(spark):
     got = [tuple(r)[1:3] for r in find_licences(docs).collect()]
     assert sorted(got) == []
     assert find_licences(no_documents(spark)).count() == 0
+
+
+def test_short_notices_and_file_headers(spark):
+    header = ("This {} is free software; you can redistribute it and/or modify it\n# under the terms of the GNU {} as "
+              "published by\n# the Free Software Foundation; either version {} of the License, or (at your option) any "
+              "later version.")
+    texts = ["All rights reserved.", "(c) Nobody.\nALL RIGHTS RESERVED", "all rights are reserved",
+             header.format("program", "General Public License", "2"),
+             header.format("program", "General Public License", "3"),
+             header.format("library", "Lesser General Public License", "2.1"),
+             header.format("program", "Affero General Public License", "3"),
+             "Creative Commons CC0 1.0 Universal", "Licensed under CC BY-SA 4.0. All rights reserved."]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    reserved = "LicenseRef-All-Rights-Reserved"
+    assert sorted(tuple(r)[:2] for r in find_licences(docs).collect()) == [
+        (0, reserved), (1, reserved), (3, "GPL-2.0"), (4, "GPL-3.0"), (5, "LGPL-2.1"), (6, "AGPL-3.0"),
+        (7, "CC0-1.0"), (8, "CC-BY-SA-4.0"), (8, reserved)]

@@ -1,10 +1,12 @@
 """Near-duplicate documents: a Hamming join of MinHash signatures, confirmed on full shingle sets.
 
 A signature has SYMBOLS MinHash values of 8 bits. At similarity s two signatures differ in
-about (1 - s) of them; documents at 0.8 differ in more than ``MAX_ERRORS`` = 23 once in 700
-times. Cut into CHUNKS = 12 chunks, two signatures within 23 errors have at most one error in
-some chunk. So each chunk is a join key once for every place its error could be at, with that
-place left out, and all pairs within the threshold meet under some key.
+about (1 - s) of them. Cut into CHUNKS = 12 chunks, two signatures within ``MAX_ERRORS`` = 23
+errors have at most one error in some chunk. So each chunk is a join key once for every place its
+error could be at, with that place left out, and all pairs within 23 errors meet under some key.
+Most pairs with more errors meet too, as errors seldom fall two to every chunk: documents at 0.8
+fail to meet about once in 3 million times. Pairs that meet are compared exactly up to
+``COMPARED`` = 32 errors, which documents at 0.8 exceed less often than that.
 
 Nothing is emitted per pair. Under a key every document meets only the smallest document
 there, its pivot, and documents with a common pivot form a neighbourhood. Neighbourhoods are
@@ -28,7 +30,7 @@ from pyspark.sql import functions as F
 from chemledger.operators.components import connected_components
 from chemledger.llm.staging import stage
 
-SYMBOLS, CHUNKS, MAX_ERRORS = 64, 12, 23
+SYMBOLS, CHUNKS, MAX_ERRORS, COMPARED = 64, 12, 23, 32
 BLOCK = 512  # documents of a neighbourhood in one block
 ROWS_AT_ONCE = 1024  # rows of paired blocks a task holds at a time, on average
 _LOWER = bytes.maketrans(b"ABCDEFGHIJKLMNOPQRSTUVWXYZ", b"abcdefghijklmnopqrstuvwxyz")
@@ -173,7 +175,7 @@ def _close_by_signature(run: pa.Table) -> pa.Table:
     near = np.zeros(len(signs), bool)
     for i in range(0, len(signs), 64):
         same = (signs[i:i + 64, None, :] == signs[None]).sum(2, dtype=np.uint8)
-        near[i:i + 64] = (same >= SYMBOLS - MAX_ERRORS).sum(1) > 1  # itself and one more
+        near[i:i + 64] = (same >= SYMBOLS - COMPARED).sum(1) > 1  # itself and one more
     return run.select(["pivot", "low", "high", "node"]).filter(pa.array(near))
 
 

@@ -56,6 +56,18 @@ def test_every_pair_within_the_threshold_shares_a_key():
         assert (nd.error_keys(a[None]) == nd.error_keys(b[None])).any()
 
 
+def test_links_between_unlike_signatures_are_found(spark):
+    for i in range(20_000):  # 80 of 100 words shared; few such pairs have signatures this far apart
+        common = [f"c{i}x{j}" for j in range(80)]
+        pair = [" ".join(common + [f"{side}{i}x{j}" for j in range(10)]) for side in "ab"]
+        a, b = (nd.signature(nd.shingles(text, 1)) for text in pair)
+        if (a != b).sum() > nd.MAX_ERRORS:
+            break
+    assert (a != b).sum() > nd.MAX_ERRORS
+    docs = spark.createDataFrame(list(enumerate(pair)), "doc_id long, text string")
+    assert {r["component_id"] for r in nd.near_duplicates(docs, 1).collect()} == {0}
+
+
 def test_missing_ids_and_empty_tables(spark):
     docs = spark.createDataFrame([(None, "a b c"), (3, "a b c"), (4, "a b c"), (None, None)], "doc_id long, text string")
     got = sorted(map(tuple, nd.near_duplicates(docs, 2).collect()), key=str)

@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 HASH_BITS = 22
+TELLING = 3.0  # standard errors between the classes from which a term is in the model
 _EDGES = ".,;:!?\"'()[]{}*#|-"
 
 
@@ -54,8 +55,8 @@ class FactorizationMachine:
         return float(1 / (1 + np.exp(-np.clip(self.bias + self.weights[at].sum() + pairs, -30, 30))))
 
 
-def _telling_terms(docs: list[np.ndarray], labels: np.ndarray, n: int) -> np.ndarray:
-    """The n terms whose presence differs most between the classes, in standard errors."""
+def _telling_terms(docs: list[np.ndarray], labels: np.ndarray, least: float) -> np.ndarray:
+    """All terms whose presence differs between the classes by at least so many standard errors."""
     with_, hits = np.zeros(1 << HASH_BITS, np.int32), np.zeros(1 << HASH_BITS, np.int32)
     for found, label in zip(docs, labels):
         with_[found] += 1
@@ -64,20 +65,27 @@ def _telling_terms(docs: list[np.ndarray], labels: np.ndarray, n: int) -> np.nda
     terms = np.flatnonzero(with_)
     with_, hits = with_[terms], hits[terms]
     z = (hits - share * with_) / np.sqrt(with_ * share * (1 - share) + 1)
-    return np.sort(terms[np.argsort(-np.abs(z), kind="stable")[:n]]).astype(np.uint32)
+    return terms[np.abs(z) >= least].astype(np.uint32)
 
 
-def fit(docs: list[np.ndarray], labels: np.ndarray, n_terms: int = 256, n_factors: int = 4, steps: int = 800,
+def _sums(at: np.ndarray, values: np.ndarray, n: int) -> np.ndarray:
+    """Sums of the rows of ``values`` by their place ``at``, for n places."""
+    return np.stack([np.bincount(at, column, n) for column in values.T], 1)
+
+
+def fit(docs: list[np.ndarray], labels: np.ndarray, telling: float = TELLING, n_factors: int = 4, steps: int = 800,
         seed: int = 0) -> FactorizationMachine:
-    """Fit by logistic loss with Adam. With no rows or one class only, scores are the class share."""
+    """Fit by logistic loss with Adam. With no rows or one class only, scores are the class share.
+
+    The model has every term whose presence differs between the classes by ``telling`` standard
+    errors or more, however many there are.
+    """
     share = float((labels.sum() + 0.5) / (len(labels) + 1)) if len(labels) else 0.0
     bias = np.log(max(share, 1e-6) / (1 - min(share, 1 - 1e-6)))
     if not len(labels) or labels.min() == labels.max():
         return FactorizationMachine(np.zeros(0, np.uint32), bias, np.zeros(0), np.zeros((0, n_factors)))
-    terms = _telling_terms(docs, labels, n_terms)
-    x = np.zeros((len(docs), len(terms)), np.float32)
-    for row, found in enumerate(docs):
-        x[row, _places(terms, found)] = 1
+    terms = _telling_terms(docs, labels, telling)
+    x = [_places(terms, found) for found in docs]
     rng = np.random.default_rng(seed)
     p = [a.astype(np.float32) for a in (np.array([bias]), np.zeros(len(terms)),
                                         rng.normal(0, 0.02, (len(terms), n_factors)))]
@@ -85,12 +93,15 @@ def fit(docs: list[np.ndarray], labels: np.ndarray, n_terms: int = 256, n_factor
     m, s = [np.zeros_like(a) for a in p], [np.zeros_like(a) for a in p]
     for step in range(1, steps + 1):
         rows = rng.integers(0, len(docs), 1024)
-        b, y = x[rows], y_all[rows]
-        sums = b @ p[2]
-        margin = p[0] + b @ p[1] + 0.5 * (sums ** 2 - b @ p[2] ** 2).sum(1)  # b is 0 or 1
+        held, y = [x[row] for row in rows], y_all[rows]
+        at, row = np.concatenate(held), np.repeat(np.arange(len(rows)), [len(h) for h in held])
+        v = p[2][at]
+        sums = _sums(row, v, len(rows))
+        margin = p[0] + np.bincount(row, p[1][at] - 0.5 * (v ** 2).sum(1), len(rows)) + 0.5 * (sums ** 2).sum(1)
         error = (1 / (1 + np.exp(-np.clip(margin, -30, 30))) - y) * (1 + 2 * y) / len(rows)  # toxic rows count triple
-        slopes = [np.array([error.sum()]), b.T @ error + 1e-5 * p[1],
-                  b.T @ (error[:, None] * sums) - (b.T @ error)[:, None] * p[2] + 1e-3 * p[2]]
+        by_term = np.bincount(at, error[row], len(terms))
+        slopes = [np.array([error.sum()]), by_term + 1e-5 * p[1],
+                  _sums(at, (error[:, None] * sums)[row], len(terms)) - by_term[:, None] * p[2] + 1e-3 * p[2]]
         for a, g, mean, square in zip(p, slopes, m, s):
             mean += 0.1 * (g - mean)
             square += 0.01 * (g * g - square)

@@ -27,6 +27,18 @@ def test_learns_pairs_of_terms_on_held_out_rows():
     assert np.mean(right) > 0.97
 
 
+def test_learns_a_wide_vocabulary():
+    rng = random.Random(3)
+    rows = [(f"{sentence(rng, 30)} insult{rng.randrange(500)}x" if i % 4 == 0 else sentence(rng, 31), float(i % 4 == 0))
+            for i in range(40_000)]
+    docs, labels = [hashed_terms(t) for t, _ in rows], np.array([y for _, y in rows])
+    # Word beginnings would give the made-up insults away.
+    docs = [found[found != hashed_terms("insul~")[0]] for found in docs]
+    model = fit(docs[:20_000], labels[:20_000])
+    right = [(model.score(found) >= 0.5) == bool(y) for found, y in zip(docs[20_000:], labels[20_000:])]
+    assert np.mean(right) > 0.97
+
+
 def test_scores_of_odd_documents(spark):
     rows = made_up(random.Random(2), 500)
     docs = spark.createDataFrame([r[:2] for r in rows], "doc_id long, text string")

@@ -28,10 +28,15 @@ _PAIR = re.compile(r"""(?<![\w$])["']?([A-Za-z_][\w.-]*)["']?[ \t]*(?::=|=>|=|:)
 _NAME = re.compile(r"[A-Za-z_][\w.]*", re.ASCII)
 _PART = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])|\d+")
 # How strongly a part of a name speaks for a secret; 1 is enough.
-NAME_WEIGHTS = {"password": 1, "passwd": 1, "pwd": 1, "passphrase": 1, "secret": 1, "token": 1, "credential": 1,
+NAME_WEIGHTS = {"password": 1, "passwd": 1, "pwd": 1, "pass": 1, "passphrase": 1, "secret": 1, "token": 1, "credential": 1,
                 "credentials": 1, "apikey": 1, "key": 0.5, "api": 0.5, "private": 0.5, "access": 0.5, "auth": 0.5,
                 "client": 0.5, "signing": 0.5, "encryption": 0.5, "public": -1, "id": -0.5, "name": -1, "url": -1}
-_PLACEHOLDER = re.compile(r"(?i)(?:your|my|example|change|dummy|placeholder|xxx|test|<|\$\{|%\()")
+# A whole literal that is filled in later, or made of placeholder words only.
+_PLACEHOLDER = re.compile(
+    r"(?i)<.*>|\$\{.*\}|%\(.*\)[a-z]?|(?:your|my|example|change|dummy|placeholder|xxx|test)"
+    r"(?:[-_.]?(?:your|my|example|change|dummy|placeholder|x|test|passphrase|password|passwd|pass|pwd|secret|token|"
+    r"credentials?|api|key|private|access|auth|client|user|name|value|string|here|this|me|it|in|production))*+"
+    r"[-_.]?\d{0,3}[-_.!]?")
 
 
 def name_score(name: str) -> float:
@@ -41,7 +46,7 @@ def name_score(name: str) -> float:
 
 def looks_secret(literal: str) -> bool:
     """At least 8 characters without spaces, mixed enough, and no placeholder."""
-    if len(literal) < 8 or re.search(r"\s", literal) or _PLACEHOLDER.match(literal):
+    if len(literal) < 8 or re.search(r"\s", literal) or _PLACEHOLDER.fullmatch(literal):
         return False
     counts = Counter(literal).values()
     bits = -sum(c / len(literal) * math.log2(c / len(literal)) for c in counts)

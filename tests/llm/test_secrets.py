@@ -27,6 +27,15 @@ def test_names_and_constants():
     assert not found('passphrase = "your-passphrase-1"\nprimary: blue\npwd = "        "', "named")
 
 
+def test_only_whole_placeholders_are_left_out():
+    real = ["MyDogRex2024!", "test9!vR2#kLm", "changeling-77-Q", "Your2cats&1dog", "<3<3-Zx81-kk20"]
+    assert found("\n".join(f'pwd = "{v}"' for v in real), "named") == real
+    assert found('db_pass = "q9!vR2#kLm"', "named") == ["q9!vR2#kLm"]
+    empty = ["your-passphrase-1", "my_secret_token_1", "change-me-in-production", "<your key 1>", "${DB_PASSWORD_1}",
+             "%(db_password)s", "example.password", "changeme123", "test-api-key-" + "x" * 50_000]
+    assert not found("\n".join(f'pwd = "{v}"' for v in empty), "named")
+
+
 def test_odd_documents(spark):
     docs = odd_documents(spark, ["é" * 50_000 + " secret=abc123", 'a="' * 20_000])
     got = {r["doc_id"]: r["spans"] for r in find_secrets(docs).collect()}

@@ -30,9 +30,12 @@ def labelled(spark: SparkSession, folder: str, endpoint: str = "cmr") -> DataFra
 
 
 def partition_by_activity(spark: SparkSession, folder: str, out_root: str | None = None) -> DataFrame:
-    """Write the labels as one folder per endpoint and activity value; returns what was written."""
+    """Write the labels as one folder per endpoint and activity value; returns what was written.
+
+    Rows are spread by substance too, so that several tasks write a large class.
+    """
     labels = activity_labels(spark, folder)
-    path = publish(labels.repartition("endpoint", "activity"), out_root or warehouse_dir(spark),
+    path = publish(labels.repartition("endpoint", "activity", "subs_id"), out_root or warehouse_dir(spark),
                    "activity_sets", partition_by=["endpoint", "activity"])
     written = read_snapshot(spark, path)
     return written.select("subs_id", "cas", "name", "mol_formula", "structure", "endpoint",

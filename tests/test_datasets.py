@@ -6,8 +6,11 @@ from __future__ import annotations
 from collections import Counter
 
 import pytest
+from pyspark.sql import functions as F
 
 from chemledger.operators import datasets as D
+from chemledger.plans import datasets
+from conftest import sf_dir
 
 
 @pytest.fixture(scope="module")
@@ -60,3 +63,15 @@ def test_smoteenn_correction_stays_inside_splits(labelled):
     real = [r for r in out.collect() if not r["synthetic"]]
     assert all(split[r["subs_id"]] == r["split"] for r in real)
     assert {r["split"] for r in out.collect()} == {"train", "test"}
+
+
+def test_several_tasks_write_a_large_class(spark):
+    coalesce = "spark.sql.adaptive.coalescePartitions.enabled"  # would join partitions as small as these
+    before = spark.conf.get(coalesce)
+    try:
+        spark.conf.set(coalesce, "false")
+        written = datasets.partition_by_activity(spark, sf_dir("sf0.001"))
+    finally:
+        spark.conf.set(coalesce, before)
+    files = written.select("endpoint", "activity", F.input_file_name().alias("file")).distinct()
+    assert files.groupBy("endpoint", "activity").count().agg(F.max("count")).first()[0] > 1

@@ -28,6 +28,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from chemledger.operators.components import connected_components
+from chemledger.operators.numbering import number_rows
 from chemledger.llm.staging import stage
 
 SYMBOLS, CHUNKS, MAX_ERRORS, COMPARED = 64, 12, 23, 32
@@ -269,6 +270,20 @@ def near_duplicates(docs: DataFrame, shingle: int = 5, percent: int = 80) -> Dat
 
 
 def drop_near_duplicates(docs: DataFrame, shingle: int = 5, percent: int = 80) -> DataFrame:
-    """The documents without all but one of each group, columns unchanged."""
-    dropped = near_duplicates(docs, shingle, percent).filter(~F.col("kept")).select(F.col("doc_id").alias("_dropped"))
-    return docs.join(dropped, docs["doc_id"] == dropped["_dropped"], "left_anti")
+    """The documents without all but one of each group, columns unchanged.
+
+    Rows that share an id but not their text are different documents.
+    """
+    digest = F.sha2(F.coalesce("text", F.lit("")), 256)
+    texts = docs.filter(F.col("doc_id").isNotNull()).select("doc_id", digest.alias("_digest"))
+    shared = texts.groupBy("doc_id").agg(F.min("_digest").alias("a"), F.max("_digest").alias("b")).filter("a != b")
+    if shared.isEmpty():
+        dropped = near_duplicates(docs, shingle, percent).filter(~F.col("kept")).select(F.col("doc_id").alias("_dropped"))
+        return docs.join(dropped, docs["doc_id"] == dropped["_dropped"], "left_anti")
+    # Ids of their own for all texts, in the order of the given ones.
+    numbers = stage(number_rows(texts.distinct(), ["doc_id", "_digest"], "_number")
+                    .select(F.col("doc_id").alias("_dropped"), "_digest", "_number"), "numbers")
+    same = (F.col("doc_id") == F.col("_dropped")) & (digest == F.col("_digest"))
+    numbered = stage(docs.select("doc_id", "text").join(numbers, same).select(F.col("_number").alias("doc_id"), "text"))
+    copies = near_duplicates(numbered, shingle, percent).filter(~F.col("kept")).select(F.col("doc_id").alias("_number"))
+    return docs.join(numbers.join(copies, "_number", "left_semi"), same, "left_anti")

@@ -68,6 +68,15 @@ def test_links_between_unlike_signatures_are_found(spark):
     assert {r["component_id"] for r in nd.near_duplicates(docs, 1).collect()} == {0}
 
 
+def test_texts_that_share_an_id_are_dropped_apart(spark):
+    rng = random.Random(9)
+    base, other = sentence(rng, 100), sentence(rng, 100)
+    rows = [(1, base), (5, base + " end"), (5, other), (7, other + " end"), (None, base), (8, None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    left = nd.drop_near_duplicates(docs)
+    assert {tuple(r) for r in left.collect()} == {rows[0], rows[2], rows[4], rows[5]}
+
+
 def test_missing_ids_and_empty_tables(spark):
     docs = spark.createDataFrame([(None, "a b c"), (3, "a b c"), (4, "a b c"), (None, None)], "doc_id long, text string")
     got = sorted(map(tuple, nd.near_duplicates(docs, 2).collect()), key=str)

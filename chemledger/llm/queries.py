@@ -9,8 +9,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from chemledger.llm import (exact_dedup, licences, mixing, near_duplicates, nearest, packing, repeated_passages,
-                            secrets, staging, token_store, toxicity)
+from chemledger.llm import (alignment, exact_dedup, licences, mixing, near_duplicates, nearest, packing, phrase_index,
+                            repeated_passages, secrets, staging, token_store, toxicity)
 from chemledger.llm.tokens import tokenizer_path
 
 TOXIC_FROM = 0.3  # scores from here on count as toxic
@@ -103,3 +103,20 @@ def remove_repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
     """What is left of every document without passages of 35 words that repeat anywhere."""
     cleaned = repeated_passages.remove_repeats(documents(spark, folder), window=35)
     return cleaned.select("doc_id", "n_words", "n_removed", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def align_tokens(spark: SparkSession, folder: str) -> DataFrame:
+    """How the tokens of a byte-level and a word-piece vocabulary line up in every document."""
+    aligned = alignment.align_tokenizers(documents(spark, folder), tokenizer_path("byte_bpe_50k.json"),
+                                         tokenizer_path("piece_bpe_32k.model"), digest=True)
+    return aligned.withColumnRenamed("groups", "groups_sha256")
+
+
+def find_benchmark_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """Which documents hold runs of ten words of benchmark items, and of which items."""
+    found = phrase_index.find_benchmark(documents(spark, folder), spark.read.parquet(f"{folder}/benchmark.parquet"),
+                                        window=10)
+    items = F.array_sort(F.array_distinct(F.transform("matches", lambda m: m.item_id.cast("string"))))
+    hit = phrase_index.covered(F.col("matches"))
+    return found.select("doc_id", "n_words", hit.alias("n_hit"), F.size(items).cast("long").alias("n_items"),
+                        F.sha2(F.array_join(items, ","), 256).alias("items_sha256"), (hit > 0).alias("contaminated"))

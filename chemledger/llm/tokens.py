@@ -17,7 +17,7 @@ _LATIN_WORD = re.compile(r"([A-Za-zÀ-ÖØ-öø-ÿ]+)([!-&(-/:-@\[-^`{-~]*)")
 _encoders: dict = {}
 
 
-def _byte_characters() -> dict[int, str]:
+def byte_characters() -> dict[int, str]:
     """The printable character byte-level vocabularies write for each byte."""
     shown = [*range(33, 127), *range(161, 173), *range(174, 256)]
     hidden = [b for b in range(256) if b not in set(shown)]
@@ -67,7 +67,7 @@ class TextEncoder:
         # A space belongs to the word after it, or is dropped; other tokenizers encode whole texts.
         self.spaced = kind == "ByteLevel" and not settings["normalizer"]
         self.lower = steps == ["NFC", "Replace", "Lowercase"]
-        self.shown = str.maketrans({chr(b): c for b, c in _byte_characters().items()})
+        self.shown = str.maketrans({chr(b): c for b, c in byte_characters().items()})
         self.first = _Remembered(lambda word: self._word(word, ""), memory)
         self.later = _Remembered(lambda word: self._word(word, " "), memory) if self.spaced else self.first
 
@@ -86,22 +86,23 @@ class TextEncoder:
         written = letters.encode().decode("latin-1").translate(self.shown)
         return _packed([t.id for t in self.model.tokenize(written)])
 
-    def encode(self, text: str) -> bytes:
-        """Ids of the text; the same as encoding it in one piece."""
+    def encode(self, text: str, after_space: bool = False) -> bytes:
+        """Ids of the text, or of a space and the text; the same as encoding that in one piece."""
         if not text:
-            return b""
+            return self.whole(" ") if after_space else b""
         words = text.replace("\n", " ").split(" ")
         if not (self.spaced or self.lower) or "" in words or len(words) != len(text.split()):
-            return self.whole(text)
+            return self.whole(" " + text if after_space else text)
         if self.lower:
             return b"".join(map(self.first.__getitem__, words))
+        start = (self.later if after_space else self.first)[text.split("\n", 1)[0].split(" ", 1)[0]]
         if "\n" not in text:
-            return self.first[words[0]] + b"".join(map(self.later.__getitem__, words[1:]))
+            return start + b"".join(map(self.later.__getitem__, words[1:]))
         parts = []
         for line in text.split("\n"):
             head, *rest = line.split(" ")
             parts += (self.first["\n"], self.first[head], *map(self.later.__getitem__, rest))
-        return b"".join(parts[1:])
+        return start + b"".join(parts[2:])
 
 
 def encoder(path: str) -> TextEncoder:

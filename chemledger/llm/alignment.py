@@ -26,16 +26,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from chemledger.llm.staging import stage
-from chemledger.llm.tokens import byte_characters, encoder
+from chemledger.llm.tokens import Remembered, byte_characters, encoder
 
 BLOCK_LINKS = 16_000_000
 _DOCUMENT = "n_a long, n_b long, n_groups long, n_links long, groups string"
 _models: dict = {}
 
 
-def common_ends(a: list[int], b: list[int]) -> list[tuple[int, int, int]]:
-    """Stretches ``(i, j, n)``: the ends ``a[i:i+n]`` and ``b[j:j+n]`` are equal. All common ends of
-    the two ascending lists, which must close with the same one."""
+def common_ends(a: list[int], b: list[int]) -> list[int]:
+    """Stretches ``i, j, n``, one after the other: the ends ``a[i:i+n]`` and ``b[j:j+n]`` are equal.
+    All common ends of the two ascending lists, which must close with the same one."""
     found, i, j, n = [], 0, 0, len(a)
     while i < n:
         while a[i] != b[j]:  # an irregular group: the side that is behind moves on
@@ -43,15 +43,16 @@ def common_ends(a: list[int], b: list[int]) -> list[tuple[int, int, int]]:
                 i += 1
             else:
                 j += 1
-        start, step, growing = i, 1, True
-        while step and i < n:
-            if a[i:i + step] == b[j:j + step]:
-                i, j = i + step, j + step
-                step = step * 2 if growing else step // 2
-            else:
-                step, growing = step // 2, False
-        i, j = min(i, n), j - max(0, i - n)
-        found.append((start, j - (i - start), i - start))
+        start, shift, step = i, j - i, 4
+        while a[i:i + step] == b[i + shift:i + shift + step] and i < n:
+            i += step
+            step *= 2
+        while step := step // 2:
+            if a[i:i + step] == b[i + shift:i + shift + step]:
+                i += step
+        i = i if i < n else n
+        found += (start, start + shift, i - start)
+        j = i + shift
     return found
 
 
@@ -75,33 +76,55 @@ class Aligner:
         self.written = [f"{i}{mark}" for t, end in ((self.bytes_a, "|"), (self.bytes_b, ";"))
                         for i in range(len(t)) for mark in (",", end)]
 
-    def align(self, text: str | None, ids_b: list[int]) -> tuple[int, int, int, str, np.ndarray]:
+        # A piece never starts anew inside a word, so a text's ids are those of its words, joined.
+        self.by_word = not any("▁" in self.b.id_to_piece(i).lstrip("▁") for i in range(len(self.bytes_b)))
+        self.spaced = Remembered(lambda w: self._checked(" " + w, self.a.later[w], self.b.encode(w)), 400_000)
+        self.lined = Remembered(lambda w: self._checked("\n" + w, self.a.whole("\n" + w), self.b.encode("\n" + w)[1:]), 100_000)
+
+    def _checked(self, text: str, a: bytes, b: list[int]) -> tuple[bytes, bytes] | None:
+        """Both sides' ids, or nothing if one of them doesn't give back the text."""
+        whole, ids = text.encode(), np.frombuffer(a, np.uint32).tolist()
+        if b"".join([self.bytes_a[i] for i in ids]) == whole == b"".join([self.bytes_b[i] for i in b]):
+            return a, np.array(b, np.uint32).tobytes()
+
+    def encode(self, text: str) -> tuple[bytes, bytes] | None:
+        """Ids of the text after a space, as 32-bit numbers."""
+        words = text.replace("\n", " ").split(" ")
+        if self.by_word and "" not in words and len(words) == len(text.split()):
+            first, *lines = text.split("\n")
+            found = list(map(self.spaced.__getitem__, first.split(" ")))
+            for line in lines:
+                head, *rest = line.split(" ")
+                found.append(self.lined[head])
+                found += map(self.spaced.__getitem__, rest)
+            if None not in found:
+                a, b = zip(*found)
+                return b"".join(a), b"".join(b)
+        return self._checked(" " + text, self.a.whole(" " + text), self.b.encode(text))
+
+    def align(self, text: str | None) -> tuple[int, int, int, str, np.ndarray]:
         """Counts of tokens and groups, the groups as ``a1,a2|b1;a3|b2``, and the linked pairs
         ``a << 32 | b``, once per link. Nothing if a side doesn't give back the text."""
-        whole = (" " + (text or "")).encode()
-        ids = np.frombuffer(self.a.encode(text, after_space=True), np.uint32).astype(np.int64) if text else []
-        if not text or b"".join([self.bytes_b[i] for i in ids_b]) != whole or b"".join(
-                [self.bytes_a[i] for i in ids.tolist()]) != whole:
+        ids = self.encode(text) if text else None
+        if ids is None:
             return 0, 0, 0, "", np.zeros(0, np.int64)
-        ids_b = np.array(ids_b, np.int64)
-        a, b = np.cumsum(self.length_a[ids]), np.cumsum(self.length_b[ids_b])
-        runs = np.array(common_ends(a.tolist(), b.tolist()))
-        nth = np.arange(runs[:, 2].sum()) - np.repeat(np.cumsum(runs[:, 2]) - runs[:, 2], runs[:, 2])
-        last_a, last_b = np.repeat(runs[:, 0], runs[:, 2]) + nth, np.repeat(runs[:, 1], runs[:, 2]) + nth
-        # The text is cut wherever a token ends; each piece lies in one token of either side.
+        ids_a, ids_b = (np.frombuffer(side, np.uint32).astype(np.int64) for side in ids)
+        a, b = np.cumsum(self.length_a[ids_a]), np.cumsum(self.length_b[ids_b])
+        starts_a, starts_b, size = np.array(common_ends(a.tolist(), b.tolist())).reshape(-1, 3).T
+        nth = np.arange(size.sum()) - np.repeat(np.cumsum(size) - size, size)
+        last_a, last_b = np.repeat(starts_a, size) + nth, np.repeat(starts_b, size) + nth
+        # Cut wherever a token ends, the text falls into pieces that lie in one token of either side.
         alone = np.ones(len(b), bool)
         alone[last_b] = False
-        cuts = np.sort(np.concatenate([a, b[alone]]))
-        pairs = ids[np.searchsorted(a, cuts)] << 32 | ids_b[np.searchsorted(b, cuts)]
-        marks_a, marks_b = 2 * ids, 2 * (ids_b + len(self.bytes_a))
+        pairs = np.concatenate([ids_a << 32 | ids_b[np.searchsorted(b, a)],
+                                ids_a[np.searchsorted(a, b[alone])] << 32 | ids_b[alone]])
+        # Written out, a group's tokens of side a come before those of side b.
+        marks_a, marks_b = 2 * ids_a, 2 * (ids_b + len(self.bytes_a))
         marks_a[last_a] += 1
         marks_b[last_b] += 1
-        # Place of every token when a group's tokens of side a come before those of side b.
-        before_b = np.repeat(np.concatenate([[-1], last_b[:-1]]) + 1, np.diff(last_a, prepend=-1))
-        before_a = np.repeat(last_a + 1, np.diff(last_b, prepend=-1))
         order = np.empty(len(a) + len(b), np.int64)
-        order[np.arange(len(a)) + before_b] = marks_a
-        order[np.arange(len(b)) + before_a] = marks_b
+        order[np.arange(len(a)) + np.repeat(np.append(0, last_b[:-1] + 1), np.diff(last_a, prepend=-1))] = marks_a
+        order[np.arange(len(b)) + np.repeat(last_a + 1, np.diff(last_b, prepend=-1))] = marks_b
         groups = "".join(map(self.written.__getitem__, order.tolist()))[:-1]
         return len(a), len(b), len(last_a), groups, pairs
 
@@ -158,7 +181,7 @@ def align_tokenizers(docs: DataFrame, byte_level: str, pieces: str, digest: bool
             ids, texts = batch.column("doc_id"), batch.column("text").to_pylist()
             found, first, size = [], 0, 0
             for i, text in enumerate(texts, 1):
-                found.append(aligner.align(text, aligner.b.encode(text) if text else []))
+                found.append(aligner.align(text))
                 size += len(found[-1][4])
                 if size >= BLOCK_LINKS or i == len(texts):
                     yield block_rows((task << 32) + made, ids[first:i], found)

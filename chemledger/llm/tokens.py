@@ -24,11 +24,11 @@ def byte_characters() -> dict[int, str]:
     return {b: chr(b) for b in shown} | {b: chr(256 + i) for i, b in enumerate(hidden)}
 
 
-def _packed(ids: list[int]) -> bytes:
+def packed(ids: list[int]) -> bytes:
     return struct.pack(f"<{len(ids)}I", *ids)
 
 
-class _Remembered(dict):
+class Remembered(dict):
     """Word -> ids, made on first use. Once ``limit`` words are held, those not used since the
     last turn are forgotten, so frequent words stay and memory stays bounded."""
 
@@ -68,12 +68,12 @@ class TextEncoder:
         self.spaced = kind == "ByteLevel" and not settings["normalizer"]
         self.lower = steps == ["NFC", "Replace", "Lowercase"]
         self.shown = str.maketrans({chr(b): c for b, c in byte_characters().items()})
-        self.first = _Remembered(lambda word: self._word(word, ""), memory)
-        self.later = _Remembered(lambda word: self._word(word, " "), memory) if self.spaced else self.first
+        self.first = Remembered(lambda word: self._word(word, ""), memory)
+        self.later = Remembered(lambda word: self._word(word, " "), memory) if self.spaced else self.first
 
     def whole(self, text: str) -> bytes:
         """Ids of a text encoded in one piece."""
-        return _packed(self.tokenizer.encode(text, add_special_tokens=False).ids)
+        return packed(self.tokenizer.encode(text, add_special_tokens=False).ids)
 
     def _word(self, word: str, space: str) -> bytes:
         m = _LATIN_WORD.fullmatch(word)
@@ -84,25 +84,24 @@ class TextEncoder:
             return (self.later if space else self.first)[letters] + self.first[marks]
         letters = space + (letters.lower() if self.lower else letters)
         written = letters.encode().decode("latin-1").translate(self.shown)
-        return _packed([t.id for t in self.model.tokenize(written)])
+        return packed([t.id for t in self.model.tokenize(written)])
 
-    def encode(self, text: str, after_space: bool = False) -> bytes:
-        """Ids of the text, or of a space and the text; the same as encoding that in one piece."""
+    def encode(self, text: str) -> bytes:
+        """Ids of the text; the same as encoding it in one piece."""
         if not text:
-            return self.whole(" ") if after_space else b""
+            return b""
         words = text.replace("\n", " ").split(" ")
         if not (self.spaced or self.lower) or "" in words or len(words) != len(text.split()):
-            return self.whole(" " + text if after_space else text)
+            return self.whole(text)
         if self.lower:
             return b"".join(map(self.first.__getitem__, words))
-        start = (self.later if after_space else self.first)[text.split("\n", 1)[0].split(" ", 1)[0]]
         if "\n" not in text:
-            return start + b"".join(map(self.later.__getitem__, words[1:]))
+            return self.first[words[0]] + b"".join(map(self.later.__getitem__, words[1:]))
         parts = []
         for line in text.split("\n"):
             head, *rest = line.split(" ")
             parts += (self.first["\n"], self.first[head], *map(self.later.__getitem__, rest))
-        return start + b"".join(parts[2:])
+        return b"".join(parts[1:])
 
 
 def encoder(path: str) -> TextEncoder:

@@ -1,11 +1,12 @@
 import random
 from collections import Counter, defaultdict
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from chemledger.llm import alignment
-from chemledger.llm.tokens import byte_characters, encoder, tokenizer_path
+from chemledger.llm.tokens import byte_characters, tokenizer_path
 from helpers import no_documents, odd_documents, sentence
 
 FILES = tokenizer_path("byte_bpe_50k.json"), tokenizer_path("piece_bpe_32k.model")
@@ -66,15 +67,16 @@ def test_stretches_jump_only_over_common_ends():
     for _ in range(300):
         n = rng.randrange(1, 60)
         a, b = ([i for i in range(1, n) if rng.random() < p] + [n] for p in (0.8, 0.7))
-        runs = alignment.common_ends(a, b)
+        runs = np.array(alignment.common_ends(a, b)).reshape(-1, 3).tolist()
         assert [a[i + k] for i, _, m in runs for k in range(m)] == sorted(set(a) & set(b))
         assert all(a[i:i + m] == b[j:j + m] for i, j, m in runs)
 
 
-def test_ids_after_a_space():
-    coder, rng = encoder(FILES[0]), random.Random(1)
+def test_words_give_the_ids_of_whole_texts():
+    aligner, rng = alignment.Aligner(*FILES), random.Random(1)
     for text in [*EXTRA, "a", "one\ntwo three\nfour", *(sentence(rng, 30) for _ in range(20))]:
-        assert coder.encode(text, after_space=True) == coder.whole(" " + text)
+        whole = aligner._checked(" " + text, aligner.a.whole(" " + text), aligner.b.encode(text))
+        assert aligner.encode(text) == whole
 
 
 def test_empty_table(spark):

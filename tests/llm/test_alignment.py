@@ -53,9 +53,9 @@ def brute_force(rows):
             for i, (na, nb, ng, links, g) in texts.items()}
 
 
-@pytest.mark.parametrize("links", [300, 16_000_000])
-def test_matches_comparing_all_byte_ranges(spark, monkeypatch, links):
-    monkeypatch.setattr(alignment, "BLOCK_LINKS", links)
+@pytest.mark.parametrize("characters", [300, 16_000_000])
+def test_matches_comparing_all_byte_ranges(spark, monkeypatch, characters):
+    monkeypatch.setattr(alignment, "BLOCK_CHARACTERS", characters)
     docs = odd_documents(spark, EXTRA).filter(F.length("text").isNull() | (F.length("text") < 3000))
     got = alignment.align_tokenizers(docs, *FILES).collect()
     want = brute_force([(r["doc_id"], r["text"]) for r in docs.collect()])
@@ -72,12 +72,5 @@ def test_stretches_jump_only_over_common_ends():
         assert all(a[i:i + m] == b[j:j + m] for i, j, m in runs)
 
 
-def test_words_give_the_ids_of_whole_texts():
-    aligner, rng = alignment.Aligner(*FILES), random.Random(1)
-    for text in [*EXTRA, "a", "one\ntwo three\nfour", *(sentence(rng, 30) for _ in range(20))]:
-        whole = aligner._checked(" " + text, aligner.a.whole(" " + text), aligner.b.encode(text))
-        assert aligner.encode(text) == whole
-
-
 def test_empty_table(spark):
     assert alignment.align_tokenizers(no_documents(spark), *FILES).count() == 0

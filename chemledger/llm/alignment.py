@@ -35,7 +35,7 @@ from pyspark.sql import functions as F
 from chemledger.llm.staging import stage
 from chemledger.llm.tokens import byte_characters
 
-BLOCK_CHARACTERS = 16_000_000
+BLOCK_CHARACTERS = 8_000_000
 # How byte-level vocabularies of this kind cut a text before merging.
 WORDS = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 _DOCUMENT = "n_a long, n_b long, n_groups long, n_links long, groups string"

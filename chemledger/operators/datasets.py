@@ -11,6 +11,7 @@ driver.
 from __future__ import annotations
 
 import math
+from fractions import Fraction
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -198,29 +199,56 @@ CORRECTIONS = ("none", "subsampling", "oversampling", "double", "triple", "smote
 def prepare_training_sets(df: DataFrame, train_prop: float = 0.8, test_prop: float = 0.2,
                           correction: str = "subsampling", split_seed: int = 42,
                           sample_seed: int = 0, key: str = "subs_id",
-                          label: str = "activity", feature: str | None = None) -> DataFrame:
+                          label: str = "activity", features: str = "features",
+                          rebalance_test: bool = True) -> DataFrame:
     """Stratified split, then the named correction inside train and inside test
     separately; rows never move between splits. Returns one frame with ``split``.
 
-    ``smoteenn`` needs a numeric ``feature`` column (default: the key itself); its
-    synthetic rows have a null key."""
+    With ``rebalance_test`` off, the test set keeps its class shares. ``smoteenn`` needs an
+    array of numbers per row in ``features``; its synthetic rows have a null key."""
     correction = (correction or "none").lower()
     split = stratified_split(df, train_prop, test_prop, split_seed, key, label)
     if correction == "none":
         return split
+    if not rebalance_test:
+        test = split.filter(F.col("split") == "test")
+        return _corrected(split.filter(F.col("split") == "train"), correction, sample_seed, key, label,
+                          features).unionByName(test, allowMissingColumns=True)
+    return _corrected(split, correction, sample_seed, key, label, features)
+
+
+def _corrected(split: DataFrame, correction: str, seed: int, key: str, label: str, features: str) -> DataFrame:
+    """Each split's rows after the named correction."""
     if correction == "subsampling":
-        return undersample(split, sample_seed, key, label, by=["split"])
+        return undersample(split, seed, key, label, by=["split"])
     if correction == "oversampling":
-        return oversample(split, sample_seed, key, label, by=["split"])
+        return oversample(split, seed, key, label, by=["split"])
     if correction in ("double", "triple"):
         return replicate_class(split, 1, 2 if correction == "double" else 3, label)
     if correction == "smoteenn":
         from chemledger.operators.neighbours import smote_enn
-        parts = []
-        for name in ("train", "test"):
-            part = split.filter(F.col("split") == name)
-            part = part.withColumn("feature", F.col(feature or key).cast("double"))
-            parts.append(smote_enn(part, seed=sample_seed, label=label, key=key)
-                         .withColumn("split", F.lit(name)))
+        parts = [smote_enn(split.filter(F.col("split") == name), seed=seed, label=label, features=features, key=key)
+                 .withColumn("split", F.lit(name)) for name in ("train", "test")]
         return parts[0].unionByName(parts[1])
     raise ValueError(f"unknown correction {correction!r}; use one of {CORRECTIONS}")
+
+
+def multi_label_split(df: DataFrame, labels: list[str], train_prop: float = 0.8, seed: int = 42,
+                      key: str = "structure") -> DataFrame:
+    """One split for the models of all labels: ``split`` is train or test.
+
+    ``key`` is unique. Train holds ``floor(train_prop * n)`` rows. Of the rows with the same
+    values in all labels it holds that share rounded up or down, so each label keeps its class
+    shares to within one row per combination. Inside a combination, a seeded hash of the key
+    decides; the order of the input doesn't matter.
+    """
+    counts = {tuple(r[c] for c in labels): r["n"] for r in df.groupBy(*labels).agg(F.count(F.lit(1)).alias("n")).collect()}
+    share = Fraction(str(train_prop))
+    quotas = {k: math.floor(share * n) for k, n in counts.items()}
+    left = math.floor(share * sum(counts.values())) - sum(quotas.values())
+    by_rest = sorted(counts, key=lambda k: (quotas[k] - share * counts[k], str(k)))
+    for k in by_rest[:left]:
+        quotas[k] += 1
+    numbered = number_rows(df.withColumn("_h", F.md5(F.concat_ws(":", F.lit(str(seed)), key))), ["_h", key], "_r",
+                           start=0, by=labels)
+    return numbered.withColumn("split", F.when(F.col("_r") < _quota_col(quotas, labels), "train").otherwise("test")).drop("_h", "_r")

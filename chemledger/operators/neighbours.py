@@ -1,25 +1,25 @@
-"""SMOTE-ENN rebalancing over one ordered numeric feature, with exact neighbours.
+"""SMOTE-ENN rebalancing over feature arrays, with exact neighbours.
 
 SMOTE (Chawla et al., 2002) adds minority rows on the segment between a row and one of
 its k nearest same-class neighbours until the classes balance; ENN (Wilson, 1972) then
 drops every row whose nearest neighbours do not all share its label (Batista et al.,
 2004 combine the two).
 
-On one numeric feature the k nearest neighbours of a value are always among the k rows
-just before and the k rows just after it in feature order, so the search is exact and
-needs no pairing of rows: rows are ranked (bucketed numbering, not a single-task window),
-each row asks for the 2k ranks around it through one equi-join, and the k closest of
-those bounded candidates are kept. Draws are seeded hashes, so a rerun or a retried task
-gives the same rows.
+Neighbours come from the exact join in ``knn``; SMOTE asks only for those of the rows it
+drew. Draws are seeded hashes, so a rerun or a retried task gives the same rows.
 """
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from chemledger.operators.datasets import class_counts
+from chemledger.operators.knn import complete, nearest_rows
 from chemledger.operators.numbering import number_rows
+from chemledger.session import materialise
 
 _BITS = 60
 
@@ -36,78 +36,54 @@ def _uniform(seed: int, tag: str, *parts: Column) -> Column:
     return _bits(seed, tag, *parts).cast("double") / float(2 ** _BITS)
 
 
-def nearest(rows: DataFrame, k: int, by: list[str] | None = None, feature: str = "feature",
-            rid: str = "_rid") -> DataFrame:
-    """For each row, its k nearest rows (within ``by`` groups) by |feature difference|,
-    itself excluded. Rows are ranked by (feature, row id); equal distances go to the row
-    nearer in that rank, then to the lower rank, which keeps the search exact within the
-    2k ranks around a row. Adds ``neighbours``: an array of ``struct(d, steps, rank, rid,
-    feature, label)`` sorted nearest first."""
-    by = list(by or [])
-    ranked = number_rows(rows, [F.col(feature), F.col(rid)], "_r", start=0, by=by)
-    offsets = F.array(*[F.lit(d) for d in range(-k, k + 1) if d != 0])
-    asks = ranked.select(*by, F.col(rid).alias("_q"), F.col(feature).alias("_qf"),
-                         F.explode(offsets).alias("_off"), "_r").withColumn("_nr", F.col("_r") + F.col("_off"))
-    cand = ranked.select(*by, F.col("_r").alias("_nr"), F.col(rid).alias("_nid"), F.col(feature).alias("_nf"),
-                         F.col("activity").alias("_nl"))
-    pairs = asks.join(cand, [*by, "_nr"], "inner")
-    best = pairs.groupBy("_q").agg(F.slice(F.sort_array(F.collect_list(F.struct(
-        F.abs(F.col("_nf") - F.col("_qf")).alias("d"), F.abs(F.col("_off")).alias("steps"),
-        F.col("_nr").alias("rank"), F.col("_nid").alias("rid"), F.col("_nf").alias("feature"),
-        F.col("_nl").alias("label")))), 1, k).alias("neighbours"))
-    return rows.join(best, rows[rid] == best["_q"], "left").drop("_q")
-
-
-def smote(rows: DataFrame, k: int = 5, seed: int = 0, label: str = "activity", feature: str = "feature",
+def smote(rows: DataFrame, k: int = 5, seed: int = 0, label: str = "activity", features: str = "features",
           key: str = "subs_id") -> DataFrame:
     """Original rows plus synthetic minority rows until every class equals the largest.
 
     Draw ``j`` of a class picks a row and one of its k same-class neighbours by seeded
-    hashes and a gap in [0, 1); the new feature is ``x + gap * (neighbour - x)``.
-    Synthetic rows have a null key and ``synthetic`` true.
+    hashes and a gap in [0, 1); the new features are ``x + gap * (neighbour - x)``.
+    Synthetic rows have a null key and ``synthetic`` true. Rows without complete features
+    are left out, and a class of one row is not added to.
     """
-    spark = rows.sparkSession
-    base = rows.select(F.col(key).alias(key), F.col(label).alias("activity"), F.col(feature).cast("double")
-                       .alias("feature"), F.col(key).cast("long").alias("_rid"))
+    spark, key_type = rows.sparkSession, rows.schema[key].dataType
+    base = rows.select(F.col(key), F.col(label).alias("activity"), F.col(features).cast("array<double>").alias("features"))
+    base = number_rows(base.filter(complete()), [F.col(key)], "id", start=0, by=["activity"])
     counts = {c[0]: n for c, n in class_counts(base, "activity").items()}
-    if not counts:
-        return base.select(key, "activity", "feature", F.lit(False).alias("synthetic"))
-    largest = max(counts.values())
-    near = nearest(base, k, by=["activity"])
-    ranked = number_rows(near, [F.col("feature"), F.col("_rid")], "_r", start=0, by=["activity"])
-    draws = None
-    for c, n_c in counts.items():
-        extra = largest - n_c
-        if extra <= 0 or n_c < 2:
+    out = base.select(key, "activity", "features", F.lit(False).alias("synthetic"))
+    added = []
+    for c, n in counts.items():
+        extra = max(counts.values()) - n
+        if not extra or n < 2:
             continue
-        d = spark.range(extra).select(
-            F.lit(c).alias("activity"), F.col("id").alias("_j"),
-            F.pmod(_bits(seed, "row", F.lit(c), F.col("id")), F.lit(n_c)).alias("_r"),
-            _bits(seed, "neighbour", F.lit(c), F.col("id")).alias("_nh"),
-            _uniform(seed, "gap", F.lit(c), F.col("id")).alias("_gap"))
-        draws = d if draws is None else draws.unionByName(d)
-    out = base.select(key, "activity", "feature", F.lit(False).alias("synthetic"))
-    if draws is None:
-        return out
-    picked = draws.join(ranked, ["activity", "_r"], "inner")
-    nb = F.element_at(F.col("neighbours"), (F.pmod(F.col("_nh"), F.size("neighbours")) + 1).cast("int"))
-    synthetic = picked.select(
-        F.lit(None).cast(rows.schema[key].dataType).alias(key), "activity",
-        (F.col("feature") + F.col("_gap") * (nb["feature"] - F.col("feature"))).alias("feature"),
-        F.lit(True).alias("synthetic"))
-    return out.unionByName(synthetic)
-
-
-def edited_nearest_neighbours(rows: DataFrame, k: int = 3) -> DataFrame:
+        draw = lambda tag: _bits(seed, tag, F.lit(c), F.col("id"))
+        drawn = spark.range(extra).select(
+            F.pmod(draw("row"), F.lit(n)).alias("query_id"),
+            (F.pmod(draw("neighbour"), F.lit(min(k, n - 1))) + 1).cast("int").alias("rank"),
+            _uniform(seed, "gap", F.lit(c), F.col("id")).alias("gap"))
+        own = base.filter(F.col("activity") == c).select("id", "features")
+        near = nearest_rows(own.join(drawn.select(F.col("query_id").alias("id")).distinct(), "id"), own, k)
+        ends = (drawn.join(near.select("query_id", "rank", "id"), ["query_id", "rank"])
+                .join(own.withColumnRenamed("features", "_to"), "id").drop("id")
+                .join(own.withColumnRenamed("id", "query_id"), "query_id"))
+        added.append(ends.select(
+            F.lit(None).cast(key_type).alias(key), F.lit(c).alias("activity"),
+            F.transform("features", lambda x, i: x + F.col("gap") * (F.get("_to", i) - x)).alias("features"),
+            F.lit(True).alias("synthetic")))
+    return reduce(DataFrame.unionByName, added, out)
+
+
+def edited_nearest_neighbours(rows: DataFrame, k: int = 3, key: str = "subs_id") -> DataFrame:
     """Drop rows whose k nearest neighbours (any class) do not all share their label."""
-    numbered = number_rows(rows, [F.col("activity"), F.col("feature"), F.coalesce(F.col("synthetic"), F.lit(False))],
-                           "_rid", start=0)
-    near = nearest(numbered, k)
-    agree = F.forall(F.col("neighbours"), lambda n: n["label"] == F.col("activity"))
-    return near.filter(F.coalesce(agree, F.lit(True))).drop("neighbours", "_rid")
+    numbered = materialise(number_rows(rows, ["activity", "features", "synthetic", key], "id", start=0))
+    labels = numbered.select("id", F.col("activity").alias("_other"))
+    near = nearest_rows(numbered, numbered, k).select("query_id", "id").join(labels, "id").drop("id")
+    others = near.groupBy(F.col("query_id").alias("id")).agg(F.min("_other").alias("_low"), F.max("_other").alias("_high"))
+    agrees = (F.col("_low") == F.col("activity")) & (F.col("_high") == F.col("activity"))
+    return (numbered.join(others, "id", "left").filter(F.col("_low").isNull() | agrees)
+            .select(key, "activity", "features", "synthetic"))
 
 
 def smote_enn(rows: DataFrame, k_smote: int = 5, k_enn: int = 3, seed: int = 0, label: str = "activity",
-              feature: str = "feature", key: str = "subs_id") -> DataFrame:
-    """SMOTE, then ENN. Returns ``(<key>, activity, feature, synthetic)``."""
-    return edited_nearest_neighbours(smote(rows, k_smote, seed, label, feature, key), k_enn)
+              features: str = "features", key: str = "subs_id") -> DataFrame:
+    """SMOTE, then ENN. Returns ``(<key>, activity, features, synthetic)``."""
+    return edited_nearest_neighbours(smote(rows, k_smote, seed, label, features, key), k_enn, key)

@@ -72,10 +72,18 @@ def prepare_training_sets(spark: SparkSession, folder: str, correction: str = "s
 
 
 def smote_enn(spark: SparkSession, folder: str) -> DataFrame:
-    """SMOTE-ENN on the CMR labels with the substance key as the one feature, the form in
-    which the source workflow applied it; any numeric column can be passed instead."""
-    lab = labelled(spark, folder).withColumn("feature", F.col("subs_id").cast("double"))
-    return N.smote_enn(lab, k_smote=5, k_enn=3, seed=0)
+    """SMOTE-ENN on the CMR labels over the substances' molecular descriptors. Substances without
+    complete descriptors are left out."""
+    described = Inventory(spark, folder).substance_descriptor.select("subs_id", F.col("descriptors").alias("features"))
+    return N.smote_enn(labelled(spark, folder).join(described, "subs_id"), k_smote=5, k_enn=3, seed=0)
+
+
+def multi_endpoint_split(spark: SparkSession, folder: str) -> DataFrame:
+    """One split of the structures for the models of all endpoints. Substances that share a
+    structure share its labels: 1 if any of them is active."""
+    active = lambda e: F.coalesce(F.max(F.when(F.col("endpoint") == e, F.col("activity"))), F.lit(0)).cast("int").alias(e)
+    molecules = activity_labels(spark, folder).groupBy("structure").agg(*map(active, D.LABEL_ENDPOINTS))
+    return D.multi_label_split(molecules, D.LABEL_ENDPOINTS, 0.8, seed=42)
 
 
 # Expected-result SQL (DuckDB dialect) for the jobs whose result is fixed.
@@ -173,29 +181,29 @@ _MD5_BITS = "CAST(('0x' || substr(md5({}), 1, 15)) AS BIGINT)"
 
 SMOTE_ENN_SQL = f"""
 WITH l AS ({_LABELLED_SQL}),
-b AS (SELECT subs_id, activity, CAST(subs_id AS DOUBLE) AS feature FROM l),
-rk AS (SELECT *, row_number() OVER (PARTITION BY activity ORDER BY feature, subs_id) - 1 AS r FROM b),
-nb AS (SELECT q.subs_id,
-              list(c.feature ORDER BY abs(c.feature - q.feature), abs(c.r - q.r), c.r)[1:5] AS nbrs
-       FROM rk q JOIN rk c ON c.activity = q.activity AND c.r BETWEEN q.r - 5 AND q.r + 5 AND c.r <> q.r
-       GROUP BY q.subs_id),
+b AS (SELECT l.subs_id, l.activity, d.descriptors AS x FROM l JOIN substance_descriptor d USING (subs_id)
+      WHERE len(d.descriptors) > 0 AND len(list_filter(d.descriptors, lambda v: isfinite(v))) = len(d.descriptors)),
+rk AS (SELECT *, row_number() OVER (PARTITION BY activity ORDER BY subs_id) - 1 AS r FROM b),
 cnt AS (SELECT activity, count(*) AS n FROM b GROUP BY activity),
 mx AS (SELECT max(n) AS m FROM cnt),
 d AS (SELECT c.activity, c.n, unnest(range(mx.m - c.n)) AS j FROM cnt c, mx WHERE mx.m > c.n AND c.n >= 2),
 dr AS (SELECT activity,
               {_MD5_BITS.format("'0:row:' || CAST(activity AS VARCHAR) || ':' || CAST(j AS VARCHAR)")} % n AS r,
-              {_MD5_BITS.format("'0:neighbour:' || CAST(activity AS VARCHAR) || ':' || CAST(j AS VARCHAR)")} AS nh,
+              {_MD5_BITS.format("'0:neighbour:' || CAST(activity AS VARCHAR) || ':' || CAST(j AS VARCHAR)")}
+                % least(5, n - 1) + 1 AS nth,
               CAST({_MD5_BITS.format("'0:gap:' || CAST(activity AS VARCHAR) || ':' || CAST(j AS VARCHAR)")} AS DOUBLE)
                 / 1152921504606846976.0 AS gap
        FROM d),
+near AS (SELECT q.activity, q.r, c.x, row_number() OVER (PARTITION BY q.activity, q.r
+                ORDER BY list_distance(q.x, c.x), c.r) AS nth
+         FROM rk q JOIN rk c ON c.activity = q.activity AND c.r <> q.r
+         WHERE (q.activity, q.r) IN (SELECT (activity, r) FROM dr)),
 syn AS (SELECT CAST(NULL AS BIGINT) AS subs_id, dr.activity,
-               rk.feature + dr.gap * (nb.nbrs[CAST(dr.nh % len(nb.nbrs) AS BIGINT) + 1] - rk.feature) AS feature,
-               true AS synthetic
-        FROM dr JOIN rk ON rk.activity = dr.activity AND rk.r = dr.r JOIN nb ON nb.subs_id = rk.subs_id),
-allr AS (SELECT subs_id, activity, feature, false AS synthetic FROM b UNION ALL SELECT * FROM syn),
-en AS (SELECT *, row_number() OVER (ORDER BY activity, feature, synthetic) - 1 AS rid FROM allr),
-er AS (SELECT *, row_number() OVER (ORDER BY feature, rid) - 1 AS r FROM en),
-e3 AS (SELECT q.rid, list(c.activity ORDER BY abs(c.feature - q.feature), abs(c.r - q.r), c.r)[1:3] AS labels
-       FROM er q JOIN er c ON c.r BETWEEN q.r - 3 AND q.r + 3 AND c.r <> q.r GROUP BY q.rid)
-SELECT er.subs_id, er.activity, er.feature, er.synthetic FROM er LEFT JOIN e3 USING (rid)
-WHERE e3.labels IS NULL OR list_aggregate(list_transform(e3.labels, lambda x: x = er.activity), 'bool_and')"""
+               list_transform(list_zip(rk.x, near.x), lambda p: p[1] + dr.gap * (p[2] - p[1])) AS x, true AS synthetic
+        FROM dr JOIN rk USING (activity, r) JOIN near USING (activity, r, nth)),
+every AS (SELECT *, row_number() OVER (ORDER BY activity, x, synthetic, subs_id) AS id
+          FROM (SELECT subs_id, activity, x, false AS synthetic FROM b UNION ALL SELECT * FROM syn)),
+three AS (SELECT q.id, c.activity, row_number() OVER (PARTITION BY q.id ORDER BY list_distance(q.x, c.x), c.id) AS nth
+          FROM every q JOIN every c ON c.id <> q.id),
+other AS (SELECT DISTINCT e.id FROM three t JOIN every e USING (id) WHERE t.nth <= 3 AND t.activity <> e.activity)
+SELECT subs_id, activity, x AS features, synthetic FROM every WHERE id NOT IN (SELECT id FROM other)"""

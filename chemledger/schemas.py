@@ -80,6 +80,11 @@ TABLES: dict[str, T.StructType] = {
     "regulation_sheet": _struct(
         ("row_ord", L), ("class_name", S), ("preferred_name", S),
         *[(c, S) for c in REGULATION_SHEET_COLUMNS]),
+    "sheet_column": _struct(
+        ("column_name", S), ("reg_country_id", L), ("reg_type_id", L), ("gen_reg_id", L), ("spec_reg_id", L),
+        ("subspec_reg_id", L), ("special_cases_id", L)),
+    "sheet_rule": _struct(("column_name", S), ("step", L), ("action", S), ("find", S), ("put", S)),
+    "substance_descriptor": _struct(("subs_id", L), ("descriptors", T.ArrayType(T.DoubleType()))),
     "hazard_sheet": _struct(
         ("row_ord", L), ("class_name", S), ("preferred_name", S), ("casr_number", S),
         *[(c, S) for c in HAZARD_SHEET_COLUMNS]),

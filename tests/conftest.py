@@ -17,7 +17,7 @@ from pyspark.sql import SparkSession
 TABLE_NAMES = [
     "substance", "chem_id", "substance_structure", "regulations", "regulation_dimension",
     "endpoint_terms", "endpoint_annotation", "substance_list", "registry_annotation",
-    "structure_lookup", "regulation_sheet", "hazard_sheet",
+    "structure_lookup", "regulation_sheet", "hazard_sheet", "substance_descriptor",
 ]
 
 
@@ -67,7 +67,7 @@ def duck(folder: str) -> duckdb.DuckDBPyConnection:
 def _norm(v):
     if isinstance(v, float) and not math.isnan(v):
         return round(v, 6)
-    return v
+    return [_norm(x) for x in v] if isinstance(v, list) else v
 
 
 def rows_of(df) -> list[tuple]:

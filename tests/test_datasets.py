@@ -57,12 +57,36 @@ def test_prepare_keeps_splits_apart(labelled):
     assert all(split[r["subs_id"]] == r["split"] for r in out.collect())
 
 
-def test_smoteenn_correction_stays_inside_splits(labelled):
-    out = D.prepare_training_sets(labelled, correction="smoteenn")
+@pytest.mark.parametrize("rebalance_test", [True, False])
+def test_smoteenn_correction_stays_inside_splits(labelled, rebalance_test):
+    described = labelled.withColumn("features", F.array(F.col("subs_id").cast("double"), F.lit(0.0)))
+    out = D.prepare_training_sets(described, correction="smoteenn", rebalance_test=rebalance_test).collect()
     split = {r["subs_id"]: r["split"] for r in D.stratified_split(labelled).collect()}
-    real = [r for r in out.collect() if not r["synthetic"]]
-    assert all(split[r["subs_id"]] == r["split"] for r in real)
-    assert {r["split"] for r in out.collect()} == {"train", "test"}
+    assert all(split[r["subs_id"]] == r["split"] for r in out if r["subs_id"] is not None)
+    assert {r["split"] for r in out if r["synthetic"]} == ({"train", "test"} if rebalance_test else {"train"})
+    if not rebalance_test:
+        assert Counter(r["split"] for r in out)["test"] == Counter(split.values())["test"]
+
+
+def test_one_split_keeps_the_shares_of_every_label(spark):
+    rows = [(f"C{i}", int(i % 3 == 0), int(i % 7 == 0), int(i == 5)) for i in range(399)]
+    labels = ["a", "b", "c"]
+    df = spark.createDataFrame(rows, "structure string, a int, b int, c int")
+    out = D.multi_label_split(df, labels)
+    split = {r["structure"]: r["split"] for r in out.collect()}
+    assert len(split) == out.count() == 399 and Counter(split.values())["train"] == 399 * 8 // 10
+    for combination, n in Counter(r[1:] for r in rows).items():
+        train = sum(split[r[0]] == "train" for r in rows if r[1:] == combination)
+        assert n * 8 // 10 <= train <= -(-n * 8 // 10)
+    assert {r["structure"]: r["split"] for r in D.multi_label_split(df.orderBy(F.rand(1)), labels).collect()} == split
+
+
+def test_molecules_share_the_labels_of_their_substances(spark):
+    rows = datasets.activity_labels(spark, sf_dir("sf0.001")).collect()
+    want = {(r["structure"], r["endpoint"]): 0 for r in rows} | {(r["structure"], r["endpoint"]): 1 for r in rows if r["activity"]}
+    out = datasets.multi_endpoint_split(spark, sf_dir("sf0.001")).collect()
+    assert {(r["structure"], e): r[e] for r in out for e in D.LABEL_ENDPOINTS} == want
+    assert len(out) == len({r["structure"] for r in rows})
 
 
 def test_several_tasks_write_a_large_class(spark):

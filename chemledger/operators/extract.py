@@ -2,9 +2,8 @@
 
 A sheet row is a substance; each text column is one regulation (or hazard) list whose
 cells hold several lines: terms, qualifier headings and CAS, EC and Index numbers.
-The jobs unpivot the text columns into cells, cut each cell into ordered tokens with its
-column's profile (array functions inside one projection, so tokenising needs no
-shuffle), and then:
+The jobs unpivot the text columns into cells, cut each cell into ordered tokens by the
+cleaning rules of its column (``profiles``), and then:
 
 * collect per column the distinct terms, identifiers and qualifiers (vocabularies);
 * give each token the latest identifier of each kind and the latest qualifier at or
@@ -20,15 +19,19 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from chemledger.functions.text import count_upper, first_match, strip_ws
+from chemledger.functions.text import count_upper, first_match
 from chemledger.operators.dimensions import broadcast_if_small, dimension
 from chemledger.operators.numbering import number_rows
-from chemledger.operators.profiles import (ASBESTOS_COLUMNS, CAS_PATTERN, EC_PATTERN, INDEX_PATTERN,
-                                           PROFILES, asbestos_cell)
+from chemledger.operators.spelling import within_two_edits
 from chemledger.schemas import HAZARD_SHEET_COLUMNS, REGULATION_SHEET_COLUMNS
 
 KINDS = [("cas", 1), ("ec", 2), ("index", 3)]
 
+# Identifier patterns of the regulation sheet (matched dots are kept).
+CAS_PATTERN = r"[0-9]{1,7}-[0-9]{2}-[0-9]\.?"
+EC_PATTERN = r"\.?[0-9]{1,3}-[0-9]{3}-[0-9]\.?"
+INDEX_PATTERN = r"[0-9]{1,3}-[0-9]{1,3}-[0-9]{2}-[0-9A-Z]"
+
 # Hazard-sheet identifier patterns: CAS must start the line, EC must be the whole line.
 HAZARD_CAS_PATTERN = r"^[0-9]{1,6}-[0-9]{2}-[0-9]\.?"
 HAZARD_EC_PATTERN = r"^[0-9]{1,3}-[0-9]{3}-[0-9]$"
@@ -95,76 +98,6 @@ def harvest_identifiers(identifiers: DataFrame) -> DataFrame:
 # Tokens
 
 
-def _cell_lines(cell: Column) -> Column:
-    return F.split(strip_ws(F.replace(cell, F.lit("\r"), F.lit(""))), "\n")
-
-
-def _line_tokens(p):
-    """The lambda that turns one line (and its index) into ``struct(line, token)`` values."""
-    def per_line(line, i):
-        toks = p.tokens(line)
-        if p.extra is not None:
-            toks = F.flatten(F.transform(toks, lambda t: F.concat(F.array(t), p.extra(t))))
-        return F.transform(toks, lambda t: F.struct(i.alias("line"), t.alias("token")))
-    return per_line
-
-
-# Profile expressions are large; they are built once per JVM and reused by every job.
-_PROFILE_EXPRESSIONS: dict = {}
-
-
-def _profile_expressions(p, spark) -> tuple[Column, Column, Column]:
-    key = (id(spark.sparkContext._gateway), p.name)
-    if key not in _PROFILE_EXPRESSIONS:
-        lines = _cell_lines(F.col("cell"))
-        if any(c in ASBESTOS_COLUMNS for c in p.columns):
-            lines = F.when(F.col("column_name").isin(ASBESTOS_COLUMNS), asbestos_cell(lines)).otherwise(lines)
-        toks = F.filter(F.flatten(F.transform(lines, _line_tokens(p))),
-                        lambda s: s["token"].isNotNull() & (s["token"] != ""))
-        qualifier = p.qualifier(F.col("token")).alias("qualifier")
-        heading = F.coalesce(p.heading(F.col("token")), F.lit(False)).alias("heading")
-        _PROFILE_EXPRESSIONS[key] = (toks, qualifier, heading)
-    return _PROFILE_EXPRESSIONS[key]
-
-
-def _tokenize_profile(cells: DataFrame, p) -> DataFrame:
-    """Tokens of cells that all belong to columns of profile ``p``."""
-    toks, qualifier, heading = _profile_expressions(p, cells.sparkSession)
-    exploded = cells.select("row_ord", "column_name", F.posexplode(toks).alias("pos", "_t")).select(
-        "row_ord", "column_name", "pos", F.col("_t.line").alias("line"), F.col("_t.token").alias("token"))
-    return exploded.select("*", qualifier, heading)
-
-
-def _union(frames: list[DataFrame]) -> DataFrame:
-    out = frames[0]
-    for f in frames[1:]:
-        out = out.unionByName(f)
-    return out
-
-
-def tokenize_cells(cells: DataFrame, profiles=PROFILES) -> DataFrame:
-    """Cleaned, ordered tokens of every cell by its column's profile.
-
-    Returns ``(row_ord, column_name, pos, line, token, qualifier, heading)``: ``pos``
-    counts the kept tokens of the cell from 0, ``qualifier`` is the token's heading text
-    (or null) and ``heading`` marks raw heading tokens that are not terms. One branch per
-    profile, each a plain projection; empty tokens are dropped.
-    """
-    return _union([_tokenize_profile(cells.filter(F.col("column_name").isin(p.columns)), p) for p in profiles])
-
-
-def tokenize_sheet(sheet: DataFrame, columns: list[str] = REGULATION_SHEET_COLUMNS, profiles=PROFILES,
-                   id_col: str = "row_ord") -> DataFrame:
-    """``tokenize_cells`` straight from a sheet: each profile's branch reads only its own
-    columns, so the scan prunes the other lists and no branch unpivots the whole sheet."""
-    branches = []
-    for p in profiles:
-        mine = [c for c in p.columns if c in columns and c in sheet.columns]
-        if mine:
-            branches.append(_tokenize_profile(sheet_cells(sheet, mine, id_col), p))
-    return _union(branches)
-
-
 def carry_context(tokens: DataFrame) -> DataFrame:
     """Each token with the latest CAS, EC, Index and qualifier at or before it in its cell.
 
@@ -203,11 +136,11 @@ def build_vocabularies(tokens: DataFrame, identifiers: DataFrame) -> DataFrame:
     same column, with case variants collapsed. Returns ``(column_name, kind, value)``.
     """
     ids = harvest_identifiers(identifiers)
-    quals = tokens.filter(F.col("qualifier").isNotNull() & (F.col("qualifier") != "")).select(
+    quals = tokens.filter(F.col("qualifier").isNotNull()).select(
         "column_name", F.lit("qualifier").alias("kind"), F.col("qualifier").alias("value")).distinct()
     excluded = ids.select("column_name", "value").unionByName(quals.select("column_name", "value"))
     candidates = (
-        tokens.filter(~F.col("heading")).select("column_name", F.col("token").alias("value")).distinct()
+        tokens.filter(F.col("qualifier").isNull()).select("column_name", F.col("token").alias("value")).distinct()
         .join(excluded, ["column_name", "value"], "left_anti")
     )
     terms = collapse_case_variants(candidates, "value", ["column_name"]).select(
@@ -216,40 +149,80 @@ def build_vocabularies(tokens: DataFrame, identifiers: DataFrame) -> DataFrame:
 
 
 def match_tokens(context: DataFrame, names: DataFrame) -> DataFrame:
-    """Tokens matched to term names ignoring case: ``regulation_id`` per match."""
-    n = broadcast_if_small(names.select(F.col("id").alias("regulation_id"), F.lower("name").alias("_low")))
+    """Tokens matched to term names ignoring case: ``regulation_id`` and stored ``term`` per match."""
+    n = broadcast_if_small(names.select(F.col("id").alias("regulation_id"), F.col("name").alias("term"),
+                                        F.lower("name").alias("_low")))
     return context.join(n, F.lower(F.col("token")) == F.col("_low"), "inner").drop("_low")
 
 
-def extract_regulation_facts(context: DataFrame, dims: DataFrame, paths: DataFrame, start_id: int = 1) -> DataFrame:
-    """Fact rows for tokens that match a stored term, ignoring case.
+def sheet_facts(context: DataFrame, dims: DataFrame, paths: DataFrame) -> DataFrame:
+    """What the sheet states: one row per token that equals a stored term, ignoring case, and
+    identifier kind in context (CAS, EC, Index), or one row without identifier.
 
-    Each match emits one row per identifier kind in context (CAS, EC, Index), or one row
-    without identifier; the qualifier in context is looked up by name (unknown: null id)
-    and the column's path comes from ``paths`` ``(column_name, reg_country_id,
-    reg_type_id, gen_reg_id, spec_reg_id, subspec_reg_id, special_cases_id)``. Repeats
-    are kept; ids follow sheet row, column, token position and kind.
+    The qualifier in context is looked up by name (unknown: null id). The column's path comes
+    from ``paths`` ``(column_name, reg_country_id, reg_type_id, gen_reg_id, spec_reg_id,
+    subspec_reg_id, special_cases_id)``; a column that isn't there has null levels. Repeats are kept.
     """
-    names = dimension(dims, "regulation_names")
     quals = broadcast_if_small(dimension(dims, "additional_information_regulation").select(
         F.col("id").alias("additional_information_id"), F.col("name").alias("_qname")))
-    matched = match_tokens(context, names)
     kinds = F.filter(F.array(*[F.struct(F.lit(t).cast("long").alias("chem_type_id"), F.col(c).alias("chem_id_name"))
                                for c, t in [("cas", 1), ("ec", 2), ("index_number", 3)]]),
                      lambda s: s["chem_id_name"].isNotNull())
-    facts = (
-        matched.select("*", F.explode_outer(kinds).alias("_k"))
-        .select("row_ord", "column_name", "pos", "regulation_id", "qualifier",
-                F.col("_k.chem_id_name").alias("chem_id_name"), F.col("_k.chem_type_id").alias("chem_type_id"))
-        .join(quals, F.col("qualifier") == F.col("_qname"), "left")
+    return (
+        match_tokens(context, dimension(dims, "regulation_names")).select("*", F.explode_outer(kinds).alias("_k"))
+        .select("row_ord", "column_name", "pos", "regulation_id", "term", "qualifier", "_k.chem_id_name", "_k.chem_type_id")
+        .join(quals, F.col("qualifier") == F.col("_qname"), "left").drop("_qname")
         .join(broadcast_if_small(paths), "column_name", "left")
     )
-    numbered = number_rows(facts, [F.col("row_ord"), F.col("column_name"), F.col("pos"), F.col("regulation_id"),
-                                   F.coalesce(F.col("chem_type_id"), F.lit(0))], "id", start=start_id)
+
+
+def extract_regulation_facts(context: DataFrame, dims: DataFrame, paths: DataFrame, start_id: int = 1) -> DataFrame:
+    """``sheet_facts`` in the layout of the fact table, numbered by sheet row, column, token
+    position and kind; the sheet column and the stored term come last."""
+    numbered = number_rows(sheet_facts(context, dims, paths),
+                           [F.col("row_ord"), F.col("column_name"), F.col("pos"), F.col("regulation_id"),
+                            F.coalesce(F.col("chem_type_id"), F.lit(0))], "id", start=start_id)
     return numbered.select(
         "id", F.col("row_ord").alias("subs_id"), "reg_country_id", "reg_type_id", "gen_reg_id", "spec_reg_id",
         "subspec_reg_id", "special_cases_id", "additional_information_id", "chem_id_name", "chem_type_id",
-        "regulation_id")
+        "regulation_id", "column_name", "term")
+
+
+def unrecorded_facts(facts: DataFrame, chem_id: DataFrame, regulations: DataFrame) -> DataFrame:
+    """Facts of the sheet that the inventory lacks, for every substance with the fact's identifier.
+
+    A stored fact records one of the sheet if substance and term are equal, and so is every
+    level below the type that the sheet sets. An identifier that no substance has gives a row
+    without substance. Facts without identifier are left out; repeats collapse.
+    """
+    levels = ["gen_reg_id", "spec_reg_id", "subspec_reg_id", "special_cases_id"]
+    stated = facts.filter(F.col("chem_id_name").isNotNull()).select(
+        "chem_id_name", "chem_type_id", "column_name", "regulation_id", "term", *levels).distinct()
+    holders = chem_id.select("subs_id", F.col("name").alias("chem_id_name"), "chem_type_id").distinct()
+    stated = stated.join(holders, ["chem_id_name", "chem_type_id"], "left").alias("s")
+    recorded = (F.col("s.subs_id") == F.col("r.subs_id")) & (F.col("s.regulation_id") == F.col("r.regulation_id"))
+    for c in levels:
+        recorded &= F.col(f"s.{c}").isNull() | (F.col(f"s.{c}") == F.col(f"r.{c}"))
+    return stated.join(regulations.select("subs_id", "regulation_id", *levels).alias("r"), recorded, "left_anti").select(
+        "subs_id", "chem_id_name", "chem_type_id", "column_name", "regulation_id", "term")
+
+
+def suggest_repairs(tokens: DataFrame, names: DataFrame) -> DataFrame:
+    """Stored terms that unknown tokens of the sheet most likely stand for.
+
+    For every column and token that is no heading and equals no name ignoring case: all names
+    at the smallest edit distance, if that is 1 or 2, and the number of the column's cells that
+    hold the token.
+    """
+    names = names.select(F.col("id").alias("regulation_id"), "name", F.lower("name").alias("_low"))
+    held = (tokens.filter(F.col("qualifier").isNull()).select("row_ord", "column_name", "token").distinct()
+            .groupBy("column_name", "token").agg(F.count(F.lit(1)).alias("cells"))
+            .withColumn("text", F.lower("token"))
+            .join(names.select(F.col("_low").alias("text")).distinct(), "text", "left_anti"))
+    near = within_two_edits(held, names.select(F.col("_low").alias("name"))).withColumnRenamed("name", "_low")
+    least = near.groupBy("text").agg(F.min("distance").alias("distance"))
+    return held.join(near.join(least, ["text", "distance"]), "text").join(names, "_low").select(
+        "column_name", "token", "regulation_id", "name", "distance", "cells")
 
 
 # ---------------------------------------------------------------------------------------

@@ -1,343 +1,81 @@
-"""Column profiles of the regulation sheet: how each list's text is cut into tokens and
-which tokens are qualifier headings.
+"""Cleaning rules of the regulation sheet: how the cells of each column are cut into tokens.
 
-Each sheet column holds one regulation list, and each list has its own spelling habits.
-A profile is data: a line cleaner (one line in, an ordered array of tokens out), a
-qualifier rule (token in, heading text or null out) and a heading test (raw heading
-lines that are not terms). All three are built from native column expressions, so the
-cleaning runs in the JVM; lines are exploded first and each profile is applied in a
-plain projection over the lines of its own columns.
+The rules are a table, one row per rule, so a new column or spelling habit needs no code:
+``column_name`` (``*``: for columns without rules of their own), ``step`` (the order within the
+column), ``action``, ``find`` and ``put``. All text is literal and case counts.
 
-The literal fix-ups (typos, spacing repairs, the order of the steps) are part of the
-data and are kept as the source sheets need them, including the lossy ones.
+* ``replace``: put ``put``, or nothing if it is null, for every ``find``
+* ``split``: cut the text at every ``find``
+* ``strip``, ``strip_start``: remove the characters of ``find`` at both ends, or at the start
+* ``qualifier``: a token that contains ``find`` is a heading for the terms after it
+
+A column's rules travel with its cells as an array, and one expression applies them step by
+step. The plan has the same size for any number of rules and columns. Pieces of a line are kept
+apart by line feeds, which a line cannot contain.
 """
 
 from __future__ import annotations
 
-from dataclasses import dataclass, field
-from typing import Callable
-
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from chemledger.functions.text import (lstrip_chars, lstrip_ws, replace_all, replace_first,
-                                       rstrip_chars, split_literal, strip_chars, strip_ws)
-
-Cleaner = Callable[[Column], Column]
-
-# Identifier patterns of the regulation sheet (matched dots are kept).
-CAS_PATTERN = r"[0-9]{1,7}-[0-9]{2}-[0-9]\.?"
-EC_PATTERN = r"\.?[0-9]{1,3}-[0-9]{3}-[0-9]\.?"
-INDEX_PATTERN = r"[0-9]{1,3}-[0-9]{1,3}-[0-9]{2}-[0-9A-Z]"
-# Python's regex \d and \w are Unicode-aware.
-_U = "(?U)"
-
-
-def _none(_: Column) -> Column:
-    return F.lit(None).cast("string")
-
-
-def _false(_: Column) -> Column:
-    return F.lit(False)
-
-
-def _one(c: Column) -> Column:
-    return F.array(c)
-
-
-def _when_contains(*needles: str) -> Callable[[Column], Column]:
-    def rule(t: Column) -> Column:
-        cond = F.lit(False)
-        for n in needles:
-            cond = cond | t.contains(n)
-        return F.when(cond, t)
-    return rule
-
-
-def _when_starts(prefix: str) -> Callable[[Column], Column]:
-    return lambda t: F.when(t.startswith(prefix), t)
-
-
-@dataclass
-class Profile:
-    name: str
-    columns: list[str]
-    tokens: Cleaner
-    qualifier: Callable[[Column], Column] = _none
-    heading: Callable[[Column], Column] = _false
-    # Extra terms a token adds after itself (an entry that names a class).
-    extra: Callable[[Column], Column] | None = None
-    notes: list[str] = field(default_factory=list)
-
-
-# ---------------------------------------------------------------------------------------
-# Generic cleaner: bullets and brackets trimmed, split on '#' and ', '.
-
-def generic_tokens(line: Column) -> Column:
-    s = F.regexp_replace(line, _U + r"^\s?-?\s?\(?", "")
-    s = F.regexp_replace(s, r"#?\)?-?:?$", "")
-    s = strip_chars(strip_ws(lstrip_ws(replace_all(s, "#", ", "))), ":")
-    pieces = split_literal(s, ", ")
-    # A piece naming asbestos loses its first word and splits in up to three.
-    return F.flatten(F.transform(pieces, lambda p: F.when(
-        p.contains("asbestos"), F.slice(split_literal(p, " ", 3), 2, 3)).otherwise(F.array(p))))
-
-
-def asbestos_cell(lines: Column) -> Column:
-    """The first line naming asbestos becomes six lines at the end of the cell: EC, two
-    phrases, CAS and the two phrases again."""
-    idx = F.array_position(F.transform(lines, lambda x: x.contains("asbestos")), F.lit(True)).cast("int")
-    line = F.try_element_at(lines, F.when(idx > 0, idx))
-    words = F.filter(F.split(strip_ws(replace_all(line, "#", " ")), r"(?U)\s+"), lambda w: w != "")
-    ec = F.try_element_at(words, F.lit(2))
-    cas = F.try_element_at(words, F.lit(3))
-    c1 = F.array_join(F.slice(words, 4, 4), " ")
-    c2 = F.array_join(F.slice(words, 8, 100000), " ")
-    kept = F.filter(lines, lambda x, i: i != idx - 1)
-    added = F.array(ec, c1, c2, cas, c1, c2)
-    return F.when((idx > 0) & (F.size(words) >= 3), F.concat(kept, added)).otherwise(lines)
-
-
-# ---------------------------------------------------------------------------------------
-# The per-list cleaners.
-
-def _list_heading(t: Column) -> Column:
-    return t.contains("list") | t.contains("List")
-
-
-def _list_qualifier(t: Column) -> Column:
-    lower = F.try_element_at(split_literal(replace_all(t, ":", ". "), ". "), F.lit(2))
-    upper = F.try_element_at(split_literal(t, ". "), F.lit(2))
-    return F.when(t.contains("list"), lower).when(t.contains("List"), upper)
-
-
-def svhc_preliminary(line: Column) -> Column:
-    return _one(strip_ws(lstrip_chars(lstrip_chars(line, "1."), "2.")))
-
-
-def svhc_definitive(line: Column) -> Column:
-    s = F.regexp_replace(line, _U + r"^\d\.\s?", "")
-    return _one(lstrip_chars(s, "- "))
-
-
-def annex_xiv_preliminary(line: Column) -> Column:
-    s = F.regexp_replace(line, _U + r"^\d\.\s", "")
-    s = replace_all(replace_all(s, "(Recommended", "Recommended"), "July 2015)", "July 2015")
-    return _one(strip_ws(s))
-
-
-def annex_xiv_listed(line: Column) -> Column:
-    return _one(strip_ws(replace_all(line, ":", "")))
-
-
-def authorisation_outcome(line: Column) -> Column:
-    s = strip_ws(replace_all(line, "-", ""))
-    return _one(F.when(s.contains("No revelant authorisation"), F.lit("No relevant authorisation"))
-                .otherwise(s))
-
-
-def annex_xvii(line: Column) -> Column:
-    numbered = F.regexp_replace(line, _U + r"^\d{1}\.\d\s", "")
-    numbered = strip_ws(strip_chars(strip_chars(numbered, ":"), ": "))
-    s = line
-    for old, new in [("‘", ""), ("’", ""), ("revelant", "relevant"), ("   ", " ")]:
-        s = replace_all(s, old, new)
-    s = lstrip_chars(strip_ws(s), "- ")
-    s = rstrip_chars(rstrip_chars(strip_chars(strip_chars(strip_chars(s, ":"), ";"), "'"), ","), ".")
-    return _one(F.when(line.rlike(_U + r"^\d{1}\.\d\s."), numbered).otherwise(s))
-
-
-def _annex_xvii_qualifier(t: Column) -> Column:
-    rest = F.regexp_replace(t, _U + r"^\d{1}\.\s", "")
-    rest = strip_ws(strip_chars(strip_chars(rest, ":"), ": "))
-    return F.when(t.rlike(_U + r"^\d{1}\.\s."), rest)
-
-
-def registration_dossier(line: Column) -> Column:
-    s = line
-    for old, new in [("( ", "("), (".2", ". 2"), ("(", " ("), ("   ", " "), ("  ", " ")]:
-        s = replace_all(s, old, new)
-    s = strip_ws(strip_chars(strip_chars(s, ": "), ":"))
-    # Lines ending in digit, space, capital, or with a digit, '/' and more text are blanked.
-    blank = s.rlike(_U + r"^.+\d{1}\s[A-Z]{1}$") | s.rlike(_U + r"\d\/.")
-    return _one(F.when(blank, F.lit("")).otherwise(s))
-
-
-def _dossier_qualifier(t: Column) -> Column:
-    return F.when(t.rlike(_U + r"^\w{1}\)\s."), F.regexp_replace(t, _U + r"^\w{1}\)\s", ""))
-
-
-def harmonised_preliminary(line: Column) -> Column:
-    s = replace_all(replace_all(line, "1.", "1,"), " –", ",")
-    s = strip_chars(strip_ws(strip_chars(strip_chars(s, ":"), ".")), ",")
-    return F.transform(split_literal(s, ";"), lambda p: strip_ws(p))
-
-
-def _entry_qualifier(t: Column) -> Column:
-    return F.when(t.startswith("Entry"), strip_ws(F.try_element_at(split_literal(t, "as"), F.lit(1))))
-
-
-def _entry_extra(t: Column) -> Column:
-    named = F.try_element_at(split_literal(t, "as"), F.lit(2))
-    terms = F.transform(split_literal(lstrip_ws(named), ";"), lambda p: lstrip_ws(p))
-    return F.when(t.startswith("Entry") & named.isNotNull(), terms).otherwise(F.array().cast("array<string>"))
-
-
-def index_number(line: Column) -> Column:
-    s = replace_all(replace_all(line, "Containing", "containing"), "w) particles", "w) of particles")
-    s = strip_ws(lstrip_chars(lstrip_chars(strip_chars(strip_chars(s, ": "), ":"), "-"), "‘"))
-    return F.when(s.rlike(INDEX_PATTERN), split_literal(s, " ", 1)).otherwise(split_literal(s, "/ "))
-
-
-def hazard_class(line: Column) -> Column:
-    s = strip_ws(strip_chars(lstrip_chars(line, "-"), ": "))
-    for old, new in [("AcuteTox.", "Acute Tox. "), ("STOTRE", "STOT RE"), ("RE2", "RE 2"),
-                     ("   (", " ("), ("  (", " ("), ("( ", "(")]:
-        s = replace_all(s, old, new)
-    return split_literal(s, "/ ")
-
-
-_H_CODE = r"^([0-9]{3}.*?[.:])"
-
-
-def hazard_statement(line: Column) -> Column:
-    s = strip_chars(strip_chars(lstrip_chars(line, "-"), ": "), ".")
-    s = replace_all(replace_all(s, ":  ", ": "), "( ", "(")
-    s = replace_first(s, ".", ":")
-    for old, new in [("Suspect ed", "Suspected"), (" Df:", "Df:"), ("inhalated", "inhaled"),
-                     ("inhale", "inhaled"), ("dd", "d")]:
-        s = replace_all(s, old, new)
-    s = strip_ws(rstrip_chars(rstrip_chars(s, "H"), " 2"))
-    s = F.when(s.rlike(_U + r"\d\:\w"), replace_all(s, ":", ": ")).otherwise(s)
-    s = F.when(s.rlike(_H_CODE), F.concat(F.lit("H"), s)).otherwise(s)
-    return split_literal(s, "/ ")
-
-
-def concentration_limits(line: Column) -> Column:
-    s = strip_ws(strip_chars(strip_chars(strip_chars(strip_chars(lstrip_chars(line, "-"), ": "), ";"), "*"),
-                             "’"))
-    s = replace_first(replace_first(replace_first(s, "C", " C "), "C  ", "C "), "  C", " C")
-    for old, new in [(" C arc", "Carc"), ("M=", "M ="), (" %", "%"), ("m=", "M ="), ("=1", "= 1"),
-                     (". Liq", ".Liq"), ("C orr", "Corr"), ("<", "< "), ("<  ", "< "), ("  ≥", " ≥"),
-                     ("≥", "≥ "), ("≥  ", "≥ "), (".1", ". 1")]:
-        s = replace_all(s, old, new)
-    return _one(F.when(s.contains("STOTSE3"), F.lit("STOT SE 3")).otherwise(s))
-
-
-def notes(line: Column) -> Column:
-    s = replace_all(replace_all(line, "NOTE", "Note"), "*", "")
-    return _one(strip_ws(strip_chars(strip_chars(s, ":"), ".")))
-
-
-def persistent_pollutants(line: Column) -> Column:
-    return _one(replace_all(strip_ws(line), "limit :", "limit:"))
-
-
-def water_framework(line: Column) -> Column:
-    s = replace_all(replace_all(replace_all(line, " :", ":"), ",", "."), "Σ = ", "Σ=")
-    return _one(strip_ws(strip_chars(s, ":")))
-
-
-def pbt_vpvb(line: Column) -> Column:
-    s = replace_all(replace_all(line, " /", "/"), "  ", " ")
-    return _one(strip_ws(strip_chars(s, ":")))
-
-
-def endocrine(line: Column) -> Column:
-    s = replace_all(replace_all(line, "CAT", "CAT "), "  ", " ")
-    return _one(strip_ws(strip_chars(strip_chars(s, ":"), ": ")))
-
-
-def _split_trimmed(s: Column, sep: str) -> Column:
-    return F.transform(split_literal(s, sep), lambda p: strip_ws(p))
-
-
-def pictogram(line: Column) -> Column:
-    s = strip_ws(strip_chars(strip_chars(replace_all(line, ":  ", ": "), ":"), "-"))
-    return (F.when(s.contains(","), _split_trimmed(s, ","))
-            .when(s.contains(";"), _split_trimmed(s, ";"))
-            .when(s.contains("/ "), _split_trimmed(s, "/"))
-            .otherwise(F.array(s)))
-
-
-def label_hazard(line: Column) -> Column:
-    s = line
-    for old, new in [(":M", ": M"), (":  ", ": "), (" : ", ": "), (" – ", ": "), ("( ", "("), ("'", ""),
-                     ("inhalated", "inhaled"), ("inhale", "inhaled"), ("dd", "d"),
-                     ("Suspect ed", "Suspected"), ("H302.", "H302:"), ("lasting effects", "lasting effect")]:
-        s = replace_all(s, old, new)
-    s = strip_ws(strip_chars(strip_chars(strip_chars(s, ":"), "-"), "."))
-    s = F.when(s.rlike(_H_CODE), F.concat(F.lit("H"), s)).otherwise(s)
-    return (F.when(s.contains(";"), _split_trimmed(s, ";"))
-            .when(s.contains("/ "), _split_trimmed(s, "/"))
-            .otherwise(F.array(s)))
-
-
-def supplementary_hazard(line: Column) -> Column:
-    return _one(strip_ws(strip_chars(lstrip_chars(line, "-"), ":")))
-
-
-def restriction_notes(line: Column) -> Column:
-    return _one(strip_ws(strip_chars(strip_chars(lstrip_chars(line, "-"), ": "), ".")))
-
-
-def german_articles(line: Column) -> Column:
-    s = line
-    for old, new in [("menas", "means"), ("and  ", "and "), ("1. ", ""), ("2. ", ""), ("3. ", "")]:
-        s = replace_all(s, old, new)
-    return _one(strip_ws(strip_chars(strip_chars(s, "."), ":")))
-
-
-PROFILES: list[Profile] = [
-    Profile("annex_iii", ["eu_subreg_reach_subeval_annexiii"], generic_tokens,
-            qualifier=_when_contains("Suspected")),
-    Profile("general_evaluation", ["eu_subreg_reach_subeval_general_eval"], generic_tokens,
-            qualifier=_list_qualifier, heading=_list_heading),
-    Profile("svhc_preliminary", ["eu_subreg_reach_svhc_cl_preliminary"], svhc_preliminary,
-            qualifier=_when_contains("Submitted", "Withdrawn")),
-    Profile("svhc_definitive", ["eu_subreg_reach_svhc_cl_definitive"], svhc_definitive),
-    Profile("annex_xiv_preliminary", ["eu_subreg_reach_svhc_auth_prelim_inc_annexiv"], annex_xiv_preliminary),
-    Profile("annex_xiv_listed", ["eu_subreg_reach_svhc_auth_annexiv"], annex_xiv_listed,
-            qualifier=_when_contains("date", "Exempted")),
-    Profile("authorisation_outcome", ["eu_subreg_reach_svhc_auth_approved", "eu_subreg_reach_svhc_auth_application",
-                                      "eu_subreg_reach_svhc_auth_rejected"], authorisation_outcome),
-    Profile("annex_xvii", ["eu_subreg_reach_restrictedsub_annexvii_preliminary",
-                           "eu_subreg_reach_restrictedsub_annexvii_restrict_submix",
-                           "eu_subreg_reach_restrictedsub_annexvii_restrict_articles"], annex_xvii,
-            qualifier=_annex_xvii_qualifier, heading=lambda t: t.rlike(_U + r"^\d{1}\.\s.")),
-    Profile("clp_dossier", ["eu_subreg_clp_preliminary_cli_reg_dossier",
-                            "eu_subreg_clp_preliminary_cli_notification"], registration_dossier,
-            qualifier=_dossier_qualifier, heading=lambda t: t.rlike(_U + r"^\w{1}\)\s.")),
-    Profile("clp_preliminary_harmonised", ["eu_subreg_clp_preliminary_harmonised_cl"], harmonised_preliminary,
-            qualifier=_entry_qualifier, heading=lambda t: t.startswith("Entry"), extra=_entry_extra),
-    Profile("clp_index_number", ["eu_subreg_clp_harmonized_cl_index_num"], index_number,
-            qualifier=_when_starts("Amendment")),
-    Profile("clp_hazard_class", ["eu_subreg_clp_harmonized_cl_hazard_class"], hazard_class,
-            qualifier=_when_starts("Amendment")),
-    Profile("clp_hazard_statement", ["eu_subreg_clp_harmonized_cl_hazard"], hazard_statement,
-            qualifier=_when_starts("Amendment")),
-    Profile("clp_concentration_limits", ["eu_subreg_clp_harmonized_cl_spec_conc_limits"], concentration_limits),
-    Profile("clp_notes", ["eu_subreg_clp_harmonized_cl_notes"], notes, qualifier=_when_starts("Note")),
-    Profile("persistent_pollutants", ["eu_subreg_pop_prohib_annexi_part_a", "eu_subreg_pop_prohib_annexi_part_b",
-                                      "eu_subreg_pop_sublist_restrict", "eu_subreg_pop_sublist_release_reduct",
-                                      "eu_subreg_pop_sublist_waste_management", "eu_subreg_pop_waste_management",
-                                      "eu_subreg_pbt_vpvb_assess_reach", "sw_subclass_kemi_env_hazard_score",
-                                      "sw_subclass_kemi_env_monit_data"], persistent_pollutants),
-    Profile("water_framework", ["eu_subreg_wfd_sublist_water_policy", "eu_subreg_wfd_env_quality"], water_framework),
-    Profile("pbt_vpvb", ["eu_subreg_pbt_vpvb_reach_annexxiii_reg_info", "eu_subreg_pbt_vpvb_reach_annexxiii_cand_list",
-                         "eu_subreg_pbt_vpvb_other"], pbt_vpvb),
-    Profile("endocrine", ["eu_subreg_endocrine_dis_biocidal_cmr_subs", "eu_subreg_endocrine_dis_eu_com"], endocrine),
-    Profile("pictogram", ["eu_label_clp_harmonized_cl_pictogram", "eu_label_clp_harmonized_cl_signal_word"], pictogram),
-    Profile("label_hazard", ["eu_label_clp_harmonized_cl_hazard"], label_hazard),
-    Profile("supplementary_hazard", ["eu_label_clp_harmonized_cl_sup_hazard"], supplementary_hazard),
-    Profile("swedish_restrictions", ["sw_subclass_chemprod_ord_restrict_subs_submix",
-                                     "sw_subclass_chemprod_ord_restrict_subs_articles"], restriction_notes,
-            qualifier=_when_contains("The prohibition shall not apply")),
-    Profile("german_articles", ["gr_subclass_com_ord_restrict_subs_articles"], german_articles),
-    Profile("german_chemicals_act", ["gr_subclass_chemicals_act_restrict_submix"], german_articles,
-            qualifier=_when_contains("Substances, mixtures and products", "If condition ", "If conditions ")),
-]
-
-PROFILE_OF_COLUMN: dict[str, Profile] = {c: p for p in PROFILES for c in p.columns}
-# The one list whose first asbestos line is rewritten per cell.
-ASBESTOS_COLUMNS = ["eu_subreg_reach_subeval_annexiii"]
+from chemledger.functions.text import strip_ws
+from chemledger.operators.dimensions import broadcast_if_small
+
+ANY_COLUMN = "*"
+
+
+def rules_by_column(rules: DataFrame) -> DataFrame:
+    """``(column_name, rules)``: each column's rules in the order of their steps. Copies of a
+    rule count once; an unknown action is an error when its column is read."""
+    return rules.groupBy("column_name").agg(F.array_sort(F.collect_set(
+        F.struct("step", "action", "find", F.coalesce("put", F.lit("")).alias("put")))).alias("rules"))
+
+
+def _each_piece(text: Column, change) -> Column:
+    return F.array_join(F.transform(F.split(text, "\n"), change), "\n")
+
+
+def _apply(text: Column, rule: Column) -> Column:
+    find = rule["find"]
+    return (
+        F.when(rule["action"] == "replace", F.replace(text, find, rule["put"]))
+        .when(rule["action"] == "split", F.replace(text, find, F.lit("\n")))
+        .when(rule["action"] == "strip", _each_piece(text, lambda p: F.btrim(strip_ws(p), find)))
+        .when(rule["action"] == "strip_start", _each_piece(text, lambda p: F.ltrim(strip_ws(p), find)))
+        .when(rule["action"] == "qualifier", text)
+        .otherwise(F.raise_error(F.concat(F.lit("unknown cleaning action: "), rule["action"])))
+    )
+
+
+def cell_tokens(cell: Column, rules: Column) -> Column:
+    """The cell's tokens as ``array<struct<line, token, qualifier>>``: white space around them is
+    removed, empty ones are dropped, and ``qualifier`` repeats a token that is a heading."""
+    def of_line(line: Column, i: Column) -> Column:
+        cleaned = F.aggregate(rules, strip_ws(line), _apply)
+        pieces = F.filter(F.transform(F.split(cleaned, "\n"), strip_ws), lambda t: t != "")
+        heading = lambda t: F.exists(rules, lambda r: (r["action"] == "qualifier") & F.contains(t, r["find"]))
+        return F.transform(pieces, lambda t: F.struct(
+            i.alias("line"), t.alias("token"), F.when(heading(t), t).alias("qualifier")))
+
+    lines = F.split(F.replace(cell, F.lit("\r"), F.lit("")), "\n")
+    return F.flatten(F.transform(lines, of_line))
+
+
+def tokenize_cells(cells: DataFrame, rules: DataFrame) -> DataFrame:
+    """Cleaned, ordered tokens of every cell ``(row_ord, column_name, cell)`` by the rules of its column.
+
+    Returns ``(row_ord, column_name, pos, line, token, qualifier)``; ``pos`` counts the tokens of
+    the cell from 0. Columns without rules, when there are none for ``*`` either, are only cut
+    into lines.
+    """
+    own = rules_by_column(rules)
+    # One row, or none: the rules for every other column.
+    rest = own.filter(F.col("column_name") == ANY_COLUMN).select(F.col("rules").alias("_rest"))
+    none = F.array().cast(own.schema["rules"].dataType)
+    return (
+        cells.join(broadcast_if_small(own), "column_name", "left").join(F.broadcast(rest), F.lit(True), "left")
+        .select("row_ord", "column_name",
+                F.posexplode(cell_tokens(F.col("cell"), F.coalesce("rules", "_rest", none))).alias("pos", "_t"))
+        .select("row_ord", "column_name", "pos", "_t.line", "_t.token", "_t.qualifier")
+    )

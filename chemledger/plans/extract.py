@@ -6,6 +6,8 @@ sheet becomes tokens, vocabularies and one wide hazard fact per matched term.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,88 +15,26 @@ from chemledger.operators import extract as X
 from chemledger.operators.dimensions import broadcast_if_small, dimension, extend_dimension as _extend
 from chemledger.operators.lists import normalise_missing
 from chemledger.operators.numbering import number_rows
+from chemledger.operators.profiles import tokenize_cells as tokenize
+from chemledger.operators.vocabulary import associated_terms
 from chemledger.schemas import HAZARD_SHEET_COLUMNS
 from chemledger.session import materialise, warehouse_dir
 from chemledger.sources.snapshots import publish_inventory
 from chemledger.sources.tables import Inventory, load
 
-# Where each sheet list sits in the regulation hierarchy: country, type, general, specific,
-# subspecific and special case, by dimension name (None: not set). Callers may pass their
-# own table; names missing from the dimensions read as null ids.
-COLUMN_PATHS = {
-    "eu_subreg_reach_subeval_annexiii": ("Europe", "regulation", "reach", "annex_iii", None, None),
-    "eu_subreg_reach_subeval_general_eval": ("Europe", "regulation", "reach", None, None, None),
-    "eu_subreg_reach_svhc_cl_preliminary": ("Europe", "regulation", "reach", "svhc", "candidate_list", None),
-    "eu_subreg_reach_svhc_cl_definitive": ("Europe", "regulation", "reach", "svhc", "candidate_list", None),
-    "eu_subreg_reach_svhc_auth_prelim_inc_annexiv": ("Europe", "regulation", "reach", "annex_xiv", None, None),
-    "eu_subreg_reach_svhc_auth_annexiv": ("Europe", "regulation", "reach", "annex_xiv", None, None),
-    "eu_subreg_reach_svhc_auth_approved": ("Europe", "regulation", "reach", "annex_xiv", None, None),
-    "eu_subreg_reach_restrictedsub_annexvii_preliminary": ("Europe", "regulation", "reach", "annex_xvii", None, None),
-    "eu_subreg_clp_preliminary_cli_reg_dossier": ("Europe", "regulation", "clp", None, None, "registration_dossier"),
-    "eu_subreg_clp_preliminary_cli_notification": ("Europe", "regulation", "clp", None, None, "notification"),
-    "eu_subreg_clp_preliminary_harmonised_cl": ("Europe", "regulation", "clp", "harmonised_C&L", None, None),
-    "eu_subreg_clp_harmonized_cl_index_num": ("Europe", "regulation", "clp", "annex_vi", None, None),
-    "eu_subreg_clp_harmonized_cl_hazard_class": ("Europe", "regulation", "clp", "annex_vi", "hazard_class", None),
-    "eu_subreg_clp_harmonized_cl_hazard": ("Europe", "regulation", "clp", "annex_vi", "hazard_statement", None),
-    "eu_subreg_clp_harmonized_cl_spec_conc_limits": ("Europe", "regulation", "clp", "annex_vi", "spec_conc_limits", None),
-    "eu_subreg_clp_harmonized_cl_notes": ("Europe", "regulation", "clp", "annex_vi", "notes", None),
-    "eu_subreg_pop_prohib_annexi_part_a": ("Europe", "regulation", "pop", "annex_i", None, None),
-    "eu_subreg_wfd_env_quality": ("Europe", "directive", "wfd", "env_quality", None, None),
-    "eu_subreg_pbt_vpvb_assess_reach": ("Europe", "regulation", "pbt_vpvb", None, None, None),
-    "eu_subreg_endocrine_dis_eu_com": ("Europe", "regulation", "endocrine_disruptors", None, None, None),
-    "eu_label_clp_harmonized_cl_pictogram": ("Europe", "regulation", "clp", "annex_vi", "pictogram", None),
-    "eu_label_clp_harmonized_cl_hazard": ("Europe", "regulation", "clp", "annex_vi", "hazard_statement", None),
-    "eu_label_clp_harmonized_cl_sup_hazard": ("Europe", "regulation", "clp", "annex_vi", "hazard_statement", None),
-    "sw_subclass_chemprod_ord_restrict_subs_submix": ("Sweden", "national act", "chemprod_ord", None, "restrict_submix", None),
-    "gr_subclass_com_ord_restrict_subs_articles": ("Germany", "national act", "chemicals_act", None, "restrict_articles", None),
-    "gr_subclass_chemicals_act_restrict_submix": ("Germany", "national act", "chemicals_act", None, "restrict_submix", None),
-}
-_PATH_LEVELS = [("regulation_country", "reg_country_id"), ("regulation_type", "reg_type_id"),
-                ("general_regulation", "gen_reg_id"), ("specific_regulation", "spec_reg_id"),
-                ("subspecific_regulation", "subspec_reg_id"), ("special_cases_regulation", "special_cases_id")]
 # Hazard types of the hazard sheet columns, in column order (ids from 1).
 HAZARD_TYPES = {"cmr": "CMR", "pbt": "PBT", "vpvb": "vPvB", "endocrine_disruptor": "Endocrine Disruptor",
                 "sensitiser": "Sensitiser"}
-# Hazard-sheet names that are verdict words or dated notes, never evidence terms, per endpoint.
-STOP_TERMS = {
-    "CMR": ["YES", "NO", "No information", "Pending (1)", "(Shall apply from 1 March 2018)", "(31/03/2017)",
-            "Registry of current Harmonised Classification and Labelling intentions by France",
-            "Submitted intention by Netherlands (18/11/2015)", "Submitted intention by Norway (03/10/2011)",
-            "Submitted intention by Germany (22/02/2011)", "Submitted intention by Norway (24/06/2014)",
-            "Amendment 2016/1179", "Pending", "particle diameter < 1 mm)",
-            "Submitted intention by Italy (22/08/2012)", "Submitted intention by Sweden (14/11/2014)"],
-    "PBT": ["YES", "NO", "No information", "Pending (2)"],
-    "vPvB": ["NO", "Pending (2)", "YES", "No information"],
-    "Endocrine Disruptor": ["YES", "NO", "Pending (3)", "No information"],
-    "Sensitiser": ["YES", "NO", "No information", "(Shall apply from 1 March 2018)", "Pending (3)", "Pending(3)",
-                   "Submitted intention by Slovenia (09/01/2015)",
-                   "Submitted intention by United Kingdom (01/02/2017)", "Amendment 2016/1179", "(05/01/2016)",
-                   "particle diameter < 1 mm)", "Proposed future entry in Annex VI of CLP Regulation",
-                   "Registry of current Harmonised Classification and Labelling intentions by Norway",
-                   "Removal of", "SCL ≥ 0.06 %"],
-}
-
-
-def column_paths(spark: SparkSession, dims: DataFrame, paths: dict = COLUMN_PATHS) -> DataFrame:
-    """The path table ``(column_name, <six level ids>)`` resolved against the dimensions."""
-    rows = [(c, *names) for c, names in paths.items()]
-    cols = ["column_name"] + [f"_{d}" for d, _ in _PATH_LEVELS]
-    df = spark.createDataFrame(rows, ", ".join(f"{c} string" for c in cols))
-    for d, out in _PATH_LEVELS:
-        t = broadcast_if_small(dimension(dims, d).select(F.col("id").alias(out), F.col("name").alias(f"_n_{d}")))
-        df = df.join(t, F.col(f"_{d}") == F.col(f"_n_{d}"), "left").drop(f"_{d}", f"_n_{d}")
-    return df.select("column_name", *[o for _, o in _PATH_LEVELS])
+# General regulations whose facts speak for an endpoint.
+ENDPOINT_REGULATIONS = {"PBT": "pbt_vpvb", "vPvB": "pbt_vpvb", "Endocrine Disruptor": "endocrine_disruptors"}
 
 
 def _sheet(inv: Inventory) -> DataFrame:
     return normalise_missing(inv.regulation_sheet)
 
 
-def _tokens(inv: Inventory, keep: bool = False) -> DataFrame:
-    """Sheet tokens; with ``keep`` they are checkpointed, because several steps read them
-    and the profile expressions are large."""
-    tokens = X.tokenize_sheet(_sheet(inv))
-    return materialise(tokens) if keep else tokens
+def _tokens(inv: Inventory) -> DataFrame:
+    return tokenize(X.regulation_cells(_sheet(inv)), inv.sheet_rule)
 
 
 def _identifiers(inv: Inventory) -> DataFrame:
@@ -115,7 +55,7 @@ def carry_context(spark: SparkSession, folder: str) -> DataFrame:
 
 def build_vocabularies(spark: SparkSession, folder: str) -> DataFrame:
     inv = Inventory(spark, folder)
-    return X.build_vocabularies(_tokens(inv, keep=True), _identifiers(inv))
+    return X.build_vocabularies(materialise(_tokens(inv)), _identifiers(inv))
 
 
 def extract_identifiers(spark: SparkSession, folder: str) -> DataFrame:
@@ -134,8 +74,20 @@ def harvest_identifiers(spark: SparkSession, folder: str) -> DataFrame:
 def extract_regulation_facts(spark: SparkSession, folder: str) -> DataFrame:
     """Fact rows of the sheet against the stored term and qualifier dimensions."""
     inv = Inventory(spark, folder)
-    dims = inv.regulation_dimension
-    return X.extract_regulation_facts(X.carry_context(_tokens(inv)), dims, column_paths(spark, dims))
+    return X.extract_regulation_facts(X.carry_context(_tokens(inv)), inv.regulation_dimension, inv.sheet_column)
+
+
+def unrecorded_sheet_facts(spark: SparkSession, folder: str) -> DataFrame:
+    """What the sheet states about known and unknown identifiers but the inventory lacks."""
+    inv = Inventory(spark, folder)
+    facts = X.sheet_facts(X.carry_context(_tokens(inv)), inv.regulation_dimension, inv.sheet_column)
+    return X.unrecorded_facts(facts, inv.chem_id, inv.regulations)
+
+
+def suggest_term_repairs(spark: SparkSession, folder: str) -> DataFrame:
+    """Misspelt terms of the sheet with the stored terms closest to them."""
+    inv = Inventory(spark, folder)
+    return X.suggest_repairs(_tokens(inv), dimension(inv.regulation_dimension, "regulation_names"))
 
 
 def extract_regulation_sheet(spark: SparkSession, folder: str, out_root: str | None = None) -> DataFrame:
@@ -145,7 +97,7 @@ def extract_regulation_sheet(spark: SparkSession, folder: str, out_root: str | N
     returned from it."""
     inv = Inventory(spark, folder)
     dims = inv.regulation_dimension
-    tokens = _tokens(inv, keep=True)
+    tokens = materialise(_tokens(inv))
     vocab = materialise(X.build_vocabularies(tokens, _identifiers(inv)))
     terms = _extend(dimension(dims, "regulation_names"), vocab.filter(F.col("kind") == "term"), "value")
     quals = _extend(dimension(dims, "additional_information_regulation"),
@@ -156,7 +108,8 @@ def extract_regulation_sheet(spark: SparkSession, folder: str, out_root: str | N
         .unionByName(quals.select(F.lit("additional_information_regulation").alias("dimension"), "id", "name"))
     )
     extended = materialise(extended)
-    facts = X.extract_regulation_facts(X.carry_context(tokens), extended, column_paths(spark, dims))
+    facts = X.extract_regulation_facts(X.carry_context(tokens), extended, inv.sheet_column)
+    facts = facts.drop("column_name", "term")
     snapshot = publish_inventory({"regulation_dimension": extended, "regulations": facts},
                                  out_root or warehouse_dir(spark))
     return load(spark, snapshot, "regulations")
@@ -260,18 +213,29 @@ def hazards_decoded(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def endpoint_vocabulary(spark: SparkSession, folder: str) -> DataFrame:
-    """Per endpoint, the distinct terms of its hazard type minus the stop terms, plus the
-    manually curated terms; ``origin`` says which."""
+    """Each endpoint's terms ``(endpoint, term, origin)``: those that hazard facts, or the facts of
+    its general regulation, tie to it more than chance would, plus the manual ones. A term found
+    in several ways appears once, with the first of these origins.
+
+    Terms are counted once per substance. Verdict words and dated notes are spread over the
+    endpoints, so they drop out without a list of their own.
+    """
     inv = Inventory(spark, folder)
-    facts = _hazard_facts(inv).join(F.broadcast(_hazard_types(spark)), "column_name", "left")
-    stop = spark.createDataFrame([(e, t) for e, ts in STOP_TERMS.items() for t in ts], "endpoint string, term string")
-    derived = (
-        facts.select(F.col("type").alias("endpoint"), "term").distinct()
-        .join(F.broadcast(stop), ["endpoint", "term"], "left_anti")
-        .withColumn("origin", F.lit("hazard_sheet"))
-    )
-    manual = inv.endpoint_terms.select("endpoint", "term").distinct().withColumn("origin", F.lit("manual"))
-    return derived.unionByName(manual.join(derived.select("endpoint", "term"), ["endpoint", "term"], "left_anti"))
+    by_type = _hazard_facts(inv).join(F.broadcast(_hazard_types(spark)), "column_name").select(
+        "subs_id", F.col("type").alias("endpoint"), "term").distinct()
+    dims = inv.regulation_dimension
+    names = broadcast_if_small(dimension(dims, "regulation_names").select(F.col("id").alias("regulation_id"), F.col("name").alias("term")))
+    general = broadcast_if_small(dimension(dims, "general_regulation").select(F.col("id").alias("gen_reg_id"), F.col("name").alias("general")))
+    facts = inv.regulations.select("subs_id", "regulation_id", "gen_reg_id").distinct().join(names, "regulation_id").join(general, "gen_reg_id")
+    endpoints = spark.createDataFrame(list(ENDPOINT_REGULATIONS.items()), "endpoint string, general string")
+    found = [
+        associated_terms(by_type, "endpoint").select("endpoint", "term", F.lit("hazard_sheet").alias("origin")),
+        associated_terms(facts, "general").join(F.broadcast(endpoints), "general").select(
+            "endpoint", "term", F.lit("regulations").alias("origin")),
+        inv.endpoint_terms.select("endpoint", "term", F.lit("manual").alias("origin")),
+    ]
+    order = F.array_position(F.array(*map(F.lit, ("hazard_sheet", "regulations", "manual"))), F.col("origin"))
+    return reduce(DataFrame.unionByName, found).groupBy("endpoint", "term").agg(F.min_by("origin", order).alias("origin"))
 
 
 # Expected-result SQL (DuckDB dialect) for the jobs whose result is fixed.
@@ -412,23 +376,35 @@ SELECT f.subs_id, s.class_name, s.preferred_name, f.casr_number, f.ec_number, f.
 FROM f LEFT JOIN ty USING (column_name) LEFT JOIN substance s ON s.id = f.subs_id"""
 
 
-def _stop_terms_sql() -> str:
-    rows = ", ".join("('{}', '{}')".format(e, t.replace("'", "''")) for e, ts in STOP_TERMS.items() for t in ts)
-    return f"SELECT * FROM (VALUES {rows}) AS x(endpoint, term)"
-
-
 _HAZARD_TYPES_SQL = """SELECT * FROM (VALUES (1, 'cmr', 'CMR'), (2, 'pbt', 'PBT'), (3, 'vpvb', 'vPvB'),
     (4, 'endocrine_disruptor', 'Endocrine Disruptor'), (5, 'sensitiser', 'Sensitiser'))
     AS x(heh_type_id, column_name, type)"""
 
+_ASSOCIATED_SQL = """
+SELECT grp, term FROM (
+  SELECT grp, term, k, t, g, n, 2 * (k * ln(k * n / (t * g))
+    + CASE WHEN t > k THEN (t - k) * ln((t - k) * n / (t * (n - g))) ELSE 0 END
+    + CASE WHEN g > k THEN (g - k) * ln((g - k) * n / ((n - t) * g)) ELSE 0 END
+    + CASE WHEN n - t - g + k > 0 THEN (n - t - g + k) * ln((n - t - g + k) * n / ((n - t) * (n - g))) ELSE 0 END) AS score
+  FROM (SELECT grp, term, CAST(count(*) AS DOUBLE) AS k, CAST(sum(count(*)) OVER (PARTITION BY term) AS DOUBLE) AS t,
+               CAST(sum(count(*)) OVER (PARTITION BY grp) AS DOUBLE) AS g, CAST(sum(count(*)) OVER () AS DOUBLE) AS n
+        FROM ({}) GROUP BY grp, term))
+WHERE k * n > t * g AND score >= 10.83"""
+
 ENDPOINT_VOCABULARY_SQL = f"""
-WITH f AS ({EXTRACT_HAZARD_FACTS_SQL}),
-d AS (SELECT DISTINCT ty.type AS endpoint, f.term FROM f JOIN ({_HAZARD_TYPES_SQL}) ty USING (column_name)
-      WHERE NOT EXISTS (SELECT 1 FROM ({_stop_terms_sql()}) st WHERE st.endpoint = ty.type AND st.term = f.term))
-SELECT endpoint, term, 'hazard_sheet' AS origin FROM d
-UNION ALL
-SELECT DISTINCT e.endpoint, e.term, 'manual' AS origin FROM endpoint_terms e
-WHERE NOT EXISTS (SELECT 1 FROM d WHERE d.endpoint = e.endpoint AND d.term = e.term)"""
+WITH h AS (SELECT DISTINCT f.subs_id, ty.type AS grp, f.term
+           FROM ({EXTRACT_HAZARD_FACTS_SQL}) f JOIN ({_HAZARD_TYPES_SQL}) ty USING (column_name)),
+r AS (SELECT DISTINCT r.subs_id, g.name AS grp, t.name AS term FROM regulations r
+      JOIN (SELECT DISTINCT id, name FROM regulation_dimension WHERE dimension = 'general_regulation') g ON g.id = r.gen_reg_id
+      JOIN (SELECT DISTINCT id, name FROM regulation_dimension WHERE dimension = 'regulation_names') t ON t.id = r.regulation_id),
+found AS (
+  SELECT grp AS endpoint, term, 1 AS o FROM ({_ASSOCIATED_SQL.format("SELECT grp, term FROM h")})
+  UNION ALL
+  SELECT e.endpoint, a.term, 2 FROM ({_ASSOCIATED_SQL.format("SELECT grp, term FROM r")}) a
+  JOIN (VALUES ('PBT', 'pbt_vpvb'), ('vPvB', 'pbt_vpvb'), ('Endocrine Disruptor', 'endocrine_disruptors'))
+       AS e(endpoint, general) ON e.general = a.grp
+  UNION ALL SELECT endpoint, term, 3 FROM endpoint_terms)
+SELECT endpoint, term, ['hazard_sheet', 'regulations', 'manual'][min(o)] AS origin FROM found GROUP BY endpoint, term"""
 
 EXTRACT_HAZARD_SHEET_SQL = f"""
 WITH f AS ({EXTRACT_HAZARD_FACTS_SQL}),

@@ -1,114 +1,121 @@
-"""Hand-traced examples of the sheet profiles, identifiers and context rules.
-
-Every input line below is made up for the test, in the style of the source sheets.
-"""
+"""The cleaning rules of the regulation sheet and what is made of its tokens, against plain
+Python over the same tables. Cells and rules written here are made up for the test."""
 
 from __future__ import annotations
 
+from collections import defaultdict
+
 import pytest
 
 from chemledger.operators import extract as X
-from chemledger.operators.profiles import PROFILE_OF_COLUMN
+from chemledger.operators.profiles import tokenize_cells
+from chemledger.operators.vocabulary import associated_terms
+from chemledger.plans import extract
+from conftest import odd_dir, sf_dir
+from test_spelling import edits
 
-# (column, cell, expected tokens, expected qualifiers per token)
+COLUMN = "eu_subreg_clp_harmonized_cl_"
 EXAMPLES = [
-    ("eu_subreg_reach_subeval_annexiii", "- (Suspected carcinogen#Suspected mutagen#)",
-     ["Suspected carcinogen", "Suspected mutagen"], ["Suspected carcinogen", "Suspected mutagen"]),
-    ("eu_subreg_reach_subeval_general_eval", "1. CoRAP list: 2015", ["1. CoRAP list: 2015"], ["CoRAP list"]),
-    ("eu_subreg_reach_svhc_cl_preliminary", "1. Submitted SVHC intentions",
-     ["Submitted SVHC intentions"], ["Submitted SVHC intentions"]),
-    ("eu_subreg_reach_svhc_cl_preliminary", "12 March", ["March"], [None]),
-    ("eu_subreg_reach_svhc_cl_definitive", "2. - Carcinogenic (Article 57a)", ["Carcinogenic (Article 57a)"], [None]),
-    ("eu_subreg_reach_svhc_auth_prelim_inc_annexiv", "1. (Recommended 1 July 2015)",
-     ["Recommended 1 July 2015"], [None]),
-    ("eu_subreg_reach_svhc_auth_annexiv", "Sunset date: 21/02/2015", ["Sunset date 21/02/2015"],
-     ["Sunset date 21/02/2015"]),
-    ("eu_subreg_reach_svhc_auth_approved", "- No revelant authorisation found", ["No relevant authorisation"], [None]),
-    ("eu_subreg_reach_restrictedsub_annexvii_preliminary", "1. Entry 43:", ["1. Entry 43"], ["Entry 43"]),
-    ("eu_subreg_reach_restrictedsub_annexvii_preliminary", "1.1 Azo dyes:", ["Azo dyes"], [None]),
-    ("eu_subreg_clp_preliminary_cli_reg_dossier", "a) Joint entry:", ["a) Joint entry"], ["Joint entry"]),
-    ("eu_subreg_clp_preliminary_cli_reg_dossier", "Carc. 1 A", [], []),
-    ("eu_subreg_clp_preliminary_harmonised_cl", "Entry 5 as Carc. 2", ["Entry 5 as Carc. 2", "Carc. 2"],
-     ["Entry 5", None]),
-    ("eu_subreg_clp_harmonized_cl_index_num", "601-001-00-4 methane gas", ["601-001-00-4", "methane gas"],
-     [None, None]),
-    ("eu_subreg_clp_harmonized_cl_hazard_class", "-AcuteTox.4/ STOTRE2", ["Acute Tox. 4", "STOT RE 2"],
-     [None, None]),
-    ("eu_subreg_clp_harmonized_cl_hazard", "350. May cause cancer.", ["H350: May cause cancer"], [None]),
-    ("eu_subreg_clp_harmonized_cl_spec_conc_limits", "M=10", ["M = 10"], [None]),
-    ("eu_subreg_clp_harmonized_cl_notes", "NOTE A*:", ["Note A"], ["Note A"]),
-    ("eu_subreg_pop_prohib_annexi_part_a", "Concentration limit : 50 mg/kg", ["Concentration limit: 50 mg/kg"],
-     [None]),
-    ("eu_subreg_wfd_env_quality", "AA-EQS : 0,3", ["AA-EQS: 0.3"], [None]),
-    ("eu_subreg_endocrine_dis_eu_com", "CAT1:", ["CAT 1"], [None]),
-    ("eu_label_clp_harmonized_cl_pictogram", "GHS08, GHS07", ["GHS08", "GHS07"], [None, None]),
-    ("eu_label_clp_harmonized_cl_hazard", "332: Harmful if inhalated", ["H332: Harmful if inhaled"], [None]),
-    ("eu_label_clp_harmonized_cl_sup_hazard", "-EUH066:", ["EUH066"], [None]),
-    ("sw_subclass_chemprod_ord_restrict_subs_submix", "- The prohibition shall not apply to batteries.",
-     ["The prohibition shall not apply to batteries"], ["The prohibition shall not apply to batteries"]),
-    ("gr_subclass_com_ord_restrict_subs_articles", "1. Article menas a product.", ["Article means a product"],
-     [None]),
-    ("gr_subclass_chemicals_act_restrict_submix", "If condition A applies:", ["If condition A applies"],
-     ["If condition A applies"]),
+    ("eu_subreg_reach_subeval_annexiii", "- (Suspected carcinogen#Suspected mutagen#)", ["Suspected carcinogen", "Suspected mutagen"]),
+    ("eu_subreg_reach_svhc_cl_definitive", "2. - Carcinogenic (Article 57a)", ["Carcinogenic (Article 57a)"]),
+    ("eu_subreg_reach_svhc_auth_approved", "- No revelant authorisation found", ["No relevant authorisation"]),
+    ("eu_subreg_clp_preliminary_harmonised_cl", "Entry 5 as Carc. 2", ["Entry 5", "Carc. 2"]),
+    (COLUMN + "hazard_class", "\t-AcuteTox.4/ STOTRE2 \r\n\n 50-00-0", ["Acute Tox. 4", "STOT RE 2", "50-00-0"]),
+    (COLUMN + "hazard", "350. May cause cancer.", ["H350: May cause cancer"]),
+    (COLUMN + "notes", "NOTE A*:", ["Note A"]),
+    ("eu_subreg_wfd_env_quality", "AA-EQS : 0,3", ["AA-EQS: 0.3"]),
+    ("eu_label_clp_harmonized_cl_hazard", "332: Harmful if inhalated", ["H332: Harmful if inhaled"]),
+    ("gr_subclass_com_ord_restrict_subs_articles", "1. Article menas a product.", ["Article means a product"]),
+    ("a_column_without_rules", "-(First#Second :), • Third :", ["First", "Second", "Third"]),
 ]
 
 
-@pytest.mark.parametrize("column,cell,tokens,qualifiers", EXAMPLES, ids=[e[0] + ":" + e[1] for e in EXAMPLES])
-def test_profile_examples(spark, column, cell, tokens, qualifiers):
-    cells = spark.createDataFrame([(1, column, cell)], "row_ord bigint, column_name string, cell string")
-    rows = X.tokenize_cells(cells, [PROFILE_OF_COLUMN[column]]).orderBy("pos").collect()
-    assert [r["token"] for r in rows] == tokens
-    assert [r["qualifier"] for r in rows] == qualifiers
-
-
-def test_asbestos_line_moves_to_the_end(spark):
-    cell = "Suspected carcinogen\nasbestos 310-127-6 12001-29-5 Carc. 1A STOT RE 1 more words\nother"
-    cells = spark.createDataFrame([(1, "eu_subreg_reach_subeval_annexiii", cell)],
-                                  "row_ord bigint, column_name string, cell string")
-    profile = [PROFILE_OF_COLUMN["eu_subreg_reach_subeval_annexiii"]]
-    toks = [r["token"] for r in X.tokenize_cells(cells, profile).orderBy("pos").collect()]
-    assert toks == ["Suspected carcinogen", "other", "310-127-6", "Carc. 1A STOT RE", "1 more words",
-                    "12001-29-5", "Carc. 1A STOT RE", "1 more words"]
-
-
-def test_index_number_hides_its_fragments(spark):
-    lines = spark.createDataFrame([(1, "c", 0, "601-001-00-4"), (1, "c", 1, "see 50-00-0.")],
-                                  "row_ord bigint, column_name string, line int, text string")
-    got = {r["line"]: (r["cas"], r["ec"], r["index_number"]) for r in X.resolve_identifier_overlap(lines).collect()}
-    assert got[0] == (None, None, "601-001-00-4")
-    assert got[1] == ("50-00-0.", None, None)
-    found = {(r["kind"], r["value"]) for r in X.extract_identifiers(lines).filter("line = 0").collect()}
-    assert found == {("cas", "001-00-4"), ("ec", "601-001-0"), ("index", "601-001-00-4")}
-
-
-def test_regulation_facts_follow_context(spark):
-    cell = "Carc. 2\n50-00-0\n200-001-8\nMuta. 2\nAmendment 2016/1179\n605-001-00-5\nRepr. 2"
-    cells = spark.createDataFrame([(7, "eu_subreg_clp_harmonized_cl_hazard_class", cell)],
-                                  "row_ord bigint, column_name string, cell string")
-    dims = spark.createDataFrame(
-        [("regulation_names", 1, "Carc. 2"), ("regulation_names", 2, "muta. 2"), ("regulation_names", 3, "Repr. 2"),
-         ("additional_information_regulation", 3, "Amendment 2016/1179")],
-        "dimension string, id bigint, name string")
-    paths = spark.createDataFrame([("eu_subreg_clp_harmonized_cl_hazard_class", 1, 1, 2, 3, 2, None)],
-                                  "column_name string, reg_country_id bigint, reg_type_id bigint, gen_reg_id bigint, "
-                                  "spec_reg_id bigint, subspec_reg_id bigint, special_cases_id bigint")
-    context = X.carry_context(X.tokenize_cells(cells, [PROFILE_OF_COLUMN["eu_subreg_clp_harmonized_cl_hazard_class"]]))
-    facts = X.extract_regulation_facts(context, dims, paths).orderBy("id").collect()
-    got = [(r["regulation_id"], r["chem_type_id"], r["chem_id_name"], r["additional_information_id"]) for r in facts]
-    assert got == [
-        (1, None, None, None),
-        (2, 1, "50-00-0", None), (2, 2, "200-001-8", None),
-        (3, 1, "50-00-0", 3), (3, 2, "200-001-8", 3), (3, 3, "605-001-00-5", 3),
-    ]
-    assert [r["id"] for r in facts] == [1, 2, 3, 4, 5, 6]
-    assert {r["gen_reg_id"] for r in facts} == {2}
-
-
-def test_hazard_facts_carry_classification(spark):
-    cells = spark.createDataFrame([(3, "cmr", "Harmonised C&L:\n50-00-0\n-Carc. 1B; Muta. 2")],
-                                  "row_ord bigint, column_name string, cell string")
-    tokens = X.tokenize_hazard_cells(cells)
-    vocab = X.build_hazard_vocabularies(tokens, X.extract_identifiers_anchored(X.hazard_lines(cells)))
-    facts = X.extract_hazard_facts(X.hazard_context(tokens), vocab).orderBy("id").collect()
-    assert [(r["term"], r["casr_number"], r["classification"]) for r in facts] == [
-        ("Carc. 1B", "50-00-0", "Harmonised C&L"), ("Muta. 2", "50-00-0", "Harmonised C&L")]
+@pytest.mark.parametrize("column,cell,tokens", EXAMPLES, ids=[e[0] for e in EXAMPLES])
+def test_stored_rules(spark, column, cell, tokens):
+    rules = spark.read.parquet(f"{sf_dir('sf0.001')}/sheet_rule.parquet")
+    cells = spark.createDataFrame([(1, column, cell)], "row_ord long, column_name string, cell string")
+    assert [r["token"] for r in tokenize_cells(cells, rules).orderBy("pos").collect()] == tokens
+
+
+def test_own_rules_apply_in_order(spark):
+    rules = spark.createDataFrame([("a", 2, "replace", "xx", "y"), ("a", 1, "replace", "[", "x"), ("a", 3, "qualifier", "y", None),
+                                   ("a", 3, "qualifier", "y", None)], "column_name string, step long, action string, find string, put string")
+    cells = spark.createDataFrame([(1, "a", "x[\nx"), (1, "b", " x, y "), (2, "a", " \n"), (3, "a", None)],
+                                  "row_ord long, column_name string, cell string")
+    rows = [tuple(r) for r in tokenize_cells(cells, rules).orderBy("column_name", "pos").collect()]
+    assert rows == [(1, "a", 0, 0, "y", "y"), (1, "a", 1, 1, "x", None), (1, "b", 0, 0, "x, y", None)]
+    with pytest.raises(Exception, match="unknown cleaning action"):
+        tokenize_cells(cells, rules.limit(0).unionByName(spark.createDataFrame([("a", 1, "shout", "x", None)], rules.schema))).collect()
+
+
+def sheet_tokens(spark, folder):
+    """``(row, column, token, is_heading)`` in cell order."""
+    read = lambda name: [r.asDict() for r in spark.read.parquet(f"{folder}/{name}.parquet").collect()]
+    rules = defaultdict(set)
+    for r in read("sheet_rule"):
+        rules[r["column_name"]].add((r["step"], r["action"], r["find"], r["put"] or ""))
+    for row in read("regulation_sheet"):
+        for column, cell in row.items():
+            if column in ("row_ord", "class_name", "preferred_name") or cell in (None, "nan"):
+                continue
+            own = sorted(rules.get(column) or rules["*"])
+            for line in cell.replace("\r", "").split("\n"):
+                pieces = [line.strip()]
+                for _, action, find, put in own:
+                    if action == "replace":
+                        pieces = [p.replace(find, put) for p in pieces]
+                    elif action == "split":
+                        pieces = [q for p in pieces for q in p.split(find)]
+                    elif action != "qualifier":
+                        pieces = [getattr(p.strip(), "strip" if action == "strip" else "lstrip")(find) for p in pieces]
+                for p in filter(None, (p.strip() for p in pieces)):
+                    yield row["row_ord"], column, p, any(a == "qualifier" and f in p for _, a, f, _ in own)
+
+
+@pytest.mark.parametrize("folder", [sf_dir("sf0.001"), odd_dir()])
+def test_tokens_repairs_and_unrecorded_facts(spark, folder):
+    read = lambda name: spark.read.parquet(f"{folder}/{name}.parquet").collect()
+    tokens = list(sheet_tokens(spark, folder))
+    got = extract.tag_qualifiers(spark, folder).collect()
+    assert sorted((r["row_ord"], r["column_name"], r["token"], r["qualifier"] is not None) for r in got) == sorted(tokens)
+
+    names = {r["id"]: r["name"] for r in read("regulation_dimension") if r["dimension"] == "regulation_names"}
+    cells = defaultdict(set)
+    for row, column, token, heading in tokens:
+        if not heading and token.lower() not in {n.lower() for n in names.values()}:
+            cells[column, token].add(row)
+    near = {t: {i: edits(t.lower(), n.lower()) for i, n in names.items() if abs(len(t) - len(n)) < 3} for _, t in cells}
+    want = {(c, t, i, names[i], d, len(rows)) for (c, t), rows in cells.items()
+            for i, d in near[t].items() if d <= 2 and d == min(near[t].values())}
+    assert {tuple(r) for r in extract.suggest_term_repairs(spark, folder).collect()} == want and want
+
+    levels = ["gen_reg_id", "spec_reg_id", "subspec_reg_id", "special_cases_id"]
+    paths = {r["column_name"]: [r[c] for c in levels] for r in read("sheet_column")}
+    holders, stored = defaultdict(set), defaultdict(list)
+    for r in read("chem_id"):
+        holders[r["name"], r["chem_type_id"]].add(r["subs_id"])
+    for r in read("regulations"):
+        stored[r["subs_id"], r["regulation_id"]].append([r[c] for c in levels])
+    want = set()
+    for f in extract.extract_regulation_facts(spark, folder).collect():
+        assert [f[c] for c in levels] == paths[f["column_name"]]
+        for s in holders.get((f["chem_id_name"], f["chem_type_id"]), {None}) if f["chem_id_name"] else ():
+            if not any(all(a in (None, b) for a, b in zip(paths[f["column_name"]], x)) for x in stored.get((s, f["regulation_id"]), [])):
+                want.add((s, f["chem_id_name"], f["chem_type_id"], f["column_name"], f["regulation_id"], f["term"]))
+    got = [tuple(r) for r in extract.unrecorded_sheet_facts(spark, folder).collect()]
+    assert set(got) == want and len(got) == len(want) and want
+
+
+def test_identifiers_are_carried_through_a_cell(spark):
+    cells = spark.createDataFrame([(1, COLUMN + "hazard_class", "Carc. 2\n50-00-0\nMuta. 2\n200-001-8\nRepr. 2")],
+                                  "row_ord long, column_name string, cell string")
+    rules = spark.read.parquet(f"{sf_dir('sf0.001')}/sheet_rule.parquet")
+    rows = X.carry_context(tokenize_cells(cells, rules)).orderBy("pos").collect()
+    assert [(r["cas"], r["ec"]) for r in rows] == [(None, None), *[("50-00-0", None)] * 2, *[("50-00-0", "200-001-8")] * 2]
+
+
+def test_noise_terms_are_not_associated(spark):
+    rows = [(g, t) for g in "abc" for t in ["noted"] * 40 + ["seen once"] + [f"real {g}"] * 12] + [("a", "elsewhere too")] * 30
+    rows += [("b", "elsewhere too")] * 5 + [("a", None), (None, "x")]
+    got = associated_terms(spark.createDataFrame(rows, "grp string, term string"), "grp").collect()
+    assert {(r["grp"], r["term"]) for r in got} == {("a", "real a"), ("b", "real b"), ("c", "real c"), ("a", "elsewhere too")}

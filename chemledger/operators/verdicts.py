@@ -10,11 +10,14 @@ one task.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from chemledger.operators.dimensions import as_dimensions, broadcast_if_small, decode, dimension
 from chemledger.operators.numbering import number_rows
+from chemledger.schemas import LEVEL_OF_DIMENSION
 
 # Verdict names by rank: the highest rank of a substance's evidence wins.
 VERDICTS = ["No information", "Pending", "YES", "NO"]
@@ -256,3 +259,27 @@ def registry_verdicts(registry: DataFrame, endpoint_terms: DataFrame) -> DataFra
         .select("synonym", F.col("p.endpoint").alias("endpoint"),
                 rank_to_verdict(F.coalesce(F.col("p.rank"), F.lit(0))).alias("verdict"))
     )
+
+
+def touched_substances(new_substance: DataFrame, new_regulations: DataFrame, new_dims: DataFrame,
+                       regulations: DataFrame) -> DataFrame:
+    """Distinct ``subs_id`` whose verdicts added rows can change: the added substances, those
+    with added facts, and those with a stored fact whose term, level or qualifier id gets its
+    first name."""
+    ids = [new_substance.select(F.col("id").alias("subs_id")), new_regulations.select("subs_id")]
+    for name in [r[0] for r in new_dims.select("dimension").distinct().collect()]:
+        named = dimension(new_dims, name).select(F.col("id").alias(LEVEL_OF_DIMENSION[name]))
+        ids.append(regulations.join(broadcast_if_small(named), LEVEL_OF_DIMENSION[name], "left_semi").select("subs_id"))
+    return reduce(DataFrame.unionByName, ids).filter(F.col("subs_id").isNotNull()).distinct()
+
+
+def update_totals(totals: DataFrame, changes: DataFrame, added_substances: int) -> DataFrame:
+    """``verdict_totals`` after a merge, from those before it: each changed verdict moves one
+    substance, and added substances start without information."""
+    start = F.when(F.col("verdict") == VERDICT_BY_RANK[0], added_substances).otherwise(0)
+    moved = changes.select("endpoint", F.explode(F.array(
+        F.struct(F.col("old_verdict").alias("verdict"), F.lit(-1).alias("by")),
+        F.struct(F.col("new_verdict").alias("verdict"), F.lit(1).alias("by")))).alias("m"))
+    moved = moved.groupBy("endpoint", "m.verdict").agg(F.sum("m.by").alias("by"))
+    return totals.join(F.broadcast(moved), ["endpoint", "verdict"], "left").select(
+        "endpoint", "verdict", (F.col("substances") + start + F.coalesce("by", F.lit(0))).cast("long").alias("substances"))

@@ -10,10 +10,11 @@ from chemledger.operators import ingest as G
 from chemledger.operators import lists as L
 from chemledger.operators import verdicts as V
 from chemledger.operators.dimensions import broadcast_if_small, dimension
-from chemledger.plans.classify import VERDICT_MATRIX_SQL, classify_endpoints
+from chemledger.plans.classify import VERDICT_MATRIX_SQL
 from chemledger.plans.ingest import MERGE_IDENTIFIERS_SQL, _EXPLODE_WITH_SMILES_SQL, ingest
+from chemledger.schemas import TABLES
 from chemledger.session import materialise
-from chemledger.sources.tables import Inventory
+from chemledger.sources.tables import Inventory, table_path
 
 
 def screen_substance_list(spark: SparkSession, folder: str) -> DataFrame:
@@ -42,16 +43,36 @@ def screen_substance_list(spark: SparkSession, folder: str) -> DataFrame:
                     *[c for _, c in V.MATRIX_ENDPOINTS], "regulations"))
 
 
-def reclassify_after_ingest(spark: SparkSession, folder: str, out_root: str | None = None) -> DataFrame:
-    """Merge the folder's substance list into a new increment, classify again and return every
-    verdict that differs from the one before; a substance that the merge adds had none."""
-    before = classify_endpoints(spark, folder).withColumnRenamed("verdict", "_old")
-    after = classify_endpoints(spark, ingest(spark, folder, out_root=out_root))
+def changed_verdicts(spark: SparkSession, folder: str, increment: str) -> DataFrame:
+    """``subs_id, endpoint, old_verdict, new_verdict`` for every verdict that an increment on top of
+    ``folder`` changes; a substance that it adds had none.
+
+    The increment's rows tell which substances to classify, before and after; the rest of the
+    inventory is only searched for their facts.
+    """
+    inv = Inventory(spark, folder)
+    new = {name: spark.read.schema(TABLES[name]).parquet(table_path(increment, name))
+           for name in ("substance", "regulations", "regulation_dimension")}
+    touched = materialise(V.touched_substances(new["substance"], new["regulations"], new["regulation_dimension"],
+                                               inv.regulations))
+    ids = broadcast_if_small(touched)
+    stored = materialise(inv.regulations.join(ids, "subs_id", "left_semi"))
+    known = inv.substance.join(ids.withColumnRenamed("subs_id", "id"), "id", "left_semi")
+    before = V.classify_endpoints(known, stored, inv.regulation_dimension, inv.endpoint_terms)
+    after = V.classify_endpoints(
+        known.unionByName(new["substance"]), stored.unionByName(new["regulations"]),
+        inv.regulation_dimension.unionByName(new["regulation_dimension"]), inv.endpoint_terms)
     old = F.coalesce("_old", F.lit(V.VERDICT_BY_RANK[0]))
-    return (after.join(before, ["subs_id", "endpoint"], "left").filter(F.col("verdict") != old)
+    return (after.join(before.withColumnRenamed("verdict", "_old"), ["subs_id", "endpoint"], "left")
+            .filter(F.col("verdict") != old)
             .select("subs_id", "endpoint", old.alias("old_verdict"), F.col("verdict").alias("new_verdict")))
 
 
+def reclassify_after_ingest(spark: SparkSession, folder: str, out_root: str | None = None) -> DataFrame:
+    """Merge the folder's substance list into a new increment and return every verdict that it changes."""
+    return changed_verdicts(spark, folder, ingest(spark, folder, out_root=out_root))
+
+
 # Expected-result SQL (DuckDB dialect), with which the tests compare the job.
 SCREEN_SUBSTANCE_LIST_SQL = f"""
 WITH v AS ({VERDICT_MATRIX_SQL}),

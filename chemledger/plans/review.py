@@ -8,7 +8,10 @@ from pyspark.sql import functions as F
 from chemledger.operators import verdicts as V
 from chemledger.operators.components import connected_components
 from chemledger.operators.dimensions import broadcast_if_small
-from chemledger.sources.tables import Inventory
+from chemledger.operators.ingest import uncovered_facts
+from chemledger.session import materialise, warehouse_dir
+from chemledger.sources.snapshots import publish_inventory
+from chemledger.sources.tables import Inventory, load
 
 CAS_NUMBER = r"^[0-9]{1,7}-[0-9]{2}-[0-9]$"
 
@@ -56,6 +59,34 @@ def duplicate_substances(spark: SparkSession, folder: str) -> DataFrame:
     return members.join(groups, "component").select("subs_id", "group_id", "members")
 
 
+def consolidate_duplicates(spark: SparkSession, folder: str, out_root: str | None = None) -> DataFrame:
+    """Make one substance of each group of ``duplicate_substances``: the one with the smallest id.
+
+    Identifiers, structures, stored verdicts and facts of the others move to it, and facts that
+    an earlier one then covers go. All tables are published together as a new snapshot, with
+    ``merged_substance`` saying which substance went into which; the input folder stays as it
+    is. Returns the published facts.
+    """
+    inv = Inventory(spark, folder)
+    merged = materialise(duplicate_substances(spark, folder).filter(F.col("subs_id") != F.col("group_id"))
+                         .select("subs_id", F.col("group_id").alias("merged_into")))
+    ids = broadcast_if_small(merged)
+
+    def moved(name: str) -> DataFrame:
+        rows = getattr(inv, name)
+        owner = F.coalesce("merged_into", "subs_id").alias("subs_id")
+        return rows.join(ids, "subs_id", "left").select(*[owner if c == "subs_id" else c for c in rows.columns])
+
+    tables = {name: moved(name) for name in ("chem_id", "substance_structure", "endpoint_annotation")}
+    snapshot = publish_inventory(tables | {
+        "substance": inv.substance.join(ids.withColumnRenamed("subs_id", "id"), "id", "left_anti").select(inv.substance.columns),
+        "regulations": uncovered_facts(moved("regulations"), F.col("id")),
+        "regulation_dimension": inv.regulation_dimension,
+        "merged_substance": merged,
+    }, out_root or warehouse_dir(spark))
+    return load(spark, snapshot, "regulations")
+
+
 def dangling_keys(spark: SparkSession, folder: str) -> DataFrame:
     """Rows whose keys point to no row: one row per table row and faulty key column."""
     inv = Inventory(spark, folder)

@@ -1,10 +1,13 @@
 """Curator reports against SQL and against sequential models over the same tables."""
 
+import os
 import re
+import shutil
 
 import pytest
 
 from chemledger.plans import classify, review
+from chemledger.sources.tables import load
 from conftest import duck, duck_rows, odd_dir, rows_of, sf_dir
 
 
@@ -49,3 +52,27 @@ def test_duplicate_substances(spark, folder):
         groups.setdefault(root((kind, owner)), []).append(owner)
     want = [(i, min(g), len(g)) for g in groups.values() if len(g) > 1 for i in g]
     assert rows_of(review.duplicate_substances(spark, folder)) == sorted(want, key=repr)
+
+
+def test_consolidate_duplicates(spark, tmp_path):
+    source, folder = odd_dir(), str(tmp_path / "copy")
+    into = {r["subs_id"]: r["group_id"] for r in review.duplicate_substances(spark, source).collect()}
+    levels = ["gen_reg_id", "spec_reg_id", "subspec_reg_id", "special_cases_id"]
+    kept, want = {}, []
+    for r in sorted((r.asDict() for r in load(spark, source, "regulations").collect()), key=lambda r: r["id"]):
+        r["subs_id"] = into.get(r["subs_id"], r["subs_id"])
+        earlier = kept.setdefault((r["subs_id"], r["regulation_id"]), [])
+        if not any(all(r[c] in (None, e[c]) for c in levels) for e in earlier):
+            earlier.append(r)
+            want.append(tuple(r.values()))
+    got = review.consolidate_duplicates(spark, source, out_root=folder)
+    assert rows_of(got) == sorted(want, key=repr)
+
+    snapshot = os.path.dirname(os.path.dirname(got.inputFiles()[0].removeprefix("file://")))
+    gone = {i for i, g in into.items() if i != g}
+    for table in ("chem_id", "substance_structure", "endpoint_annotation", "regulations"):
+        assert not gone & {r["subs_id"] for r in load(spark, snapshot, table).select("subs_id").collect()}
+    assert gone and not gone & {r["id"] for r in load(spark, snapshot, "substance").collect()}
+    assert {tuple(r) for r in spark.read.parquet(f"{snapshot}/merged_substance.parquet").collect()} == {(i, into[i]) for i in gone}
+    shutil.copy(f"{source}/registry_annotation.parquet", snapshot)
+    assert rows_of(review.consolidate_duplicates(spark, snapshot)) == rows_of(got)

@@ -114,10 +114,10 @@ def top_k(vectors: DataFrame, is_query: Column, k: int, block: int = 8192) -> Da
 
     ``vectors`` has ``vec_id`` and an integer array ``vector``; rows with a null in either take
     no part, and only vectors of equal length are compared. A query never finds its own id.
-    Ties go to the smaller id; a repeated row can be found as often as it occurs.
+    Ties go to the smaller id; a repeated row can be found as often as it occurs, and asks once.
     """
     rows = vectors.select("vec_id", "vector").dropna().withColumn("size", F.size("vector"))
-    queries = rows.filter(is_query)
+    queries = rows.filter(is_query).distinct()
     n_data, n_query = (max(1, -(-df.count() // block)) for df in (rows, queries))
     deal = lambda n: F.pmod(F.xxhash64("vec_id", "vector"), F.lit(n)).cast("int")
     every = lambda n: F.explode(F.sequence(F.lit(0), F.lit(n - 1)))

@@ -112,6 +112,11 @@ class TokenShard:
         raw = self.file.read_at((int(self.ends[at]) - start) * self.width.itemsize, start * self.width.itemsize)
         return np.frombuffer(raw, self.width)
 
+    def all_documents(self) -> np.ndarray:
+        """Ids of all documents in storage order, in one read."""
+        total = int(self.ends[-1]) if len(self.ends) else 0
+        return np.frombuffer(self.file.read_at(total * self.width.itemsize, 0), self.width)
+
     def positions(self, keys: np.ndarray) -> np.ndarray:
         """Position of the first document with each key; -1 where the shard has none."""
         slots = self.table.find(keys)
@@ -123,7 +128,7 @@ class TokenShard:
 def read_token_shards(shards: DataFrame, folder: str) -> DataFrame:
     """One row per stored document: ``doc_id, start, n_tokens, ids_crc32``.
 
-    Each key is looked up in its shard's index and the ids are read from where it points;
+    One task reads one shard. Each key is looked up in its index, and the ids are those where it points;
     ``start`` counts the tokens of all documents before. The checksum is of the ids as
     little-endian unsigned 32-bit integers.
     """
@@ -138,11 +143,12 @@ def read_token_shards(shards: DataFrame, folder: str) -> DataFrame:
                 run = np.arange(len(first)) - np.searchsorted(shard.keys, shard.keys)
                 at = first + run
                 starts = np.concatenate([[0], shard.ends[:-1]]) if len(at) else np.zeros(0, np.int64)
-                sums = [zlib.crc32(shard.document(int(p)).astype("<u4").tobytes()) for p in at]
+                ids = shard.all_documents()
+                sums = [zlib.crc32(ids[starts[p]:shard.ends[p]].astype("<u4").tobytes()) for p in at]
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(shard.keys, mask=shard.keys == NO_ID), pa.array(base + starts[at], pa.int64()),
                      pa.array((shard.ends - starts)[at], pa.int64()), pa.array(sums, pa.int64())],
                     names=["doc_id", "start", "n_tokens", "ids_crc32"])
 
-    files = shards.select("path", "first_token").repartition(F.col("path"))
+    files = shards.select("path", "first_token").repartitionByRange(max(1, shards.count()), "path")
     return files.mapInArrow(read, "doc_id long, start long, n_tokens long, ids_crc32 long")

@@ -50,7 +50,7 @@ class _Remembered(dict):
 class TextEncoder:
     """Encodes texts with one tokenizer file; ids come as little-endian unsigned 32-bit bytes.
 
-    ``memory`` bounds the remembered words.
+    Strings of the file's special tokens become those tokens. ``memory`` bounds the remembered words.
     """
 
     def __init__(self, path: str, memory: int = 400_000):
@@ -58,7 +58,6 @@ class TextEncoder:
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(path)
-        self.tokenizer.encode_special_tokens = True  # their strings in a text are ordinary text
         self.model = self.tokenizer.model
         with open(path, encoding="utf-8") as f:
             settings = json.load(f)

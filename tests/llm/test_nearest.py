@@ -22,6 +22,13 @@ def test_search_matches_brute_force(spark):
     assert sorted(map(tuple, got.collect())) == brute_force(rows, lambda i: i % 20 == 3, 5)
 
 
+def test_a_repeated_query_asks_once(spark):
+    rows = [(0, [1, 0]), (0, [1, 0]), *((i, [i, 1]) for i in range(1, 8))]
+    vectors = spark.createDataFrame(rows, "vec_id long, vector array<long>")
+    got = top_k(vectors, F.col("vec_id") == 0, k=5).orderBy("rank").collect()
+    assert [r["score"] for r in got] == [7, 6, 5, 4, 3]
+
+
 def test_trees_skip_nothing_they_need():
     rng = np.random.default_rng(4)
     centres = rng.integers(-500, 500, (12, 8))

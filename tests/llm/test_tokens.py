@@ -4,7 +4,9 @@ import struct
 import zlib
 
 import numpy as np
+import pyarrow.fs as pafs
 import pytest
+from tokenizers import Tokenizer
 
 from chemledger.llm import packing, token_store
 from chemledger.llm.perfect_hash import PerfectHash
@@ -13,16 +15,18 @@ from chemledger.llm.tokens import TextEncoder, tokenizer_path
 from helpers import no_documents, odd_documents
 
 TEXTS = ["", " a b", "it's a test's  x\n\ny\tz", "a\nb c", "Hello, world!?\nIt's 12 o'clock — «né»", "\n", "a\n",
-         "École, ÀB… été—x <|endoftext|> a_b a.' b", "a\x1cb c", "ªº x²", "x\xa0y z", "é Éa", "日本 語。"]
+         "École, ÀB… été—x <|endoftext|> a_b a.' b", "a\x1cb c", "ªº x²", "x\xa0y z", "é Éa", "日本 語。",
+         "x <|endoftext|> y", "<|endoftext|>", "a<|endoftext|>b\n<|startoftext|> c"]
 
 
 @pytest.mark.parametrize("name", ["byte_bpe_50k.json", "word_bpe_49k.json"])
 @pytest.mark.parametrize("memory", [3, 1000])
 def test_word_memory_changes_nothing(spark, name, memory):
-    coder = TextEncoder(tokenizer_path(name), memory=memory)
+    coder, plain = TextEncoder(tokenizer_path(name), memory=memory), Tokenizer.from_file(tokenizer_path(name))
     texts = TEXTS + [r["text"] or "" for r in odd_documents(spark).collect()]
     for text in texts + texts:
-        assert coder.encode(text) == coder.whole(text)
+        ids = plain.encode(text, add_special_tokens=False).ids
+        assert coder.encode(text) == struct.pack(f"<{len(ids)}I", *ids)
 
 
 def whole_ids(docs, name, end):
@@ -54,6 +58,19 @@ def test_token_store_round_trip(spark):
     assert sorted(map(tuple, token_store.read_token_shards(shards, folder).collect())) == want
 
 
+def test_one_document_is_found_by_its_key(spark):
+    docs = odd_documents(spark, TEXTS)
+    folder = new_folder(spark, "test-ids")
+    shards = token_store.write_token_shards(docs, folder, tokenizer_path("word_bpe_49k.json"), 2)
+    want = whole_ids(docs, "word_bpe_49k.json", 2)
+    for row in shards.collect():
+        shard = token_store.TokenShard(pafs.FileSystem.from_uri(folder)[0], row["path"])
+        for key in shard.keys[:5]:
+            at = shard.positions(np.array([key]))[0]
+            assert shard.document(at).astype("<u4").tobytes() == want[key]
+        assert (shard.positions(np.array([10 ** 9, -5])) == -1).all()
+
+
 def test_token_store_takes_repeated_and_missing_ids(spark):
     docs = spark.createDataFrame([(5, "b"), (None, "a"), (5, "a b"), (None, "x y z"), (5, None)],
                                  "doc_id long, text string")

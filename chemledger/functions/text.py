@@ -1,17 +1,11 @@
 """Native column expressions with the string semantics spreadsheet cleaning needs.
 
-Spreadsheet text is cleaned with Python-style rules: ``strip`` removes every Unicode
-white-space character (and the separator controls), ``strip(chars)`` removes a character
-set, ``replace(a, b, 1)`` changes only the first occurrence, and ``split(sep)`` is
-literal. Spark's ``trim`` removes only spaces and ``split`` takes a regex, so these
-helpers express the Python rules with built-in functions. Everything stays inside
-Catalyst: no Python UDF runs per row.
+Spark's ``trim`` removes only spaces; spreadsheet text also holds tabs, no-break spaces and
+separator controls. Everything stays inside Catalyst: no Python UDF runs per row.
 """
 
 from __future__ import annotations
 
-import re
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -25,53 +19,11 @@ def strip_ws(col: Column) -> Column:
     return F.regexp_replace(col, rf"^{_WS}+|{_WS}+$", "")
 
 
-def lstrip_ws(col: Column) -> Column:
-    return F.regexp_replace(col, rf"^{_WS}+", "")
-
-
-def rstrip_ws(col: Column) -> Column:
-    return F.regexp_replace(col, rf"{_WS}+$", "")
-
-
-def strip_chars(col: Column, chars: str) -> Column:
-    """Remove any of ``chars`` at both ends (Python ``str.strip(chars)``)."""
-    return F.btrim(col, F.lit(chars))
-
-
-def lstrip_chars(col: Column, chars: str) -> Column:
-    return F.ltrim(col, F.lit(chars))
-
-
-def rstrip_chars(col: Column, chars: str) -> Column:
-    return F.rtrim(col, F.lit(chars))
-
-
-def replace_all(col: Column, old: str, new: str) -> Column:
-    """Literal replacement of every occurrence."""
-    return F.replace(col, F.lit(old), F.lit(new))
-
-
-def replace_first(col: Column, old: str, new: str) -> Column:
-    """Literal replacement of the first occurrence only (Python ``replace(a, b, 1)``)."""
-    return F.regexp_replace(col, "(?s)^(.*?)" + re.escape(old), "$1" + new.replace("$", r"\$"))
-
-
-def split_literal(col: Column, sep: str, maxsplit: int = -1) -> Column:
-    """Literal split keeping empty pieces (Python ``str.split(sep, maxsplit)``)."""
-    limit = -1 if maxsplit < 0 else maxsplit + 1
-    return F.split(col, re.escape(sep), limit)
-
-
 def first_match(col: Column, pattern: str) -> Column:
     """The first whole match of ``pattern`` in ``col``, or null."""
     return F.try_element_at(F.regexp_extract_all(col, F.lit(pattern), 0), F.lit(1))
 
 
-def as_array(col: Column) -> Column:
-    """A one-element array holding the value."""
-    return F.array(col)
-
-
 def count_upper(col: Column) -> Column:
     """Number of upper-case letters."""
     return F.length(col) - F.length(F.regexp_replace(col, r"\p{Lu}", ""))

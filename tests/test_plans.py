@@ -36,12 +36,6 @@ def test_flagship_prunes_and_pushes(spark):
     assert "BroadcastHashJoin" in text or "BroadcastExchange" in text
 
 
-def test_each_profile_branch_reads_only_its_columns(spark):
+def test_the_sheet_is_read_once(spark):
     text = plan_text(extract.tokenize_cells(spark, sf_dir("sf0.001")))
-    schemas = [line for line in text.splitlines() if "regulation_sheet.parquet" in line]
-    assert schemas
-    for line in schemas:
-        # A branch reads the row order plus its own one to three list columns, never all 25.
-        read = line.split("ReadSchema: struct<", 1)[1].split(">", 1)[0]
-        fields = [f.split(":")[0] for f in read.split(",")]
-        assert "row_ord" in fields and 2 <= len(fields) <= 4
+    assert sum("regulation_sheet.parquet" in line for line in text.splitlines()) == 1

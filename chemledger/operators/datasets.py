@@ -1,11 +1,10 @@
 """Training-set preparation: activity labels, exact stratified splits and class rebalancing.
 
-Sizes are exact and membership is reproducible: rows are ranked inside their class by the
-hex md5 of ``'<seed>:<key>'`` (equal in any engine), and quotas are cut from that rank.
-Ranking uses ``number_rows`` with the class as a low-cardinality label, so a class of a
-billion rows is still ranked by many tasks (range buckets plus a broadcast prefix), not
-by one window partition per class. Only per-class counts (one row per class) reach the
-driver.
+Sizes are exact and membership is reproducible: rows are ordered inside their class by the
+hex md5 of ``'<seed>:<key>'`` (equal in any engine), and quotas are cut from that order.
+Splitting and undersampling only look for the row where a quota ends (``selection``), so
+nothing is sorted. Where a draw needs the rank of every row, ``number_rows`` numbers even a
+class of a billion rows in many tasks.
 """
 
 from __future__ import annotations
@@ -17,7 +16,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from chemledger.operators.numbering import number_rows
+from chemledger.operators.selection import is_among_first
 from chemledger.operators.views import cas_structures
+from chemledger.session import materialise
 
 # Stored verdict columns that become one label each.
 LABEL_ENDPOINTS = ["cmr", "pbt", "vpvb", "endocrine_disruptor"]
@@ -91,15 +92,10 @@ def ranked(df: DataFrame, seed: int, key: str = "subs_id", label: str = "activit
     return number_rows(keyed, [F.col("_h"), F.col(key)], rank_col, start=0, by=by).drop("_h")
 
 
-def _quota_col(quotas: dict, cols: list[str]) -> Column:
-    expr = None
-    for k, q in quotas.items():
-        cond = None
-        for c, v in zip(cols, k):
-            t = F.col(c).isNull() if v is None else (F.col(c) == F.lit(v))
-            cond = t if cond is None else cond & t
-        expr = F.when(cond, F.lit(q)) if expr is None else expr.when(cond, F.lit(q))
-    return expr.otherwise(F.lit(0)) if expr is not None else F.lit(0)
+def seeded_order(key: str, seed: int) -> list[Column]:
+    """The order of ``ranked`` for ``selection``: the hash's first 60 bits, the hash, the key."""
+    h = seeded_key(F.col(key), seed)
+    return [F.conv(F.substring(h, 1, 15), 16, 10).cast("long"), h, F.col(key)]
 
 
 def stratified_split(df: DataFrame, train_prop: float = 0.8, test_prop: float = 0.2, seed: int = 42,
@@ -110,36 +106,28 @@ def stratified_split(df: DataFrame, train_prop: float = 0.8, test_prop: float =
     among classes by largest remainder; inside a class the lowest seeded ranks go to train,
     the next to test, and the rest are left out. Adds a ``split`` column.
     """
+    df = materialise(df)  # read by every count and by the result
     counts = {k[0]: v for k, v in class_counts(df, label).items()}
     n = sum(counts.values())
     train = largest_remainder(math.floor(train_prop * n), counts)
     test = largest_remainder(math.ceil(test_prop * n), counts)
-    r = ranked(df, seed, key, label)
-    tq = _quota_col({(c,): q for c, q in train.items()}, [label])
-    sq = _quota_col({(c,): train[c] + q for c, q in test.items()}, [label])
-    return (
-        r.withColumn("split", F.when(F.col("_rank") < tq, F.lit("train"))
-                     .when(F.col("_rank") < sq, F.lit("test")))
-        .filter(F.col("split").isNotNull()).drop("_rank")
-    )
+    first = lambda quotas: is_among_first(df, seeded_order(key, seed), {(c,): q for c, q in quotas.items()}, [label])
+    split = F.when(first(train), "train").when(first({c: train[c] + test[c] for c in train}), "test")
+    return df.withColumn("split", split).filter(F.col("split").isNotNull())
 
 
 def undersample(df: DataFrame, seed: int = 0, key: str = "subs_id", label: str = "activity",
                 by: list[str] | None = None) -> DataFrame:
     """Cut every class (within each ``by`` group) to the size of its smallest class; the
     smallest class stays whole and other rows are kept by seeded rank."""
-    by = list(by or [])
+    by, df = list(by or []), materialise(df)
     counts = class_counts(df, label, by)
     smallest: dict = {}
     for k, v in counts.items():
         g = k[:-1]
         smallest[g] = min(v, smallest.get(g, v))
-    if not by:
-        limit = F.lit(smallest.get((), 0))
-    else:
-        limit = _quota_col(smallest, by)
-    r = ranked(df, seed, key, label, by)
-    return r.filter(F.col("_rank") < limit).drop("_rank")
+    quotas = {k: smallest[k[:-1]] for k in counts}
+    return df.filter(is_among_first(df, seeded_order(key, seed), quotas, [*by, label]))
 
 
 def seeded_draw(seed: int, parts: list, n: int) -> Column:
@@ -242,6 +230,7 @@ def multi_label_split(df: DataFrame, labels: list[str], train_prop: float = 0.8,
     shares to within one row per combination. Inside a combination, a seeded hash of the key
     decides; the order of the input doesn't matter.
     """
+    df = materialise(df)
     counts = {tuple(r[c] for c in labels): r["n"] for r in df.groupBy(*labels).agg(F.count(F.lit(1)).alias("n")).collect()}
     share = Fraction(str(train_prop))
     quotas = {k: math.floor(share * n) for k, n in counts.items()}
@@ -249,6 +238,4 @@ def multi_label_split(df: DataFrame, labels: list[str], train_prop: float = 0.8,
     by_rest = sorted(counts, key=lambda k: (quotas[k] - share * counts[k], str(k)))
     for k in by_rest[:left]:
         quotas[k] += 1
-    numbered = number_rows(df.withColumn("_h", F.md5(F.concat_ws(":", F.lit(str(seed)), key))), ["_h", key], "_r",
-                           start=0, by=labels)
-    return numbered.withColumn("split", F.when(F.col("_r") < _quota_col(quotas, labels), "train").otherwise("test")).drop("_h", "_r")
+    return df.withColumn("split", F.when(is_among_first(df, seeded_order(key, seed), quotas, labels), "train").otherwise("test"))

@@ -19,6 +19,7 @@ from chemledger.operators.dimensions import (Dimensions, broadcast_if_small, bui
                                              regulation_levels)
 from chemledger.operators.numbering import number_rows
 from chemledger.schemas import INVENTORY_TABLES, TABLES
+from chemledger.operators.selection import rows_at
 from chemledger.session import materialise, warehouse_dir
 from chemledger.sources.snapshots import publish, publish_increment, publish_inventory, read_snapshot
 from chemledger.sources.tables import Inventory, load
@@ -174,14 +175,9 @@ def high_water_marks(spark: SparkSession, folder: str, out_root: str | None = No
 
 
 def middle_id(table: DataFrame) -> int | None:
-    """The id at position floor(n/2) (from 0) of the ascending ids: an exact order
-    statistic computed with bucketed numbering, not a driver-side sort."""
-    n = table.count()
-    if n == 0:
-        return None
-    ranked = number_rows(table.select("id"), [F.col("id")], "_rank", start=0)
-    row = ranked.filter(F.col("_rank") == n // 2).select("id").first()
-    return int(row[0])
+    """The id at position floor(n/2) (from 0) of the ascending ids, found without sorting them."""
+    found = rows_at(table, [F.col("id")], {(): table.count() // 2}, [])
+    return found[()][0] if found else None
 
 
 def rollback_to_marks(spark: SparkSession, folder: str, mark: int | None = None,

@@ -24,6 +24,7 @@ from chemledger.operators.dimensions import (HIERARCHY_LEVELS, as_dimensions, br
                                              dimension, max_id, regulation_levels)
 from chemledger.operators.lists import CAS_PATTERN, split_terms
 from chemledger.operators.numbering import number_rows
+from chemledger.operators.substrings import contained_names
 from chemledger.session import materialise
 
 # Fact-table columns of the four hierarchy levels, with the level tag of regulation_levels.
@@ -224,17 +225,25 @@ def structure_rows(new: DataFrame) -> DataFrame:
 # Sources
 
 
+# Hierarchy names from which testing each against every source costs more than looking them up.
+MANY_NAMES = 1000
+
+
 def match_sources(sources: DataFrame, levels: DataFrame, source_col: str = "source_name") -> DataFrame:
     """Every hierarchy name (as stored) that is a substring of the lower-cased source.
 
-    ``levels`` is the fixed-size ``(level, id, name)`` table, broadcast after a size
-    check; sources stream past it. Returns ``(source_name, level, id, name)``.
+    Sources stream past a short ``(level, id, name)`` table. Names that merges add can make it
+    long; from ``MANY_NAMES`` on they are looked up by their rarest run of characters instead.
+    Returns ``(source_name, level, id, name)``.
     """
     src = sources.select(F.col(source_col).alias("source_name")).filter(
         F.col("source_name").isNotNull()).distinct()
-    lv = broadcast_if_small(levels.select("level", "id", "name"))
-    return src.join(lv, F.lower(F.col("source_name")).contains(F.col("name")), "inner").select(
-        "source_name", "level", "id", "name")
+    lv = levels.select("level", "id", "name")
+    if lv.limit(MANY_NAMES).count() < MANY_NAMES:
+        return src.join(F.broadcast(lv), F.lower(F.col("source_name")).contains(F.col("name")), "inner").select(
+            "source_name", "level", "id", "name")
+    low = src.withColumn("text", F.lower("source_name"))
+    return low.join(contained_names(low, lv), "text").join(lv, "name").select("source_name", "level", "id", "name")
 
 
 def _annex_key(low: Column) -> Column:

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from chemledger.operators.numbering import number_rows
 
 MAX_BROADCAST_ROWS = 2_000_000
+MAX_BROADCAST_CHARACTERS = 500_000_000
 
 # The four regulation hierarchy dimensions and the level tag each gets.
 HIERARCHY_LEVELS = [
@@ -24,14 +25,19 @@ HIERARCHY_LEVELS = [
 ]
 
 
-def broadcast_if_small(df: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
-    """Mark ``df`` for broadcast when it has at most ``max_rows`` rows.
+def is_small(df: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> bool:
+    """Whether ``df`` has at most ``max_rows`` rows and ``MAX_BROADCAST_CHARACTERS`` of text; reads
+    at most one row more."""
+    texts = [F.coalesce(F.length(f.name), F.lit(0)) for f in df.schema if f.dataType.typeName() == "string"]
+    size = F.coalesce(F.sum(sum(texts, F.lit(0))), F.lit(0))
+    rows, characters = df.limit(max_rows + 1).agg(F.count(F.lit(1)), size).first()
+    return rows <= max_rows and characters <= MAX_BROADCAST_CHARACTERS
 
-    The check reads at most ``max_rows + 1`` rows; beyond it the frame is returned
-    unchanged and the planner picks a shuffle join.
-    """
-    n = df.limit(max_rows + 1).count()
-    return F.broadcast(df) if n <= max_rows else df
+
+def broadcast_if_small(df: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
+    """Mark ``df`` for broadcast when it is small; otherwise it is returned unchanged and the
+    planner picks a shuffle join."""
+    return F.broadcast(df) if is_small(df, max_rows) else df
 
 
 def dimension(dims: DataFrame, name: str) -> DataFrame:
@@ -55,7 +61,7 @@ class Dimensions:
             self.df, self.small = dims.df, dims.small
         else:
             self.df = dims
-            self.small = dims.limit(max_rows + 1).count() <= max_rows
+            self.small = is_small(dims, max_rows)
 
     def table(self, name: str) -> DataFrame:
         t = dimension(self.df, name)

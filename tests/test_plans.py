@@ -5,6 +5,7 @@ from __future__ import annotations
 
 import pytest
 
+from chemledger.operators import dimensions
 from chemledger.plans import classify, datasets, extract, ingest, lists, views
 from conftest import sf_dir
 
@@ -39,3 +40,10 @@ def test_flagship_prunes_and_pushes(spark):
 def test_the_sheet_is_read_once(spark):
     text = plan_text(extract.tokenize_cells(spark, sf_dir("sf0.001")))
     assert sum("regulation_sheet.parquet" in line for line in text.splitlines()) == 1
+
+
+def test_long_texts_are_not_broadcast(spark, monkeypatch):
+    names = spark.createDataFrame([(1, "x" * 50), (2, None)], "id long, name string")
+    assert dimensions.is_small(names) and not dimensions.is_small(names, max_rows=1)
+    monkeypatch.setattr(dimensions, "MAX_BROADCAST_CHARACTERS", 49)
+    assert not dimensions.is_small(names)

@@ -72,6 +72,32 @@ def latest_snapshot(spark: SparkSession, root: str, table: str) -> str | None:
 COMPLETE_MARKER = "_INVENTORY_COMPLETE"
 
 
+def mark_complete(spark: SparkSession, folder: str) -> None:
+    """Say that every table of an inventory folder has been written."""
+    fs, marker = _fs_and_path(spark, f"{folder}/{COMPLETE_MARKER}")
+    fs.create(marker, False).close()
+
+
+def write_note(spark: SparkSession, folder: str, name: str, text: str) -> None:
+    """A short text in a new file of an inventory folder."""
+    fs, path = _fs_and_path(spark, f"{folder}/{name}")
+    out = fs.create(path, False)
+    out.write(bytearray(text.encode("utf-8")))
+    out.close()
+
+
+def read_note(spark: SparkSession, folder: str, name: str) -> str | None:
+    """The text that ``write_note`` left, or None."""
+    fs, path = _fs_and_path(spark, f"{folder.rstrip('/')}/{name}")
+    if not fs.exists(path):
+        return None
+    stream = fs.open(path)
+    try:
+        return str(spark.sparkContext._jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8"))
+    finally:
+        stream.close()
+
+
 def publish_inventory(tables: dict[str, DataFrame], root: str, version: str | None = None) -> str:
     """Write a whole inventory (one ``<name>.parquet`` folder per table) as one snapshot.
 
@@ -85,8 +111,7 @@ def publish_inventory(tables: dict[str, DataFrame], root: str, version: str | No
     folder = f"{root.rstrip('/')}/inventory/{version or new_version()}"
     for name, df in tables.items():
         df.write.mode("errorifexists").parquet(f"{folder}/{name}.parquet")
-    fs, marker = _fs_and_path(spark, f"{folder}/{COMPLETE_MARKER}")
-    fs.create(marker, False).close()
+    mark_complete(spark, folder)
     return folder
 
 
@@ -115,33 +140,18 @@ def publish_increment(new_rows: dict[str, DataFrame], base: str, root: str, vers
     folder = f"{root.rstrip('/')}/inventory/{version or new_version()}"
     for name, df in new_rows.items():
         df.write.mode("errorifexists").parquet(f"{folder}/{name}.parquet")
-    fs, pointer = _fs_and_path(spark, f"{folder}/{BASE_FILE}")
-    out = fs.create(pointer, False)
-    out.write(bytearray(base.rstrip("/").encode("utf-8")))
-    out.close()
-    fs, marker = _fs_and_path(spark, f"{folder}/{COMPLETE_MARKER}")
-    fs.create(marker, False).close()
+    write_note(spark, folder, BASE_FILE, base.rstrip("/"))
+    mark_complete(spark, folder)
     return folder
 
 
-def _base_of(spark: SparkSession, folder: str) -> str | None:
-    fs, pointer = _fs_and_path(spark, f"{folder.rstrip('/')}/{BASE_FILE}")
-    if not fs.exists(pointer):
-        return None
-    stream = fs.open(pointer)
-    try:
-        return str(spark.sparkContext._jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8"))
-    finally:
-        stream.close()
-
-
 def inventory_parts(spark: SparkSession, folder: str, name: str) -> list[str]:
     """Every folder holding rows of table ``name`` for the inventory at ``folder``: its own
     and those of the folders it extends, newest first."""
     parts, current, seen = [], folder.rstrip("/"), set()
     while current and current not in seen:
         seen.add(current)
-        base = _base_of(spark, current)
+        base = read_note(spark, current, BASE_FILE)
         if base is not None and not is_complete_inventory(spark, current):
             raise FileNotFoundError(f"{current} is an incomplete increment")
         fs, path = _fs_and_path(spark, f"{current}/{name}.parquet")

@@ -12,6 +12,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from chemledger.schemas import TABLES
+from chemledger.sources.buckets import open_bucketed
+from chemledger.sources.snapshots import inventory_parts
 
 
 def table_path(folder: str, name: str) -> str:
@@ -22,11 +24,14 @@ def load(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """Read one inventory table with its declared schema.
 
     A folder published as an increment holds only a merge's new rows; the table is then
-    the union of the parts along its chain of base folders, read as one scan.
+    the union of the parts along its chain of base folders, read as one scan. Tables of a
+    bucketed inventory are read by bucket.
     """
-    from chemledger.sources.snapshots import inventory_parts
     parts = inventory_parts(spark, folder, name)
     if len(parts) <= 1:
+        bucketed = open_bucketed(spark, parts[0].rsplit("/", 1)[0], name) if parts else None
+        if bucketed is not None:
+            return bucketed
         return spark.read.schema(TABLES[name]).parquet(parts[0] if parts else table_path(folder, name))
     return spark.read.schema(TABLES[name]).parquet(*parts)
 

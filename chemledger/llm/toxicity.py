@@ -18,6 +18,8 @@ from pyspark.sql import functions as F
 
 HASH_BITS = 22
 TELLING = 3.0  # standard errors between the classes from which a term is in the model
+TELLING_PAIR = 6.0  # standard errors from the sum of both terms' effects from which a pair is in the model
+PAIRED_FROM = 1 / 40  # share of the labelled documents from which on a term is paired
 _EDGES = ".,;:!?\"'()[]{}*#|-"
 
 
@@ -68,23 +70,45 @@ def _telling_terms(docs: list[np.ndarray], labels: np.ndarray, least: float) ->
     return terms[np.abs(z) >= least].astype(np.uint32)
 
 
+def _telling_pairs(docs: list[np.ndarray], labels: np.ndarray, least: float) -> np.ndarray:
+    """All terms of pairs that are toxic more or less often than their terms' own effects add up to.
+
+    Terms in less than ``PAIRED_FROM`` of the documents are not paired: few documents hold two of
+    them, and the table of pairs stays small.
+    """
+    times = np.zeros(1 << HASH_BITS, np.int32)
+    for found in docs:
+        times[found] += 1
+    terms = np.flatnonzero(times > PAIRED_FROM * len(docs)).astype(np.uint32)
+    both, hits = np.zeros((2, len(terms), len(terms)), np.float32)
+    for start in range(0, len(docs), 2048):  # documents at a time bound the memory
+        held = np.zeros((min(2048, len(docs) - start), len(terms)), np.float32)
+        for row, found in zip(held, docs[start:start + 2048]):
+            row[_places(terms, found)] = 1
+        both += held.T @ held
+        toxic = held[labels[start:start + 2048] > 0]
+        hits += toxic.T @ toxic
+    share = labels.mean()
+    rate = np.diag(hits) / np.diag(both)
+    telling = np.zeros(len(terms), bool)
+    for i in range(len(terms)):
+        expected = np.clip(rate[i] + rate - share, 0, 1)
+        z = (hits[i] - expected * both[i]) / np.sqrt(both[i] * share * (1 - share) + 1)
+        # Two terms that mostly stand together are one finding, not a pair.
+        apart = np.minimum(times[terms[i]], times[terms]) > 1.25 * both[i]
+        telling[i] = (apart & (np.abs(z) >= least)).any()
+    return terms[telling]
+
+
 def _sums(at: np.ndarray, values: np.ndarray, n: int) -> np.ndarray:
     """Sums of the rows of ``values`` by their place ``at``, for n places."""
     return np.stack([np.bincount(at, column, n) for column in values.T], 1)
 
 
-def fit(docs: list[np.ndarray], labels: np.ndarray, telling: float = TELLING, n_factors: int = 4, steps: int = 800,
-        seed: int = 0) -> FactorizationMachine:
-    """Fit by logistic loss with Adam. With no rows or one class only, scores are the class share.
-
-    The model has every term whose presence differs between the classes by ``telling`` standard
-    errors or more, however many there are.
-    """
-    share = float((labels.sum() + 0.5) / (len(labels) + 1)) if len(labels) else 0.0
-    bias = np.log(max(share, 1e-6) / (1 - min(share, 1 - 1e-6)))
-    if not len(labels) or labels.min() == labels.max():
-        return FactorizationMachine(np.zeros(0, np.uint32), bias, np.zeros(0), np.zeros((0, n_factors)))
-    terms = _telling_terms(docs, labels, telling)
+def _fit_terms(docs: list[np.ndarray], labels: np.ndarray, terms: np.ndarray, n_factors: int, steps: int,
+               seed: int) -> FactorizationMachine:
+    """Fit weights and factors of the given terms by logistic loss with Adam."""
+    bias = _bias(labels)
     x = [_places(terms, found) for found in docs]
     rng = np.random.default_rng(seed)
     p = [a.astype(np.float32) for a in (np.array([bias]), np.zeros(len(terms)),
@@ -109,6 +133,39 @@ def fit(docs: list[np.ndarray], labels: np.ndarray, telling: float = TELLING, n_
     return FactorizationMachine(terms, float(p[0][0]), p[1], p[2])
 
 
+def _bias(labels: np.ndarray) -> float:
+    """Log odds of the class share."""
+    share = float((labels.sum() + 0.5) / (len(labels) + 1)) if len(labels) else 0.0
+    return float(np.log(max(share, 1e-6) / (1 - min(share, 1 - 1e-6))))
+
+
+def _loss(model: FactorizationMachine, docs: list[np.ndarray], labels: np.ndarray) -> float:
+    scores = np.array([model.score(found) for found in docs])
+    return float(-np.log(np.where(labels > 0, scores, 1 - scores) + 1e-6).mean())
+
+
+def fit(docs: list[np.ndarray], labels: np.ndarray, telling: float = TELLING, n_factors: int = 4, steps: int = 800,
+        seed: int = 0) -> FactorizationMachine:
+    """Fit to hashed documents. With no rows or one class only, scores are the class share.
+
+    The model has every term whose presence differs between the classes by ``telling`` standard
+    errors or more, however many there are. Terms that only tell in pairs join them if that makes
+    a model fitted to three quarters of the rows better on the last quarter; where texts repeat a
+    lot, such pairs can be chance.
+    """
+    if not len(labels) or labels.min() == labels.max():
+        return FactorizationMachine(np.zeros(0, np.uint32), _bias(labels), np.zeros(0), np.zeros((0, n_factors)))
+    terms = _telling_terms(docs, labels, telling)
+    wider = np.union1d(terms, _telling_pairs(docs, labels, TELLING_PAIR))
+    if len(wider) > len(terms):
+        tried = np.arange(len(docs)) % 4 == 3
+        rest, last = ([d for d, t in zip(docs, tried) if t == part] for part in (False, True))
+        narrow_loss, wide_loss = (_loss(_fit_terms(rest, labels[~tried], chosen, n_factors, steps, seed), last,
+                                        labels[tried]) for chosen in (terms, wider))
+        terms = wider if wide_loss < narrow_loss else terms
+    return _fit_terms(docs, labels, terms, n_factors, steps, seed)
+
+
 def train(docs: DataFrame, labels: DataFrame, usable: Column | None = None, max_rows: int = 20_000,
           **settings) -> FactorizationMachine:
     """Fit from ``labels`` (doc_id, toxic) and the texts of ``docs``.

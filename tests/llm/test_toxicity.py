@@ -5,7 +5,7 @@ import random
 import numpy as np
 from pyspark.sql import functions as F
 
-from chemledger.llm.toxicity import fit, hashed_terms, toxicity, train
+from chemledger.llm.toxicity import FactorizationMachine, fit, hashed_terms, toxicity, train
 from helpers import odd_documents, sentence
 
 
@@ -27,6 +27,27 @@ def test_learns_pairs_of_terms_on_held_out_rows():
     assert np.mean(right) > 0.97
 
 
+def test_learns_pairs_whose_terms_tell_nothing_alone():
+    rng = random.Random(4)
+    rows = []
+    for _ in range(6000):  # toxic with exactly one of the two made-up words
+        marks = [w for w in ("grum", "bels") if rng.random() < 0.5]
+        rows.append((hashed_terms(" ".join([sentence(rng, 40), *marks])), float(len(marks) == 1)))
+    docs, labels = [r[0] for r in rows], np.array([r[1] for r in rows])
+    model = fit(docs[:4000], labels[:4000])
+    assert np.mean([(model.score(d) >= 0.5) == bool(y) for d, y in zip(docs[4000:], labels[4000:])]) > 0.95
+
+
+def test_score_adds_up_every_pair():
+    rng = np.random.default_rng(1)
+    model = FactorizationMachine(np.arange(9, dtype=np.uint32), 0.3, rng.normal(size=9), rng.normal(size=(9, 4)))
+    found = np.array([1, 2, 5, 8, 70], np.uint32)  # the last one isn't in the model
+    at = found[:-1]
+    margin = 0.3 + sum(model.weights[i] for i in at) + sum(
+        model.factors[i] @ model.factors[j] for i in at for j in at if i < j)
+    assert abs(model.score(found) - 1 / (1 + np.exp(-margin))) < 1e-9
+
+
 def test_learns_a_wide_vocabulary():
     rng = random.Random(3)
     rows = [(f"{sentence(rng, 30)} insult{rng.randrange(500)}x" if i % 4 == 0 else sentence(rng, 31), float(i % 4 == 0))

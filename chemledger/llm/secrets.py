@@ -22,9 +22,15 @@ _ASSIGN = re.compile(r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x
 _ACCESS = re.compile(r"AKIA[A-Z0-9]{16,}")
 _HEX = re.compile(r"[0-9a-f]{24,}")
 
-# name = "literal", name: literal, "name": 'literal', name := other_name, --name=literal
-_PAIR = re.compile(r"""(?<![\w$])["']?([A-Za-z_][\w.-]*)["']?[ \t]*(?::=|=>|=|:)[ \t]*"""
-                   r"""(?:"([^"\n]*)"|'([^'\n]*)'|([^\s"',;#(){}\[\]]+))""", re.ASCII)
+# name = "literal", name: literal, "name": 'literal', name := other_name, --name=literal, name = """literal"""
+_PAIR = re.compile(r"""(?<![\w$])(?<![A-Za-z_][.-])["']?([A-Za-z_][\w.-]*+)["']?[ \t]*(?::=|=>|=|:)[ \t]*"""
+                   r"""(?:\"{3}((?:(?!\"{3})[\s\S])*+)\"{3}|'{3}((?:(?!'{3})[\s\S])*+)'{3}|"""
+                   r""""([^"\n]*)"|'([^'\n]*)'|([^\s"',;#(){}\[\]]+))""", re.ASCII)
+_BARE = 6  # the group of values without quotes
+_JOINED = re.compile(r"""\s*\+\s*(?:"([^"\n]*)"|'([^'\n]*)')""")
+# <name>literal</name>, key="name" value="literal"
+_ELEMENT = re.compile(r"""<([A-Za-z_][\w.-]*)>([^<>\n]*)</|\b(?:key|name)="([\w.-]+)"[ \t]+value="([^"\n]*)\"""", re.ASCII)
+_ATTRIBUTE = re.compile(r"[A-Za-z_]+(?:\.[A-Za-z_]+)+")
 _NAME = re.compile(r"[A-Za-z_][\w.]*", re.ASCII)
 _PART = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])|\d+")
 # How strongly a part of a name speaks for a secret; 1 is enough.
@@ -53,19 +59,39 @@ def looks_secret(literal: str) -> bool:
     return bits >= 2.5 and bool(re.search(r"[\d\W_]", literal))
 
 
+def _assignments(text: str):
+    """``(name, start, end, literal)`` of every name that is given a literal, in order.
+
+    A name takes over the literal of a constant set earlier, and joined strings are one literal.
+    A call, an item or an attribute of something is no literal; its name is forgotten.
+    """
+    known: dict[str, tuple[int, int, str]] = {}
+    for m in _PAIR.finditer(text):
+        name, value, (start, end) = m[1], m[m.lastindex], m.span(m.lastindex)
+        if m.lastindex == _BARE:
+            if value in known and _NAME.fullmatch(value):
+                start, end, value = known[value]
+            elif text[end:end + 1] in ("(", "[") or _ATTRIBUTE.fullmatch(value):
+                known.pop(name, None)
+                continue
+        else:
+            more = _JOINED.match(text, m.end())
+            parts = [value]
+            while more:
+                parts.append(more[more.lastindex])
+                end = more.end(more.lastindex)
+                more = _JOINED.match(text, more.end())
+            value = "".join(parts)
+        known[name] = start, end, value
+        yield name, start, end, value
+    for m in _ELEMENT.finditer(text):
+        yield m[m.lastindex - 1], *m.span(m.lastindex), m[m.lastindex]
+
+
 def named_literals(text: str) -> list[tuple[int, int]]:
     """Spans of literals that sensitive names are given, directly or through other names."""
-    known: dict[str, tuple[int, int]] = {}
-    found = set()
-    for m in _PAIR.finditer(text):
-        group = m.lastindex
-        span, value = m.span(group), m[group]
-        if group == 4 and value in known and _NAME.fullmatch(value):
-            span = known[value]  # a constant set earlier
-        known[m[1]] = span
-        if name_score(m[1]) >= 1 and looks_secret(text[slice(*span)]):
-            found.add(span)
-    return sorted(found)
+    return sorted({(start, end) for name, start, end, literal in _assignments(text)
+                   if name_score(name) >= 1 and looks_secret(literal)})
 
 
 def secret_spans(text: str | None) -> list[tuple[int, int, str]]:
@@ -74,7 +100,7 @@ def secret_spans(text: str | None) -> list[tuple[int, int, str]]:
     spans = [(*m.span(), "assign") for m in _ASSIGN.finditer(text) if len(m[2]) >= 6]
     spans += [(*m.span(), "access") for m in _ACCESS.finditer(text)]
     spans += [(*m.span(), "hex") for m in _HEX.finditer(text)]
-    if "=" in text or ":" in text:
+    if "=" in text or ":" in text or "</" in text:
         spans += [(*span, "named") for span in named_literals(text)]
     return sorted(spans, key=lambda s: (s[0], KINDS.index(s[2]), s[1]))
 

@@ -27,6 +27,23 @@ def test_names_and_constants():
     assert not found('passphrase = "your-passphrase-1"\nprimary: blue\npwd = "        "', "named")
 
 
+def test_expressions_are_no_literals():
+    code = ('pwd = request.form_value\npassphrase = os.environ["DB_PASSPHRASE_1"]\ndb_pass = load_2(x)\n'
+            'pwd = "q9!vR2#kLm"\npwd = ask.user\ndb_pass = pwd\n')
+    assert found(code, "named") == ["q9!vR2#kLm"]
+    assert found("pwd: hunter.rex-2024", "named") == ["hunter.rex-2024"]
+    assert found("1.db_pass: q9!vR2#kLm --app.pwd=q9!vR2#kLn", "named") == ["q9!vR2#kLm", "q9!vR2#kLn"]
+
+
+def test_other_ways_to_write_literals():
+    assert found('pwd = """q9!vR2#kLm"""\n', "named") == found("pwd = '''q9!vR2#kLm'''", "named") == ["q9!vR2#kLm"]
+    assert found('pwd = "q9!v" + \'R2#\' +\n  "kLm"', "named") == ['q9!v" + \'R2#\' +\n  "kLm']
+    assert found('<pwd>q9!vR2#kLm</pwd><colour>q9!vR2#kLm</colour>', "named") == ["q9!vR2#kLm"]
+    assert found('<add key="db.pwd" value="q9!vR2#kLm"/>', "named") == ["q9!vR2#kLm"]
+    for long in ('pwd = """' * 20_000, "<a>" * 50_000, 'a = "b" + ' * 20_000, "=" + "a." * 50_000):
+        assert len(found(long, "named")) <= 1
+
+
 def test_only_whole_placeholders_are_left_out():
     real = ["MyDogRex2024!", "test9!vR2#kLm", "changeling-77-Q", "Your2cats&1dog", "<3<3-Zx81-kk20"]
     assert found("\n".join(f'pwd = "{v}"' for v in real), "named") == real

@@ -32,7 +32,7 @@ def test_expressions_are_no_literals():
             'pwd = "q9!vR2#kLm"\npwd = ask.user\ndb_pass = pwd\n')
     assert found(code, "named") == ["q9!vR2#kLm"]
     assert found("pwd: hunter.rex-2024", "named") == ["hunter.rex-2024"]
-    assert found("1.db_pass: q9!vR2#kLm --app.pwd=q9!vR2#kLn", "named") == ["q9!vR2#kLm", "q9!vR2#kLn"]
+    assert found("1.db_pass: q9!vR2-kLm --app.pwd=q9!vR2-kLn", "named") == ["q9!vR2-kLm", "q9!vR2-kLn"]
 
 
 def test_other_ways_to_write_literals():

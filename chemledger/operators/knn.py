@@ -1,14 +1,16 @@
 """Exact k-nearest-neighbour join over feature arrays, by Euclidean distance.
 
 A bounded set of rows serves as pivots, and every row belongs to the cell of its nearest pivot.
-Of each cell only its number of rows, its radius and its k smallest distances to the pivot are
-gathered. For a query ``q`` and a pivot ``p`` the triangle inequality then gives
+Cells that lie together form an area, and each area is searched in tasks of its own.
 
-* an upper limit of the k-th distance: ``k`` rows lie within ``|qp|`` plus those small distances,
-* the cells to visit: a cell with ``|qp| - radius`` above that limit holds no neighbour.
+* A query first searches the area around it. The k-th distance found there is an upper limit.
+* It then visits the other areas with a cell that may hold a row within that limit. The rows of
+  a cell are closer to its pivot than to the query's, and no farther from it than its radius;
+  both say how close they can be to the query.
 
-Cells are cut into parts of bounded size on both sides, so a crowded cell is shared by many
-tasks. Each part returns at most k rows per query.
+Inside an area the same limits say which cells to look at. Areas are cut into parts of bounded
+size on both sides, so a crowded one is shared by many tasks. Each part returns at most k rows
+per query. Of equal rows only the k + 1 with the smallest ids can be found, so others are left out.
 """
 
 from __future__ import annotations
@@ -24,8 +26,10 @@ from pyspark.sql import functions as F
 from chemledger.session import materialise
 
 MAX_PIVOTS = 4096
-PART_ROWS = 8192
-_PAIRS = 1 << 22  # distances held at once
+AREA_ROWS = 1 << 15
+PART_ROWS = 1 << 16
+_PAIRS = 1 << 20  # distances held at once
+_SLACK = 1e-12  # covers rounding where squared distances are compared
 
 
 def complete(features: str = "features"):
@@ -52,36 +56,130 @@ def _slices(n: int, width: int) -> Iterator[slice]:
     return (slice(i, i + step) for i in range(0, n, step))
 
 
-def _cells_of(pivots: np.ndarray):
-    """Adds each row's cell and its distance to the pivot."""
+def _in_areas(pivots: np.ndarray, areas: int) -> tuple[np.ndarray, np.ndarray]:
+    """The pivots ordered so that those of an area follow each other, and where each area starts."""
+    parts = [pivots]
+    while len(parts) < areas and max(map(len, parts)) > 1:
+        parts = [half for p in parts for half in np.array_split(p[np.argsort(p[:, np.ptp(p, axis=0).argmax()])], 2) if len(half)]
+    return np.concatenate(parts), np.cumsum([0, *map(len, parts[:-1])])
+
+
+def _cells_of(pivots: np.ndarray, starts: np.ndarray):
+    """Adds each row's cell, its distance to the pivot and its area, named by the area's first cell."""
     def assign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             x = _matrix(batch.column("features"))
-            cell, away = np.zeros(len(x), np.int64), np.zeros(len(x))
+            home, away = np.zeros(len(x), np.int64), np.zeros(len(x))
             for part in _slices(len(x), len(pivots)):
                 d = distances(x[part], pivots)
-                cell[part], away[part] = d.argmin(1), d.min(1)
-            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(cell), pa.array(away)],
-                                             names=[*batch.schema.names, "cell", "away"])
+                home[part], away[part] = d.argmin(1), d.min(1)
+            cell = starts[np.searchsorted(starts, home, side="right") - 1]
+            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(home), pa.array(away), pa.array(cell)],
+                                             names=[*batch.schema.names, "home", "away", "cell"])
     return assign
 
 
-def _visits(pivots: np.ndarray, radius: np.ndarray, closest: np.ndarray, k: int):
-    """One row per query and cell that may hold one of its k nearest rows."""
+def _reachable(d: np.ndarray, home: np.ndarray, away: np.ndarray, limit: np.ndarray, apart: np.ndarray,
+               radius: np.ndarray) -> np.ndarray:
+    """Which cells may hold a row within each query's limit. ``d`` are the queries' distances to the
+    cells' pivots, ``apart`` those between all pivots and the cells' own."""
+    limit, away = limit[:, None], away[:, None]
+    nearer = d ** 2 - away ** 2 <= 2 * apart[home] * limit + _SLACK * (d ** 2 + away ** 2 + limit ** 2)
+    return nearer & (d - radius <= limit * (1 + 1e-9) + _SLACK * d)
+
+
+def _between(pivots: np.ndarray) -> np.ndarray:
+    return np.maximum(distances(pivots, pivots), np.finfo(float).tiny)
+
+
+def _visits(pivots: np.ndarray, radius: np.ndarray, closest: np.ndarray, k: int, starts: np.ndarray | None = None):
+    """One row per query and area that may hold one of its k nearest rows; without ``starts``, each
+    cell is an area. A query's ``limit`` may be known. If not, the rows closest to the pivots give one."""
+    starts = np.arange(len(pivots)) if starts is None else starts
+    apart = _between(pivots)
+
     def visit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             x = _matrix(batch.column("features"))
+            known = batch.column("limit").to_numpy() if "limit" in batch.schema.names else np.full(len(x), np.inf)
             for part in _slices(len(x), closest.size):
-                d = distances(x[part], pivots)
-                within = (d[:, :, None] + closest).reshape(len(d), -1)
-                limit = np.partition(within, k - 1, axis=1)[:, k - 1] if within.shape[1] >= k else np.full(len(d), np.inf)
-                query, cell = np.nonzero(d - radius <= limit[:, None] * (1 + 1e-9) + 1e-9)
+                d, limit = distances(x[part], pivots), known[part].copy()
+                open_ = np.flatnonzero(np.isinf(limit))
+                if len(open_) and closest.size >= k:
+                    within = (d[open_, :, None] + closest).reshape(len(open_), -1)
+                    limit[open_] = np.partition(within, k - 1, axis=1)[:, k - 1]
+                near = _reachable(d, d.argmin(1), d.min(1), limit, apart, radius)
+                query, area = np.nonzero(np.logical_or.reduceat(near, starts, axis=1))
+                found = batch.slice(part.start, len(d)).take(pa.array(query))
+                names = [n for n in found.schema.names if n not in ("cell", "limit")]
                 yield pa.RecordBatch.from_arrays(
-                    [*batch.slice(part.start, len(d)).take(pa.array(query)).columns, pa.array(cell)],
-                    names=[*batch.schema.names, "cell"])
+                    [*(found.column(n) for n in names), pa.array(limit[query]), pa.array(starts[area])],
+                    names=[*names, "limit", "cell"])
     return visit
 
 
+def _first(query: np.ndarray, away: np.ndarray, ids: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The k nearest of each query's rows, ties to the smaller id, ordered by query and rank."""
+    order = np.lexsort((ids, away, query))
+    query = query[order]
+    rank = np.arange(len(query)) - np.searchsorted(query, query)
+    order, query = order[rank < k], query[rank < k]
+    return query, away[order], ids[order]
+
+
+def _within(x: np.ndarray, limit: np.ndarray, own: np.ndarray, y: np.ndarray, ids: np.ndarray, k: int):
+    """The k nearest rows of ``y`` within each query's limit, except the query's own: query, distance, id."""
+    found = [(np.zeros(0, np.int64), np.zeros(0), np.zeros(0, np.int64))]
+    y0 = y - y[0]
+    squares = (y0 ** 2).sum(1)
+    right = np.column_stack([-2 * y0, np.ones(len(y)), squares]).T
+    for part in _slices(len(x), len(y)):
+        x0 = x[part] - y[0]
+        own_squares = (x0 ** 2).sum(1)
+        # One product gives all squared distances but for rounding; what may be near is measured exactly.
+        rough = np.column_stack([x0, own_squares, np.ones(len(x0))]) @ right
+        slack = _SLACK * (own_squares + squares.max())
+        most = limit[part] ** 2 * (1 + 1e-9) + slack
+        if len(y) > k + 1 and np.isinf(most).any():
+            most = np.minimum(most, np.partition(rough, k, axis=1)[:, k] + 2 * slack)
+        query, row = np.nonzero(rough <= most[:, None])
+        total = np.zeros(len(query))
+        for a, b in zip(x[part].T, y.T):
+            total += (a[query] - b[row]) ** 2
+        query, away, row = query + part.start, np.sqrt(total), ids[row]
+        real = (away <= limit[query]) & (row != own[query])
+        found.append(_first(query[real], away[real], row[real], k))
+    return tuple(map(np.concatenate, zip(*found)))
+
+
+def _search(asked: pa.Table, held: pa.Table, pivots: np.ndarray, apart: np.ndarray, radius: np.ndarray, k: int):
+    """The k nearest of the held rows within each query's limit (query, distance, id), and the limits
+    that they give."""
+    x, own, home, away = _matrix(asked["features"]), *(asked[c].to_numpy() for c in ("id", "home", "away"))
+    limit = asked["limit"].to_numpy().copy()
+    y, ids, cells = _matrix(held["features"]), held["id"].to_numpy(), held["home"].to_numpy()
+    order = np.argsort(cells, kind="stable")
+    y, ids = y[order], ids[order]
+    here, begin = np.unique(cells[order], return_index=True)
+    spans = [slice(a, b) for a, b in zip(begin, [*begin[1:], len(y)])]
+    best = (np.zeros(0, np.int64), np.zeros(0), np.zeros(0, np.int64))
+    for near_home in (True, False):  # the cell around a query lowers its limit for the others
+        found = [best]
+        for cell, span in zip(here, spans):
+            queries = home == cell
+            if not near_home:
+                d = distances(x, pivots[[cell]])
+                queries = ~queries & _reachable(d, home, away, limit, apart[:, [cell]], radius[[cell]])[:, 0]
+            queries = np.flatnonzero(queries)
+            if len(queries):
+                q, d, i = _within(x[queries], limit[queries], own[queries], y[span], ids[span], k)
+                found.append((queries[q], d, i))
+        best = _first(*map(np.concatenate, zip(*found)), k)
+        full = np.flatnonzero(np.bincount(best[0], minlength=len(x)) == k)
+        limit[full] = best[1][np.searchsorted(best[0], full, side="right") - 1]
+    return best, limit
+
+
 def nearest_rows(queries: DataFrame, rows: DataFrame, k: int) -> DataFrame:
     """``query_id, rank, id, distance``: the k nearest rows of every query, all if there are fewer.
 
@@ -89,7 +187,7 @@ def nearest_rows(queries: DataFrame, rows: DataFrame, k: int) -> DataFrame:
     query never finds the row with its own id. Ties go to the smaller id. Rows whose features
     are null, empty, or hold a null or a non-finite number take no part.
     """
-    spark, shape = rows.sparkSession, "id long, features array<double>"
+    spark, shape = rows.sparkSession, "id long, features array<double>, home long, away double"
     rows, queries = (df.select("id", F.col("features").cast("array<double>").alias("features")).filter(complete())
                      for df in (rows, queries))
     n = rows.count()
@@ -98,45 +196,50 @@ def nearest_rows(queries: DataFrame, rows: DataFrame, k: int) -> DataFrame:
     # Copies of a row would all be one pivot, so pivots are drawn from the distinct hashes.
     hashed = rows.groupBy(F.xxhash64("features").alias("h")).agg(F.min("features").alias("features"))
     drawn = hashed.orderBy("h").limit(min(MAX_PIVOTS, math.isqrt(n) + 1)).collect()
-    pivots = np.array([r["features"] for r in drawn])
-
-    own = materialise(rows.mapInArrow(_cells_of(pivots), f"{shape}, cell long, away double"))
-    near = own.select("cell", "away", F.row_number().over(Window.partitionBy("cell").orderBy("away")).alias("r"))
-    least = near.filter(F.col("r") <= k + 1).groupBy("cell").agg(F.collect_list("away").alias("closest"))
-    cells = own.groupBy("cell").agg(F.count(F.lit(1)).alias("n"), F.max("away").alias("radius")).join(least, "cell").collect()
+    pivots, starts = _in_areas(np.array([r["features"] for r in drawn]), -(-n // AREA_ROWS))
+    place = lambda df: materialise(df.mapInArrow(_cells_of(pivots, starts), f"{shape}, cell long"))
+
+    copy = F.row_number().over(Window.partitionBy("features").orderBy("id"))
+    own = place(rows.withColumn("copy", copy).filter(F.col("copy") <= k + 1).drop("copy"))
+    near = own.select("home", "away", F.row_number().over(Window.partitionBy("home").orderBy("away")).alias("r"))
+    least = near.filter(F.col("r") <= k + 1).groupBy("home").agg(F.collect_list("away").alias("closest"))
+    cells = own.groupBy("home", "cell").agg(F.count(F.lit(1)).alias("n"), F.max("away").alias("radius")).join(least, "home").collect()
     radius, closest = np.full(len(pivots), -np.inf), np.full((len(pivots), k + 1), np.inf)
+    held = dict.fromkeys(starts.tolist(), 0)
     for c in cells:
-        radius[c["cell"]] = c["radius"]
-        closest[c["cell"], :len(c["closest"])] = c["closest"]
-
-    # One more than k, because the query itself may be among the rows.
-    asked = materialise(queries.mapInArrow(_visits(pivots, radius, closest, k + 1), f"{shape}, cell long"))
-    visits = {r["cell"]: r["n"] for r in asked.groupBy("cell").agg(F.count(F.lit(1)).alias("n")).collect()}
-    parts = [(c["cell"], -(-c["n"] // PART_ROWS), -(-visits.get(c["cell"], 1) // PART_ROWS)) for c in cells]
-    cut = lambda df: df.join(F.broadcast(spark.createDataFrame(  # at most one row per pivot
-        parts, "cell long, row_parts long, query_parts long")), "cell")
+        radius[c["home"]] = c["radius"]
+        closest[c["home"], :len(c["closest"])] = c["closest"]
+        held[c["cell"]] += c["n"]
+    apart = _between(pivots)
+
     deal = lambda count: F.pmod(F.xxhash64("id"), F.col(count))
     every = lambda count: F.explode(F.sequence(F.lit(0).cast("long"), F.col(count) - 1))
-    left = cut(asked).withColumn("q", deal("query_parts")).withColumn("r", every("row_parts"))
-    right = cut(own).withColumn("r", deal("row_parts")).withColumn("q", every("query_parts"))
+
+    def together(asked: DataFrame, counts: DataFrame, row_part, search, schema: str) -> DataFrame:
+        """Brings queries and rows of each area together, in parts of bounded size."""
+        asks = {r["cell"]: r["n"] for r in counts.collect()}
+        parts = [(cell, -(-n // PART_ROWS), -(-asks[cell] // PART_ROWS)) for cell, n in held.items() if n and cell in asks]
+        cut = lambda df: df.join(F.broadcast(spark.createDataFrame(  # at most one row per pivot
+            parts, "cell long, row_parts long, query_parts long")), "cell")
+        left = cut(asked).withColumn("q", deal("query_parts")).withColumn("r", row_part("row_parts"))
+        right = cut(own).withColumn("r", deal("row_parts")).withColumn("q", every("query_parts"))
+        return left.groupBy("cell", "q", "r").cogroup(right.groupBy("cell", "q", "r")).applyInArrow(search, schema)
+
+    def limits(asked: pa.Table, held: pa.Table) -> pa.Table:
+        known = _search(asked, held, pivots, apart, radius, k)[1] if asked.num_rows and held.num_rows else asked["limit"]
+        return asked.select(["id", "features", "home", "away"]).append_column("limit", pa.array(known) if isinstance(known, np.ndarray) else known)
 
     def search(asked: pa.Table, held: pa.Table) -> pa.Table:
-        found = [(np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0))]
-        if asked.num_rows and held.num_rows:
-            x, y, asker, ids = _matrix(asked["features"]), _matrix(held["features"]), asked["id"].to_numpy(), held["id"].to_numpy()
-            order = np.argsort(ids)
-            y, ids = y[order], ids[order]
-            for part in _slices(len(x), len(y)):
-                d = distances(x[part], y)
-                d[asker[part, None] == ids] = np.inf
-                best = np.argsort(d, axis=1, kind="stable")[:, :k]  # ids ascend, so ties go to the smaller
-                away = np.take_along_axis(d, best, 1)
-                real = away < np.inf
-                found.append((np.repeat(asker[part], real.sum(1)), ids[best[real]], away[real]))
-        return pa.table(dict(zip(("query_id", "id", "distance"), (np.concatenate(f) for f in zip(*found)))))
-
-    found = left.groupBy("cell", "q", "r").cogroup(right.groupBy("cell", "q", "r")).applyInArrow(
-        search, "query_id long, id long, distance double")
+        query, away, ids = _search(asked, held, pivots, apart, radius, k)[0] if asked.num_rows and held.num_rows else ([], [], [])
+        return pa.table({"query_id": asked["id"].take(pa.array(query, pa.int64())), "id": pa.array(ids, pa.int64()),
+                         "distance": pa.array(away, pa.float64())})
+
+    count = F.count(F.lit(1)).alias("n")
+    placed = place(queries).withColumn("limit", F.lit(float("inf")))
+    asked = materialise(together(placed, placed.groupBy("cell").agg(count), deal, limits, f"{shape}, limit double"))
+    visits = asked.mapInArrow(_visits(pivots, radius, closest, k + 1, starts), f"{shape}, limit double, cell long")
+    # The visits are worked out again rather than kept: they take far more room than the queries.
+    found = together(visits, visits.groupBy("cell").agg(count), every, search, "query_id long, id long, distance double")
     order = Window.partitionBy("query_id").orderBy("distance", "id")
     return (found.withColumn("rank", F.row_number().over(order)).filter(F.col("rank") <= k)
             .select("query_id", "rank", "id", "distance"))

@@ -54,6 +54,14 @@ def test_far_cells_are_not_visited():
     assert [r for batch in visit([queries]) for r in batch.column("cell").to_pylist()] == list(range(40))
 
 
+def test_a_known_limit_spares_cells_that_only_their_radius_brings_near():
+    pivots = np.array([(float(i), float(j)) for i in range(10) for j in range(10)])
+    queries = pa.RecordBatch.from_arrays([pa.array(range(100)), pa.array(pivots.tolist()), pa.array([0.1] * 100)],
+                                         names=["id", "features", "limit"])
+    visit = knn._visits(pivots, np.full(100, 3.0), np.full((100, 4), 0.5), k=4)
+    assert [r for batch in visit([queries]) for r in batch.column("cell").to_pylist()] == list(range(100))
+
+
 def test_smote_balances_and_enn_keeps_agreeing_rows(spark):
     rng = random.Random(2)
     rows = [(i, int(i % 5 == 0), [rng.random() + 3 * (i % 5 == 0), rng.random()]) for i in range(200)]

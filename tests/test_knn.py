@@ -41,6 +41,25 @@ def test_matches_brute_force(spark, monkeypatch, part_rows):
     assert sorted((r["query_id"], r["rank"], r["id"]) for r in got.collect()) == brute_force(queries, rows, 5)
 
 
+def test_every_row_asks_across_many_areas(spark, monkeypatch):
+    monkeypatch.setattr(knn, "AREA_ROWS", 40)
+    rows = points(random.Random(6), 300)
+    df = spark.createDataFrame(rows, SCHEMA)
+    got = knn.nearest_rows(df, df, 3)
+    assert sorted((r["query_id"], r["rank"], r["id"]) for r in got.collect()) == brute_force(rows, rows, 3)
+
+
+def test_one_product_stands_for_all_pairs_of_a_cell(monkeypatch):
+    """Only rows that may be near are measured; sorting all distances of a cell took most of the time."""
+    rng = np.random.default_rng(3)
+    x, y = rng.normal(size=(300, 8)), rng.normal(size=(900, 8))
+    monkeypatch.setattr(knn, "distances", None)
+    query, away, ids = knn._within(x, np.full(300, np.inf), np.arange(300) + 5000, y, np.arange(900), 3)
+    true = np.sqrt(((x[:, None] - y) ** 2).sum(2))
+    assert query.tolist() == np.repeat(np.arange(300), 3).tolist()
+    assert ids.reshape(300, 3).tolist() == true.argsort(1)[:, :3].tolist()
+
+
 def test_few_rows(spark):
     rows = spark.createDataFrame([(1, [0.0]), (2, [3.0])], SCHEMA)
     assert [tuple(r) for r in knn.nearest_rows(rows.limit(1), rows, 5).collect()] == [(1, 1, 2, 3.0)]

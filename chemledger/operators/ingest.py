@@ -8,8 +8,8 @@ next id after the table's maximum, in list order. Nothing here walks rows one by
   identifier is invalid or missing. All other rows inherit through their identifier.
 * covering (``uncovered_facts``) is exact without pairing the facts of a group: a fact
   is covered when an earlier fact agrees with it on every level it sets, so each fact
-  publishes one key per subset of its set levels (at most 16) and one aggregation per
-  key finds the earliest fact that covers it.
+  gives one key per subset of its set levels (at most 16) that its group needs, and the
+  earliest fact of each key covers the others.
 
 Ids are numbered with ``number_rows`` (range buckets plus a broadcast prefix), so no
 numbering step runs in a single task.
@@ -17,7 +17,9 @@ numbering step runs in a single task.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from chemledger.operators.dimensions import (HIERARCHY_LEVELS, as_dimensions, broadcast_if_small,
@@ -367,54 +369,37 @@ def _set_mask(level_cols: list[str]) -> Column:
     return sum(F.when(F.col(c).isNotNull(), F.lit(1 << i)).otherwise(F.lit(0)) for i, c in enumerate(level_cols))
 
 
-def _subset_keys(df: DataFrame, keep: list[str], level_cols: list[str]) -> DataFrame:
-    """One row per subset of each fact's set levels: the subset mask ``_m`` and the
-    values on it (levels outside the subset hold 0, so keys never compare nulls).
-
-    The masks come from a literal array and a bit test, which stays in generated code.
-    """
-    n = len(level_cols)
-    masks = F.array(*[F.lit(m) for m in range(1 << n)])
-    return (
-        df.select(*keep, *level_cols, _set_mask(level_cols).alias("_nm"), F.explode(masks).alias("_m"))
-        .filter(F.col("_m").bitwiseAND(F.col("_nm")) == F.col("_m"))
-        .select(*keep, "_m", *[F.when(F.col("_m").bitwiseAND(F.lit(1 << i)) != 0, F.col(c))
-                               .otherwise(F.lit(0).cast("long")).alias(f"_v{i}")
-                               for i, c in enumerate(level_cols)])
-    )
-
-
-def _own_key(level_cols: list[str]) -> list[Column]:
-    return [_set_mask(level_cols).alias("_m"), *[F.coalesce(F.col(c), F.lit(0).cast("long")).alias(f"_v{i}")
-                                for i, c in enumerate(level_cols)]]
-
-
 def uncovered_facts(facts: DataFrame, order: Column, group_cols: list[str] | None = None,
                     level_cols: list[str] | None = None) -> DataFrame:
     """Facts covered by no earlier fact.
 
     Fact ``e`` covers ``r`` when ``e`` comes first in ``order``, both share the group
-    columns, and on every level ``r`` sets, ``e`` has the same value. Each fact emits a
-    key per subset of its set levels (flat columns: mask plus four values); the earliest
-    fact per key is found by a partial-and-final aggregation, and ``r`` is covered when
-    the earliest fact for ``r``'s own key is earlier than ``r``. Covering is transitive,
-    so the result equals the sequential rule, and running it on its own output changes
-    nothing. No pairs of facts are ever formed, so a hot group costs no more than its
-    size.
+    columns, and on every level ``r`` sets, ``e`` has the same value. Each fact gives a row for
+    each subset of its set levels that is the whole set of some fact in its group; ``r`` is
+    covered when the earliest row with ``r``'s own levels and values is earlier than ``r``.
+    Covering is transitive, so the result equals the sequential rule, and running it on its own
+    output changes nothing. No pairs of facts are ever formed, so a hot group costs no more
+    than its size. The facts are shuffled once, by group; all else happens where they then are.
     """
     group_cols = group_cols or ["subs_id", "regulation_id"]
     level_cols = level_cols or [c for _, c in LEVEL_COLUMNS]
-    key_cols = ["_m"] + [f"_v{i}" for i in range(len(level_cols))]
-    tagged = facts.withColumn("_ord", order)
-    earliest = (
-        _subset_keys(tagged, [*group_cols, "_ord"], level_cols)
-        .groupBy(*group_cols, *key_cols).agg(F.min("_ord").alias("_earliest"))
-    )
-    own = tagged.select("*", *_own_key(level_cols))
+    bit = lambda mask: F.call_function("shiftleft", F.lit(1).cast("long"), mask)
+    has = lambda bits, some: F.col(bits).bitwiseAND(some) == some
+    tagged = facts.withColumn("_ord", order).withColumn("_set", _set_mask(level_cols))
+    tagged = tagged.withColumn("_sets", F.bit_or(bit(F.col("_set"))).over(Window.partitionBy(*group_cols)))
+    # The masks come from a literal array and a bit test, which stays in generated code.
+    masks = F.explode(F.array(*[F.lit(m) for m in range(1 << len(level_cols))]))
+    keys = tagged.select("*", masks.alias("_m")).filter(has("_set", F.col("_m")) & has("_sets", bit(F.col("_m"))))
+    # Levels outside the subset hold 0, so keys never compare nulls.
+    values = [F.when(F.col("_m").bitwiseAND(F.lit(1 << i)) != 0, F.col(c)).otherwise(F.lit(0).cast("long"))
+              for i, c in enumerate(level_cols)]
+    same = Window.partitionBy(*group_cols, "_m", *values)
+    grouped = reduce(Column.__and__, [F.col(c).isNotNull() for c in group_cols])
     return (
-        own.join(earliest, [*group_cols, *key_cols], "left")
-        .filter(F.col("_earliest").isNull() | ~(F.col("_earliest") < F.col("_ord")))
-        .drop(*key_cols, "_earliest", "_ord")
+        keys.withColumn("_earliest", F.min("_ord").over(same))
+        .filter((F.col("_m") == F.col("_set"))
+                & (~grouped | F.col("_earliest").isNull() | ~(F.col("_earliest") < F.col("_ord"))))
+        .select(*facts.columns)
     )
 
 

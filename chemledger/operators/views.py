@@ -106,9 +106,10 @@ def regulations_decoded(regulations: DataFrame, substance: DataFrame, dims) -> D
     """Every fact decoded through its own identifier: one row per fact."""
     dims = as_dimensions(dims)
     names = substance.select(F.col("id").alias("_sid"), "preferred_name")
-    facts = _decode_levels(regulations, dims, [o for _, _, o in _DECODES])
-    facts = decode(facts, dims, "chem_type_id", "chem_type", "identifier_type")
-    return facts.join(names, F.col("subs_id") == F.col("_sid"), "left").select(
+    # Names are decoded after the shuffle, which then carries only ids.
+    facts = regulations.join(names, F.col("subs_id") == F.col("_sid"), "left")
+    facts = _decode_levels(facts, dims, [o for _, _, o in _DECODES])
+    return decode(facts, dims, "chem_type_id", "chem_type", "identifier_type").select(
         "id", "subs_id", "preferred_name", "country", "reg_type", "general", "specific",
         "subspecific", "special_case", "qualifier",
         F.col("chem_id_name").alias("chemical_identifier"), "identifier_type", "term")
@@ -119,20 +120,17 @@ def regulations_per_substance(regulations: DataFrame, substance: DataFrame, chem
     """Every fact decoded, repeated once per identifier of its (existing) substance."""
     dims = as_dimensions(dims)
     names = substance.select(F.col("id").alias("_sid"), "preferred_name")
-    ids = decode(
-        chem_id.select(F.col("subs_id").alias("_csid"), F.col("name").alias("chemical_identifier"),
-                       F.col("chem_type_id").alias("_ctype")),
-        dims, "_ctype", "chem_type", "identifier_type")
-    facts = _decode_levels(
-        regulations.select("id", "subs_id", "gen_reg_id", "spec_reg_id", "subspec_reg_id",
-                           "special_cases_id", "additional_information_id", "regulation_id"),
-        dims, ["general", "specific", "subspecific", "special_case", "qualifier", "term"])
-    return (
-        facts.join(names, F.col("subs_id") == F.col("_sid"), "left")
-        .join(ids, F.col("_sid") == F.col("_csid"), "left")
-        .select("id", "subs_id", "preferred_name", "general", "specific", "subspecific",
-                "special_case", "qualifier", "chemical_identifier", "identifier_type", "term")
-    )
+    ids = chem_id.select(F.col("subs_id").alias("_csid"), F.col("name").alias("chemical_identifier"),
+                         F.col("chem_type_id").alias("_ctype"))
+    # Substances meet their identifiers first, so the facts are shuffled once, and as ids only.
+    identified = names.join(ids, F.col("_sid") == F.col("_csid"), "left")
+    facts = regulations.select("id", "subs_id", "gen_reg_id", "spec_reg_id", "subspec_reg_id",
+                               "special_cases_id", "additional_information_id", "regulation_id")
+    facts = _decode_levels(facts.join(identified, F.col("subs_id") == F.col("_sid"), "left"), dims,
+                           ["general", "specific", "subspecific", "special_case", "qualifier", "term"])
+    return decode(facts, dims, "_ctype", "chem_type", "identifier_type").select(
+        "id", "subs_id", "preferred_name", "general", "specific", "subspecific",
+        "special_case", "qualifier", "chemical_identifier", "identifier_type", "term")
 
 
 def regulation_paths(regulations: DataFrame, dims) -> DataFrame:

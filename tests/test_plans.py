@@ -3,6 +3,8 @@ and the flagship reads only the columns it needs with its filters pushed to the
 
 from __future__ import annotations
 
+import re
+
 import pytest
 
 from chemledger.operators import dimensions
@@ -47,3 +49,30 @@ def test_long_texts_are_not_broadcast(spark, monkeypatch):
     assert dimensions.is_small(names) and not dimensions.is_small(names, max_rows=1)
     monkeypatch.setattr(dimensions, "MAX_BROADCAST_CHARACTERS", 49)
     assert not dimensions.is_small(names)
+
+
+def shuffled_columns(spark, job) -> list[set[str]]:
+    """The columns of each shuffle of a job when no table is small enough to be broadcast unasked."""
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        df = job(spark, sf_dir("sf0.001"))
+        text = spark.sparkContext._jvm.PythonSQLUtils.explainString(df._jdf.queryExecution(), "formatted")
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    inputs = re.findall(r"\) Exchange\s*\nInput[^:]*: \[(.*)\]\nArguments: hashpartitioning", text)
+    return [{c.split("#")[0] for c in line.split(", ")} for line in inputs]
+
+
+def test_covering_shuffles_facts_once(spark):
+    assert len(shuffled_columns(spark, ingest.dedupe_regulation_links)) == 1
+
+
+def test_decoded_names_are_not_shuffled(spark):
+    moved = shuffled_columns(spark, views.regulations_decoded)
+    assert moved and not any(columns & {"general", "term", "country", "qualifier"} for columns in moved)
+
+
+def test_facts_meet_identified_substances_in_one_shuffle(spark):
+    facts = [c for c in shuffled_columns(spark, views.regulations_per_substance) if "regulation_id" in c or "term" in c]
+    assert len(facts) == 1 and "term" not in facts[0]

@@ -94,9 +94,11 @@ def dangling_keys(spark: SparkSession, folder: str) -> DataFrame:
         inv.regulation_dimension.select("dimension", F.col("id").alias("missing_id")).distinct())
 
     def missing(table: str, column: str, target: DataFrame) -> DataFrame:
-        rows = getattr(inv, table).select(F.lit(table).alias("table_name"), "id", F.lit(column).alias("column_name"),
-                                          F.col(column).alias("missing_id")).filter(F.col(column).isNotNull())
-        return rows.join(target.select(F.col("id").alias("missing_id")), "missing_id", "left_anti").select(rows.columns)
+        rows = getattr(inv, table).select("id", F.col(column).alias("missing_id")).filter(F.col(column).isNotNull())
+        # The names join the few faulty rows only: shuffled with all rows, they shrink to nothing there
+        # and fill the memory of the tasks that read them.
+        return (rows.join(target.select(F.col("id").alias("missing_id")), "missing_id", "left_anti")
+                .select(F.lit(table).alias("table_name"), "id", F.lit(column).alias("column_name"), "missing_id"))
 
     def missing_levels(table: str, columns: dict[str, str]) -> DataFrame:
         keys = F.array(*[F.struct(F.lit(c).alias("column_name"), F.lit(d).alias("dimension"),

@@ -8,7 +8,7 @@ import re
 import pytest
 
 from chemledger.operators import dimensions
-from chemledger.plans import classify, datasets, extract, ingest, lists, views
+from chemledger.plans import classify, datasets, extract, ingest, lists, review, views
 from conftest import sf_dir
 
 JOBS = [classify.classify_endpoints, classify.verdict_totals, classify.verdict_matrix, classify.registry_verdicts,
@@ -76,3 +76,8 @@ def test_decoded_names_are_not_shuffled(spark):
 def test_facts_meet_identified_substances_in_one_shuffle(spark):
     facts = [c for c in shuffled_columns(spark, views.regulations_per_substance) if "regulation_id" in c or "term" in c]
     assert len(facts) == 1 and "term" not in facts[0]
+
+
+def test_key_checks_shuffle_keys_only(spark):
+    moved = shuffled_columns(spark, review.dangling_keys)
+    assert moved and not any("table_name" in columns for columns in moved if "dimension" not in columns)

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from chemledger.operators import verdicts as V
@@ -13,7 +13,7 @@ from chemledger.session import materialise, warehouse_dir
 from chemledger.sources.snapshots import publish_inventory
 from chemledger.sources.tables import Inventory, load
 
-CAS_NUMBER = r"^[0-9]{1,7}-[0-9]{2}-[0-9]$"
+CAS_NUMBER = r"^[0-9]{1,7}-[0-9]{2}-[0-9]\z"
 
 # The dimension each level column of a fact points into.
 FACT_DIMENSIONS = {
@@ -43,17 +43,21 @@ def duplicate_substances(spark: SparkSession, folder: str) -> DataFrame:
     """Groups of substances that chains of shared and alternative CAS numbers show to be one."""
     inv = Inventory(spark, folder)
 
-    def links(rows: DataFrame, owner: str, kind: str, text: str) -> DataFrame:
-        cas = F.trim(F.col(text))
+    def owned(rows: DataFrame, owner: str, text: str) -> DataFrame:
+        cas = F.trim(F.col(text))  # its digits after a 1, which keeps leading zeros
         return (rows.filter(cas.rlike(CAS_NUMBER) & F.col(owner).isNotNull())
-                .select(F.concat(F.lit(kind), F.col(owner).cast("string")).alias("a"),
-                        F.concat(F.lit("cas "), cas).alias("b")).distinct())
-
-    stored = links(inv.chem_id, "subs_id", "substance ", "name")
-    registry = inv.registry_annotation.filter(F.col("synonym_type").contains("CAS"))
-    found = connected_components(stored.union(links(registry, "subsid", "registry ", "synonym")))
-    members = (found.filter(F.col("node").startswith("substance "))
-               .select(F.substring_index("node", " ", -1).cast("long").alias("subs_id"), "component"))
+                .select(F.col(owner).alias("owner"), F.concat(F.lit("1"), F.replace(cas, F.lit("-"))).cast("long").alias("cas")))
+
+    def links(rows: DataFrame) -> DataFrame:
+        """Each owner's smallest CAS number with its others; most owners have one only."""
+        return (rows.select(F.min("cas").over(Window.partitionBy("owner")).alias("a"), F.col("cas").alias("b"))
+                .filter(F.col("a") < F.col("b")))
+
+    stored = owned(inv.chem_id, "subs_id", "name")
+    registry = owned(inv.registry_annotation.filter(F.col("synonym_type").contains("CAS")), "subsid", "synonym")
+    found = connected_components(links(stored).union(links(registry)))
+    members = (stored.join(found, F.col("cas") == F.col("node"), "left")
+               .select(F.col("owner").alias("subs_id"), F.coalesce("component", "cas").alias("component")).distinct())
     groups = (members.groupBy("component").agg(F.min("subs_id").alias("group_id"), F.count("subs_id").alias("members"))
               .filter(F.col("members") > 1))
     return members.join(groups, "component").select("subs_id", "group_id", "members")

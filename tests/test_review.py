@@ -6,6 +6,7 @@ import shutil
 
 import pytest
 
+from chemledger.operators.components import connected_components as components
 from chemledger.plans import classify, review
 from chemledger.sources.tables import load
 from conftest import duck, duck_rows, odd_dir, rows_of, sf_dir
@@ -54,6 +55,17 @@ def test_duplicate_substances(spark, folder):
     assert rows_of(review.duplicate_substances(spark, folder)) == sorted(want, key=repr)
 
 
+def test_substances_with_one_cas_number_add_no_links(spark, monkeypatch):
+    asked = []
+    monkeypatch.setattr(review, "connected_components", lambda edges: asked.append(edges) or components(edges))
+    review.duplicate_substances(spark, sf_dir("sf0.001"))
+    numbers = """SELECT 's' AS kind, subs_id AS owner, trim(name) AS cas FROM chem_id UNION
+        SELECT 'r', subsid, trim(synonym) FROM registry_annotation WHERE synonym_type LIKE '%CAS%'"""
+    more = duck(sf_dir("sf0.001")).sql(f"""SELECT sum(n - 1) FROM (SELECT count(*) AS n FROM ({numbers})
+        WHERE regexp_full_match(cas, '[0-9]{{1,7}}-[0-9]{{2}}-[0-9]') GROUP BY kind, owner)""").fetchall()[0][0]
+    assert asked[0].distinct().count() <= more
+
+
 def test_consolidate_duplicates(spark, tmp_path):
     source, folder = odd_dir(), str(tmp_path / "copy")
     into = {r["subs_id"]: r["group_id"] for r in review.duplicate_substances(spark, source).collect()}

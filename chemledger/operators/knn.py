@@ -46,6 +46,14 @@ def distances(x: np.ndarray, y: np.ndarray) -> np.ndarray:
     return np.sqrt(total)
 
 
+def _squares(x: np.ndarray, y: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """All squared distances from one matrix product, and how far rounding may take those of each row."""
+    x0, y0 = x - y[0], y - y[0]
+    own, others = (x0 ** 2).sum(1), (y0 ** 2).sum(1)
+    rough = np.column_stack([x0, own, np.ones(len(x))]) @ np.column_stack([-2 * y0, np.ones(len(y)), others]).T
+    return rough, _SLACK * (own + others.max())
+
+
 def _matrix(column) -> np.ndarray:
     column = column.combine_chunks() if isinstance(column, pa.ChunkedArray) else column
     return column.flatten().to_numpy(zero_copy_only=False).reshape(len(column), -1)
@@ -69,23 +77,24 @@ def _cells_of(pivots: np.ndarray, starts: np.ndarray):
     def assign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             x = _matrix(batch.column("features"))
-            home, away = np.zeros(len(x), np.int64), np.zeros(len(x))
+            home = np.zeros(len(x), np.int64)
             for part in _slices(len(x), len(pivots)):
-                d = distances(x[part], pivots)
-                home[part], away[part] = d.argmin(1), d.min(1)
+                home[part] = _squares(x[part], pivots)[0].argmin(1)
+            away = np.sqrt(((x - pivots[home]) ** 2).sum(1))
             cell = starts[np.searchsorted(starts, home, side="right") - 1]
             yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(home), pa.array(away), pa.array(cell)],
                                              names=[*batch.schema.names, "home", "away", "cell"])
     return assign
 
 
-def _reachable(d: np.ndarray, home: np.ndarray, away: np.ndarray, limit: np.ndarray, apart: np.ndarray,
-               radius: np.ndarray) -> np.ndarray:
-    """Which cells may hold a row within each query's limit. ``d`` are the queries' distances to the
-    cells' pivots, ``apart`` those between all pivots and the cells' own."""
-    limit, away = limit[:, None], away[:, None]
-    nearer = d ** 2 - away ** 2 <= 2 * apart[home] * limit + _SLACK * (d ** 2 + away ** 2 + limit ** 2)
-    return nearer & (d - radius <= limit * (1 + 1e-9) + _SLACK * d)
+def _reachable(squares: np.ndarray, slack: np.ndarray, home: np.ndarray, away: np.ndarray, limit: np.ndarray,
+               apart: np.ndarray, radius: np.ndarray) -> np.ndarray:
+    """Which cells may hold a row within each query's limit. ``squares`` are the queries' squared distances
+    to the cells' pivots but for ``slack``, ``apart`` the distances between all pivots and the cells' own."""
+    limit, away, slack = limit[:, None], away[:, None], slack[:, None]
+    nearer = squares <= apart[home] * (2 * limit * (1 + 1e-9)) + (away ** 2 + slack)
+    reach = np.maximum(limit + radius, 0) * (1 + 1e-9)
+    return nearer & (squares <= reach ** 2 + slack) & (radius >= 0)
 
 
 def _between(pivots: np.ndarray) -> np.ndarray:
@@ -103,12 +112,12 @@ def _visits(pivots: np.ndarray, radius: np.ndarray, closest: np.ndarray, k: int,
             x = _matrix(batch.column("features"))
             known = batch.column("limit").to_numpy() if "limit" in batch.schema.names else np.full(len(x), np.inf)
             for part in _slices(len(x), closest.size):
-                d, limit = distances(x[part], pivots), known[part].copy()
+                (d, slack), limit = _squares(x[part], pivots), known[part].copy()
                 open_ = np.flatnonzero(np.isinf(limit))
                 if len(open_) and closest.size >= k:
-                    within = (d[open_, :, None] + closest).reshape(len(open_), -1)
+                    within = (np.sqrt(np.maximum(d[open_] + slack[open_, None], 0))[:, :, None] + closest).reshape(len(open_), -1)
                     limit[open_] = np.partition(within, k - 1, axis=1)[:, k - 1]
-                near = _reachable(d, d.argmin(1), d.min(1), limit, apart, radius)
+                near = _reachable(d, slack, d.argmin(1), np.sqrt(np.maximum(d.min(1), 0)), limit, apart, radius)
                 query, area = np.nonzero(np.logical_or.reduceat(near, starts, axis=1))
                 found = batch.slice(part.start, len(d)).take(pa.array(query))
                 names = [n for n in found.schema.names if n not in ("cell", "limit")]
@@ -130,15 +139,8 @@ def _first(query: np.ndarray, away: np.ndarray, ids: np.ndarray, k: int) -> tupl
 def _within(x: np.ndarray, limit: np.ndarray, own: np.ndarray, y: np.ndarray, ids: np.ndarray, k: int):
     """The k nearest rows of ``y`` within each query's limit, except the query's own: query, distance, id."""
     found = [(np.zeros(0, np.int64), np.zeros(0), np.zeros(0, np.int64))]
-    y0 = y - y[0]
-    squares = (y0 ** 2).sum(1)
-    right = np.column_stack([-2 * y0, np.ones(len(y)), squares]).T
     for part in _slices(len(x), len(y)):
-        x0 = x[part] - y[0]
-        own_squares = (x0 ** 2).sum(1)
-        # One product gives all squared distances but for rounding; what may be near is measured exactly.
-        rough = np.column_stack([x0, own_squares, np.ones(len(x0))]) @ right
-        slack = _SLACK * (own_squares + squares.max())
+        rough, slack = _squares(x[part], y)  # what may be near is then measured exactly
         most = limit[part] ** 2 * (1 + 1e-9) + slack
         if len(y) > k + 1 and np.isinf(most).any():
             most = np.minimum(most, np.partition(rough, k, axis=1)[:, k] + 2 * slack)
@@ -168,8 +170,8 @@ def _search(asked: pa.Table, held: pa.Table, pivots: np.ndarray, apart: np.ndarr
         for cell, span in zip(here, spans):
             queries = home == cell
             if not near_home:
-                d = distances(x, pivots[[cell]])
-                queries = ~queries & _reachable(d, home, away, limit, apart[:, [cell]], radius[[cell]])[:, 0]
+                squares, slack = _squares(x, pivots[[cell]])
+                queries = ~queries & _reachable(squares, slack, home, away, limit, apart[:, [cell]], radius[[cell]])[:, 0]
             queries = np.flatnonzero(queries)
             if len(queries):
                 q, d, i = _within(x[queries], limit[queries], own[queries], y[span], ids[span], k)

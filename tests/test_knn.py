@@ -60,6 +60,22 @@ def test_one_product_stands_for_all_pairs_of_a_cell(monkeypatch):
     assert ids.reshape(300, 3).tolist() == true.argsort(1)[:, :3].tolist()
 
 
+def test_cells_come_from_one_product_with_all_pivots(monkeypatch):
+    """Measuring every pivot one dimension at a time took most of the time on many rows."""
+    rng = np.random.default_rng(5)
+    pivots, x = rng.normal(size=(40, 8)) + 100, rng.normal(size=(500, 8)) + 100
+    true = np.sqrt(((x[:, None] - pivots) ** 2).sum(2))
+    rows = pa.RecordBatch.from_arrays([pa.array(range(500)), pa.array(x.tolist()), pa.array([0.5] * 500)],
+                                      names=["id", "features", "limit"])
+    assign, visit = knn._cells_of(pivots, np.arange(40)), knn._visits(pivots, np.full(40, 9.0), np.full((40, 4), 5.0), k=4)
+    monkeypatch.setattr(knn, "distances", None)
+    placed, = assign([rows])
+    assert placed.column("home").to_pylist() == true.argmin(1).tolist()
+    assert np.allclose(placed.column("away").to_numpy(), true.min(1), rtol=1e-12)
+    visits = {(r["id"], r["cell"]) for batch in visit([rows]) for r in batch.to_pylist()}
+    assert {(i, c) for i, c in enumerate(true.argmin(1).tolist())} <= visits and len(visits) < 500 * 40
+
+
 def test_few_rows(spark):
     rows = spark.createDataFrame([(1, [0.0]), (2, [3.0])], SCHEMA)
     assert [tuple(r) for r in knn.nearest_rows(rows.limit(1), rows, 5).collect()] == [(1, 1, 2, 3.0)]

@@ -312,7 +312,8 @@ def resolve_sources(sources: DataFrame, dims, source_col: str = "source_name") -
         reg.join(all_levels, F.lit(REGISTRATION_CASE).contains(F.col("name")))
         .select("source_name", "level", "id", "name", F.lit(1).alias("_prio"))
     )
-    cands = hits.unionByName(annex_hits).unionByName(reg_hits)
+    # Read twice below. Computed apart, it also keeps the joins of one task few: each holds memory of its own.
+    cands = materialise(hits.unionByName(annex_hits).unionByName(reg_hits))
     exact_general = (
         cands.join(src, "source_name")
         .filter((F.col("level") == "general") & (F.col("name") == F.col("low")))

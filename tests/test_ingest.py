@@ -66,6 +66,17 @@ def test_source_resolution(spark):
     assert rows_of(new) == [("general", 3, "epa genetox"), ("specific", 3, "annex_xiv")]
 
 
+def test_resolving_sources_ends_in_few_joins(spark):
+    """Each join and sort of a task holds memory of its own, so long chains of them take much for few rows."""
+    dims = spark.createDataFrame([("general_regulation", 1, "clp"), ("specific_regulation", 1, "annex_vi")],
+                                 "dimension string, id bigint, name string")
+    sources = spark.createDataFrame([("CLP annex VI",), ("clp",), ("New act",)], "source_name string")
+    resolved, _ = G.resolve_sources(sources, Dimensions(dims))
+    assert rows_of(resolved) == [("CLP annex VI", 1, 1, None, None), ("New act", 2, None, None, None), ("clp", 1, None, None, None)]
+    plan = resolved._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("Join ") <= 3
+
+
 def test_ingest_twice_adds_nothing(spark):
     folder = sf_dir("sf0.001")
     first = P.ingest(spark, folder)

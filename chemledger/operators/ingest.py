@@ -23,7 +23,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from chemledger.operators.dimensions import (HIERARCHY_LEVELS, as_dimensions, broadcast_if_small,
-                                             dimension, max_id, regulation_levels)
+                                             dimension, is_small, max_id, regulation_levels)
 from chemledger.operators.lists import CAS_PATTERN, split_terms
 from chemledger.operators.numbering import number_rows
 from chemledger.operators.substrings import contained_names
@@ -353,11 +353,14 @@ def merge_terms(rows: DataFrame, dims, cell: str = "original_annotation") -> tup
         "*", F.posexplode(split_terms(F.col(cell))).alias("term_pos", "term")).filter(
         F.col("term").isNotNull() & (F.col("term") != ""))
     known = names.groupBy(F.col("name").alias("term")).agg(F.min("id").alias("_known"))
-    first = terms.groupBy("term").agg(F.min("ord").alias("_first")).join(known, "term", "left")
+    # One row per term; both halves of the ids read it.
+    first = materialise(terms.groupBy("term").agg(F.min("ord").alias("_first")).join(known, "term", "left"))
     new = number_rows(first.filter(F.col("_known").isNull()), [F.col("_first"), F.col("term")], "id",
                       start=max_id(names) + 1)
     ids = first.filter(F.col("_known").isNotNull()).select("term", F.col("_known").alias("regulation_id")) \
         .unionByName(new.select("term", F.col("id").alias("regulation_id")))
+    # Few terms have most rows, so rows stay where they are if the ids can be sent to them.
+    ids = F.broadcast(ids) if is_small(first) else ids
     return terms.join(ids, "term", "left"), new.select("id", F.col("term").alias("name"))
 
 

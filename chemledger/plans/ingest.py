@@ -137,21 +137,21 @@ def merge_regulation_links(spark: SparkSession, folder: str, marker: str = IN_HO
     """New regulation facts linking list substances to their registry terms and sources,
     minus those a stored or earlier fact already covers."""
     inv = Inventory(spark, folder)
-    links, _ = _links(inv, marker)
-    return links
+    rows = materialise(_resolved_rows(inv))
+    return _links(rows, inv.registry_annotation, inv.regulations, Dimensions(inv.regulation_dimension), marker)[0]
 
 
-def _links(inv: Inventory, marker: str):
-    dims = Dimensions(inv.regulation_dimension)
-    rows = materialise(_resolved_rows(inv))
-    annotated = _annotated(rows, inv.registry_annotation, marker)
+def _links(rows: DataFrame, registry: DataFrame, regulations: DataFrame, dims: Dimensions,
+           marker: str) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """New facts for resolved list rows, with the source levels and terms that they add."""
+    annotated = _annotated(rows, registry, marker)
     resolution, new_levels = G.resolve_sources(annotated, dims)
     resolution = materialise(resolution)
     term_rows, new_terms = G.merge_terms(annotated, dims)
-    term_rows = materialise(term_rows)
-    candidates = term_rows.join(resolution, "source_name", "inner")
-    links = G.merge_links(candidates, inv.regulations, start_id=max_id(inv.regulations) + 1)
-    return links, (new_levels, new_terms)
+    term_rows = materialise(term_rows.select("ord", "pos", "term_pos", "subs_id", "source_name", "regulation_id"))
+    # Few sources have most rows: shuffled by source, those would meet in a few tasks.
+    candidates = term_rows.join(broadcast_if_small(resolution), "source_name", "inner")
+    return G.merge_links(candidates, regulations, start_id=max_id(regulations) + 1), new_levels, new_terms
 
 
 def dedupe_regulation_links(spark: SparkSession, folder: str) -> DataFrame:
@@ -247,13 +247,7 @@ def ingest(spark: SparkSession, folder: str, substance_list: DataFrame | None =
         new_chem, structure, inv.structure_lookup, cas_kind_id=cas_kind))
     structure = structure.unionByName(looked_up)
 
-    annotated = _annotated(rows, registry, marker)
-    resolution, new_levels = G.resolve_sources(annotated, dims)
-    resolution = materialise(resolution)
-    term_rows, new_terms = G.merge_terms(annotated, dims)
-    term_rows = materialise(term_rows)
-    candidates = term_rows.join(resolution, "source_name", "inner")
-    links = G.merge_links(candidates, tables["regulations"], start_id=max_id(tables["regulations"]) + 1)
+    links, new_levels, new_terms = _links(rows, registry, tables["regulations"], dims, marker)
 
     level_dims = {lv: d for d, lv in G.HIERARCHY_LEVELS}
     new_dims = new_levels.select(

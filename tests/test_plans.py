@@ -81,3 +81,15 @@ def test_facts_meet_identified_substances_in_one_shuffle(spark):
 def test_key_checks_shuffle_keys_only(spark):
     moved = shuffled_columns(spark, review.dangling_keys)
     assert moved and not any("table_name" in columns for columns in moved if "dimension" not in columns)
+
+
+def test_rows_stay_in_place_to_get_source_levels(spark, monkeypatch):
+    """Few sources have most rows, so a shuffle by source would bring those to a few tasks."""
+    monkeypatch.setattr(ingest.G, "merge_links", lambda candidates, *args, **options: candidates)
+    assert shuffled_columns(spark, ingest.merge_regulation_links) == []
+
+
+def test_rows_stay_in_place_to_get_term_ids(spark):
+    rows = spark.createDataFrame([(1, "Carc. 1A, new term"), (2, "Carc. 1A")], "ord long, original_annotation string")
+    dims = spark.createDataFrame([("regulation_names", 1, "Carc. 1A")], "dimension string, id long, name string")
+    assert shuffled_columns(spark, lambda *_: ingest.G.merge_terms(rows, dims)[0]) == []

@@ -40,6 +40,8 @@ LEVEL_COLUMNS = [
 DEFAULT_COUNTRY_ID = 1
 # Special case a registration source resolves to.
 REGISTRATION_CASE = "registration_dossier"
+# Candidate links that one task sorts.
+LINKS_PER_TASK = 1_000_000
 
 
 # ---------------------------------------------------------------------------------------
@@ -418,13 +420,17 @@ def merge_links(candidates: DataFrame, stored: DataFrame, start_id: int,
     stored facts of the (substance, term) pairs in the batch are read, past a semi-join,
     so the work follows the batch, not the inventory. Kept links get ids from
     ``start_id`` in candidate order; the country is set, type, qualifier and identifier
-    are not.
+    are not. Large batches are spread over as many tasks as they need, so that a task's
+    memory doesn't grow with the batch.
     """
+    tasks = -(-candidates.count() // LINKS_PER_TASK)
+    spread = lambda df, *by: df.repartition(tasks, *by) if tasks > 1 else df
     level_cols = [c for _, c in LEVEL_COLUMNS]
     key = ["subs_id", "regulation_id", *level_cols]
     source = candidates["source_name"] if "source_name" in candidates.columns else F.lit("")
     cand = (
-        candidates.filter(F.col("subs_id").isNotNull() & F.col("regulation_id").isNotNull())
+        spread(candidates, "ord", "pos")  # most identical candidates come from one list row
+        .filter(F.col("subs_id").isNotNull() & F.col("regulation_id").isNotNull())
         .select(*key, F.struct(F.lit(1).alias("s"), F.col("ord").cast("long").alias("a"),
                                F.col("pos").cast("long").alias("b"), F.col("term_pos").cast("long").alias("c"),
                                F.coalesce(source, F.lit("")).alias("d"),
@@ -438,7 +444,7 @@ def merge_links(candidates: DataFrame, stored: DataFrame, start_id: int,
         F.lit(0).alias("s"), F.col("id").alias("a"), F.lit(0).cast("long").alias("b"),
         F.lit(0).cast("long").alias("c"), F.lit("").alias("d"), F.lit(0).cast("long").alias("e")).alias("_o")
     ).unionByName(cand)
-    kept = uncovered_facts(both, F.col("_o")).filter(F.col("_o.s") == 1)
+    kept = uncovered_facts(spread(both, "subs_id", "regulation_id"), F.col("_o")).filter(F.col("_o.s") == 1)
     numbered = number_rows(kept, [F.col("_o")], "id", start=start_id)
     null = F.lit(None)
     return numbered.select(

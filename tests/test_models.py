@@ -55,6 +55,20 @@ def test_links_match_sequential_model(spark, seed):
     assert [r["id"] for r in got] == list(range(26, 26 + len(want)))
 
 
+def test_tasks_do_not_grow_with_the_batch(spark, monkeypatch):
+    covering, tasks = G.uncovered_facts, []
+    monkeypatch.setattr(G, "uncovered_facts", lambda facts, order: (
+        tasks.append(facts.rdd.getNumPartitions()), covering(facts, order))[1])
+    cands = spark.range(40).selectExpr(
+        "id AS ord", "0 AS pos", "0 AS term_pos", "'a' AS source_name", "id % 7 AS subs_id", "1L AS regulation_id",
+        *[f"id % 2 AS {c}" for c in LEVELS])
+    stored = spark.createDataFrame([(1, 0, 1, 0, None, None, None), (2, 3, 1, 1, 1, 1, 1)], FACTS)
+    whole = sorted(map(tuple, G.merge_links(cands, stored, start_id=3).collect()))
+    monkeypatch.setattr(G, "LINKS_PER_TASK", 4)
+    assert sorted(map(tuple, G.merge_links(cands, stored, start_id=3).collect())) == whole and len(whole) == 13
+    assert tasks[1] == 10
+
+
 CAS = ["10-00-1", "20-00-2", "30-00-3", "40-00-4", "50-00-5"]
 NAMES = ["Alpha", "Beta", "Gamma", None]
 

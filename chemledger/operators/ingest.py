@@ -41,7 +41,7 @@ DEFAULT_COUNTRY_ID = 1
 # Special case a registration source resolves to.
 REGISTRATION_CASE = "registration_dossier"
 # Candidate links that one task sorts.
-LINKS_PER_TASK = 1_000_000
+LINKS_PER_TASK = 250_000
 
 
 # ---------------------------------------------------------------------------------------
@@ -65,7 +65,8 @@ def assign_ids(list_rows: DataFrame, substance: DataFrame, name_col: str = "pref
         substance.filter(F.col("preferred_name").isNotNull())
         .groupBy("preferred_name").agg(F.min("id").alias("_known"))
     )
-    joined = names.join(stored, "preferred_name", "left")
+    # One row per name; both halves of the ids read it.
+    joined = materialise(names.join(stored, "preferred_name", "left"))
     known = joined.filter(F.col("_known").isNotNull()).select(
         "preferred_name", F.col("_known").alias("id"), F.lit(False).alias("is_new"))
     new = number_rows(joined.filter(F.col("_known").isNull()), [F.col("_first"), F.col("preferred_name")], "id",
@@ -438,8 +439,7 @@ def merge_links(candidates: DataFrame, stored: DataFrame, start_id: int,
         .groupBy(*key).agg(F.min("_o").alias("_o"))
     )
     # Only stored facts of a (substance, term) pair the batch touches can cover anything.
-    touched = cand.select("subs_id", "regulation_id").distinct()
-    stored = stored.join(touched, ["subs_id", "regulation_id"], "left_semi")
+    stored = stored.join(cand.select("subs_id", "regulation_id"), ["subs_id", "regulation_id"], "left_semi")
     both = stored.select(*key, F.struct(
         F.lit(0).alias("s"), F.col("id").alias("a"), F.lit(0).cast("long").alias("b"),
         F.lit(0).cast("long").alias("c"), F.lit("").alias("d"), F.lit(0).cast("long").alias("e")).alias("_o")

@@ -69,6 +69,25 @@ def test_tasks_do_not_grow_with_the_batch(spark, monkeypatch):
     assert tasks[1] == 10
 
 
+def test_a_task_sorts_few_links(spark, monkeypatch):
+    tasks = []
+    monkeypatch.setattr(G, "uncovered_facts", lambda facts, order: (
+        tasks.append(facts.rdd.getNumPartitions()), facts.limit(0))[1])
+    cands = spark.range(600_000).selectExpr(
+        "id AS ord", "0 AS pos", "0 AS term_pos", "'a' AS source_name", "id AS subs_id", "1L AS regulation_id",
+        *[f"1L AS {c}" for c in LEVELS])
+    G.merge_links(cands, spark.createDataFrame([], FACTS), start_id=1)
+    assert tasks == [3]
+
+
+def test_names_meet_stored_names_once(spark):
+    names = spark.createDataFrame([(1, "Alpha"), (2, "Beta"), (3, "Beta")], "ord bigint, preferred_name string")
+    stored = spark.createDataFrame([(7, "Beta"), (5, "Beta")], "id bigint, preferred_name string")
+    ids = G.assign_ids(names, stored)
+    assert "Join" not in ids._jdf.queryExecution().executedPlan().toString()
+    assert sorted(map(tuple, ids.collect())) == [("Alpha", 8, True), ("Beta", 5, False)]
+
+
 CAS = ["10-00-1", "20-00-2", "30-00-3", "40-00-4", "50-00-5"]
 NAMES = ["Alpha", "Beta", "Gamma", None]
 

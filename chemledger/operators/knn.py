@@ -6,20 +6,22 @@ Cells that lie together form an area, and each area is searched in tasks of its
 * A query first searches the area around it. The k-th distance found there is an upper limit.
 * It then visits the other areas with a cell that may hold a row within that limit. The rows of
   a cell are closer to its pivot than to the query's, and no farther from it than its radius;
-  both say how close they can be to the query.
+  both say how close they can be to the query. The nearest rows of all these searches remain.
 
 Inside an area the same limits say which cells to look at. Areas are cut into parts of bounded
-size on both sides, so a crowded one is shared by many tasks. Each part returns at most k rows
+size on both sides, so a crowded one is shared by many tasks. A query first takes one part of a
+crowded area, only for the limit, and then visits the whole of it. Each part returns at most k rows
 per query. Of equal rows only the k + 1 with the smallest ids can be found, so others are left out.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -103,7 +105,8 @@ def _between(pivots: np.ndarray) -> np.ndarray:
 
 def _visits(pivots: np.ndarray, radius: np.ndarray, closest: np.ndarray, k: int, starts: np.ndarray | None = None):
     """One row per query and area that may hold one of its k nearest rows; without ``starts``, each
-    cell is an area. A query's ``limit`` may be known. If not, the rows closest to the pivots give one."""
+    cell is an area. A query's ``limit`` may be known. If not, the rows closest to the pivots give one.
+    Its ``cell``, if there, is an area that it has searched already."""
     starts = np.arange(len(pivots)) if starts is None else starts
     apart = _between(pivots)
 
@@ -118,7 +121,10 @@ def _visits(pivots: np.ndarray, radius: np.ndarray, closest: np.ndarray, k: int,
                     within = (np.sqrt(np.maximum(d[open_] + slack[open_, None], 0))[:, :, None] + closest).reshape(len(open_), -1)
                     limit[open_] = np.partition(within, k - 1, axis=1)[:, k - 1]
                 near = _reachable(d, slack, d.argmin(1), np.sqrt(np.maximum(d.min(1), 0)), limit, apart, radius)
-                query, area = np.nonzero(np.logical_or.reduceat(near, starts, axis=1))
+                areas = np.logical_or.reduceat(near, starts, axis=1)
+                if "cell" in batch.schema.names:
+                    areas &= batch.column("cell").to_numpy()[part, None] != starts
+                query, area = np.nonzero(areas)
                 found = batch.slice(part.start, len(d)).take(pa.array(query))
                 names = [n for n in found.schema.names if n not in ("cell", "limit")]
                 yield pa.RecordBatch.from_arrays(
@@ -182,36 +188,40 @@ def _search(asked: pa.Table, held: pa.Table, pivots: np.ndarray, apart: np.ndarr
     return best, limit
 
 
-def nearest_rows(queries: DataFrame, rows: DataFrame, k: int) -> DataFrame:
+def nearest_rows(queries: DataFrame, rows: DataFrame, k: int, bring: Sequence[str] = ()) -> DataFrame:
     """``query_id, rank, id, distance``: the k nearest rows of every query, all if there are fewer.
 
     Both sides have a unique ``id`` (long) and ``features`` (array of doubles of one length). A
     query never finds the row with its own id. Ties go to the smaller id. Rows whose features
-    are null, empty, or hold a null or a non-finite number take no part.
+    are null, empty, or hold a null or a non-finite number take no part. ``bring`` names further
+    columns of ``rows`` that come with each row found; they depend on the id only. The result is
+    partitioned by ``query_id``.
     """
-    spark, shape = rows.sparkSession, "id long, features array<double>, home long, away double"
-    rows, queries = (df.select("id", F.col("features").cast("array<double>").alias("features")).filter(complete())
-                     for df in (rows, queries))
+    spark = rows.sparkSession
+    brought = "".join(f", {c} {rows.schema[c].dataType.simpleString()}" for c in bring)
+    rows, queries = (df.select("id", F.col("features").cast("array<double>").alias("features"), *more).filter(complete())
+                     for df, more in ((rows, bring), (queries, ())))
     n = rows.count()
     if not n:
-        return spark.createDataFrame([], "query_id long, rank int, id long, distance double")
+        return spark.createDataFrame([], f"query_id long, rank int, id long, distance double{brought}")
     # Copies of a row would all be one pivot, so pivots are drawn from the distinct hashes.
     hashed = rows.groupBy(F.xxhash64("features").alias("h")).agg(F.min("features").alias("features"))
     drawn = hashed.orderBy("h").limit(min(MAX_PIVOTS, math.isqrt(n) + 1)).collect()
     pivots, starts = _in_areas(np.array([r["features"] for r in drawn]), -(-n // AREA_ROWS))
-    place = lambda df: materialise(df.mapInArrow(_cells_of(pivots, starts), f"{shape}, cell long"))
+    shape = "id long, features array<double>{}, home long, away double".format
+    place = lambda df, more="": materialise(df.mapInArrow(_cells_of(pivots, starts), f"{shape(more)}, cell long"))
 
     copy = F.row_number().over(Window.partitionBy("features").orderBy("id"))
-    own = place(rows.withColumn("copy", copy).filter(F.col("copy") <= k + 1).drop("copy"))
+    own = place(rows.withColumn("copy", copy).filter(F.col("copy") <= k + 1).drop("copy"), brought)
     near = own.select("home", "away", F.row_number().over(Window.partitionBy("home").orderBy("away")).alias("r"))
     least = near.filter(F.col("r") <= k + 1).groupBy("home").agg(F.collect_list("away").alias("closest"))
     cells = own.groupBy("home", "cell").agg(F.count(F.lit(1)).alias("n"), F.max("away").alias("radius")).join(least, "home").collect()
     radius, closest = np.full(len(pivots), -np.inf), np.full((len(pivots), k + 1), np.inf)
-    held = dict.fromkeys(starts.tolist(), 0)
+    in_area = dict.fromkeys(starts.tolist(), 0)
     for c in cells:
         radius[c["home"]] = c["radius"]
         closest[c["home"], :len(c["closest"])] = c["closest"]
-        held[c["cell"]] += c["n"]
+        in_area[c["cell"]] += c["n"]
     apart = _between(pivots)
 
     deal = lambda count: F.pmod(F.xxhash64("id"), F.col(count))
@@ -220,28 +230,45 @@ def nearest_rows(queries: DataFrame, rows: DataFrame, k: int) -> DataFrame:
     def together(asked: DataFrame, counts: DataFrame, row_part, search, schema: str) -> DataFrame:
         """Brings queries and rows of each area together, in parts of bounded size."""
         asks = {r["cell"]: r["n"] for r in counts.collect()}
-        parts = [(cell, -(-n // PART_ROWS), -(-asks[cell] // PART_ROWS)) for cell, n in held.items() if n and cell in asks]
+        parts = [(cell, -(-n // PART_ROWS), -(-asks[cell] // PART_ROWS)) for cell, n in in_area.items() if n and cell in asks]
         cut = lambda df: df.join(F.broadcast(spark.createDataFrame(  # at most one row per pivot
             parts, "cell long, row_parts long, query_parts long")), "cell")
         left = cut(asked).withColumn("q", deal("query_parts")).withColumn("r", row_part("row_parts"))
         right = cut(own).withColumn("r", deal("row_parts")).withColumn("q", every("query_parts"))
-        return left.groupBy("cell", "q", "r").cogroup(right.groupBy("cell", "q", "r")).applyInArrow(search, schema)
-
-    def limits(asked: pa.Table, held: pa.Table) -> pa.Table:
-        known = _search(asked, held, pivots, apart, radius, k)[1] if asked.num_rows and held.num_rows else asked["limit"]
-        return asked.select(["id", "features", "home", "away"]).append_column("limit", pa.array(known) if isinstance(known, np.ndarray) else known)
+        left, right = (df.drop("row_parts", "query_parts").groupBy("cell", "q", "r") for df in (left, right))
+        return left.cogroup(right).applyInArrow(search, schema)
+
+    def nearest(asked: pa.Table, held: pa.Table) -> tuple[np.ndarray, pa.Table, np.ndarray]:
+        """The positions of the queries, the rows found for them, and the limits that they give."""
+        best, limit = (np.zeros(0, np.int64), np.zeros(0), np.zeros(0, np.int64)), asked["limit"].to_numpy()
+        if asked.num_rows and held.num_rows:
+            best, limit = _search(asked, held, pivots, apart, radius, k)
+        found = held.select(bring).take(pc.index_in(pa.array(best[2]), value_set=held["id"])) if bring else pa.table({})
+        return best[0], pa.table([best[2], best[1], *found.columns], names=["id", "distance", *bring]), limit
+
+    def first_search(asked: pa.Table, held: pa.Table) -> pa.Table:
+        query, found, limit = nearest(asked, held)
+        cell = asked["cell"].to_numpy()
+        if asked.num_rows and in_area[cell[0]] > PART_ROWS:  # other parts of the area are still to be searched
+            query, found, cell = query[:0], found[:0], np.full(len(cell), -1)
+        begin = np.searchsorted(query, np.arange(asked.num_rows + 1)).astype(np.int32)
+        near = pa.ListArray.from_arrays(pa.array(begin), found.to_struct_array().combine_chunks())
+        return pa.table([*(asked[c] for c in ("id", "features", "home", "away")), limit, cell, near],
+                        names=["id", "features", "home", "away", "limit", "cell", "near"])
 
     def search(asked: pa.Table, held: pa.Table) -> pa.Table:
-        query, away, ids = _search(asked, held, pivots, apart, radius, k)[0] if asked.num_rows and held.num_rows else ([], [], [])
-        return pa.table({"query_id": asked["id"].take(pa.array(query, pa.int64())), "id": pa.array(ids, pa.int64()),
-                         "distance": pa.array(away, pa.float64())})
+        query, found, _ = nearest(asked, held)
+        return found.add_column(0, "query_id", asked["id"].take(pa.array(query)))
 
     count = F.count(F.lit(1)).alias("n")
     placed = place(queries).withColumn("limit", F.lit(float("inf")))
-    asked = materialise(together(placed, placed.groupBy("cell").agg(count), deal, limits, f"{shape}, limit double"))
-    visits = asked.mapInArrow(_visits(pivots, radius, closest, k + 1, starts), f"{shape}, limit double, cell long")
+    row = f"id long, distance double{brought}"
+    asked = materialise(together(placed, placed.groupBy("cell").agg(count), deal, first_search,
+                                 f"{shape('')}, limit double, cell long, near array<struct<{row}>>"))
+    visits = asked.drop("near").mapInArrow(_visits(pivots, radius, closest, k + 1, starts), f"{shape('')}, limit double, cell long")
     # The visits are worked out again rather than kept: they take far more room than the queries.
-    found = together(visits, visits.groupBy("cell").agg(count), every, search, "query_id long, id long, distance double")
+    found = together(visits, visits.groupBy("cell").agg(count), every, search, f"query_id long, {row}")
+    found = found.unionByName(asked.select(F.col("id").alias("query_id"), F.inline("near")))
     order = Window.partitionBy("query_id").orderBy("distance", "id")
     return (found.withColumn("rank", F.row_number().over(order)).filter(F.col("rank") <= k)
-            .select("query_id", "rank", "id", "distance"))
+            .select("query_id", "rank", "id", "distance", *bring))

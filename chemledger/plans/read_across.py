@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from chemledger.operators.knn import complete, nearest_rows
@@ -27,16 +27,21 @@ def suggest_from_neighbours(verdicts: DataFrame, descriptors: DataFrame, k: int
     gives no rows.
     """
     known = descriptors.select("subs_id", F.col("descriptors").alias("features"))
+    # An id can stand in several rows, and all of them vote when it is a neighbour.
+    of_id = F.collect_list(F.struct("endpoint", F.when(F.col("verdict") == "YES", 1).otherwise(-1).alias("vote"))).over(
+        Window.partitionBy("subs_id"))
+    votes = F.transform(F.filter(of_id, lambda v: v["endpoint"] == F.col("endpoint")), lambda v: v["vote"])
     rows = materialise(verdicts.join(known.filter(complete() & (F.size("features") == DESCRIPTORS)), "subs_id")
-                       .withColumnRenamed("subs_id", "id"))
+                       .withColumn("votes", votes).withColumnRenamed("subs_id", "id"))
     decided = F.col("verdict").isin("YES", "NO")
 
     def suggest(endpoint: str) -> DataFrame:
         own = rows.filter(F.col("endpoint") == endpoint)
-        near = nearest_rows(own.filter(~decided), own.filter(decided), k).join(own.select("id", "verdict"), "id")
-        votes = F.sum(F.when(F.col("verdict") == "YES", 1).otherwise(-1))
+        # Neighbours bring their votes along, so each query's rows stay where the search has put them.
+        near = nearest_rows(own.filter(~decided), own.filter(decided), k, bring=["votes"])
+        near = near.select("query_id", "rank", "id", "distance", F.explode("votes").alias("vote"))
         return near.groupBy(F.col("query_id").alias("subs_id")).agg(
-            F.lit(endpoint).alias("endpoint"), F.when(votes >= 0, "YES").otherwise("NO").alias("suggested"),
+            F.lit(endpoint).alias("endpoint"), F.when(F.sum("vote") >= 0, "YES").otherwise("NO").alias("suggested"),
             F.min("distance").alias("distance"),
             F.transform(F.array_sort(F.collect_list(F.struct("rank", "id"))), lambda n: n["id"]).alias("neighbours"))
 

@@ -9,6 +9,7 @@ import pytest
 
 from chemledger.operators import knn
 from chemledger.operators import neighbours as N
+from chemledger.plans.read_across import suggest_from_neighbours
 
 SCHEMA = "id long, features array<double>"
 
@@ -97,6 +98,37 @@ def test_a_known_limit_spares_cells_that_only_their_radius_brings_near():
     assert [r for batch in visit([queries]) for r in batch.column("cell").to_pylist()] == list(range(100))
 
 
+def test_a_searched_area_is_not_visited_again():
+    """Most queries find all their neighbours there; each further visit shuffles the query again."""
+    pivots = np.arange(6.0)[:, None]
+    queries = pa.RecordBatch.from_arrays([pa.array([7, 8]), pa.array([[2.0], [2.0]]), pa.array([1.5, 1.5]), pa.array([2, -1])],
+                                         names=["id", "features", "limit", "cell"])
+    visit = knn._visits(pivots, np.full(6, 0.5), np.full((6, 4), 0.1), 4, np.array([0, 2, 4]))
+    assert [(r["id"], r["cell"]) for b in visit([queries]) for r in b.to_pylist()] == [(7, 0), (7, 4), (8, 0), (8, 2), (8, 4)]
+
+
+@pytest.mark.parametrize("part_rows", [50, 8192])
+def test_found_rows_bring_columns_along(spark, monkeypatch, part_rows):
+    monkeypatch.setattr(knn, "AREA_ROWS", 60)
+    monkeypatch.setattr(knn, "PART_ROWS", part_rows)
+    rows = points(random.Random(8), 200)
+    df = spark.createDataFrame([(i, x, f"row {i}") for i, x in rows], f"{SCHEMA}, name string")
+    got = knn.nearest_rows(df, df, 4, bring=["name"]).collect()
+    assert sorted((r["query_id"], r["rank"], r["id"]) for r in got) == brute_force(rows, rows, 4)
+    assert all(r["name"] == f"row {r['id']}" for r in got)
+
+
+def test_all_rows_of_a_repeated_neighbour_vote(spark):
+    verdicts = [(1, "YES"), (2, "NO"), (2, "NO"), (3, "YES"), (4, "Pending"), (5, None), (None, "YES"), (6, "Pending")]
+    verdicts = spark.createDataFrame([(i, "PBT", v) for i, v in verdicts] + [(1, "vPvB", "Pending"), (2, "vPvB", "NO")],
+                                     "subs_id long, endpoint string, verdict string")
+    descriptors = spark.createDataFrame([(i, [float(i)] * 8) for i in range(1, 6)] + [(3, [9.0] * 8), (6, None), (None, [1.0] * 8)],
+                                        "subs_id long, descriptors array<double>")
+    got = suggest_from_neighbours(verdicts, descriptors, k=3).collect()
+    assert sorted((r["subs_id"], r["endpoint"], r["suggested"], r["neighbours"]) for r in got) == [
+        (1, "vPvB", "NO", [2]), (4, "PBT", "NO", [3, 3, 2, 2, 2, 2])]
+
+
 def test_smote_balances_and_enn_keeps_agreeing_rows(spark):
     rng = random.Random(2)
     rows = [(i, int(i % 5 == 0), [rng.random() + 3 * (i % 5 == 0), rng.random()]) for i in range(200)]

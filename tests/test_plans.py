@@ -8,7 +8,7 @@ import re
 import pytest
 
 from chemledger.operators import dimensions
-from chemledger.plans import classify, datasets, extract, ingest, lists, review, views
+from chemledger.plans import classify, datasets, extract, ingest, lists, read_across, review, views
 from conftest import sf_dir
 
 JOBS = [classify.classify_endpoints, classify.verdict_totals, classify.verdict_matrix, classify.registry_verdicts,
@@ -93,3 +93,8 @@ def test_rows_stay_in_place_to_get_term_ids(spark):
     rows = spark.createDataFrame([(1, "Carc. 1A, new term"), (2, "Carc. 1A")], "ord long, original_annotation string")
     dims = spark.createDataFrame([("regulation_names", 1, "Carc. 1A")], "dimension string, id long, name string")
     assert shuffled_columns(spark, lambda *_: ingest.G.merge_terms(rows, dims)[0]) == []
+
+
+def test_ranked_neighbours_stay_in_place_to_vote(spark):
+    moved = shuffled_columns(spark, read_across.read_across)
+    assert any("distance" in columns for columns in moved) and not any("rank" in columns for columns in moved)

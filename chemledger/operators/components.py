consolidate_duplicates: finished groups leave the rounds, and facts are shuffled as they are

Symptom: consolidate_duplicates wrote 480 MB of shuffle data and read 598 MB for 0.1 GB of input.
Evidence: Every round of the component search shuffled all links of CAS numbers, though most groups were finished after the first; that took about 200 MB. The shuffle of the facts took 269 MB, a fifth of it for columns that can be worked out afterwards.
Fix: CAS numbers with a single link are set aside in each round and get their group in the end. Facts are shuffled before the columns for covering are added. Past the shuffle, a fact is carried by one of its key rows instead of all, which makes the sort smaller.
Effect: at 1 GB of input CPU 1720 -> 1216 s, shuffle 5.03 -> 3.12 GB, spill 0.01 -> 0.21 GB, read 1.53 -> 1.52 GB, longest task 17 -> 18 s, peak JVM execution memory of a task 872 -> 973 MB; at 6 GB of input CPU 8684 -> 5313 s, shuffle 47.68 -> 34.47 GB, spill 4.32 -> 1.84 GB, read 9.27 -> 9.27 GB, longest task 22 -> 14 s, peak JVM execution memory of a task 1745 -> 1107 MB; with hot keys, at 1 GB of input CPU 1641 -> 1208 s, shuffle 4.43 -> 2.89 GB, spill 0.90 -> 0.94 GB, read 1.39 -> 1.39 GB, longest task 43 -> 36 s, peak JVM execution memory of a task 973 -> 973 MB.

@@ -15,26 +15,36 @@ def _both_ways(edges: DataFrame) -> DataFrame:
 def connected_components(edges: DataFrame) -> DataFrame:
     """``node, component`` for every node of ``edges`` (a, b): the smallest node it can reach.
 
-    Alternates two steps until nothing changes: every node links its larger neighbours to the
-    smallest node it knows, then its smaller ones. Each round halves long chains at least, and
-    the edges never become more than nodes and links together.
+    Each round sets leaves aside, the nodes with a single link, to a smaller node. The rest takes
+    two steps: every node links its larger neighbours to the smallest node it knows, then its
+    smaller ones. That halves long chains at least, and turns a component into leaves around its
+    smallest node, so finished ones leave the rounds. The edges never become more than nodes and
+    links together. In the end, leaves get the component of the node that they were linked to.
     """
     edges = materialise(edges.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
                   .filter(F.col("a") < F.col("b")).distinct())
-    before = None
-    while True:
-        near = _both_ways(edges)
-        low = near.groupBy("a").agg(F.least(F.min("b"), F.col("a")).alias("low"))
-        larger = (near.join(low, "a").filter(F.col("b") > F.col("a"))
-                  .select(F.col("low").alias("a"), "b").filter(F.col("a") < F.col("b")).distinct())
-        # Now every edge has the smaller end in a; point each b, and all its smaller neighbours, at the smallest.
-        low = larger.groupBy("b").agg(F.min("a").alias("low"))
-        smaller = larger.join(low, "b")
-        edges = materialise(smaller.select(F.col("low").alias("a"), "b")
-                      .union(smaller.select("low", "a").filter(F.col("low") < F.col("a"))).distinct())
-        state = tuple(edges.agg(F.count(F.lit(1)), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first())
-        if state == before:
-            break
-        before = state
-    return edges.select(F.col("b").alias("node"), F.col("a").alias("component")).union(
-        edges.select(F.col("a").alias("node"), F.col("a").alias("component")).distinct())
+    set_aside = []
+    while not edges.isEmpty():
+        nodes = _both_ways(edges).groupBy(F.col("a").alias("b")).agg(F.min("b").alias("a"), F.count(F.lit(1)).alias("links"))
+        leaves = materialise(nodes.filter((F.col("links") == 1) & (F.col("a") < F.col("b"))).select("a", "b"))
+        set_aside.append(leaves)
+        edges = _towards_smallest(materialise(edges.join(leaves, "b", "left_anti").select("a", "b")))
+    found = edges
+    for leaves in reversed(set_aside):
+        low = found.select(F.col("a").alias("low"), F.col("b").alias("a"))
+        found = materialise(found.union(leaves.join(low, "a", "left").select(F.coalesce("low", "a"), "b")))
+    return found.select(F.col("b").alias("node"), F.col("a").alias("component")).union(
+        found.select(F.col("a").alias("node"), F.col("a").alias("component")).distinct())
+
+
+def _towards_smallest(edges: DataFrame) -> DataFrame:
+    """The edges after both steps of a round; ``a`` is the smaller end."""
+    near = _both_ways(edges)
+    low = near.groupBy("a").agg(F.least(F.min("b"), F.col("a")).alias("low"))
+    larger = (near.join(low, "a").filter(F.col("b") > F.col("a"))
+              .select(F.col("low").alias("a"), "b").filter(F.col("a") < F.col("b")).distinct())
+    # Now every edge has the smaller end in a; point each b, and all its smaller neighbours, at the smallest.
+    low = larger.groupBy("b").agg(F.min("a").alias("low"))
+    smaller = larger.join(low, "b")
+    return materialise(smaller.select(F.col("low").alias("a"), "b")
+                       .union(smaller.select("low", "a").filter(F.col("low") < F.col("a"))).distinct())

@@ -400,13 +400,17 @@ def uncovered_facts(facts: DataFrame, order: Column, group_cols: list[str] | Non
     # Levels outside the subset hold 0, so keys never compare nulls.
     values = [F.when(F.col("_m").bitwiseAND(F.lit(1 << i)) != 0, F.col(c)).otherwise(F.lit(0).cast("long"))
               for i, c in enumerate(level_cols)]
-    same = Window.partitionBy(*group_cols, "_m", *values)
+    # Only the row with a fact's own levels carries the fact; the others are sorted along with it.
+    rest = [c for c in facts.columns if c not in group_cols]
+    keys = keys.select(*group_cols, "_m", *[v.alias(f"_v{i}") for i, v in enumerate(values)], "_ord",
+                       F.when(F.col("_m") == F.col("_set"), F.struct(*rest)).alias("_fact"))
+    same = Window.partitionBy(*group_cols, "_m", *[f"_v{i}" for i in range(len(values))])
     grouped = reduce(Column.__and__, [F.col(c).isNotNull() for c in group_cols])
     return (
         keys.withColumn("_earliest", F.min("_ord").over(same))
-        .filter((F.col("_m") == F.col("_set"))
+        .filter(F.col("_fact").isNotNull()
                 & (~grouped | F.col("_earliest").isNull() | ~(F.col("_earliest") < F.col("_ord"))))
-        .select(*facts.columns)
+        .select(*[c if c in group_cols else F.col("_fact")[c].alias(c) for c in facts.columns])
     )
 
 

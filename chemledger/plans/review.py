@@ -81,10 +81,12 @@ def consolidate_duplicates(spark: SparkSession, folder: str, out_root: str | Non
         owner = F.coalesce("merged_into", "subs_id").alias("subs_id")
         return rows.join(ids, "subs_id", "left").select(*[owner if c == "subs_id" else c for c in rows.columns])
 
+    # Facts are shuffled as they are, so the columns that covering adds are worked out past the shuffle.
+    facts = moved("regulations").repartition("subs_id", "regulation_id")
     tables = {name: moved(name) for name in ("chem_id", "substance_structure", "endpoint_annotation")}
     snapshot = publish_inventory(tables | {
         "substance": inv.substance.join(ids.withColumnRenamed("subs_id", "id"), "id", "left_anti").select(inv.substance.columns),
-        "regulations": uncovered_facts(moved("regulations"), F.col("id")),
+        "regulations": uncovered_facts(facts, F.col("id")),
         "regulation_dimension": inv.regulation_dimension,
         "merged_substance": merged,
     }, out_root or warehouse_dir(spark))

@@ -9,6 +9,7 @@ import pytest
 
 from chemledger.operators import dimensions
 from chemledger.plans import classify, datasets, extract, ingest, lists, read_across, review, views
+from chemledger.schemas import TABLES
 from conftest import sf_dir
 
 JOBS = [classify.classify_endpoints, classify.verdict_totals, classify.verdict_matrix, classify.registry_verdicts,
@@ -98,3 +99,10 @@ def test_rows_stay_in_place_to_get_term_ids(spark):
 def test_ranked_neighbours_stay_in_place_to_vote(spark):
     moved = shuffled_columns(spark, read_across.read_across)
     assert any("distance" in columns for columns in moved) and not any("rank" in columns for columns in moved)
+
+
+def test_consolidated_facts_are_shuffled_once_and_as_they_are(spark, monkeypatch):
+    tables = {}
+    monkeypatch.setattr(review, "publish_inventory", lambda found, root: tables.update(found) or sf_dir("sf0.001"))
+    job = lambda *args: review.consolidate_duplicates(*args) and tables["regulations"]
+    assert shuffled_columns(spark, job) == [set(TABLES["regulations"].fieldNames())]

suggest_term_repairs: parts of texts are no longer held in memory

Symptom: suggest_term_repairs spilled 301 MB to disk for 3.3 MB of input, and its largest task needed 675 MB.
Evidence: All spill came from two tasks. Each cut every unknown term into up to 75 parts and kept them all in memory to drop repeated ones; the second did the same work again, only to find the smallest distance of each term.
Fix: Parts go straight into the join with the names, and the few pairs that meet twice are dropped after it, as before. The smallest distance comes from a window over the pairs, so they are worked out once.
Effect: at 1 GB of input CPU 1234 -> 450 s, shuffle 0.19 -> 0.17 GB, spill 1.48 -> 0.00 GB, read 0.09 -> 0.06 GB, longest task 47 -> 18 s, peak JVM execution memory of a task 2555 -> 175 MB; at 6 GB of input CPU 5507 -> 1536 s, shuffle 1.13 -> 1.02 GB, spill 16.10 -> 0.00 GB, read 0.51 -> 0.35 GB, longest task 156 -> 46 s, peak JVM execution memory of a task 3154 -> 336 MB; with hot keys, at 1 GB of input CPU 1040 -> 331 s, shuffle 0.19 -> 0.17 GB, spill 1.48 -> 0.00 GB, read 0.09 -> 0.06 GB, longest task 33 -> 12 s, peak JVM execution memory of a task 2555 -> 175 MB.

@@ -220,8 +220,9 @@ def suggest_repairs(tokens: DataFrame, names: DataFrame) -> DataFrame:
             .withColumn("text", F.lower("token"))
             .join(names.select(F.col("_low").alias("text")).distinct(), "text", "left_anti"))
     near = within_two_edits(held, names.select(F.col("_low").alias("name"))).withColumnRenamed("name", "_low")
-    least = near.groupBy("text").agg(F.min("distance").alias("distance"))
-    return held.join(near.join(least, ["text", "distance"]), "text").join(names, "_low").select(
+    least = F.min("distance").over(Window.partitionBy("text"))  # a text has few names this close
+    near = near.withColumn("_least", least).filter(F.col("distance") == F.col("_least"))
+    return held.join(near, "text").join(names, "_low").select(
         "column_name", "token", "regulation_id", "name", "distance", "cells")
 
 

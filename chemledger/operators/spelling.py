@@ -37,7 +37,9 @@ def within_two_edits(texts: DataFrame, names: DataFrame) -> DataFrame:
     asked = asked.withColumn("piece", _range(F.lit(0), F.lit(MOST))).withColumn("_at", start).withColumn("_len", end - start)
     asked = asked.withColumn("_at", _range(F.col("_at") - MOST, F.col("_at") + MOST))
     asked = asked.filter((F.col("_at") >= 0) & (F.col("_at") + F.col("_len") <= F.col("_n")))
-    asked = asked.select("text", "size", "piece", F.substring("text", F.col("_at") + 1, F.col("_len")).alias("part")).distinct()
+    # A text can have the same part in up to five places. Sorting them out here would hold all parts of
+    # a task's texts in memory, so the few pairs that then meet again are dropped in the end.
+    asked = asked.select("text", "size", "piece", F.substring("text", F.col("_at") + 1, F.col("_len")).alias("part"))
 
     distance = F.levenshtein("text", "name", MOST)  # -1 beyond
     return (asked.join(known, ["size", "piece", "part"]).select("text", "name", distance.alias("distance"))
